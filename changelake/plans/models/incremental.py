@@ -1,0 +1,84 @@
+"""Daily sales kept up to date from batches of order changes, instead of being rebuilt from the whole log."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from changelake.functions.money import exact, sum_or_zero
+from changelake.functions.times import epoch_millis
+from changelake.operators.latest import live
+from changelake.operators.merge import KeyedTable, Rewrite, day_ranges, id_ranges
+from changelake.plans.models.marts import with_average_order
+from changelake.session import cached
+from changelake.sources.dataset import open_output, read_table
+from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.tables import ORDERS, VERSION_ORDER
+
+# What each order adds to the mart now, so that a newer version can take it back.
+ORDER_SHARES = KeyedTable("order_shares", ("order_id",), id_ranges("order_id"))
+DAILY_TOTALS = KeyedTable("daily_totals", ("order_date",), day_ranges("order_date", days=32))
+
+
+def apply_order_changes(transaction: Transaction, changes: DataFrame, order: Sequence[str] = VERSION_ORDER) -> Rewrite:
+    """Move the stored totals of the days that ``changes`` affect, and remove days left without orders.
+
+    A change that is older than the stored version, or the same, moves nothing, so batches may be late or repeated.
+    """
+    shares = live(changes).select("order_id", F.col("created_at").cast("date").alias("order_date"), "total_amount", *order)
+    sign = F.col("sign")
+    deltas = (
+        ORDER_SHARES.keep_latest(transaction, shares, order)
+        .signed()
+        .groupBy("order_date")
+        .agg(
+            F.sum(sign).alias("row_count"),
+            sum_or_zero(F.when(F.col("order_id").isNotNull(), sign)).alias("order_count"),
+            sum_or_zero(F.when(F.col("total_amount").isNotNull(), sign)).alias("amount_count"),
+            sum_or_zero(exact("total_amount") * sign).alias("revenue"),
+        )
+        .where("row_count <> 0 or order_count <> 0 or amount_count <> 0 or revenue <> 0")
+    )
+    with cached(deltas):
+        return DAILY_TOTALS.add(transaction, deltas, keep=F.col("row_count") > 0)
+
+
+def stored_daily_sales(warehouse: Warehouse) -> DataFrame:
+    """The maintained totals as the daily sales mart, equal to a full rebuild."""
+    totals = warehouse.read(DAILY_TOTALS.name)
+    return with_average_order(totals.withColumn("revenue", F.when(F.col("amount_count") > 0, F.col("revenue"))))
+
+
+def moved_days(refresh: Rewrite) -> DataFrame:
+    """Old and new figures of the days whose count or revenue a refresh changed."""
+    old, new = F.col("sign") < 0, F.col("sign") > 0
+    return (
+        refresh.signed()
+        .groupBy("order_date")
+        .agg(
+            sum_or_zero(F.when(old, F.col("order_count"))).alias("old_order_count"),
+            sum_or_zero(F.when(new, F.col("order_count"))).alias("new_order_count"),
+            sum_or_zero(F.when(old, F.col("revenue"))).alias("old_revenue"),
+            sum_or_zero(F.when(new, F.col("revenue"))).alias("new_revenue"),
+        )
+        .where("old_order_count <> new_order_count or old_revenue <> new_revenue")
+        .withColumns({name: F.col(name).cast("double") for name in ("old_revenue", "new_revenue")})
+    )
+
+
+def refresh_daily_sales_incremental(
+    spark: SparkSession, data_dir: str, output: str | None = None, new_since: datetime = datetime(2026, 3, 23)
+) -> DataFrame:
+    """Refresh stored daily sales with the changes from ``new_since`` on, and report the days that moved.
+
+    If nothing is stored yet, the mart is first built from the changes before that time.
+    """
+    log = read_table(spark, data_dir, ORDERS.log)
+    is_new = F.col("__ts_ms") >= epoch_millis(new_since)
+    warehouse = open_output(spark, output)
+    if DAILY_TOTALS.name not in warehouse.tables:
+        with warehouse.transaction() as transaction:
+            apply_order_changes(transaction, log.where(~is_new | F.col("__ts_ms").isNull()))
+    with warehouse.transaction() as transaction:
+        return moved_days(apply_order_changes(transaction, log.where(is_new)))
