@@ -9,15 +9,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changelake.errors import BuildError
 from changelake.functions.times import utc_now
 from changelake.plans.ingest.latency import LATENCY_LIMIT_SECONDS
 from changelake.plans.ingest.load import ingest
-from changelake.plans.models.build import Build, BuildError
+from changelake.plans.models.build import Build
 from changelake.plans.models.export import EXPORTS, export_marts
 from changelake.plans.models.marts import DAILY_SALES
 from changelake.plans.quality.gate import enforce, run_gate
-from changelake.plans.quality.results import PASS, Result, commit_results
-from changelake.plans.quality.suite import run_suite
+from changelake.plans.quality.results import Result, commit_results
+from changelake.plans.quality.suite import require_passed, run_suite
 from changelake.session import small_frame
 from changelake.sources.dataset import LOGS, open_warehouse, read_lake
 from changelake.sources.lake import Lake
@@ -31,10 +32,6 @@ STAGE_SCHEMA = f"run_ts {TIME}, stage string, status string, seconds double, det
 SUCCEEDED, FAILED, SKIPPED = "success", "failed", "skipped"
 
 
-class DataTestError(RuntimeError):
-    """Some data tests did not pass."""
-
-
 @dataclass(frozen=True)
 class RunSettings:
     """``export_dir`` defaults to a folder in the warehouse. A run that died blocks others for ``time_limit``."""
@@ -94,7 +91,7 @@ def run_batch(
     with warehouse.exclusive(settings.time_limit), Build(warehouse) as build:
         report.run("ingest", lambda: ingest(lake, warehouse, report.run_ts, settings.strict))
         report.run("build", lambda: _build(build, report.run_ts))
-        report.run("test", lambda: _test(build, report.run_ts))
+        report.run("test", lambda: require_passed(run_suite(warehouse, build.models, report.run_ts)))
         report.run("export", lambda: export_marts(spark, build.models, export_dir))
         report.run("gate", lambda: enforce(run_gate(warehouse, settings.latency_limit_seconds)), always=True)
         with warehouse.transaction() as transaction:
@@ -111,12 +108,6 @@ def _build(build: Build, run_ts: datetime) -> None:
     build.require_complete()
 
 
-def _test(build: Build, run_ts: datetime) -> None:
-    results = run_suite(build.warehouse, build.models, run_ts)
-    if failed := [test.name for test, result in results.items() if result.status != PASS]:
-        raise DataTestError(", ".join(failed))
-
-
 def scheduled_batch_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Do one whole batch run; returns the daily sales mart that it wrote, even if tests or gate failed."""
     warehouse = open_warehouse(spark, data_dir, output, INGEST_LOG, *LOGS)

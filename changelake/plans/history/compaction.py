@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changelake.errors import VerificationError
 from changelake.functions.per_table import stack_tables
 from changelake.functions.times import epoch_millis
 from changelake.operators.latest import latest_per_key
 from changelake.plans.ingest.load import last_seq, stored_log
 from changelake.session import in_parallel
 from changelake.sources.dataset import LOGS, open_warehouse
-from changelake.sources.warehouse import VerificationError, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.tables import SOURCE_TABLES, VERSION_ORDER, SourceTable
 
 

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changelake.errors import MalformedLineError
 from changelake.functions.envelope import MALFORMED, change_rows, is_event, is_rejected
 from changelake.functions.per_table import for_own_table, union_all
 from changelake.functions.times import time_literal, utc_now
@@ -34,14 +35,6 @@ class LinePlace(NamedTuple):
     line_no: int
 
 
-class MalformedLineError(ValueError):
-    """A strict run met a line that is not one JSON object. The files before it have been loaded."""
-
-    def __init__(self, place: LinePlace):
-        super().__init__(f"line {place.line_no} of {place.object_name} is not one JSON object")
-        self.place = place
-
-
 @dataclass
 class Load:
     """What a run wrote. None of it is visible until ``transaction`` is committed."""
@@ -82,7 +75,7 @@ def ingest(lake: Lake, warehouse: Warehouse, run_ts: datetime | None = None, str
     load.transaction.commit()
     logger.info("loaded %d files, rows per table: %s", load.file_count, load.row_counts)
     if load.stopped_at:
-        raise MalformedLineError(load.stopped_at)
+        raise MalformedLineError(*load.stopped_at)
     return load
 
 

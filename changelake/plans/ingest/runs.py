@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.errors import MalformedLineError
 from changelake.functions.per_table import stack_tables
 from changelake.functions.times import time_literal
-from changelake.plans.ingest.load import MalformedLineError, ingest, prepare_load, rebuild, stored_log, stored_register
+from changelake.plans.ingest.load import ingest, prepare_load, rebuild, stored_log, stored_register
 from changelake.session import small_frame
 from changelake.sources.dataset import LOGS, open_output, open_warehouse, read_lake, read_table
 from changelake.sources.lake import Lake
@@ -72,7 +73,7 @@ def ingest_strict_stop(spark: SparkSession, data_dir: str, output: str | None =
         ingest(lake, warehouse, strict=True)
     except MalformedLineError as error:
         logger.error("ingest stopped: %s", error)
-        failed_object = error.place.object_name
+        failed_object = error.object_name
     outcome = (
         F.when(F.col("rows_loaded").isNotNull(), "LOADED")
         .when(F.col("object_name") == F.lit(failed_object), "FAILED")

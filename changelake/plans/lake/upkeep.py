@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.errors import VerificationError
 from changelake.operators.timeline import with_offsets
 from changelake.session import cached
 from changelake.sources.dataset import open_output, read_lake, read_table
 from changelake.sources.lake import LINE_PADDING, Lake, parse_lines, rejected_lines
-from changelake.sources.warehouse import VerificationError, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.tables import INGEST_LOG
 
 COMPACTED_LAKE = "compacted_lake"

@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.errors import BuildError
 from changelake.functions.money import exact, sum_or_zero
 from changelake.functions.per_table import union_all
 from changelake.plans.models import marts
@@ -27,10 +28,6 @@ logger = logging.getLogger(__name__)
 SUCCESS, ERROR, SKIPPED = "success", "error", "skipped"
 
 
-class BuildError(RuntimeError):
-    """Some models could not be built."""
-
-
 @dataclass(frozen=True)
 class Mart:
     """A table that ``define`` computes from the staging views named in ``inputs``."""

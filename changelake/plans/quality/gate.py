@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.errors import QualityGateError
 from changelake.functions.times import utc_now
 from changelake.plans.ingest.latency import LATENCY_LIMIT_SECONDS, breaches
 from changelake.plans.quality.results import parse_results
@@ -33,10 +34,6 @@ class Verdict(NamedTuple):
     detail: str = ""
 
 
-class QualityGateError(RuntimeError):
-    """At least one check of the gate failed."""
-
-
 def check_latency(latency_log: DataFrame, limit_seconds: float = LATENCY_LIMIT_SECONDS) -> Verdict:
     """Check the last run that loaded anything. An idle run logs nothing, so a breach stands until fresh data arrives."""
     runs = latency_log.groupBy("run_ts").agg(

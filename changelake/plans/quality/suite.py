@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changelake.errors import DataTestError
 from changelake.functions.times import utc_now
 from changelake.plans.models.build import Build
 from changelake.plans.quality import checks
@@ -118,6 +119,11 @@ def run_suite(
     return dict(zip(tests, results, strict=True))
 
 
+def require_passed(results: Mapping[DataTest, Result]) -> None:
+    if failed := [test.name for test, result in results.items() if result.status != PASS]:
+        raise DataTestError(f"{len(failed)} of {len(results)} data tests did not pass: {', '.join(failed)}")
+
+
 def run_data_tests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the models and run the 21 declared data tests, storing each one's violating rows."""
     warehouse = open_warehouse(spark, data_dir, output, *LOGS)

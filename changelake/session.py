@@ -28,7 +28,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. They give the same results in any other, whatever its time zone."""
+    """The running session, or one tuned for these jobs. They give the same results in any other, whatever its time zone."""
+    if master is None and settings is None and (active := SparkSession.getActiveSession()):
+        return active
     builder = SparkSession.builder.appName("changelake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -45,5 +45,5 @@ def open_output(spark: SparkSession, output: str | None) -> Warehouse:
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> Warehouse:
-    """The warehouse at ``output``. If it is new, it starts out with the named tables of the data folder."""
+    """The warehouse at ``output``. The named tables come from the data folder until it has written them."""
     return Warehouse(spark, output or work_folder(spark), {name: table_path(data_dir, name) for name in tables})

@@ -2,7 +2,11 @@
 select
     *,
     string_split(topic, '.')[-1] as table_name,
-    case when json_valid(record_value) then case when json_type(record_value) = 'OBJECT' then record_value end end as doc,
+    -- json_valid also accepts trailing commas, NaN and Infinity, which are not JSON.
+    regexp_matches(regexp_replace(record_value, '"(\\.|[^"\\])*"', '0', 'g'), ',\s*[]}]|NaN|Infinity') as lax,
+    case
+        when json_valid(record_value) and not lax then if(json_type(record_value) = 'OBJECT', record_value, null)
+    end as doc,
     json_extract_string(doc, '$.before') as old_row,
     json_extract_string(doc, '$.after') as new_row,
     coalesce(nullif(new_row, '{}'), old_row) as image,

@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from changelake.errors import ConcurrentRunError
 from changelake.functions.times import utc_now
 from changelake.session import small_frame
 from changelake.sources.files import Folder
@@ -25,30 +26,22 @@ from changelake.tables import SCHEMAS
 WHOLE = "all"
 
 
-class ConcurrentRunError(RuntimeError):
-    """Another job is writing to the warehouse."""
-
-
-class VerificationError(RuntimeError):
-    """A rewritten table does not hold what it should, and was not published."""
-
-
 class Warehouse:
     """The tables under ``root`` as of its newest commit, and of every commit made through this object.
 
-    ``existing`` maps names of known tables to Parquet paths that a new warehouse starts out with.
-    They are read in place and never changed.
+    ``existing`` maps names of known tables to Parquet paths elsewhere. They stand in for the tables that
+    this warehouse has not written yet, are read in place and are never changed; an append builds on them.
     """
 
     def __init__(self, spark: SparkSession, root: str, existing: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
-        commits = self.folder.glob("commits/*.json")
-        if commits:
+        self._state = {"version": 0, "tables": {}, "progress": {}}
+        if commits := self.folder.glob("commits/*.json"):
             self._state = json.loads(self.folder.read_text(commits[-1]))
-        else:
-            tables = {name: {"schema": SCHEMAS[name], "parts": {WHOLE: [path]}} for name, path in (existing or {}).items()}
-            self._state = {"version": 0, "tables": tables, "progress": {}}
+        for name, path in (existing or {}).items():
+            if name not in self.tables or self.tables[name].get("borrowed"):
+                self._state["tables"][name] = {"schema": SCHEMAS[name], "parts": {WHOLE: [path]}, "borrowed": True}
 
     @property
     def version(self) -> int:
@@ -152,8 +145,8 @@ class Transaction:
         return self._record(name, rows, kept | written, [path for (path,) in written.values()])
 
     def clear(self, name: str) -> None:
-        if name in self.warehouse.tables:
-            self._tables[name] = {**self.warehouse.tables[name], "parts": {}}
+        """Empty one of the known tables."""
+        self._tables[name] = {"schema": SCHEMAS[name], "parts": {}}
 
     def commit(self) -> None:
         if self._tables or self.progress:
