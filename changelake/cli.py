@@ -1,4 +1,7 @@
-"""The command line: ``python -m changelake <command>``. A command that fails exits with 1, for a scheduler to alert on."""
+"""The command line: ``python -m changelake <command>``.
+
+A command that fails exits with 1, for a scheduler to alert on.
+"""
 
 import argparse
 import inspect
@@ -9,13 +12,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.errors import JobError
-from changelake.jobs import all_jobs
+from changelake.jobs import all_jobs, parse_options
 from changelake.plans.batch_run import RunSettings, run_batch
 from changelake.plans.history.compaction import compact_logs
 from changelake.plans.ingest.latency import LATENCY_LIMIT_SECONDS
 from changelake.plans.ingest.load import ingest, rebuild
 from changelake.plans.lake.upkeep import compact_lake
 from changelake.plans.models.build import MARTS, Build
+from changelake.plans.models.catalog import publish
 from changelake.plans.models.export import EXPORTS, export_marts
 from changelake.plans.models.staging import staging_view
 from changelake.plans.quality.gate import enforce, run_gate
@@ -64,7 +68,8 @@ def stock_alerts(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Do one whole batch run: ingest, build, test, export, gate."""
-    report = run_batch(_lake(args), _warehouse(args), RunSettings(args.strict, args.latency_limit, args.export_dir))
+    settings = RunSettings(args.strict, args.latency_limit, args.export_dir, args.catalog)
+    report = run_batch(_lake(args), _warehouse(args), settings)
     for stage in report.stages:
         print(f"{stage.name:8}{stage.status:9}{stage.seconds:7.1f} s  {stage.detail}")
     if not report.succeeded:
@@ -99,6 +104,11 @@ def gate(args: argparse.Namespace) -> None:
     enforce(run_gate(_warehouse(args), args.latency_limit))
 
 
+def publish_views(args: argparse.Namespace) -> None:
+    """Publish the warehouse's tables and staging views in Spark's catalog, and print their names."""
+    print(*publish(_warehouse(args), args.prefix), sep="\n")
+
+
 def shrink_logs(args: argparse.Namespace) -> None:
     """Drop superseded changes from before a horizon."""
     compact_logs(_warehouse(args), args.horizon)
@@ -128,9 +138,9 @@ def sql(args: argparse.Namespace) -> None:
 def job(args: argparse.Namespace) -> None:
     """Run a job on a data folder."""
     function = all_jobs()[args.name]
-    if args.output and "output" not in inspect.signature(function).parameters:
-        raise JobError(f"{args.name} stores nothing; use --save to keep its result")
-    _deliver(function(build_session(), args.data_dir, **({"output": args.output} if args.output else {})), args)
+    texts = dict(setting.partition("=")[::2] for setting in args.set)
+    options = parse_options(function, texts | ({"output": args.output} if args.output else {}))
+    _deliver(function(build_session(), args.data_dir, **options), args)
 
 
 def jobs(_: argparse.Namespace) -> None:
@@ -158,24 +168,30 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("land", land, topics, lake).add_argument("--lines-per-file", type=int, default=LINES_PER_FILE)
-    command("run", run, lake, warehouse, since, strict, limit, export_dir)
+    command("run", run, lake, warehouse, since, strict, limit, export_dir).add_argument(
+        "--catalog", metavar="PREFIX", help="also publish the tables in the databases PREFIX_marts, PREFIX_staging, ..."
+    )
     command("ingest", load, lake, warehouse, since, strict)
     command("build", build, warehouse)
     command("export", export, warehouse, export_dir)
     command("gate", gate, warehouse, limit)
+    command("publish", publish_views, warehouse).add_argument("prefix", help="first part of the databases' names")
     command("sql", sql, warehouse, save).add_argument("query")
     command("stream", stream, topics, warehouse).add_argument("name", choices=TOPIC_STREAMS)
     command("stock-alerts", stock_alerts, topics, warehouse).add_argument(
         "--products-from", required=True, help="the warehouse that holds the product log"
     )
     command("rebuild", reload, lake, warehouse)
-    command("compact-logs", shrink_logs, warehouse).add_argument("--horizon", type=datetime.fromisoformat, required=True)
+    command("compact-logs", shrink_logs, warehouse).add_argument(
+        "--horizon", type=datetime.fromisoformat, required=True, help="UTC time from which every change is kept"
+    )
     command("compact-lake", pack_lake, lake, warehouse)
     command("expired", expired, warehouse).add_argument("--keep-commits", type=int, default=100)
     command("jobs", jobs)
     one_job = command("job", job, save, _option("--output", help="where a job that stores tables keeps them"))
     one_job.add_argument("name", choices=all_jobs(), metavar="name")
     one_job.add_argument("data_dir")
+    one_job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set one of its options")
     return parser
 
 

@@ -9,6 +9,10 @@ class ConcurrentRunError(JobError):
     """Another job is writing to the warehouse."""
 
 
+class LostProgressError(JobError):
+    """A stream's tables are there but its checkpoint is not, so new batches would be taken for repeated ones."""
+
+
 class VerificationError(JobError):
     """A rewritten table does not hold what it should, and was not published."""
 

@@ -1,53 +1,77 @@
 """Decoding change envelopes: ``{"before": row, "after": row, "source": {..}, "op": .., "ts_ms": ..}``.
 
-The envelope is the same for every table and is opened once, leaving both rows as JSON text. A row
-is then typed with its own table's fixed schema: unknown fields are dropped, missing ones are null.
+Rows are read with the fixed schemas of their tables: unknown fields are dropped, missing ones are null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions.strict_json import parse_object
+from changelake.functions.strict_json import with_parsed
 from changelake.functions.times import from_micros
-from changelake.tables import TIME, SourceTable
-
-ENVELOPE = "before string, after string, op string, ts_ms bigint, source struct<ts_ms bigint>"
+from changelake.tables import SOURCE_TABLES, TIME, SourceTable
 
+# The values of ``op``.
 SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
+# The values of ``kind``.
 EVENT, NO_ROW, MALFORMED, BLANK = "event", "no_row", "malformed", "blank"
 
+PADDING = " \t\r"
+ROWS_AS_TEXT = "before string, after string"
+EMPTY_ROW = "{}"
+
 
-def has_fields(row_json: Column) -> Column:
-    """Whether a row is there and is not the empty object."""
-    return row_json.isNotNull() & (row_json != "{}")
+def envelope_schema(tables: Sequence[SourceTable]) -> str:
+    """The envelope of rows that may belong to any of ``tables``. Times travel as epoch microseconds."""
+    types = {name: "bigint" if kind == TIME else kind for table in tables for name, kind in table.types.items()}
+    row = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return f"before struct<{row}>, after struct<{row}>, op string, ts_ms bigint, source struct<ts_ms bigint>"
 
 
-def open_envelopes(rows: DataFrame, text: str) -> DataFrame:
-    """Parse column ``text`` and add ``before``, ``after``, ``op``, ``ts_ms``, ``commit_ms``, ``image`` and ``kind``.
+def open_envelopes(rows: DataFrame, text: str, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
+    """Parse column ``text`` and add ``kind``, ``before``, ``after``, ``image``, ``op``, ``ts_ms`` and ``commit_ms``.
 
-    ``image`` is the row that the change is about: the new one, or the old one where there is no new
-    one, as in a delete. ``kind`` tells events from envelopes without a row, broken text and blanks.
+    ``kind`` tells events from envelopes without a row, broken text and blanks. ``before`` and ``after`` are
+    null unless they have fields. ``image`` is the row that the change is about: the new one, or the old one
+    where there is no new one, as in a delete.
+
+    One typed parse settles nearly every line. It cannot tell broken text from a field of another type, nor
+    an empty row from a row of nulls, so only the lines that leave such a doubt are parsed again.
     """
-    envelope = F.col("__envelope")
-    image = F.when(has_fields(envelope["after"]), envelope["after"]).otherwise(envelope["before"])
-    kind = (
-        F.when(image.isNotNull(), EVENT)
-        .when(envelope.isNotNull(), NO_ROW)
-        .when(F.col(text) == "", BLANK)
+
+    def lacks_key(side: str) -> str:
+        keys = ", ".join(f"__typed.value.{side}.{table.key}" for table in tables)
+        return f"(__typed.value.{side} is not null and coalesce({keys}) is null)"
+
+    def unless_empty(side: str) -> str:
+        return f"if(__plain.value.{side} <=> '{EMPTY_ROW}', null, __typed.value.{side})"
+
+    in_doubt = F.expr(f"not __typed.clean or {lacks_key('before')} or {lacks_key('after')}")
+    parsed = with_parsed(rows, "__typed", F.col(text), envelope_schema(tables))
+    parsed = with_parsed(parsed, "__plain", F.when(in_doubt, F.col(text)), ROWS_AS_TEXT)
+
+    is_object = "__typed.clean or __plain.clean"
+    fields = {
+        "before": unless_empty("before"),
+        "after": unless_empty("after"),
+        "image": f"coalesce({unless_empty('after')}, __typed.value.before)",
+        "op": "__typed.value.op",
+        "ts_ms": "__typed.value.ts_ms",
+        "commit_ms": "__typed.value.source.ts_ms",
+    }
+    opened = {name: F.expr(f"if({is_object}, {value}, null)") for name, value in fields.items()}
+    opened["kind"] = (
+        F.when(opened["image"].isNotNull(), EVENT)
+        .when(F.expr(is_object), NO_ROW)
+        .when(unpadded(F.col(text)) == "", BLANK)
         .otherwise(MALFORMED)
     )
-    return (
-        rows.withColumn("__envelope", parse_object(F.col(text), ENVELOPE))
-        .withColumns(
-            {
-                **{name: envelope[name] for name in ("before", "after", "op", "ts_ms")},
-                "commit_ms": envelope["source"]["ts_ms"],
-                "image": image,
-                "kind": kind,
-            }
-        )
-        .drop("__envelope")
-    )
+    return parsed.withColumns(opened).drop("__typed", "__plain")
+
+
+def unpadded(text: Column) -> Column:
+    return F.btrim(text, F.lit(PADDING))
 
 
 def is_event() -> Column:
@@ -58,19 +82,23 @@ def is_rejected() -> Column:
     return F.col("kind").isin(MALFORMED, NO_ROW)
 
 
-def wire_row(row_json: str, table: SourceTable) -> Column:
-    """A row as a struct of the table's columns, with times still in epoch microseconds."""
-    return F.from_json(row_json, table.schema.replace(TIME, "bigint"))
-
-
 def change_rows(events: DataFrame, table: SourceTable, *keep: Column | str) -> DataFrame:
     """Events of one table in the shape of its log: ``keep``, the typed columns, then what happened when."""
-    row = F.col("__row")
-    columns = [(from_micros(row[name]) if kind == TIME else row[name]).alias(name) for name, kind in table.types.items()]
-    return events.withColumn("__row", F.explode(F.array(wire_row("image", table)))).select(
-        *keep,
-        *columns,
-        F.col("op").alias("__op"),
-        F.col("ts_ms").alias("__ts_ms"),
-        F.col("op").eqNullSafe(DELETE).alias("__deleted"),
+    columns = [
+        from_micros(F.col(f"image.{name}")).alias(name) if kind == TIME else f"image.{name}"
+        for name, kind in table.types.items()
+    ]
+    change = ("op as __op", "ts_ms as __ts_ms", f"op <=> '{DELETE}' as __deleted")
+    return events.select(*keep, *columns, *map(F.expr, change))
+
+
+def with_field_names(rows: DataFrame, text: str) -> DataFrame:
+    """Only the events among ``rows``, with their ``ts_ms`` and the ``fields`` that their row really has."""
+    after = F.col("__plain.value.after")
+    image = F.when(after != EMPTY_ROW, after).otherwise(F.col("__plain.value.before"))
+    return (
+        with_parsed(rows, "__plain", F.col(text), f"{ROWS_AS_TEXT}, ts_ms bigint")
+        .where(F.col("__plain.clean") & image.isNotNull())
+        .withColumns({"ts_ms": F.col("__plain.value.ts_ms"), "fields": F.json_object_keys(image)})
+        .drop("__plain")
     )

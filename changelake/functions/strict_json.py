@@ -1,8 +1,16 @@
-"""Parsing text that has to be exactly one JSON object."""
+"""Parsing text that has to be exactly one JSON object.
 
-from pyspark.sql import Column
+``from_json`` stops after the first value, so alone it accepts two objects glued together and loses
+the second. The text is therefore parsed inside an array, followed by a marker that no text can guess.
+The marker comes out in second place only if the text was one whole value.
+"""
+
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+END_MARKER = uuid.uuid4().hex
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -10,22 +18,16 @@ STANDARD_JSON = {
 }
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """Generator of exactly one value per row: ``text`` as a struct of ``fields``, or null if it is malformed.
-
-    ``from_json`` stops after the first value, so alone it accepts two objects glued together and
-    loses the second. The text is therefore parsed inside an array, followed by a marker that carries
-    its hash. The marker comes out in second place only if the text was one whole value.
+def with_parsed(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add the struct ``name``, whose ``value`` holds as many of ``fields`` as could be read from ``text``.
 
-    Being a generator, the parse runs once per row: filters on the result are not pushed below it,
-    where each would parse the text again.
+    Its flag ``clean`` tells whether the text was exactly one object in which all these fields had their type.
     """
-    marker = F.xxhash64(text)
-    framed = F.concat(F.lit('{"values":['), text, F.lit(',{"__end":'), marker.cast("string"), F.lit("}]}"))
-    parsed = F.from_json(framed, f"values array<struct<{fields}, __end string>>, corrupt string", STANDARD_JSON)
-
-    def unframe(frame: Column) -> Column:
-        closed = F.get(frame["values"], 1)["__end"] == marker.cast("string")
-        return F.when(frame["corrupt"].isNull() & closed, F.get(frame["values"], 0))
-
-    return F.explode(F.transform(F.array(parsed), unframe))
+    framed = F.concat(F.lit('{"values":['), text, F.lit(',{"__end":"' + END_MARKER + '"}]}'))
+    schema = f"values array<struct<{fields}, __end string>>, corrupt string"
+    # A parse that fails is slow, and blank lines are common.
+    parsed = F.when(text.contains("{"), F.from_json(framed, schema, STANDARD_JSON))
+    clean = f"{name}.corrupt is null and get({name}.values, 1).__end <=> '{END_MARKER}'"
+    unframed = F.expr(f"struct(get({name}.values, 0) as value, {clean} as clean)")
+    # Filters are not pushed below a generator, where each of them would parse the text again.
+    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, unframed)

@@ -3,12 +3,26 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from functools import cache
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
 from changelake import plans, streaming
+from changelake.errors import JobError
+
+OPTION_PARSERS: dict[object, Callable[[str], object]] = {
+    str: str,
+    str | None: str,
+    int: int,
+    int | None: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[datetime]: lambda text: [datetime.fromisoformat(time) for time in text.split(",")],
+}
 
 
 @cache
@@ -27,5 +41,16 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def parse_options(job: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
+    """Turn the text values of a job's optional parameters into values of the types that it declares."""
+    declared = {name: kind for name, kind in get_type_hints(job).items() if name not in (*_required(job), "return")}
+    if unknown := sorted(texts.keys() - declared.keys()):
+        raise JobError(f"{job.__name__} has no option {', '.join(unknown)}; it takes: {', '.join(declared) or 'none'}")
+    try:
+        return {name: OPTION_PARSERS[declared[name]](text) for name, text in texts.items()}
+    except ValueError as error:
+        raise JobError(f"bad option for {job.__name__}: {error}") from error
+
+
 def _required(function: Callable) -> list[str]:
     return [name for name, value in inspect.signature(function).parameters.items() if value.default is value.empty]

@@ -6,7 +6,7 @@ anchor adds is settled by a lookup. This is the prefix filter of set-similarity
 Ganti and Kaushik, 2006), and it keeps all results exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.operators.lookup import lookup
@@ -43,10 +43,12 @@ class Baskets:
         Beyond them the pair can share just one more: the smaller of its two anchors.
         """
         searched = self._outside_anchor()
+        smaller_anchor = F.least("anchor", "other_anchor")["basket"].alias("basket")
+        anchored_elsewhere = F.expr("if(anchor < other_anchor, other, item)").alias("sought")
         found = (
             self._companions(searched, searched.withColumnsRenamed({"item": "other", "anchor": "other_anchor"}))
             .where(F.col("item") < F.col("other"))
-            .groupBy("item", "other", F.least("anchor", "other_anchor")["basket"].alias("basket"), _with_larger_anchor())
+            .groupBy("item", "other", smaller_anchor, anchored_elsewhere)
             .agg(F.count("*").alias("shared"))
         )
         present = self.members.select("basket", F.col("item").alias("sought"), F.lit(1).alias("present"))
@@ -57,7 +59,7 @@ class Baskets:
         )
 
     def neighbour_counts(self) -> DataFrame:
-        """Per ``item``, how many others it shares a basket with: the rest of its anchor, and those it meets elsewhere."""
+        """How many others each ``item`` shares a basket with: the rest of its anchor, and those met elsewhere."""
         others = self.members.withColumnRenamed("item", "other")
         met = self._companions(self._outside_anchor(), others).select("item", "anchor.basket", "other").distinct()
         elsewhere = met.join(others, ["basket", "other"], "left_anti").groupBy("item").count()
@@ -71,7 +73,8 @@ class Baskets:
         what the others put in. Items without companions spread their score evenly; as they all have the
         same one, that is a single number.
         """
-        count, lonely = self.items.agg(F.count("*"), F.count_if(F.col("weight") == 0)).first()
+        is_lonely, in_large = F.col("weight") == 0, F.col("anchor.size") > self.block_size
+        count, lonely, any_large = self.items.agg(F.count("*"), F.count_if(is_lonely), F.bool_or(in_large)).first()
         even_share = 1 / max(count, 1)
         lonely_score = even_share
         scores = self.items.select("item", "weight", F.lit(even_share).alias("score"))
@@ -79,11 +82,19 @@ class Baskets:
             lonely_score = (1 - damping + damping * lonely * lonely_score) * even_share
             stake = F.coalesce(F.try_divide("score", "weight"), F.lit(0.0))
             stakes = self.members.join(scores.select("item", "weight", stake.alias("stake")), "item")
-            pots = stakes.groupBy("basket").agg(F.sum("stake").alias("pot"))
-            score = lonely_score + damping * F.sum(F.col("pot") - F.col("stake"))
-            scores = materialize(lookup(stakes, pots, "basket").groupBy("item", "weight").agg(score.alias("score")))
+            score = (lonely_score + damping * F.sum(F.col("pot") - F.col("stake"))).alias("score")
+            scores = materialize(self._with_pots(stakes, any_large).groupBy("item", "weight").agg(score))
         return scores.drop("weight")
 
+    def _with_pots(self, stakes: DataFrame, any_large: bool) -> DataFrame:
+        """Add the sum of each basket's stakes. Only baskets of one block are brought together for it."""
+        fits_block = F.col("size") <= self.block_size
+        small = stakes.where(fits_block).withColumn("pot", F.sum("stake").over(Window.partitionBy("basket")))
+        if not any_large:
+            return small
+        large = stakes.where(~fits_block)
+        return small.unionByName(lookup(large, large.groupBy("basket").agg(F.sum("stake").alias("pot")), "basket"))
+
     def _outside_anchor(self) -> DataFrame:
         anchored = self.members.join(self.items.select("item", "anchor"), "item")
         return anchored.where(F.col("basket") != F.col("anchor.basket"))
@@ -94,7 +105,3 @@ class Baskets:
         visitors = items.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("size")
         residents = others.withColumn("block", F.pmod(F.xxhash64("other"), blocks)).drop("size")
         return visitors.join(residents, ["basket", "block"])
-
-
-def _with_larger_anchor():
-    return F.when(F.col("anchor") < F.col("other_anchor"), F.col("other")).otherwise(F.col("item")).alias("sought")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.operators.lookup import lookup
 from changelake.session import materialize
 
 
@@ -37,10 +36,11 @@ def _merge_targets(graph: DataFrame, salt: int) -> DataFrame:
     node, neighbour = F.col("node"), F.col("neighbour")
     lower = F.when(F.xxhash64(F.lit(salt), node) < F.xxhash64(F.lit(salt), neighbour), node).otherwise(neighbour)
     offers = graph.select(F.explode(F.array(node, neighbour)).alias("node"), lower.alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(salt), "offer")).alias("component")))
+    lowest = F.min_by("offer", F.xxhash64(F.lit(salt), "offer"))
+    return materialize(offers.groupBy("node").agg(lowest.alias("component")))
 
 
 def _relabelled(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what they merged into, if they did."""
-    joined = lookup(rows, merged.toDF(column, "__into"), column, "left")
+    joined = rows.join(merged.toDF(column, "__into"), column, "left")
     return joined.withColumn(column, F.coalesce("__into", column)).select(*rows.columns)

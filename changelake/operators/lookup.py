@@ -1,16 +1,29 @@
-"""Joining many rows to the one row of their key."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts``, which may pile up on one key, to a ``dimension`` of any size.
+    """Join ``facts``, which may pile up on one key, to a ``dimension`` of any size. Null keys never match.
 
-    Adaptive execution broadcasts the dimension if it measures small, and otherwise splits hot
-    partitions of the facts. It can only split when both sides reach the join through a shuffle of
-    their own, which a dimension fresh from a window or aggregate on the same key does not. The
-    rebalance gives it one.
+    Adaptive execution broadcasts the dimension if it measures small, and otherwise splits the hot
+    partitions of the facts. It does not split a join that shares its partitioning with a window or an
+    aggregate on the same key, which most of these would. A null-safe join is partitioned by other
+    expressions than its plain keys, so it never shares.
     """
-    return facts.join(dimension.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return _null_safe_join(facts, dimension.dropna(subset=keys), keys, how)
+
+
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` that equal a row of ``keys`` in its columns, null equal to null; the others with ``left_anti``."""
+    return _null_safe_join(rows, keys, keys.columns, how)
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"__right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -1,6 +1,6 @@
 """Stored tables that take small batches of changes without being rewritten as a whole."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,23 +8,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.operators.latest import latest_per_key
+from changelake.operators.lookup import matching
 from changelake.sources.warehouse import Transaction
 
+# Together these give every range of a 32-bit serial id a part of its own. Larger ids wrap around.
 MAX_PARTS = 4096
+IDS_PER_PART = 1 << 20
+
+type Transform = Callable[[DataFrame], DataFrame]
 
 
 class Rewrite(NamedTuple):
-    """All rows of the parts that a merge touched, before and after it."""
+    """All rows of the parts that a merge touched, before and after it, and the stored ``parts`` that it replaced."""
 
     before: DataFrame
     after: DataFrame
+    parts: Collection[str]
 
     def signed(self) -> DataFrame:
         """Both with a ``sign`` of -1 and 1, so that a signed sum tells by how much the merge moved a total."""
         return self.before.withColumn("sign", F.lit(-1)).unionByName(self.after.withColumn("sign", F.lit(1)))
 
 
-def id_ranges(column: str, width: int = 1 << 16) -> str:
+def id_ranges(column: str, width: int = IDS_PER_PART) -> str:
     """Keeps neighbouring ids together. Ids are serial and recent rows change most, so a batch touches few parts."""
     return f"{column} div {width}"
 
@@ -44,27 +50,9 @@ class KeyedTable:
     keys: tuple[str, ...]
     split_by: str
 
-    def rewrite(
-        self, transaction: Transaction, touched_by: DataFrame, new_rows: Callable[[DataFrame], DataFrame], like: DataFrame
-    ) -> Rewrite:
-        """Replace the parts that the keys in ``touched_by`` fall in with ``new_rows`` of their stored rows.
-
-        ``like`` has the table's columns. At most ``MAX_PARTS`` part numbers are collected.
-        """
-        exists = self.name in transaction.warehouse.tables
-        parts = {str(part) for (part,) in touched_by.select(self._part()).distinct().collect()} if exists else set()
-        before = transaction.warehouse.read(self.name, like.schema, parts)
-        if exists and not parts:
-            return Rewrite(before, before)
-        return Rewrite(before, transaction.replace_parts(self.name, new_rows(before), self._part(), parts))
-
-    def fold(self, transaction: Transaction, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Rewrite:
+    def fold(self, transaction: Transaction, changes: DataFrame, combine: Transform) -> Rewrite:
         """Put ``changes`` with the stored rows, and keep what ``combine`` makes of them."""
-        return self.rewrite(transaction, changes, lambda stored: combine(stored.unionByName(changes)), changes)
-
-    def insert(self, transaction: Transaction, rows: DataFrame) -> Rewrite:
-        """Add ``rows`` as they are. Unlike appending, this leaves no trail of small files."""
-        return self.rewrite(transaction, rows, lambda stored: stored.unionByName(rows), rows)
+        return self._rewrite(transaction, changes, changes, lambda stored: combine(stored.unionByName(changes)))
 
     def keep_latest(self, transaction: Transaction, changes: DataFrame, order: Sequence[str]) -> Rewrite:
         """Keep each key's greatest version. Deletes stay as rows, so that a late change cannot undo them."""
@@ -75,20 +63,38 @@ class KeyedTable:
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in deltas.dtypes if name not in self.keys]
         return self.fold(transaction, deltas, lambda rows: rows.groupBy(*self.keys).agg(*sums).where(keep))
 
+    def insert_new(self, transaction: Transaction, rows: DataFrame) -> Rewrite:
+        """Add those of ``rows`` whose key is not stored yet."""
+
+        def extend(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(matching(rows, stored.select(*self.keys), "left_anti"))
+
+        return self._rewrite(transaction, rows, rows, extend)
+
     def upsert(self, transaction: Transaction, rows: DataFrame, replacing: DataFrame | None = None) -> Rewrite:
-        """Remove the stored rows of the keys in ``replacing``, which must include those of ``rows``, and add ``rows``."""
+        """Add ``rows`` in place of the stored rows of their keys, or of the wider set of keys in ``replacing``."""
         keys = (rows if replacing is None else replacing).select(*self.keys)
 
         def swap(stored: DataFrame) -> DataFrame:
             return matching(stored, keys, "left_anti").unionByName(rows)
 
-        return self.rewrite(transaction, keys, swap, rows)
+        return self._rewrite(transaction, keys, rows, swap)
 
-    def _part(self) -> Column:
-        return F.expr(f"coalesce(pmod({self.split_by}, {MAX_PARTS}), 0)")
+    def replace_parts(self, transaction: Transaction, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        """Store ``rows`` in place of ``parts``, which must include every stored part that they fall in."""
+        return transaction.replace_parts(self.name, rows, self._part(), parts)
 
+    def _rewrite(self, transaction: Transaction, keys: DataFrame, like: DataFrame, new_rows: Transform) -> Rewrite:
+        """Replace the parts that ``keys`` fall in with ``new_rows`` of their stored rows.
 
-def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The ``rows`` that equal a row of ``keys`` in its columns, null equal to null; the others with ``left_anti``."""
-    wanted = keys.toDF(*[f"__wanted_{name}" for name in keys.columns])
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"__wanted_{name}")) for name in keys.columns], how)
+        ``like`` has the table's columns. At most ``MAX_PARTS`` part numbers are collected.
+        """
+        exists = self.name in transaction.warehouse.tables
+        parts = {str(part) for (part,) in keys.select(self._part()).distinct().collect()} if exists else set()
+        before = transaction.warehouse.read(self.name, like.schema, parts)
+        if exists and not parts:
+            return Rewrite(before, before, parts)
+        return Rewrite(before, self.replace_parts(transaction, new_rows(before), parts), parts)
+
+    def _part(self) -> Column:
+        return F.expr(f"coalesce(pmod({self.split_by}, {MAX_PARTS}), 0)")

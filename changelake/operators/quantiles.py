@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.times import floor_div
@@ -15,36 +15,34 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, percent: int,
     ``percentile`` is the value at zero-based position ``min(n - 1, floor(n * percent / 100))`` in rising
     order, never an interpolation. A coarse histogram finds the bin that holds this position, and a
     histogram of that bin alone finds the value. A task thus sees a group's bins, or the distinct
-    values of one bin, but never its rows.
+    values of one bin, but never its rows. ``rows`` may be read twice.
     """
+    group = f"partition by {', '.join(keys)}"
+    holds_position = "__below <= __position and __position < __below + __n"
     counts = (
         rows.dropna(subset=[*keys, value])
         .groupBy(*keys, value)
         .agg(F.count("*").alias("__n"))
         .withColumn("__bin", floor_div(F.col(value), bin_width))
     )
-    group = Window.partitionBy(*keys)
-    n, position, below = F.col("__n"), F.col("__position"), F.col("__below")
-    holds_position = (below <= position) & (position < below + n)
-
-    bins = counts.groupBy(*keys, "__bin").agg(
-        F.sum(n).alias("__n"), F.sum(F.col(value).cast("decimal(19,0)") * n).alias("__sum"), F.max(value).alias("max")
-    )
-    totals = {
-        "count": F.sum(n).over(group),
-        "mean": F.sum("__sum").over(group).cast("double") / F.sum(n).over(group),
-        "max": F.max("max").over(group),
-        "__below": F.sum(n).over(group.orderBy("__bin")) - n,
-    }
+    per_bin = ("sum(__n) as __n", f"sum(cast({value} as decimal(19, 0)) * __n) as __sum", f"max({value}) as __max")
     chosen_bins = (
-        bins.withColumns(totals)
-        .withColumn("__position", F.expr(f"least(count - 1, count * {percent:d} div 100)"))
+        counts.groupBy(*keys, "__bin")
+        .agg(*map(F.expr, per_bin))
+        .selectExpr(
+            "*",
+            f"sum(__n) over ({group}) as count",
+            f"double(sum(__sum) over ({group})) / sum(__n) over ({group}) as mean",
+            f"max(__max) over ({group}) as max",
+            f"sum(__n) over ({group} order by __bin) - __n as __below",
+        )
+        .selectExpr("*", f"least(count - 1, count * {percent:d} div 100) as __position")
         .where(holds_position)
-        .select(*keys, "__bin", "count", "mean", "max", (position - below).alias("__position"))
+        .selectExpr(*keys, "__bin", "count", "mean", "max", "__position - __below as __position")
     )
     return (
         lookup(counts, chosen_bins, [*keys, "__bin"])
-        .withColumn("__below", F.sum(n).over(group.orderBy(value)) - n)
+        .selectExpr("*", f"sum(__n) over ({group} order by {value}) - __n as __below")
         .where(holds_position)
-        .select(*keys, "count", "mean", "max", F.col(value).alias("percentile"))
+        .selectExpr(*keys, "count", "mean", "max", f"{value} as percentile")
     )

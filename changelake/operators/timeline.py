@@ -9,9 +9,12 @@ ways give the same result, so it does not matter that hot keys are found by esti
 import math
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from changelake.operators.lookup import matching
+
 # Session setting: the number of rows above which a key is spread over several tasks.
 HOT_KEY_ROWS = "spark.changelake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -22,7 +25,8 @@ MAX_HOT_KEYS = 100_000
 PROBES_PER_HOT_KEY = 100
 SLICES_PER_PARTITION = 4
 
-Aggregate = Callable[[Column], Column]
+type Aggregate = Callable[[Column], Column]
+type SizeHint = DataFrame | int | None
 
 
 def last_known(value: Column) -> Column:
@@ -60,14 +64,16 @@ class SlicedTimeline(Timeline):
     """The same on rows whose ``__slice`` rises with their order."""
 
     def earlier(self, rows: DataFrame, aggregate: Aggregate, **values: Column) -> DataFrame:
-        """Each slice's first row takes the slice's total, trades it for that of all earlier slices, and starts from it."""
+        """A slice's first row takes the slice's total, trades it for that of all earlier ones, and starts from it."""
         first = F.col("__first")
         whole_slice = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         earlier_slices = self._meeting_of(first).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
         resumed = Window.partitionBy(*self.keys, "__slice").orderBy(first.desc(), *self.order)
         so_far = resumed.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: aggregate(value).over(whole_slice) for name, value in values.items()}
-        steps = {name: F.when(first, F.col(name)).otherwise(F.lag(value).over(resumed)) for name, value in values.items()}
+        steps = {
+            name: F.when(first, F.col(name)).otherwise(F.lag(value).over(resumed)) for name, value in values.items()
+        }
         return (
             rows.withColumns({"__first": self._lacks(F.lag), **totals})
             .withColumns({name: aggregate(F.when(first, F.col(name))).over(earlier_slices) for name in values})
@@ -103,46 +109,48 @@ def along_timelines(
     keys: Sequence[str],
     order: Sequence[str],
     work: Callable[[DataFrame, Timeline], DataFrame],
-    sized_by: DataFrame | None = None,
+    sized_by: SizeHint = None,
 ) -> DataFrame:
     """Run ``work`` on the rows of every key in ``order``. Rows that tie in ``order`` may be taken either way round.
 
-    ``work`` may filter rows and add columns between its calls to the timeline. Finding the hot keys
-    reads the key columns once, right away; if ``rows`` is costly, ``sized_by`` names a cheaper frame
-    with about as many rows per key, such as the log that they come from.
+    ``work`` may filter rows and add columns between its calls to the timeline. Finding the hot keys reads
+    the key columns once, right away. If ``rows`` is costly, ``sized_by`` names a cheaper frame with about as
+    many rows per key, such as the log that they come from, or gives the number of rows if it is known.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    share = min(1.0, PROBES_PER_HOT_KEY / limit)
-    probed = (rows if sized_by is None else sized_by).select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    hot = probed.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
-    if hot.num_rows == 0:
+    too_few_rows = isinstance(sized_by, int) and sized_by <= limit
+    probed = (sized_by if isinstance(sized_by, DataFrame) else rows).select(*keys)
+    if too_few_rows or (hot := _find_hot_keys(probed, limit)).num_rows == 0:
         return work(rows, Timeline(keys, order))
 
-    hot_keys = F.broadcast(spark.createDataFrame(hot, probed.schema))
-    is_hot = [rows[key].eqNullSafe(hot_keys[key]) for key in keys]
+    hot_keys = F.broadcast(spark.createDataFrame(hot.select(keys), probed.schema))
     slices = min(
-        math.ceil(sum(hot["count"].to_pylist()) / share / limit),
+        math.ceil(sum(hot["rows"].to_pylist()) / limit),
         SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
-    sliced = (
-        rows.join(hot_keys, is_hot, "left_semi")
-        .repartitionByRange(slices, *keys, *order)
-        .withColumn("__slice", F.spark_partition_id())
-    )
-    ordinary = work(rows.join(hot_keys, is_hot, "left_anti"), Timeline(keys, order))
-    return ordinary.unionByName(work(sliced, SlicedTimeline(keys, order)).drop("__slice"))
+    sliced = matching(rows, hot_keys).repartitionByRange(slices, *keys, *order)
+    ordinary = work(matching(rows, hot_keys, "left_anti"), Timeline(keys, order))
+    spread_out = work(sliced.withColumn("__slice", F.spark_partition_id()), SlicedTimeline(keys, order))
+    return ordinary.unionByName(spread_out.drop("__slice"))
+
+
+def _find_hot_keys(keys: DataFrame, limit: int) -> pa.Table:
+    """The keys that seem to have more than ``limit`` rows, with their estimated ``rows``."""
+    share = min(1.0, PROBES_PER_HOT_KEY / limit)
+    estimates = keys.sample(share, seed=0).groupBy(*keys.columns).agg((F.count("*") / share).alias("rows"))
+    return estimates.where(F.col("rows") > limit).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).toArrow()
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None, **values: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: SizeHint = None, **values: Column
 ) -> DataFrame:
     """Add values of the key's previous row."""
     return along_timelines(rows, keys, order, lambda part, timeline: timeline.previous(part, **values), sized_by)
 
 
 def with_offsets(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None, **sizes: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: SizeHint = None, **sizes: Column
 ) -> DataFrame:
     """Add the summed sizes of the key's earlier rows: where each row starts if they are laid end to end."""
     summed = along_timelines(rows, keys, order, lambda part, timeline: timeline.earlier(part, F.sum, **sizes), sized_by)

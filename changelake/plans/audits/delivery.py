@@ -41,13 +41,17 @@ def millisecond_ties(log: DataFrame, table: SourceTable) -> DataFrame:
         .groupBy(*table.columns, "__ts_ms")
         .agg(F.count("*").alias("copies"), F.max("__seq").alias("__seq"))
         .groupBy(F.col(table.key).alias("row_id"), "__ts_ms")
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"), F.max("__seq").alias("winning_seq"))
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("version_count"),
+            F.max("__seq").alias("winning_seq"),
+        )
         .where("version_count > 1")
     )
 
 
 def delivery_faults(logs: Mapping[SourceTable, DataFrame]) -> DataFrame:
-    """Per table and day of change: rows that repeat an earlier row, and rows loaded after a newer change of their key."""
+    """Per table and day: rows that repeat an earlier row, and rows loaded after a newer change of their key."""
 
     def first_copies(table: SourceTable) -> DataFrame:
         return (

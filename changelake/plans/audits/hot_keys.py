@@ -22,13 +22,15 @@ def heavy_hitters(values: DataFrame) -> DataFrame:
 
     Only sketches are shuffled. They are merged in two steps, so that no task receives one from every input split.
     """
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_VALUES})")
+    merged_sketch = F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES})")
     merged = (
         values.dropna(subset="key_value")
         .withColumn("sketch_group", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
         .groupBy("source_column", "sketch_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_VALUES})").alias("sketch"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("source_column")
-        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES})").alias("sketch"))
+        .agg(F.sum("rows").alias("total_rows"), merged_sketch.alias("sketch"))
     )
     frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {MOST_REPORTED})")).alias("key_value", "estimated_rows")
     return merged.select("source_column", frequent, "total_rows").where(

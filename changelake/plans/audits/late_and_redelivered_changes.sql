@@ -1,7 +1,8 @@
 with marked as (
     select
         *,
-        row_number() over (partition by table_name, version, __op, __ts_ms, __deleted order by __seq) > 1 as redelivered,
+        row_number() over (partition by table_name, version, __op, __ts_ms, __deleted order by __seq) > 1
+            as redelivered,
         max(__ts_ms) over (partition by table_name, row_id order by __seq) - __ts_ms as lateness
     from logged_changes
     where row_id is not null and __ts_ms is not null

@@ -23,7 +23,8 @@ def _usable(log: DataFrame) -> DataFrame:
 def stock_moves(inventory_log: DataFrame, items_log: DataFrame) -> DataFrame:
     """Each product's logged levels and sales from its first level on, with the ``balance`` after each.
 
-    A rise of the logged level is a restock. The balance is opening stock plus restocks minus sales, and may be negative.
+    A rise of the logged level is a restock. The balance is opening stock plus restocks minus sales,
+    and may be negative.
     """
     levels = _usable(inventory_log).select("product_id", *VERSION_ORDER, F.col("quantity").alias("level"))
     first_versions = earliest_per_key(_usable(items_log).dropna(subset="order_item_id"), ["order_item_id"])

@@ -16,5 +16,6 @@ with levels as (
 select p.product_id, start_seq, started_at, ended_at, coalesce(sum(quantity), 0)::bigint as units_ordered
 from periods p
 left join stg_order_items i
-    on i.product_id = p.product_id and created_at >= started_at and created_at < coalesce(ended_at, timestamp 'infinity')
+    on i.product_id = p.product_id
+    and created_at >= started_at and created_at < coalesce(ended_at, timestamp 'infinity')
 group by all

@@ -14,6 +14,7 @@ from changelake.functions.times import utc_now
 from changelake.plans.ingest.latency import LATENCY_LIMIT_SECONDS
 from changelake.plans.ingest.load import ingest
 from changelake.plans.models.build import Build
+from changelake.plans.models.catalog import publish
 from changelake.plans.models.export import EXPORTS, export_marts
 from changelake.plans.models.marts import DAILY_SALES
 from changelake.plans.quality.gate import enforce, run_gate
@@ -34,11 +35,16 @@ SUCCEEDED, FAILED, SKIPPED = "success", "failed", "skipped"
 
 @dataclass(frozen=True)
 class RunSettings:
-    """``export_dir`` defaults to a folder in the warehouse. A run that died blocks others for ``time_limit``."""
+    """How a run behaves.
+
+    ``export_dir`` defaults to a folder in the warehouse. With a ``catalog_prefix`` the run ends by publishing
+    its tables in Spark's catalog. A run that died blocks others for ``time_limit``.
+    """
 
     strict: bool = False
     latency_limit_seconds: float = LATENCY_LIMIT_SECONDS
     export_dir: str | None = None
+    catalog_prefix: str | None = None
     time_limit: timedelta = timedelta(hours=2)
 
 
@@ -94,6 +100,8 @@ def run_batch(
         report.run("test", lambda: require_passed(run_suite(warehouse, build.models, report.run_ts)))
         report.run("export", lambda: export_marts(spark, build.models, export_dir))
         report.run("gate", lambda: enforce(run_gate(warehouse, settings.latency_limit_seconds)), always=True)
+        if settings.catalog_prefix:
+            report.run("publish", lambda: publish(warehouse, settings.catalog_prefix), always=True)
         with warehouse.transaction() as transaction:
             entries = small_frame(spark, [(report.run_ts, *stage) for stage in report.stages], STAGE_SCHEMA)
             transaction.append(STAGE_LOG, entries.coalesce(1))

@@ -50,6 +50,7 @@ def weekly_cohorts(orders: DataFrame) -> DataFrame:
     Orders are summed per user and week first, so both windows hold one row per week at most.
     """
     weeks_since = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    weeks_of_cohort = Window.partitionBy("cohort_week").orderBy("week_offset")
     activity = (
         orders.dropna(subset=["order_id", "user_id", "created_at"])
         .groupBy("user_id", monday_of(F.col("created_at")).alias("week"))
@@ -57,7 +58,7 @@ def weekly_cohorts(orders: DataFrame) -> DataFrame:
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", weeks_since.alias("week_offset"))
         .agg(F.count("*").alias("active_users"), sum_or_zero("revenue").cast("double").alias("revenue"))
-        .withColumn("cohort_size", F.first("active_users").over(Window.partitionBy("cohort_week").orderBy("week_offset")))
+        .withColumn("cohort_size", F.first("active_users").over(weeks_of_cohort))
     )
     retention = (F.col("active_users") / F.col("cohort_size")).alias("retention")
     return activity.select("cohort_week", "week_offset", "cohort_size", "active_users", retention, "revenue")
@@ -85,7 +86,8 @@ def distinct_buyers(orders: DataFrame) -> DataFrame:
 
 def bi_top_repeat_customers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The repeat customers with the highest lifetime value."""
-    return best_repeat_customers(user_summary(current_rows(spark, data_dir, USERS), current_rows(spark, data_dir, ORDERS)), n)
+    users, orders = current_rows(spark, data_dir, USERS), current_rows(spark, data_dir, ORDERS)
+    return best_repeat_customers(user_summary(users, orders), n)
 
 
 def bi_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,8 @@ def best_products(product_mart: DataFrame, n: int) -> DataFrame:
 
 def weekly_category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per category and week, per category, per week and in total. ``level`` tells a subtotal from a null."""
-    sold = lookup(items, products.select("product_id", "category"), "product_id").select(
-        "category", monday_of(F.col("created_at")).alias("week_start"), "order_id", "quantity", item_amount().alias("amount")
+    sold = lookup(items, products.select("product_id", "category"), "product_id").withColumns(
+        {"week_start": monday_of(F.col("created_at")), "amount": item_amount()}
     )
     measures = {
         "order_count": F.count_distinct("order_id"),
@@ -52,7 +52,9 @@ def weekly_category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
         "revenue": F.sum("amount").cast("double"),
     }
     level = F.lit(["category_week", "category", "week", "total"])[F.grouping_id().cast("int")]
-    cube = sold.cube("category", "week_start").agg(level.alias("level"), *[m.alias(name) for name, m in measures.items()])
+    cube = sold.cube("category", "week_start").agg(
+        level.alias("level"), *[measure.alias(name) for name, measure in measures.items()]
+    )
     # A cube of no rows has no total, so a blank one is added to it.
     blank_total = small_frame(items.sparkSession, [("total",)], "level string")
     groups = union_all([cube, blank_total]).groupBy("level", "category", "week_start")
@@ -66,7 +68,8 @@ def bi_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The best products by revenue, overall and for each choice of the category filter."""
-    return best_products(sold_products(current_rows(spark, data_dir, ORDER_ITEMS), current_rows(spark, data_dir, PRODUCTS)), n)
+    items, products = current_rows(spark, data_dir, ORDER_ITEMS), current_rows(spark, data_dir, PRODUCTS)
+    return best_products(sold_products(items, products), n)
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 with aged as (
-    select table_name, __seq, row_id, __ts_ms, __deleted, coalesce(epoch_ms(__ts_ms) < timestamp '2026-03-23', true) as is_old
+    select
+        table_name, __seq, row_id, __ts_ms, __deleted,
+        coalesce(epoch_ms(__ts_ms) < timestamp '2026-03-23', true) as is_old
     from logged_changes
 )
 select * exclude (is_old)

@@ -66,5 +66,5 @@ def compact_change_log(
     warehouse = open_warehouse(spark, data_dir, output, *LOGS)
     compact_logs(warehouse, horizon)
     return stack_tables(
-        lambda table: warehouse.read(table.log).select("__seq", F.col(table.key).alias("row_id"), "__ts_ms", "__deleted")
+        lambda table: warehouse.read(table.log).selectExpr("__seq", f"{table.key} as row_id", "__ts_ms", "__deleted")
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from changelake.functions.envelope import change_rows
 from changelake.operators.latest import live
-from changelake.operators.merge import KeyedTable, id_ranges, matching
+from changelake.operators.lookup import matching
+from changelake.operators.merge import KeyedTable, id_ranges
 from changelake.operators.periods import attribute_periods
 from changelake.session import cached
 from changelake.sources.dataset import open_output, read_lake, read_table
@@ -29,7 +30,7 @@ def logged_changes(log: DataFrame) -> DataFrame:
 
 
 def pending_changes(lake: Lake, ingest_log: DataFrame, table: SourceTable) -> DataFrame:
-    events = lake_events(lake.pending(ingest_log, [table]))
+    events = lake_events(lake.pending(ingest_log, [table]), [table])
     return change_rows(events, table, F.col("object_name").alias("__file"), F.col("line_no").alias("__place"))
 
 

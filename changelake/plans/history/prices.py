@@ -19,7 +19,8 @@ PRODUCT_ATTRIBUTES = ("sku", "name", "category", "price")
 
 def product_versions(products_log: DataFrame) -> DataFrame:
     """One row per period in which a product stayed the same. A deleted product has no current one."""
-    return attribute_periods(products_log, "product_id", PRODUCT_ATTRIBUTES).withColumn("is_current", F.isnull("valid_to"))
+    periods = attribute_periods(products_log, "product_id", PRODUCT_ATTRIBUTES)
+    return periods.withColumn("is_current", F.isnull("valid_to"))
 
 
 def repricings(products_log: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def items_with_list_price(items_log: DataFrame, products_log: DataFrame) -> Data
 
 def products_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the product dimension with history: one row per period of unchanged attributes."""
-    return open_output(spark, output).replace(PRODUCT_HISTORY, product_versions(read_table(spark, data_dir, PRODUCTS.log)))
+    versions = product_versions(read_table(spark, data_dir, PRODUCTS.log))
+    return open_output(spark, output).replace(PRODUCT_HISTORY, versions)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +63,5 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each sold item beside the list price of that moment, and mark those sold off list."""
-    return items_with_list_price(read_table(spark, data_dir, ORDER_ITEMS.log), read_table(spark, data_dir, PRODUCTS.log))
+    items_log, products_log = read_table(spark, data_dir, ORDER_ITEMS.log), read_table(spark, data_dir, PRODUCTS.log)
+    return items_with_list_price(items_log, products_log)

@@ -62,7 +62,8 @@ def open_order_backlog(orders_log: DataFrame) -> DataFrame:
     return (
         daily_moves.withColumns(levels)
         .where("order_count > 0")
-        .select(days_until(F.col("day"), F.col("next_move")).alias("snapshot_date"), "status", "order_count", "open_amount")
+        .withColumn("snapshot_date", days_until(F.col("day"), F.col("next_move")))
+        .select("snapshot_date", "status", "order_count", "open_amount")
     )
 
 
@@ -71,7 +72,7 @@ def daily_stock(inventory_log: DataFrame) -> DataFrame:
     return (
         end_of_day_periods(inventory_log, "product_id")
         .withColumn("snapshot_date", days_until(F.col("from_day"), F.col("until_day")))
-        .select("product_id", "snapshot_date", "quantity", (F.col("snapshot_date") > F.col("from_day")).alias("carried"))
+        .selectExpr("product_id", "snapshot_date", "quantity", "snapshot_date > from_day as carried")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.times import next_clock_mark, to_micros
 from changelake.operators.quantiles import distribution
+from changelake.session import materialize
 from changelake.sources.dataset import read_lake
 from changelake.sources.lake import lake_events
 
@@ -25,7 +26,7 @@ def breaches(limit_seconds: float = LATENCY_LIMIT_SECONDS) -> Column:
 
 def latency_rows(events: DataFrame) -> DataFrame:
     """Rows of the latency log from events with ``run_ts``, ``table_name`` and ``ts_ms``. Untimed events are skipped."""
-    waits = events.select("run_ts", "table_name", (to_micros(F.col("run_ts")) - F.col("ts_ms") * 1000).alias("micros"))
+    waits = events.select("run_ts", "table_name", _micros_until("run_ts").alias("micros"))
     # A run's waits lie whole milliseconds apart, so a bin of ten minutes holds 600,000 values at most.
     stats = distribution(waits, ["run_ts", "table_name"], "micros", percent=95, bin_width=600_000_000)
     return stats.select(
@@ -42,8 +43,8 @@ def scheduled_latency(
     events: DataFrame, every: timedelta = RUN_INTERVAL, limit_seconds: float = LATENCY_LIMIT_SECONDS
 ) -> DataFrame:
     """The latency log that would exist had each file been loaded by the first run after its upload."""
-    runs = events.withColumn("run_ts", next_clock_mark(F.col("uploaded_at"), every))
-    return latency_rows(runs).withColumn("breach", breaches(limit_seconds))
+    runs = events.select(next_clock_mark(F.col("uploaded_at"), every).alias("run_ts"), "table_name", "ts_ms")
+    return latency_rows(materialize(runs)).withColumn("breach", breaches(limit_seconds))
 
 
 def hop_percentiles(events: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def hop_percentiles(events: DataFrame) -> DataFrame:
     delays = events.select(
         "table_name",
         ((F.col("ts_ms") - F.col("commit_ms")) / 1e3).alias("capture"),
-        ((to_micros(F.col("uploaded_at")) - F.col("ts_ms") * 1000) / 1e6).alias("landing"),
+        (_micros_until("uploaded_at") / 1e6).alias("landing"),
     ).unpivot("table_name", ["capture", "landing"], "hop", "seconds")
     sketched = (
         delays.dropna(subset="seconds")
@@ -64,6 +65,11 @@ def hop_percentiles(events: DataFrame) -> DataFrame:
     return sketched.withColumns({name: F.col("values")[place] for place, name in enumerate(PERCENTILES)}).drop("values")
 
 
+def _micros_until(time: str) -> Column:
+    """From an event's capture to the time in that column."""
+    return to_micros(F.col(time)) - F.col("ts_ms") * 1000
+
+
 def latency_by_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the latency log from the lake's upload times, and mark the runs over the limit."""
     return scheduled_latency(lake_events(read_lake(spark, data_dir).objects()))

@@ -10,14 +10,15 @@ published in one commit, so every file is loaded exactly once wherever a run is
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changelake.errors import MalformedLineError
-from changelake.functions.envelope import MALFORMED, change_rows, is_event, is_rejected
+from changelake.functions.envelope import EVENT, MALFORMED, change_rows, is_event, is_rejected
 from changelake.functions.per_table import for_own_table, union_all
 from changelake.functions.times import time_literal, utc_now
 from changelake.operators.timeline import with_offsets
@@ -65,13 +66,16 @@ def last_seq(warehouse: Warehouse) -> int:
     return (union_all(logs).agg(F.max("__seq")).first()[0] or 0) if logs else 0
 
 
-def ingest(lake: Lake, warehouse: Warehouse, run_ts: datetime | None = None, strict: bool = False) -> Load:
+def ingest(
+    lake: Lake, warehouse: Warehouse, run_ts: datetime | None = None, strict: bool = False, log_latency: bool = True
+) -> Load:
     """Load every file that the ingest log does not list. Lines that yield no row are quarantined.
 
     A ``strict`` run instead stops at the first file with a malformed line: it keeps the whole files
     before that one and raises ``MalformedLineError``. The next run starts again at that file.
+    Replays of old files should not ``log_latency``, or the gate takes them for a backlog.
     """
-    load = prepare_load(lake.pending(warehouse.read(INGEST_LOG)), warehouse.begin(), run_ts, strict)
+    load = prepare_load(lake.pending(warehouse.read(INGEST_LOG)), warehouse.begin(), run_ts, strict, log_latency)
     load.transaction.commit()
     logger.info("loaded %d files, rows per table: %s", load.file_count, load.row_counts)
     if load.stopped_at:
@@ -113,23 +117,25 @@ def prepare_load(
 
         register = transaction.append(INGEST_LOG, _register_entries(lines, load, run_time))
         events = lines.where(is_event())
-        outputs = {table.log: _log_rows(events, register, table) for table in SOURCE_TABLES if table.name in load.row_counts}
+        loaded_tables = [table for table in SOURCE_TABLES if table.name in load.row_counts]
+        outputs = {table.log: partial(_log_rows, events, register, table) for table in loaded_tables}
         if any(tally.rejects for tally in tallies):
-            outputs[QUARANTINE] = rejected_lines(lines)
-        if log_latency and load.row_counts:
-            outputs[LATENCY_LOG] = latency_rows(events.withColumn("run_ts", run_time))
-        written = in_parallel(objects.sparkSession, lambda name: transaction.append(name, outputs[name]), outputs)
+            outputs[QUARANTINE] = partial(rejected_lines, lines)
+        if log_latency and loaded_tables:
+            outputs[LATENCY_LOG] = partial(latency_rows, events.withColumn("run_ts", run_time))
+        written = in_parallel(objects.sparkSession, lambda name: transaction.append(name, outputs[name]()), outputs)
         load.written = {INGEST_LOG: register, **dict(zip(outputs, written, strict=True))}
     return load
 
 
 def _numbered_lines(objects: DataFrame) -> DataFrame:
     """Parsed lines, where ``event_no`` counts the events of each file. Only rejected lines keep their text."""
-    so_far = Window.partitionBy("object_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return parse_lines(objects.repartition("object_name")).select(
-        *["table_name", "object_name", "line_no", "kind", "image", "op", "ts_ms"],
-        F.when(is_rejected(), F.col("line")).alias("line"),
-        F.count_if(is_event()).over(so_far).alias("event_no"),
+    in_file = "partition by object_name order by line_no rows unbounded preceding"
+    return (
+        parse_lines(objects)
+        .withColumn("line", F.when(is_rejected(), F.col("line")))
+        .select("table_name", "object_name", "line_no", "kind", "image", "op", "ts_ms", "line")
+        .withColumn("event_no", F.expr(f"count_if(kind = '{EVENT}') over ({in_file})"))
     )
 
 
@@ -144,7 +150,7 @@ def _up_to_first_malformed(lines: DataFrame) -> tuple[DataFrame, LinePlace | Non
     return lines.where(earlier), LinePlace(stop_object, line_no)
 
 
-def _tally(lines: DataFrame) -> list:
+def _tally(lines: DataFrame) -> list[Row]:
     """One row for each of the five tables that has new files. Even an empty file has a first line."""
     counts = {"files": F.col("line_no") == 1, "events": is_event(), "rejects": is_rejected()}
     return lines.groupBy("table_name").agg(*[F.count_if(what).alias(name) for name, what in counts.items()]).collect()
@@ -163,8 +169,8 @@ def _register_entries(lines: DataFrame, load: Load, run_time: Column) -> DataFra
     """One entry per file, also for those without rows. Its rows are numbered on from ``seq_before``."""
     starts = _reserve_numbers(load)
     files = lines.groupBy("table_name", "object_name").agg(F.count_if(is_event()).alias("rows_loaded"))
-    first_lines = lines.where(F.col("line_no") == 1)
-    return with_offsets(files, ["table_name"], ["object_name"], first_lines, rows_before=F.col("rows_loaded")).select(
+    laid_out = with_offsets(files, ["table_name"], ["object_name"], load.file_count, rows_before=F.col("rows_loaded"))
+    return laid_out.select(
         "object_name",
         run_time.alias("loaded_at"),
         "table_name",
@@ -175,7 +181,6 @@ def _register_entries(lines: DataFrame, load: Load, run_time: Column) -> DataFra
 
 
 def _log_rows(events: DataFrame, register: DataFrame, table: SourceTable) -> DataFrame:
-    own = F.col("table_name") == table.name
+    own = f"table_name = '{table.name}'"
     placed = events.where(own).join(register.where(own).select("object_name", "seq_before"), "object_name")
-    seq = (F.col("seq_before") + F.col("event_no")).alias("__seq")
-    return change_rows(placed, table, seq, F.col("object_name").alias("__object"))
+    return change_rows(placed, table, F.expr("seq_before + event_no as __seq"), F.expr("object_name as __object"))

@@ -11,11 +11,10 @@ from changelake.errors import MalformedLineError
 from changelake.functions.per_table import stack_tables
 from changelake.functions.times import time_literal
 from changelake.plans.ingest.load import ingest, prepare_load, rebuild, stored_log, stored_register
-from changelake.session import small_frame
-from changelake.sources.dataset import LOGS, open_output, open_warehouse, read_lake, read_table
-from changelake.sources.lake import Lake
+from changelake.session import small_frame, work_folder
+from changelake.sources.dataset import LOGS, open_output, open_warehouse, read_lake
 from changelake.sources.warehouse import Warehouse
-from changelake.tables import INGEST_LOG, LAKE_OBJECTS, LATENCY_LOG, SourceTable
+from changelake.tables import INGEST_LOG, LATENCY_LOG, SourceTable
 
 logger = logging.getLogger(__name__)
 
@@ -93,19 +92,19 @@ def ingest_restart_after_stop(
 ) -> DataFrame:
     """Recovery drill: load the lake in the runs that would have seen it grow, one of them interrupted.
 
-    A run takes place at each of ``run_times`` and sees the files uploaded before then; a last one sees
-    all. The interrupted run writes its rows, is abandoned before it records its files, and starts again.
-    Every run opens the warehouse afresh. Returns each stored change with the run that loaded it.
+    A run takes place at each of ``run_times`` and sees the files uploaded before then. The next sees all,
+    and a last one must find nothing left. The interrupted run writes its rows, is abandoned before it records
+    its files, and starts again. Every run opens the warehouse afresh, as a new process would. Returns each
+    stored change with the run that loaded it.
     """
-    objects = read_table(spark, data_dir, LAKE_OBJECTS)
-    lakes = [Lake(objects.where(F.col("uploaded_at") < time_literal(time))) for time in run_times] + [Lake(objects)]
-    root = open_output(spark, output).folder.path
+    whole_lake, root = read_lake(spark, data_dir), output or work_folder(spark)
+    lakes = [*map(whole_lake.uploaded_before, run_times), whole_lake, whole_lake]
     for number, lake in enumerate(lakes, start=1):
         if number == interrupted_run:
             stopped = open_warehouse(spark, data_dir, root, INGEST_LOG)
-            prepare_load(lake.pending(stopped.read(INGEST_LOG)), stopped.begin())
+            prepare_load(lake.pending(stopped.read(INGEST_LOG)), stopped.begin(), log_latency=False)
         warehouse = open_warehouse(spark, data_dir, root, INGEST_LOG)
-        ingest(lake, warehouse)
+        ingest(lake, warehouse, log_latency=False)
     changes = loaded_changes(warehouse).join(stored_register(warehouse), ["table_name", "object_name"])
     return changes.select("__seq", "run_no", "table_name", "object_name", "row_id", "__ts_ms")
 

@@ -8,7 +8,7 @@ are used throughout, so past incidents do not teach the baseline to expect them.
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.envelope import SNAPSHOT
@@ -39,9 +39,11 @@ def hourly_volume(logs: Mapping[SourceTable, DataFrame]) -> DataFrame:
         at.isNotNull() & ~F.col("__op").eqNullSafe(SNAPSHOT)
     )
     counts = materialize(
-        changes.groupBy("table_name", floor_div(at, hour).alias("hour")).agg(F.count("*").alias("n"), F.max(at).alias("last_ms"))
+        changes.groupBy("table_name", floor_div(at, hour).alias("hour")).agg(
+            F.count("*").alias("n"), F.max(at).alias("last_ms")
+        )
     )
-    # A table's first hour is only partly logged, and so is the last of all unless the logs end within one run of its end.
+    # A table's first hour is only partly logged. So is the last of all, unless the logs reach into its last run.
     last_whole_hour = counts.agg(floor_div(F.max("last_ms") + millis(RUN_INTERVAL), hour) - 1).scalar()
     calendar = (
         counts.groupBy("table_name")
@@ -78,7 +80,7 @@ def score_hours(hours: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
     same_hour = Window.partitionBy("table_name", "metric", F.hour(start))
     same_weekday = Window.partitionBy("table_name", "metric", F.hour(start), F.weekday(start))
 
-    def usual(name: str):
+    def usual(name: str) -> Column:
         enough = F.count("*").over(same_weekday) >= MIN_WEEKS
         return F.when(enough, F.median(name).over(same_weekday)).otherwise(F.median(name).over(same_hour))
 

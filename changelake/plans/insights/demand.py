@@ -21,7 +21,7 @@ BASELINE_WEEKS = 4
 TRIAL_WEEKS = 3
 # The weight of each week relative to the week after it.
 MEMORIES = (0.5, 0.65, 0.8, 0.9)
-# Made-up units per weekday that keep the factors of a small shop near 1.
+# Units added to every weekday, to keep the factors of a small shop near 1.
 WEEKDAY_PRIOR_UNITS = 100
 
 
@@ -37,7 +37,7 @@ def daily_units(items: DataFrame, start: date) -> DataFrame:
 
 
 def weekly_level(week: int, first_week: int, memory: float) -> Column:
-    """Aggregate of a product's days: the units expected in ``week``, from all weeks before it. Idle weeks count as 0."""
+    """Aggregate of a product's days: the units expected in ``week``, from all earlier weeks, idle ones too."""
     weight = F.pow(F.lit(memory), week - 1 - F.col("week"))
     all_weights = (1 - memory ** (week - first_week)) / (1 - memory)
     return sum_or_zero(F.when(F.col("week") < week, F.col("units") * weight)) / all_weights
@@ -53,8 +53,10 @@ def learn_memory(history: DataFrame, first_week: int) -> float:
     if not trials:
         return max(MEMORIES)
 
+    actual = {week: _units_where(F.col("week") == week) for week in trials}
+
     def error(memory: float) -> Column:
-        return sum((weekly_level(week, first_week, memory) - _units_where(F.col("week") == week)) ** 2 for week in trials)
+        return sum((weekly_level(week, first_week, memory) - actual[week]) ** 2 for week in trials)
 
     per_product = history.groupBy("product_id").agg(F.array(*map(error, MEMORIES)).alias("errors"))
     errors = per_product.agg(*[F.sum(F.col("errors")[i]) for i in range(len(MEMORIES))]).first()
@@ -62,11 +64,12 @@ def learn_memory(history: DataFrame, first_week: int) -> float:
 
 
 def forecast_week(items: DataFrame, start: date) -> DataFrame:
-    """For each product sold before ``start`` and each of the seven days from it: forecast, four-week mean and actual."""
+    """Per product sold before ``start`` and day of the week from it: forecast, four-week mean and actual."""
     days = materialize(daily_units(items, start))
     week, weekday = F.col("week"), F.col("weekday")
     history = days.where(week < 0)
-    first_week, *volumes = history.agg(F.coalesce(F.min(week), F.lit(-1)), *[_units_where(weekday == i) for i in range(WEEK)]).first()
+    units_per_weekday = [_units_where(weekday == i) for i in range(WEEK)]
+    first_week, *volumes = history.agg(F.coalesce(F.min(week), F.lit(-1)), *units_per_weekday).first()
     volumes = [max(volume, 0) + WEEKDAY_PRIOR_UNITS for volume in volumes]
     shares = F.lit([volume / sum(volumes) for volume in volumes])
     return (

@@ -1,16 +1,20 @@
-"""Products that a customer has not bought yet, from what was bought by those who bought the same.
+"""Products that a customer has not bought yet, from what customers of the same taste have bought.
 
-This is item-to-item collaborative filtering. Each user's whole history is cut into stretches of
-consecutive purchases, and products that fall in one stretch count as related. Every purchase is used,
-and the work stays linear in purchases even for the guest account.
+Customers are grouped into communities of taste by their purchases. A product's score for a customer
+is its number of buyers in their community, plus a fraction that grows with its buyers overall. So the
+shop's best sellers break ties, and fill up where the community has nothing new to offer.
+
+Every purchase is used and every product can be recommended, yet the work is linear in the purchases,
+also for the guest account.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.times import floor_div, time_literal
+from changelake.functions.times import time_literal
+from changelake.operators.communities import bipartite_communities
 from changelake.operators.latest import top_per_key
 from changelake.operators.lookup import lookup
 from changelake.operators.timeline import with_offsets
@@ -18,70 +22,56 @@ from changelake.plans.models.staging import current_rows
 from changelake.session import materialize
 from changelake.tables import ORDER_ITEMS, ORDERS
 
-STRETCH_LENGTH = 32
-MODEL_NEIGHBOURS = 40
-# How strongly a product is marked down for being bought by everybody.
-POPULARITY_DISCOUNT = 0.3
 PURCHASE = ["user_id", "product_id"]
+COMMUNITY_PASSES = 4
+SHOP_CHART = "shop"
+FIRST_PAGE_RANKS = 8
 
 
-def purchase_histories(orders: DataFrame, items: DataFrame, before: datetime) -> DataFrame:
-    """The distinct products that each user ordered ``before``, numbered from 0 in ``position`` by first purchase."""
-    placed = orders.where(F.col("created_at") < time_literal(before)).select("order_id", "user_id", "created_at").dropna()
-    bought = lookup(items.select("order_id", "product_id").dropna(), placed, "order_id")
-    firsts = materialize(bought.groupBy(*PURCHASE).agg(F.min("created_at").alias("first_at")))
-    return with_offsets(firsts, ["user_id"], ["first_at", "product_id"], position=F.lit(1)).drop("first_at")
+def purchases_before(orders: DataFrame, items: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each product that each user ordered before ``cutoff``, once."""
+    placed = orders.where(F.col("created_at") < time_literal(cutoff)).select("order_id", "user_id").dropna()
+    return lookup(items.select("order_id", "product_id").dropna(), placed, "order_id").select(*PURCHASE).distinct()
 
 
-def related_products(histories: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The model: each product's nearest neighbours, with the ``weight`` by which buying it speaks for them."""
-    stretches = histories.groupBy("user_id", floor_div(F.col("position"), STRETCH_LENGTH)).agg(
-        F.collect_list("product_id").alias("products")
-    )
-    links = (
-        stretches.select("products", F.explode("products").alias("product_id"))
-        .select("product_id", F.explode("products").alias("neighbour"), F.pow(F.size("products"), -0.5).alias("evidence"))
-        .where("product_id <> neighbour")
-        .groupBy("product_id", "neighbour")
-        .agg(F.sum("evidence").alias("evidence"))
-        .join(popularity.toDF("neighbour", "neighbour_buyers"), "neighbour")
-        .withColumn("weight", F.col("evidence") / F.pow("neighbour_buyers", POPULARITY_DISCOUNT))
-    )
-    nearest = top_per_key(links, ["product_id"], [F.desc("weight"), F.asc("neighbour")], MODEL_NEIGHBOURS, "rank")
-    return nearest.join(popularity, "product_id").select(
-        "product_id", "neighbour", (F.col("weight") / F.col("buyers")).alias("weight")
-    )
+def product_charts(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """The products of each community's ``chart`` and of the shop's, with their ``score`` and ``rank`` from 0."""
+    overall = purchases.groupBy("product_id").agg((1 - 1 / (1 + F.count("*"))).alias("score"))
+    local = purchases.join(customers, "user_id").groupBy("chart", "product_id").count()
+    local = lookup(local, overall, "product_id").withColumn("score", F.col("count") + F.col("score")).drop("count")
+    entries = local.unionByName(overall.withColumn("chart", F.lit(SHOP_CHART)))
+    entries = materialize(entries.withColumn("falling_score", -F.col("score")))
+    return with_offsets(entries, ["chart"], ["falling_score", "product_id"], rank=F.lit(1)).drop("falling_score")
 
 
-def best_sellers_for(histories: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    """For users whom the model offers too little: best sellers, scored below zero so that they come last.
+def recommend(purchases: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best products that each user has not bought, fewer only if fewer have been sold.
 
-    Someone with ``b`` purchases is offered the top ``b + n``, which hold ``n`` new ones if that many exist.
+    For a user with ``b`` purchases these are sure to be among the first ``b + n`` of their two charts.
     """
-    chart = popularity.select("product_id", F.lit(0).alias("chart"), (-F.col("buyers")).alias("fewer_buyers"))
-    ranks = with_offsets(chart, ["chart"], ["fewer_buyers", "product_id"], rank=F.lit(1)).select("product_id", "rank")
-    position = F.col("position")
-    wanted = histories.select("user_id", F.explode(F.sequence(F.when(position > 0, position + n).otherwise(0), position + n)).alias("rank"))
-    return wanted.join(ranks, "rank").select(*PURCHASE, (-1.0 - F.col("rank")).alias("score"))
-
-
-def recommend(histories: DataFrame, n: int) -> DataFrame:
-    """The ``n`` best products that each user has not bought, fewer only if fewer have been sold."""
-    histories = materialize(histories)
-    popularity = materialize(histories.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    purchases = materialize(purchases)
+    communities = bipartite_communities(purchases, *PURCHASE, passes=COMMUNITY_PASSES)
+    customers = communities.withColumn("chart", F.col("community").cast("string"))
+    readers = (
+        customers.withColumn("last_rank", F.col("degree") + n - 1)
+        .withColumn("chart", F.explode(F.array("chart", F.lit(SHOP_CHART))))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(F.col("last_rank")))))
+    )
+    charts = product_charts(purchases, customers).withColumn("page", _page_of(F.col("rank")))
+    offers = (
+        readers.join(charts, ["chart", "page"])
+        .where("rank <= last_rank")
+        .groupBy(*PURCHASE)
+        .agg(F.max("score").alias("score"))
+        .join(purchases, PURCHASE, "left_anti")
+    )
+    best = top_per_key(offers, ["user_id"], [F.desc("score"), F.asc("product_id")], n, "place")
+    return best.select("user_id", "place", "product_id", "score")
 
-    def best(offers: DataFrame) -> DataFrame:
-        return top_per_key(offers, ["user_id"], [F.desc("score"), F.asc("product_id")], n, "place")
 
-    votes = (
-        lookup(histories, related_products(histories, popularity), "product_id")
-        .groupBy("user_id", F.col("neighbour").alias("product_id"))
-        .agg(F.sum("weight").alias("score"))
-    )
-    learned = materialize(best(votes.join(histories, PURCHASE, "left_anti")))
-    underserved = histories.join(learned.where(F.col("place") == n), "user_id", "left_anti")
-    extra = best_sellers_for(underserved, popularity, n).join(histories, PURCHASE, "left_anti").join(learned, PURCHASE, "left_anti")
-    return best(learned.drop("place").unionByName(extra)).select("user_id", "place", "product_id", "score")
+def _page_of(rank: Column) -> Column:
+    """Pages double in length, so a user joins few of them and about twice the ranks they need at most."""
+    return F.floor(F.log2(rank / FIRST_PAGE_RANKS + 1))
 
 
 def product_recommendations(
@@ -89,4 +79,4 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend products that each customer has not bought yet, learned from the purchases before ``cutoff``."""
     orders, items = current_rows(spark, data_dir, ORDERS), current_rows(spark, data_dir, ORDER_ITEMS)
-    return recommend(purchase_histories(orders, items, cutoff), n)
+    return recommend(purchases_before(orders, items, cutoff), n)

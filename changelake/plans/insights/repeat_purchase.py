@@ -50,7 +50,8 @@ def learn_probability(examples: DataFrame) -> Column:
         array_to_vector(F.array(*FEATURES)).alias("features"), F.col("ordered_again").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=REGULARISATION).fit(training)
-    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(model.intercept))
+    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients, strict=True)]
+    log_odds = sum(terms, F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))
 
 

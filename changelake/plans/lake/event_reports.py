@@ -5,44 +5,41 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.envelope import UPDATE, has_fields, wire_row
+from changelake.functions.envelope import UPDATE, with_field_names
 from changelake.functions.per_table import for_own_table, stack_tables
 from changelake.operators.latest import earliest_per_key
 from changelake.operators.timeline import with_previous
 from changelake.session import materialize
 from changelake.sources.dataset import read_lake, read_logs, read_table
-from changelake.sources.lake import lake_events
+from changelake.sources.lake import lake_events, split_lines
 from changelake.tables import INGEST_LOG, SourceTable
 
 
 def row_id() -> Column:
     """The primary key of an event's row."""
-    return for_own_table(lambda table: F.from_json("image", f"{table.key} bigint")[table.key])
+    return for_own_table(lambda table: F.col(f"image.{table.key}"))
 
 
-def differing_columns(old_json: str, new_json: str) -> Column:
+def differing_columns(old_row: str, new_row: str) -> Column:
     """Sorted, comma-joined names of the source columns whose typed values differ between two rows."""
 
-    def compare(table: SourceTable) -> Column:
-        def names(old: Column, new: Column) -> Column:
-            return F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(table.columns)])
+    def name_if_changed(name: str) -> Column:
+        return F.when(F.expr(f"{old_row}.{name} is distinct from {new_row}.{name}"), name)
 
-        return F.zip_with(F.array(wire_row(old_json, table)), F.array(wire_row(new_json, table)), names)[0]
-
-    return for_own_table(compare)
+    return for_own_table(lambda table: F.concat_ws(",", *map(name_if_changed, sorted(table.columns))))
 
 
 def identified(events: DataFrame) -> DataFrame:
     """The events that have both a ``row_id`` and a capture time."""
-    return events.withColumn("row_id", F.explode(F.array(row_id()))).dropna(subset=["row_id", "ts_ms"])
+    return events.withColumn("row_id", row_id()).dropna(subset=["row_id", "ts_ms"])
 
 
-def schema_drift(events: DataFrame) -> DataFrame:
+def schema_drift(lines: DataFrame) -> DataFrame:
     """Fields that rows have beyond their table's columns (``unknown``), and columns that they lack (``missing``)."""
     declared = for_own_table(lambda table: F.lit(table.columns))
     fields = F.col("fields")
     return (
-        events.withColumn("fields", F.json_object_keys("image"))
+        with_field_names(lines, "line")
         .withColumns({"unknown": F.array_except(fields, declared), "missing": F.array_except(declared, fields)})
         .unpivot(["table_name", "object_name", "ts_ms"], ["unknown", "missing"], "drift", "names")
         .withColumn("field_name", F.explode("names"))
@@ -59,7 +56,7 @@ def schema_drift(events: DataFrame) -> DataFrame:
 def update_profile(events: DataFrame) -> DataFrame:
     """How many updates, of how many rows, changed each combination of columns."""
     return (
-        events.where((F.col("op") == UPDATE) & has_fields(F.col("before")) & has_fields(F.col("after")))
+        events.where((F.col("op") == UPDATE) & F.isnotnull("before") & F.isnotnull("after"))
         .select("table_name", differing_columns("before", "after").alias("changed"), row_id().alias("row_id"))
         .groupBy("table_name", "changed")
         .agg(F.count("*").alias("update_count"), F.count_distinct("row_id").alias("key_count"))
@@ -69,14 +66,13 @@ def update_profile(events: DataFrame) -> DataFrame:
 def broken_chains(events: DataFrame) -> DataFrame:
     """Events whose old row is not the new row of their key's previous event, so a change between them is missing."""
     key, place = ["table_name", "row_id"], ["object_name", "line_no"]
-    links = identified(events).select(*key, "ts_ms", *place, "before", "after", F.unhex(F.sha2("line", 256)).alias("text"))
-    first_copies = materialize(earliest_per_key(links, ["table_name", "text"], place).drop("text"))
-    chained = with_previous(first_copies, key, ["ts_ms", *place], previous=F.col("after"), previous_ts_ms=F.col("ts_ms"))
-    before, previous = F.col("before"), F.col("previous")
-    # Nearly all pairs are equal as text and need no parsing.
-    suspect = has_fields(before) & has_fields(previous) & (before != previous)
-    return chained.where(suspect & (differing_columns("previous", "before") != "")).select(
-        *place, *key, "ts_ms", "previous_ts_ms"
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    links = identified(events).select(*key, "ts_ms", *place, "before", "after", digest)
+    first_copies = materialize(earliest_per_key(links, ["digest", "table_name"], place).drop("digest"))
+    return (
+        with_previous(first_copies, key, ["ts_ms", *place], previous=F.col("after"), previous_ts_ms=F.col("ts_ms"))
+        .where(F.isnotnull("before") & F.isnotnull("previous") & (differing_columns("previous", "before") != ""))
+        .select(*place, *key, "ts_ms", "previous_ts_ms")
     )
 
 
@@ -98,7 +94,7 @@ def load_mismatches(loaded_events: DataFrame, logs: Mapping[SourceTable, DataFra
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fields that the source has added or dropped, which the fixed log schemas would hide."""
-    return schema_drift(lake_events(read_lake(spark, data_dir).objects()))
+    return schema_drift(split_lines(read_lake(spark, data_dir).objects()))
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +109,6 @@ def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the files marked as loaded reached the logs exactly once."""
-    loaded = read_lake(spark, data_dir).objects().join(read_table(spark, data_dir, INGEST_LOG), "object_name", "left_semi")
+    ingest_log = read_table(spark, data_dir, INGEST_LOG)
+    loaded = read_lake(spark, data_dir).objects().join(ingest_log, "object_name", "left_semi")
     return load_mismatches(lake_events(loaded), read_logs(spark, data_dir))

@@ -1,5 +1,6 @@
 with fields as (
-    select *, json_keys(image) as present, unnest(list_distinct(json_keys(image) || names)) as field_name from lake_events
+    select *, json_keys(image) as present, unnest(list_distinct(json_keys(image) || names)) as field_name
+    from lake_events
 )
 select
     table_name,

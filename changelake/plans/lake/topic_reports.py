@@ -43,9 +43,10 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     def breaks_off(record: Column, place: Column, step: int) -> Column:
         return ~F.get(seen, place + step)["record_offset"].eqNullSafe(record["record_offset"] + step)
 
-    marked = F.transform(
-        seen, lambda record, i: record.withField("starts", breaks_off(record, i, -1)).withField("ends", breaks_off(record, i, 1))
-    )
+    def mark_ends(record: Column, place: Column) -> Column:
+        return record.withField("starts", breaks_off(record, place, -1)).withField("ends", breaks_off(record, place, 1))
+
+    marked = F.transform(seen, mark_ends)
     ends = (
         records.groupBy(*partition, F.shiftright("record_offset", OFFSET_BLOCK_BITS))
         .agg(F.sort_array(F.collect_set(F.struct("record_offset", "record_ts"))).alias("seen"))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.errors import VerificationError
+from changelake.functions.envelope import unpadded
 from changelake.operators.timeline import with_offsets
 from changelake.session import cached
 from changelake.sources.dataset import open_output, read_lake, read_table
-from changelake.sources.lake import LINE_PADDING, Lake, parse_lines, rejected_lines
+from changelake.sources.lake import Lake, parse_lines, rejected_lines
 from changelake.sources.warehouse import Warehouse
 from changelake.tables import INGEST_LOG
 
@@ -19,8 +20,7 @@ FOLDER = ["table_name", "dt"]
 
 def filled_lines() -> Column:
     """A file's lines that are not blank, without their padding."""
-    stripped = F.transform(F.split("content", "\n"), lambda line: F.btrim(line, F.lit(LINE_PADDING)))
-    return F.array_remove(stripped, "")
+    return F.array_remove(F.transform(F.split("content", "\n"), unpadded), "")
 
 
 def measure_files(lake: Lake) -> DataFrame:

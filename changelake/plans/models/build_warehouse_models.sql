@@ -7,5 +7,6 @@ union all select 'fct_daily_sales', 'table', count(*), coalesce(sum(revenue::dec
 from fct_daily_sales
 union all select 'fct_product_sales', 'table', count(*), coalesce(sum(revenue::decimal(22, 2)), 0)::double
 from fct_product_sales
-union all select 'mart_user_purchase_summary', 'table', count(*), coalesce(sum(lifetime_value::decimal(22, 2)), 0)::double
+union all
+select 'mart_user_purchase_summary', 'table', count(*), coalesce(sum(lifetime_value::decimal(22, 2)), 0)::double
 from mart_user_purchase_summary

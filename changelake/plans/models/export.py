@@ -1,15 +1,15 @@
 """CSV exports of the marts, for dashboards that cannot read the warehouse.
 
-Each export is a numbered folder with one subfolder per mart. It gets its number only when it is
-complete, so the greatest number is always a whole export and replaces all before it.
+The folder ``current`` has one subfolder per mart. A new export is written beside it and takes its place
+only once it is complete; the one before is kept under ``replaced``.
 """
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.functions.times import utc_now
 from changelake.plans.models.build import Build
 from changelake.plans.models.marts import DAILY_SALES, PRODUCT_SALES, USER_SUMMARY
 from changelake.session import in_parallel
@@ -18,7 +18,7 @@ from changelake.sources.dataset import LOGS, open_warehouse
 from changelake.sources.files import Folder
 
 EXPORTS = "exports"
-NUMBERED = "[0-9]*"
+CURRENT = "current"
 
 
 def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], export_dir: str) -> str:
@@ -28,19 +28,22 @@ def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], export_dir
         PRODUCT_SALES: [F.desc_nulls_last("revenue"), F.asc("product_id")],
         USER_SUMMARY: [F.asc_nulls_last("user_id")],
     }
-    folder = Folder(spark, export_dir)
-    draft = f"drafts/{uuid.uuid4().hex}"
-    in_parallel(spark, lambda name: write_csv(marts[name].orderBy(*row_order[name]), folder / f"{draft}/{name}"), row_order)
-    number = f"{max(map(int, folder.glob(NUMBERED)), default=0) + 1:012d}"
-    folder.move(draft, number)
-    return folder / number
+    folder, stamp = Folder(spark, export_dir), f"{utc_now():%Y%m%d_%H%M%S_%f}"
+
+    def write(name: str) -> None:
+        write_csv(marts[name].orderBy(*row_order[name]), folder / f"drafts/{stamp}/{name}")
+
+    in_parallel(spark, write, row_order)
+    if folder.exists(CURRENT):
+        folder.move(CURRENT, f"replaced/{stamp}")
+    folder.move(f"drafts/{stamp}", CURRENT)
+    return folder / CURRENT
 
 
 def current_export(spark: SparkSession, export_dir: str) -> str | None:
-    """The folder of the newest complete export, if there is one."""
+    """The folder of the last complete export, if there is one."""
     folder = Folder(spark, export_dir)
-    numbers = folder.glob(NUMBERED)
-    return folder / numbers[-1] if numbers else None
+    return folder / CURRENT if folder.exists(CURRENT) else None
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

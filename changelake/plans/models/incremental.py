@@ -26,7 +26,7 @@ def apply_order_changes(transaction: Transaction, changes: DataFrame, order: Seq
 
     A change that is older than the stored version, or the same, moves nothing, so batches may be late or repeated.
     """
-    shares = live(changes).select("order_id", F.col("created_at").cast("date").alias("order_date"), "total_amount", *order)
+    shares = live(changes).selectExpr("order_id", "date(created_at) as order_date", "total_amount", *order)
     sign = F.col("sign")
     deltas = (
         ORDER_SHARES.keep_latest(transaction, shares, order)

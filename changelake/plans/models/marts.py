@@ -42,7 +42,7 @@ def sold_products(items: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units_sold"),
         F.sum(item_amount()).cast("double").alias("revenue"),
     )
-    return products.select("product_id", "sku", F.col("name").alias("product_name"), "category").join(sales, "product_id")
+    return products.selectExpr("product_id", "sku", "name as product_name", "category").join(sales, "product_id")
 
 
 def product_sales(items: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def mismatched_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """For every column, in one pass: the number of rows, how many are null there, and the verdict."""
-    counts = rows.agg(F.count("*").alias("row_count"), *[F.count_if(F.isnull(name)).alias(name) for name in rows.columns])
+    nulls = [F.count_if(F.isnull(name)).alias(name) for name in rows.columns]
+    counts = rows.agg(F.count("*").alias("row_count"), *nulls)
     status = F.when(F.col("null_rows") > 0, "fail").otherwise("pass")
     per_column = counts.unpivot("row_count", rows.columns, "column_name", "null_rows")
     return per_column.select("column_name", "row_count", "null_rows", status.alias("status"))

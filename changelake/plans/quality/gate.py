@@ -22,7 +22,9 @@ logger = logging.getLogger(__name__)
 CHECK_LOG = "check_log"
 LATENCY_CHECK, TESTS_CHECK = "latency_sla", "data_tests"
 PASSED, FAILED = "PASS", "FAIL"
-VERDICT_SCHEMA = f"check_name string, status string, judged_run_ts {TIME}, offenders string, worst_seconds bigint, detail string"
+VERDICT_SCHEMA = (
+    f"check_name string, status string, judged_run_ts {TIME}, offenders string, worst_seconds bigint, detail string"
+)
 
 
 class Verdict(NamedTuple):
@@ -35,7 +37,7 @@ class Verdict(NamedTuple):
 
 
 def check_latency(latency_log: DataFrame, limit_seconds: float = LATENCY_LIMIT_SECONDS) -> Verdict:
-    """Check the last run that loaded anything. An idle run logs nothing, so a breach stands until fresh data arrives."""
+    """Check the last run that loaded anything. Idle runs log nothing, so a breach stands until new data arrives."""
     runs = latency_log.groupBy("run_ts").agg(
         F.sort_array(F.collect_set(F.when(breaches(limit_seconds), F.col("table_name")))).alias("late_tables"),
         F.rint(F.max("max_latency_seconds")).cast("bigint").alias("worst"),

@@ -3,7 +3,8 @@ with visible as (
         table_name,
         order_item_id,
         order_id,
-        min(if(stage = 0, timestamp '2026-03-30', time_bucket(interval 5 minute, uploaded_at) + interval 5 minute)) as since
+        min(if(stage = 0, timestamp '2026-03-30', time_bucket(interval 5 minute, uploaded_at) + interval 5 minute))
+            as since
     from all_changes
     where stage < 2 and not __deleted and order_id is not null
     group by all

@@ -20,7 +20,7 @@ from changelake.tables import INGEST_LOG, ORDER_ITEMS, ORDERS, PRODUCTS, USERS,
 def with_visibility(log: DataFrame, loaded_at: datetime, pending: DataFrame, table: SourceTable) -> DataFrame:
     """A table's changes with ``visible_at``: ``loaded_at`` for its log, the next scheduled run for pending files."""
     next_run = next_clock_mark(F.col("uploaded_at"), RUN_INTERVAL).alias("visible_at")
-    waiting = change_rows(lake_events(pending), table, next_run)
+    waiting = change_rows(lake_events(pending, [table]), table, next_run)
     return waiting.unionByName(log.withColumn("visible_at", time_literal(loaded_at)).select(*waiting.columns))
 
 
@@ -74,14 +74,17 @@ def revenue_buckets(users: DataFrame, products: DataFrame, orders: DataFrame, it
     )
 
 
-def orphan_heal_times(spark: SparkSession, data_dir: str, logs_loaded_at: datetime = datetime(2026, 3, 30)) -> DataFrame:
+def orphan_heal_times(
+    spark: SparkSession, data_dir: str, logs_loaded_at: datetime = datetime(2026, 3, 30)
+) -> DataFrame:
     """Tell items that merely arrived a batch before their order from lasting orphans."""
     lake, ingest_log = read_lake(spark, data_dir), read_table(spark, data_dir, INGEST_LOG)
-    items, orders = (
-        with_visibility(read_table(spark, data_dir, table.log), logs_loaded_at, lake.pending(ingest_log, [table]), table)
-        for table in (ORDER_ITEMS, ORDERS)
-    )
-    return orphan_periods(items, orders)
+
+    def changes(table: SourceTable) -> DataFrame:
+        log = read_table(spark, data_dir, table.log)
+        return with_visibility(log, logs_loaded_at, lake.pending(ingest_log, [table]), table)
+
+    return orphan_periods(changes(ORDER_ITEMS), changes(ORDERS))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions.strict_json import parse_object
+from changelake.functions.strict_json import with_parsed
 from changelake.session import small_frame
 from changelake.sources.warehouse import Transaction
 from changelake.tables import SCHEMAS, TEST_RUNS
@@ -46,10 +46,11 @@ def is_failure(status: Column) -> Column:
 def parse_results(test_runs: DataFrame) -> DataFrame:
     """Per run: whether its file is ``readable``, its ``results``, and the sorted ids of those that ``failed``."""
     fields = "results array<struct<unique_id string, status string, failures bigint>>"
-    results = F.coalesce(F.col("file.results"), F.array())
-    return test_runs.withColumn("file", parse_object(F.col("results_json"), fields)).select(
+    readable = F.col("file.clean")
+    results = F.coalesce(F.when(readable, F.col("file.value.results")), F.array())
+    return with_parsed(test_runs, "file", F.col("results_json"), fields).select(
         "run_ts",
-        F.col("file").isNotNull().alias("readable"),
+        readable.alias("readable"),
         results.alias("results"),
         F.sort_array(F.filter(results, lambda result: is_failure(result["status"]))["unique_id"]).alias("failed"),
     )

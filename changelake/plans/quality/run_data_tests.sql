@@ -8,13 +8,15 @@ with model_keys (model, column_name, found) as (
     union all select 'fct_product_sales', 'product_id', list(product_id::varchar) from fct_product_sales
     union all select 'mart_user_purchase_summary', 'user_id', list(user_id::varchar) from mart_user_purchase_summary
 ), counted (model, column_name, test, failures) as (
-    select model, column_name, 'unique', len(list_filter(map_values(list_histogram(found)), lambda n: n > 1)) from model_keys
+    select model, column_name, 'unique', len(list_filter(map_values(list_histogram(found)), lambda n: n > 1))
+    from model_keys
     union all
     select model, column_name, 'not_null', len(found) - list_count(found) from model_keys
     union all
     select 'stg_orders', 'status', 'accepted_values', count(*) from dq_accepted_values
     union all
-    select 'stg_orders', 'total_amount', 'assert_order_total_matches_items', count(*) from assert_order_total_matches_items
+    select 'stg_orders', 'total_amount', 'assert_order_total_matches_items', count(*)
+    from assert_order_total_matches_items
     union all
     select model, column_name, 'relationships', count(missing_id)
     from (

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from changelake.errors import DataTestError
 from changelake.functions.times import utc_now
@@ -15,7 +16,7 @@ from changelake.plans.quality import checks
 from changelake.plans.quality.results import ERROR, FAIL, PASS, TEST_ID_PREFIX, Result, commit_results
 from changelake.session import in_parallel, small_frame
 from changelake.sources.dataset import LOGS, open_warehouse
-from changelake.sources.warehouse import Warehouse
+from changelake.sources.warehouse import Transaction, Warehouse
 from changelake.tables import STATUSES
 
 logger = logging.getLogger(__name__)
@@ -107,8 +108,7 @@ def run_suite(
     def run(test: DataTest) -> Result:
         unique_id = f"{TEST_ID_PREFIX}warehouse.{test.name}"
         try:
-            violations = test.rule.violations(models[test.model], test.column, *[models[name] for name in test.rule.others])
-            failures = transaction.replace(test.table, violations).count()
+            failures = _store_violations(transaction, test, models)
         except Exception:
             logger.exception("test %s could not run", test.name)
             return Result(unique_id, ERROR)
@@ -119,6 +119,14 @@ def run_suite(
     return dict(zip(tests, results, strict=True))
 
 
+def _store_violations(transaction: Transaction, test: DataTest, models: Mapping[str, DataFrame]) -> int:
+    """Replace the test's table, counting its rows as they are written."""
+    violations = test.rule.violations(models[test.model], test.column, *[models[name] for name in test.rule.others])
+    written = Observation()
+    transaction.replace(test.table, violations.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]
+
+
 def require_passed(results: Mapping[DataTest, Result]) -> None:
     if failed := [test.name for test, result in results.items() if result.status != PASS]:
         raise DataTestError(f"{len(failed)} of {len(results)} data tests did not pass: {', '.join(failed)}")
@@ -129,5 +137,7 @@ def run_data_tests(spark: SparkSession, data_dir: str, output: str | None = None
     warehouse = open_warehouse(spark, data_dir, output, *LOGS)
     with Build(warehouse) as build:
         results = run_suite(warehouse, build.run().models)
-    rows = [(test.model, test.column, test.rule.name, result.failures, result.status) for test, result in results.items()]
+    rows = [
+        (test.model, test.column, test.rule.name, result.failures, result.status) for test, result in results.items()
+    ]
     return small_frame(spark, rows, "model string, column_name string, test string, failures bigint, status string")

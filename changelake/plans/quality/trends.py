@@ -54,9 +54,12 @@ def breach_episodes(latency_log: DataFrame, limit_seconds: float = LATENCY_LIMIT
     return found.select("table_name", *_run_span(), *measures, F.col("ended_by.run_ts").alias("recovered_at"))
 
 
-def past_verdicts(latency_log: DataFrame, test_runs: DataFrame, limit_seconds: float = LATENCY_LIMIT_SECONDS) -> DataFrame:
+def past_verdicts(
+    latency_log: DataFrame, test_runs: DataFrame, limit_seconds: float = LATENCY_LIMIT_SECONDS
+) -> DataFrame:
     """What the gate said after each run. An idle run is held to the last run before it that loaded anything."""
-    loads = latency_log.groupBy(F.col("run_ts").alias("judged_run_ts")).agg(F.bool_or(breaches(limit_seconds)).alias("late"))
+    any_late = F.bool_or(breaches(limit_seconds)).alias("late")
+    loads = latency_log.groupBy(F.col("run_ts").alias("judged_run_ts")).agg(any_late)
     runs = parse_results(test_runs).select("run_ts", "readable", F.size("failed").cast("bigint").alias("failed_tests"))
     in_time = ~F.col("late").eqNullSafe(True)
     tests_passed = F.col("readable") & (F.col("failed_tests") == 0)

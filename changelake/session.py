@@ -20,6 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One batch run compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,7 +29,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or one tuned for these jobs. They give the same results in any other, whatever its time zone."""
+    """The running session, or one tuned for these jobs. Their results are the same in any other, in any time zone."""
     if master is None and settings is None and (active := SparkSession.getActiveSession()):
         return active
     builder = SparkSession.builder.appName("changelake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
@@ -47,8 +48,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession) -> str:
-    """A fresh path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/changelake-{uuid.uuid4().hex}"
+    """A fresh path in the shared folder. Those of one application lie together, and can go once it has ended."""
+    return f"{shared_folder(spark).rstrip('/')}/changelake-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,6 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share out a scan that would leave most cores idle. A larger one is not shuffled.
+
+    Compressed JSON costs far more to work through than its size on disk suggests.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. Lineage is kept, so Spark recomputes what a lost executor held."""
@@ -78,8 +88,12 @@ def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iter
         return [future.result() for future in futures]
 
 
+def as_struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of rows, or none, as a local relation: it needs no job and no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

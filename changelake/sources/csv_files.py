@@ -31,4 +31,5 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read an export back. Booleans may be in any case; a wrong header or a broken row is an error."""
-    return spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(path)

@@ -7,7 +7,7 @@ again they carry on from it; given none they work in a fresh one.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake.session import work_folder
+from changelake.session import spread, work_folder
 from changelake.sources.lake import Lake
 from changelake.sources.warehouse import Warehouse
 from changelake.tables import LAKE_OBJECTS, SCHEMAS, SOURCE_TABLES, SourceTable
@@ -28,7 +28,7 @@ def read_logs(spark: SparkSession, data_dir: str) -> dict[SourceTable, DataFrame
 
 
 def read_lake(spark: SparkSession, data_dir: str) -> Lake:
-    return Lake(read_table(spark, data_dir, LAKE_OBJECTS))
+    return Lake(spread(read_table(spark, data_dir, LAKE_OBJECTS), "object_name"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -23,6 +23,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self / name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._new_path(self / name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """Matching names in rising order, fetched from the JVM in one piece."""
         found = self._fs.globStatus(self._new_path(self / pattern))

@@ -5,21 +5,20 @@ without a shuffle.
 """
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.envelope import is_event, is_rejected, open_envelopes
-from changelake.functions.times import from_micros
+from changelake.functions.envelope import is_event, is_rejected, open_envelopes, unpadded
+from changelake.functions.times import from_micros, time_literal
 from changelake.session import small_frame
 from changelake.sources.files import Folder
 from changelake.tables import SOURCE_TABLES, SourceTable
 
 WRITE_TIME = "dt=%Y-%m-%d/%H%M%S_%f"
-LINE_PADDING = " \t\r"
 FILE_COLUMNS = "path string, modificationTime timestamp, content binary"
 
 
@@ -36,6 +35,10 @@ class Lake:
     def __add__(self, other: "Lake") -> "Lake":
         return Lake(self._objects.unionByName(other._objects))
 
+    def uploaded_before(self, moment: datetime) -> "Lake":
+        """The lake as a run at ``moment`` would have seen it."""
+        return Lake(self._objects.where(F.col("uploaded_at") < time_literal(moment)))
+
     def last_written_at(self) -> datetime:
         """The latest time of writing in any file's name."""
         stamp = F.regexp_extract("object_name", r"/(dt=\d{4}-\d\d-\d\d/\d{6}_\d{1,6})\.jsonl$", 1)
@@ -76,28 +79,27 @@ class FolderLake(Lake):
 
     def pending(self, ingest_log: DataFrame, tables: Iterable[SourceTable] = SOURCE_TABLES) -> DataFrame:
         """Compares names first, so that files older than the oldest pending one are never opened."""
-        names = self._files.select(_name_in_lake().alias("object_name"), "modificationTime").where(_in_folders_of(tables))
-        oldest = names.join(ingest_log, "object_name", "left_anti").agg(F.min(F.unix_micros("modificationTime"))).first()[0]
+        names = self._files.select(_name_in_lake().alias("object_name"), "modificationTime")
+        unloaded = names.where(_in_folders_of(tables)).join(ingest_log, "object_name", "left_anti")
+        oldest = unloaded.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
         recent = self._files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
         return Lake(_as_objects(recent)).pending(ingest_log, tables)
 
 
 def split_lines(objects: DataFrame) -> DataFrame:
-    """One row per line, blank ones too: ``line_no`` from 1, and ``line`` without its padding."""
+    """One row per ``line``, blank ones too, with its ``line_no`` from 1."""
     pieces = objects.select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line")).drop("content")
-    return pieces.withColumns(
-        {"line_no": F.col("line_no").cast("bigint") + 1, "line": F.btrim("line", F.lit(LINE_PADDING))}
-    )
+    return pieces.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
 
 
-def parse_lines(objects: DataFrame) -> DataFrame:
-    """Every line with its opened envelope and its ``kind``."""
-    return open_envelopes(split_lines(objects), "line")
+def parse_lines(objects: DataFrame, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
+    """Every line of files of ``tables``, without its padding, with its opened envelope and its ``kind``."""
+    return open_envelopes(split_lines(objects), "line", tables).withColumn("line", unpadded(F.col("line")))
 
 
-def lake_events(objects: DataFrame) -> DataFrame:
+def lake_events(objects: DataFrame, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
     """The lines that carry a changed row."""
-    return parse_lines(objects).where(is_event())
+    return parse_lines(objects, tables).where(is_event())
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

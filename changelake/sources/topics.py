@@ -27,10 +27,10 @@ def table_of_topic() -> Column:
     return F.substring_index("topic", ".", -1)
 
 
-def table_envelopes(records: DataFrame, table: SourceTable) -> DataFrame:
-    """The records of one table's topic that have a value, with their opened envelopes."""
-    own = (F.col("topic") == topic_of(table)) & F.col("record_value").isNotNull()
-    return open_envelopes(records.where(own), "record_value")
+def table_envelopes(records: DataFrame, *tables: SourceTable) -> DataFrame:
+    """The records of the tables' topics that have a value, with their opened envelopes."""
+    own = F.col("topic").isin(*map(topic_of, tables)) & F.col("record_value").isNotNull()
+    return open_envelopes(records.where(own), "record_value", tables)
 
 
 def topic_changes(envelopes: DataFrame, table: SourceTable) -> DataFrame:
@@ -59,4 +59,5 @@ def kafka_records(
     spark: SparkSession, servers: str, pattern: str = TOPIC_PATTERN, batch_size: int | None = None
 ) -> DataFrame:
     """Live records, at most ``batch_size`` per micro-batch. Needs Spark's Kafka connector on the class path."""
-    return from_kafka_rows(spark.readStream.format("kafka").options(**kafka_options(servers, pattern, batch_size)).load())
+    options = kafka_options(servers, pattern, batch_size)
+    return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())

@@ -1,8 +1,8 @@
 """Named Parquet tables that change together or not at all.
 
-Spark writes every result into a folder of its own. A numbered commit file then lists the folders
-that make up each table, and readers follow the newest one. A job that stops midway has therefore
-changed nothing, and a job can store its progress in the same step as its rows.
+Overwriting a Parquet folder leaves nothing to read if the job stops midway, and appending to several
+loads some rows twice when the job is run again. So Spark writes every result into a new folder, and one
+small numbered file, a *commit*, then says which folders make up each table. Readers follow the newest.
 
 Nothing is ever overwritten or removed; ``Warehouse.expired_folders`` tells a retention job what can go.
 """
@@ -11,7 +11,9 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +21,41 @@ from pyspark.sql.types import StructType
 
 from changelake.errors import ConcurrentRunError
 from changelake.functions.times import utc_now
-from changelake.session import small_frame
+from changelake.session import as_struct, small_frame
 from changelake.sources.files import Folder
 from changelake.tables import SCHEMAS
 
-WHOLE = "all"
+# The parts of a table that is not split by key: what stays as it is, and the appends that may still be packed.
+SETTLED, RECENT = "settled", "recent"
+MAX_RECENT_FOLDERS = 48
+SMALL_FOLDER_BYTES = 128 << 20
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """Where a table's rows are: in the warehouse's folders of each part, and at a ``borrowed`` path elsewhere."""
+
+    schema: str
+    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    borrowed: str | None = None
+    partition_by: Sequence[str] = ()
+
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        return [name for part, names in self.parts.items() if parts is None or part in parts for name in names]
+
+
+@dataclass(frozen=True)
+class Commit:
+    """All tables at one moment, and the small values by which jobs note their ``progress``."""
+
+    version: int = 0
+    tables: Mapping[str, StoredTable] = field(default_factory=dict)
+    progress: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def file_name(self) -> str:
+        """Commits are filed by the thousand, so that the newest is found without listing them all."""
+        return f"commits/{self.version // 1000:09d}/{self.version:012d}.json"
 
 
 class Warehouse:
@@ -36,34 +68,29 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, existing: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._state = {"version": 0, "tables": {}, "progress": {}}
-        if commits := self.folder.glob("commits/*.json"):
-            self._state = json.loads(self.folder.read_text(commits[-1]))
-        for name, path in (existing or {}).items():
-            if name not in self.tables or self.tables[name].get("borrowed"):
-                self._state["tables"][name] = {"schema": SCHEMAS[name], "parts": {WHOLE: [path]}, "borrowed": True}
+        self._stand_ins = {name: StoredTable(SCHEMAS[name], borrowed=path) for name, path in (existing or {}).items()}
+        self._head = next(self._commits_newest_first(), Commit())
 
     @property
     def version(self) -> int:
-        return self._state["version"]
+        return self._head.version
 
     @property
-    def tables(self) -> Mapping[str, dict]:
-        return self._state["tables"]
+    def tables(self) -> Mapping[str, StoredTable]:
+        return {**self._stand_ins, **self._head.tables}
 
     @property
     def progress(self) -> Mapping[str, Any]:
-        """Small values that jobs committed along with their rows."""
-        return self._state["progress"]
+        return self._head.progress
 
-    def read(self, name: str, schema: str | StructType | None = None, parts: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, name: str, schema: str | StructType | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
         """A table, or only some of its parts. One that was never written is empty, if its schema is known."""
-        stored = self.tables.get(name, {"schema": SCHEMAS.get(name), "parts": {}})
-        schema = schema or stored["schema"]
-        if schema is None:
+        table = self.tables.get(name) or StoredTable(SCHEMAS.get(name, ""))
+        if not (schema or table.schema):
             raise KeyError(f"no table {name} in {self.folder.path}")
-        paths = [path for part, paths in stored["parts"].items() if parts is None or part in parts for path in paths]
-        return _read_paths(self.spark, paths, schema)
+        return _scan(self, table, schema, parts)
 
     def begin(self) -> "Transaction":
         return Transaction(self)
@@ -92,28 +119,34 @@ class Warehouse:
         finally:
             self.commit(self.version, {}, {"claimed_until": None})
 
-    def commit(self, based_on: int, tables: Mapping[str, dict], progress: Mapping[str, Any]) -> None:
+    def commit(self, based_on: int, tables: Mapping[str, StoredTable], progress: Mapping[str, Any]) -> None:
         """Publish changes made on top of version ``based_on``, unless another commit has followed it."""
-        version = based_on + 1
-        state = {"version": version, "tables": {**self.tables, **tables}, "progress": {**self.progress, **progress}}
+        commit = Commit(based_on + 1, {**self._head.tables, **tables}, {**self.progress, **progress})
         try:
-            self.folder.create_text(f"commits/{version:012d}.json", json.dumps(state))
+            self.folder.create_text(commit.file_name, json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentRunError(f"{self.folder.path} was changed by another run") from error
-        self._state = state
+        self._head = commit
 
     def expired_folders(self, keep_commits: int = 1) -> list[str]:
         """Data folders that none of the last ``keep_commits`` commits uses and no running job can still publish."""
-        kept = [json.loads(self.folder.read_text(name)) for name in self.folder.glob("commits/*.json")[-keep_commits:]]
+        if keep_commits < 1:
+            raise ValueError("the newest commit has to be kept")
         in_use = {
-            path.partition("/part=")[0]
-            for state in kept
-            for table in state["tables"].values()
-            for paths in table["parts"].values()
-            for path in paths
+            folder.partition("/part=")[0]
+            for commit in islice(self._commits_newest_first(), keep_commits)
+            for table in commit.tables.values()
+            for folder in table.folders()
         }
         settled = [name for name in self.folder.glob("tables/*/*") if _version_of(name) <= self.version]
-        return [self.folder / name for name in settled if self.folder / name not in in_use]
+        return [self.folder / name for name in settled if name not in in_use]
+
+    def _commits_newest_first(self) -> Iterator[Commit]:
+        for thousand in reversed(self.folder.glob("commits/*")):
+            for file_name in reversed(self.folder.glob(f"{thousand}/*.json")):
+                content = json.loads(self.folder.read_text(file_name))
+                tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
+                yield Commit(content["version"], tables, content["progress"])
 
 
 class Transaction:
@@ -126,52 +159,79 @@ class Transaction:
         self.warehouse = warehouse
         self.progress: dict[str, Any] = {}
         self._based_on = warehouse.version
-        self._tables: dict[str, dict] = {}
+        self._tables: dict[str, StoredTable] = {}
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        path = self._write(name, rows, partition_by)
-        return self._record(name, rows, {WHOLE: [path]}, [path])
+        folder = self._write(name, rows, partition_by)
+        # A split table without rows has no files, from which a plain reader could learn its columns.
+        has_files = not partition_by or self.warehouse.folder.glob(f"{folder}/*=*")
+        self._tables[name] = StoredTable(_schema_of(rows), {SETTLED: [folder]} if has_files else {}, None, partition_by)
+        return _scan(self.warehouse, self._tables[name])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        path = self._write(name, rows)
-        return self._record(name, rows, {WHOLE: [*self._parts(name).get(WHOLE, []), path]}, [path])
+        """Add ``rows``. Now and then the small folders that frequent runs leave behind are packed into one."""
+        table = self._current(name)
+        settled, recent = table.folders([SETTLED]), table.folders([RECENT])
+        if len(recent) >= MAX_RECENT_FOLDERS:
+            small = [folder for folder in recent if self.warehouse.folder.size_of(folder) < SMALL_FOLDER_BYTES]
+            settled += [folder for folder in recent if folder not in small]
+            recent = [self._write(name, self._read_back(small, rows).hint("rebalance"))] if small else []
+        folder = self._write(name, rows)
+        parts = {SETTLED: settled, RECENT: [*recent, folder]}
+        self._tables[name] = StoredTable(_schema_of(rows), parts, table.borrowed)
+        return self._read_back([folder], rows)
 
     def replace_parts(self, name: str, rows: DataFrame, part: Column, replaced: Collection[str]) -> DataFrame:
         """Drop the parts ``replaced`` and store ``rows`` in their place, split by the value of ``part``."""
-        balanced = rows.withColumn("part", part).hint("rebalance", "part")
-        folder = Folder(self.warehouse.spark, self._write(name, balanced, ["part"]))
-        written = {child.removeprefix("part="): [folder / child] for child in folder.glob("part=*")}
-        kept = {part: paths for part, paths in self._parts(name).items() if part not in replaced}
-        return self._record(name, rows, kept | written, [path for (path,) in written.values()])
+        folder = self._write(name, rows.withColumn("part", part).hint("rebalance", "part"), ["part"])
+        written = self.warehouse.folder.glob(f"{folder}/part=*")
+        parts = {kept: folders for kept, folders in self._current(name).parts.items() if kept not in replaced}
+        parts |= {child.rpartition("=")[2]: [child] for child in written}
+        self._tables[name] = StoredTable(_schema_of(rows), parts)
+        return self._read_back(written, rows)
 
     def clear(self, name: str) -> None:
         """Empty one of the known tables."""
-        self._tables[name] = {"schema": SCHEMAS[name], "parts": {}}
+        self._tables[name] = StoredTable(SCHEMAS[name])
 
     def commit(self) -> None:
         if self._tables or self.progress:
             self.warehouse.commit(self._based_on, self._tables, self.progress)
 
-    def _parts(self, name: str) -> dict[str, list[str]]:
-        return (self._tables.get(name) or self.warehouse.tables.get(name, {})).get("parts", {})
+    def _current(self, name: str) -> StoredTable:
+        return self._tables.get(name) or self.warehouse.tables.get(name) or StoredTable("")
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = self.warehouse.folder / f"tables/{name}/{self._based_on + 1:012d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return path
+        folder = f"tables/{name}/{self._based_on + 1:012d}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*partition_by).parquet(self.warehouse.folder / folder)
+        return folder
 
-    def _record(self, name: str, rows: DataFrame, parts: dict[str, list[str]], written: list[str]) -> DataFrame:
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self._tables[name] = {"schema": schema, "parts": parts}
-        return _read_paths(self.warehouse.spark, written, schema).select(*rows.columns)
+    def _read_back(self, folders: Sequence[str], like: DataFrame) -> DataFrame:
+        return _scan(self.warehouse, StoredTable(_schema_of(like), {SETTLED: folders}))
 
 
+# Works one batch of changes into stored tables.
 type Merge = Callable[[Transaction, DataFrame], object]
-"""Works one batch of changes into stored tables."""
 
 
-def _read_paths(spark: SparkSession, paths: Sequence[str], schema: str | StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+
+
+def _scan(
+    warehouse: Warehouse,
+    table: StoredTable,
+    schema: str | StructType | None = None,
+    parts: Collection[str] | None = None,
+) -> DataFrame:
+    schema = schema or table.schema
+    paths = [table.borrowed] if table.borrowed else []
+    paths += [warehouse.folder / folder for folder in table.folders(parts)]
+    if not paths:
+        return small_frame(warehouse.spark, [], schema)
+    rows = warehouse.spark.read.schema(schema).parquet(*paths)
+    # Spark moves partition columns to the end.
+    return rows.select(*as_struct(schema).names) if table.partition_by else rows
 
 
 def _version_of(data_folder: str) -> int:

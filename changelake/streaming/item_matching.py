@@ -1,90 +1,74 @@
 """Matching new items to their new order across two topics that advance independently.
 
 Spark's own outer join of two streams reports an unmatched item only once a watermark has given up on
-its order. Here either side may come however late, so the inserts seen so far are stored by order,
-each batch is joined to the parts that it touches, and unmatched items can be read at any time.
+its order. Here either side may come however late, so the inserts seen so far are stored by order, and
+each batch joins the ranges of orders that it touches again. An item shows as unmatched until then.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.functions.envelope import INSERT, open_envelopes
-from changelake.functions.per_table import union_all
+from changelake.functions.envelope import INSERT
 from changelake.functions.times import floor_div, millis
-from changelake.operators.lookup import lookup
 from changelake.operators.merge import KeyedTable, id_ranges
-from changelake.sources.topics import topic_of
+from changelake.sources.topics import table_envelopes, topic_of
 from changelake.sources.warehouse import Transaction, Warehouse
 from changelake.streaming.runner import drain_topics, maintain
 from changelake.tables import ORDER_ITEMS, ORDERS
 
+# Both are split alike, so a part of the matches follows from the same part of the inserts.
 SEEN_INSERTS = KeyedTable("seen_inserts", ("order_id",), id_ranges("order_id"))
-MATCHES = KeyedTable("item_matches", ("order_id",), id_ranges("order_id"))
+MATCHES = KeyedTable("item_matches", SEEN_INSERTS.keys, SEEN_INSERTS.split_by)
 MAX_DISTANCE = timedelta(minutes=10)
 
 
-def distinct_inserts(records: DataFrame) -> DataFrame:
-    """Each insert of an order or an item once. ``own_id`` is an item's id or an order's user."""
+def order_and_item_inserts(records: DataFrame) -> DataFrame:
+    """The inserts of both topics. ``own_id`` is an item's id or an order's user."""
     is_item = F.col("topic") == topic_of(ORDER_ITEMS)
-    ids = F.when(is_item, F.from_json("after", "order_id bigint, order_item_id bigint").cast("struct<order_id bigint, own_id bigint>")).otherwise(
-        F.from_json("after", "order_id bigint, user_id bigint").cast("struct<order_id bigint, own_id bigint>")
-    )
+    own_id = F.when(is_item, F.col("after.order_item_id")).otherwise(F.col("after.user_id"))
     return (
-        open_envelopes(records.where(F.col("topic").isin(topic_of(ORDERS), topic_of(ORDER_ITEMS))), "record_value")
+        table_envelopes(records, ORDERS, ORDER_ITEMS)
         .where(F.col("op") == INSERT)
-        .select(is_item.alias("is_item"), F.inline(F.array(ids)), "ts_ms")
+        .select(is_item.alias("is_item"), "after.order_id", own_id.alias("own_id"), "ts_ms")
         .dropna(subset=["order_id", "ts_ms"])
-        .dropDuplicates()
     )
 
 
-def items_among(inserts: DataFrame) -> DataFrame:
-    return inserts.where("is_item").selectExpr("own_id as order_item_id", "order_id", "ts_ms as item_ts_ms")
-
-
-def orders_among(inserts: DataFrame) -> DataFrame:
-    return inserts.where("not is_item").selectExpr("order_id", "own_id as user_id", "ts_ms as order_ts_ms")
-
+def match_items(inserts: DataFrame, within: timedelta) -> DataFrame:
+    """Every item with each insert of its order that lies ``within`` that time, or once with nulls if there is none.
 
-def match(items: DataFrame, orders: DataFrame, within: timedelta) -> DataFrame:
-    """Items with the inserts of their order that lie ``within`` that time. Only neighbouring time slots are compared."""
+    Only neighbouring time slots are compared.
+    """
     distance = millis(within)
-    order_slot = floor_div(F.col("order_ts_ms"), distance)
-    slotted_orders = orders.withColumn("slot", F.explode(F.sequence(order_slot - 1, order_slot + 1)))
-    return (
-        items.withColumn("slot", floor_div(F.col("item_ts_ms"), distance))
-        .join(slotted_orders, ["order_id", "slot"])
-        .where(F.abs(F.col("item_ts_ms") - F.col("order_ts_ms")) <= distance)
-        .select(*items.columns, "user_id", "order_ts_ms")
-    )
+    slot = floor_div(F.col("ts_ms"), distance)
+    items = inserts.where("is_item").select("own_id", "order_id", "ts_ms", slot)
+    items = items.toDF("order_item_id", "order_id", "item_ts_ms", "slot")
+    near_slots = F.explode(F.sequence(slot - 1, slot + 1))
+    orders = inserts.where("not is_item").select("own_id", "order_id", "ts_ms", near_slots)
+    orders = orders.toDF("user_id", "new_order_id", "order_ts_ms", "near_slot")
+    belongs = [
+        F.col("order_id") == F.col("new_order_id"),
+        F.col("slot") == F.col("near_slot"),
+        F.abs(F.col("item_ts_ms") - F.col("order_ts_ms")) <= distance,
+    ]
+    return items.join(orders, belongs, "left").drop("slot", "near_slot", "new_order_id")
 
 
 def start_item_matching(
     records: DataFrame, warehouse: Warehouse, every: str | None = None, within: timedelta = MAX_DISTANCE
 ) -> StreamingQuery:
-    """Store each match once, in the batch that brings the later of its two sides."""
-    return maintain("item_matching", distinct_inserts(records), warehouse, partial(_add_matches, within=within), every)
-
-
-def _add_matches(transaction: Transaction, new: DataFrame, within: timedelta) -> None:
-    seen = SEEN_INSERTS.insert(transaction, new)
-    of_new_items = match(items_among(new), orders_among(seen.after), within)
-    of_waiting_items = match(items_among(seen.before), orders_among(new), within)
-    MATCHES.insert(transaction, of_new_items.unionByName(of_waiting_items))
+    """Keep every item's matches current. A match is written by the batch that brings the later of its two sides."""
 
+    def merge(transaction: Transaction, new: DataFrame) -> None:
+        seen = SEEN_INSERTS.fold(transaction, new, lambda inserts: inserts.distinct())
+        MATCHES.replace_parts(transaction, match_items(seen.after, within), seen.parts)
 
-def matched_and_waiting(warehouse: Warehouse) -> DataFrame:
-    """All matches so far, and each item that has none yet with nulls for its order."""
-    matches = warehouse.read(MATCHES.name)
-    matched_at = matches.select("order_id", "item_ts_ms").distinct()
-    waiting = lookup(items_among(warehouse.read(SEEN_INSERTS.name)), matched_at, matched_at.columns, "left_anti")
-    return union_all([matches, waiting])
+    return maintain("item_matching", order_and_item_inserts(records), warehouse, merge, every)
 
 
 def stream_items_join_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join new items to their new order, whichever arrives first, and show the items left alone."""
-    return matched_and_waiting(drain_topics(spark, data_dir, output, start_item_matching))
+    return drain_topics(spark, data_dir, output, start_item_matching).read(MATCHES.name)

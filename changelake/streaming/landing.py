@@ -24,6 +24,7 @@ from changelake.tables import TOPIC_RECORDS
 
 FLUSH_INTERVAL = "10 seconds"
 LINES_PER_FILE = 20_000
+LINE_ORDER = ("table_name", "topic", "partition_id", "record_offset")
 TICK = timedelta(microseconds=1)
 
 # What Spark calls the folder of an empty partition value, here of a topic that ends in a dot.
@@ -50,8 +51,9 @@ class Landing:
         self.pattern, self.lines_per_file, self.after = pattern, lines_per_file, after
 
     def start(self, records: DataFrame, every: str | None = FLUSH_INTERVAL) -> StreamingQuery:
+        """Flush at the interval ``every`` until stopped; without one, land what has arrived and end."""
         wanted = records.where(subscribed(self.pattern) & F.col("record_value").isNotNull())
-        lines = wanted.select(table_of_topic().alias("table_name"), "topic", "partition_id", "record_offset", "record_value")
+        lines = wanted.withColumn("table_name", table_of_topic()).select(*LINE_ORDER, "record_value")
         return start(self.spark, lines.writeStream.foreachBatch(self._land), self.lake / "landing/checkpoint", every)
 
     def _land(self, lines: DataFrame, batch_id: int) -> None:
@@ -66,11 +68,10 @@ class Landing:
 
     def _stage(self, lines: DataFrame, staging: str) -> None:
         """Range partitioning spreads a busy topic partition over many tasks, whose numbers follow its offsets."""
-        order = ["table_name", "topic", "partition_id", "record_offset"]
         with cached(lines):
-            ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("table_name", "record_value")
-            writer = ordered.write.option("maxRecordsPerFile", self.lines_per_file).partitionBy("table_name")
-            writer.text(self.lake / staging, compression="none")
+            ordered = lines.repartitionByRange(*LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
+            writer = ordered.select("table_name", "record_value").write.partitionBy("table_name")
+            writer.option("maxRecordsPerFile", self.lines_per_file).text(self.lake / staging, compression="none")
 
     def _name_files(self, staging: str, batch_id: int) -> dict:
         last = datetime.fromisoformat(self._entry(batch_id - 1)["written_at"]) if batch_id else self.after
@@ -98,14 +99,19 @@ def landed_lines(lake: Lake) -> DataFrame:
     """Every line of landed files exactly as it was received, with its table and date of writing."""
     folder = F.col("table_name")
     unescaped = F.when(folder == UNNAMED_TABLE, "").otherwise(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
-    without_last_break = F.left("content", F.length("content") - 1)
-    return lake.all_objects().select(unescaped.alias("table_name"), "dt", F.explode(F.split(without_last_break, "\n")).alias("line"))
+    lines = F.split(F.left("content", F.length("content") - 1), "\n")
+    return lake.all_objects().select(unescaped.alias("table_name"), "dt", F.explode(lines).alias("line"))
 
 
 def land_topics_to_lake(
-    spark: SparkSession, data_dir: str, output: str | None = None, pattern: str = TOPIC_PATTERN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pattern: str = TOPIC_PATTERN,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Land the shop's topics as files per table and date in the lake ``output``; returns all its lines."""
     lake_dir = output or work_folder(spark)
-    Landing(spark, lake_dir, pattern).start(stream_table(spark, data_dir, TOPIC_RECORDS), every=None).awaitTermination()
+    records = stream_table(spark, data_dir, TOPIC_RECORDS, files_per_batch)
+    Landing(spark, lake_dir, pattern).start(records, every=None).awaitTermination()
     return landed_lines(FolderLake(spark, lake_dir))

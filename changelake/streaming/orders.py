@@ -27,14 +27,17 @@ PAYMENT_TERM = timedelta(minutes=30)
 
 def start_current_orders(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the newest change of every order, and set aside values that are not one JSON object."""
+    is_malformed = F.col("kind").isin(MALFORMED, BLANK)
 
-    def merge(transaction: Transaction, envelopes: DataFrame) -> None:
-        LIVE_ORDERS.keep_latest(transaction, topic_changes(envelopes, ORDERS).dropna(subset="order_id"), RECORD_ORDER)
-        malformed = envelopes.where(F.col("kind").isin(MALFORMED, BLANK)).select(*records.columns)
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        LIVE_ORDERS.keep_latest(transaction, topic_changes(batch, ORDERS).dropna(subset="order_id"), RECORD_ORDER)
+        malformed = batch.where(is_malformed).select(*records.columns)
         if not malformed.isEmpty():
-            transaction.append(MALFORMED_RECORDS, malformed)
+            transaction.append(MALFORMED_RECORDS, malformed.hint("rebalance"))
 
-    return maintain("current_orders", table_envelopes(records, ORDERS).drop("before", "after"), warehouse, merge, every)
+    envelopes = table_envelopes(records, ORDERS).drop("before", "after")
+    slim = envelopes.withColumn("record_value", F.when(is_malformed, F.col("record_value")))
+    return maintain("current_orders", slim, warehouse, merge, every)
 
 
 def start_daily_sales(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -63,7 +66,7 @@ def start_unpaid_orders(
         )
         .withColumn("deadline_ms", F.col("placed_ms") + millis(term))
     )
-    return maintain("unpaid_orders", per_order, warehouse, _update_flags, every, mode="update")
+    return maintain("unpaid_orders", per_order, warehouse, _update_flags, every, stateful=True)
 
 
 def _update_flags(transaction: Transaction, changed: DataFrame) -> None:
@@ -102,5 +105,7 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str, output: str | None
     """Flag new orders that nothing has moved out of CREATED within thirty minutes."""
     flags = drain_topics(spark, data_dir, output, start_unpaid_orders).read(UNPAID_ORDERS.name)
     return flags.select(
-        "order_id", from_millis(F.col("placed_ms")).alias("placed_at"), from_millis(F.col("deadline_ms")).alias("deadline_at")
+        "order_id",
+        from_millis(F.col("placed_ms")).alias("placed_at"),
+        from_millis(F.col("deadline_ms")).alias("deadline_at"),
     )

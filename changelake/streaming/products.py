@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.functions.envelope import wire_row
 from changelake.functions.money import item_amount, sum_or_zero
 from changelake.functions.per_table import union_all
 from changelake.operators.latest import live
@@ -32,10 +31,13 @@ REVENUE_TYPE = "decimal(38,2)"
 STOCKOUT_ALERTS = KeyedTable("stockout_alerts", ("product_id", "ts_ms"), "ts_ms div 3600000")
 
 
-def start_product_sales(logs: Mapping[SourceTable, DataFrame], warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_product_sales(
+    logs: Mapping[SourceTable, DataFrame], warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the product mart current from streams of the item, product and inventory logs."""
     changes = union_all(live(log).withColumn("table_name", F.lit(table.name)) for table, log in logs.items())
-    return maintain("product_sales", changes.drop("created_at", "updated_at", "__op"), warehouse, _update_products, every)
+    needed = changes.drop("created_at", "updated_at", "price", "__op", "__deleted")
+    return maintain("product_sales", needed, warehouse, _update_products, every)
 
 
 def _update_products(transaction: Transaction, changes: DataFrame) -> None:
@@ -103,25 +105,26 @@ def stored_product_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def sell_outs(records: DataFrame) -> DataFrame:
-    """Each moment at which a change took a product's stock from some to none, once."""
-    before, after = wire_row("before", INVENTORY), wire_row("after", INVENTORY)
+    """The changes that took a product's stock from some to none."""
     return (
         table_envelopes(records, INVENTORY)
-        .where((after["quantity"] <= 0) & (before["quantity"] > 0))
-        .select(after["product_id"].alias("product_id"), "ts_ms")
+        .where("before.quantity > 0 and after.quantity <= 0")
+        .select("after.product_id", "ts_ms")
         .dropna()
-        .dropDuplicates()
     )
 
 
 def start_stockout_alerts(
     records: DataFrame, warehouse: Warehouse, products: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Store one alert per sell-out, with details from ``products``, a fixed table of current products."""
+    """Store one alert per sell-out, with details from ``products``, a fixed table of current products.
+
+    The stored alerts are also the memory by which a redelivered change is recognised, however late it comes.
+    """
     details = products.select("product_id", "sku", F.col("name").alias("product_name"))
 
     def raise_alerts(transaction: Transaction, new: DataFrame) -> None:
-        STOCKOUT_ALERTS.insert(transaction, lookup(new, details, "product_id", "left"))
+        STOCKOUT_ALERTS.insert_new(transaction, lookup(new.distinct(), details, "product_id", "left"))
 
     return maintain("stockout_alerts", sell_outs(records), warehouse, raise_alerts, every)
 

@@ -6,14 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changelake.errors import LostProgressError
 from changelake.session import cached, small_frame
 from changelake.sources.dataset import open_output, stream_table
 from changelake.sources.warehouse import Merge, Warehouse
 from changelake.tables import TOPIC_RECORDS
 
 # State grows with the keys seen, so it belongs on disk rather than in the executors' heap.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -25,27 +27,32 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, ev
 
 
 def maintain(
-    name: str, stream: DataFrame, warehouse: Warehouse, merge: Merge, every: str | None, mode: str = "append"
+    name: str, stream: DataFrame, warehouse: Warehouse, merge: Merge, every: str | None, stateful: bool = False
 ) -> StreamingQuery:
     """Feed each micro-batch to ``merge``, and commit its writes together with the batch's number.
 
-    After a stop Spark offers the last batch again; if that number is already committed, nothing is
-    merged. While the query runs it must be the warehouse's only writer.
+    A batch of a ``stateful`` stream holds the rows of its aggregate that changed. After a stop Spark offers
+    the last batch again; if that number is already committed, nothing is merged. While the query runs it
+    must be the warehouse's only writer.
     """
     spark, last_batch = warehouse.spark, f"{name}.last_batch"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution off; the union hands the rows to ours.
         with cached(small_frame(spark, [], batch.schema).union(batch)) as rows:
-            # Spark saves its state as the rows are read, so even a repeated batch has to be read in full.
-            rows.count()
+            if stateful:
+                # Spark saves its state as the rows are read, so even a repeated batch has to be read in full.
+                rows.count()
             if batch_id > warehouse.progress.get(last_batch, -1):
                 with warehouse.transaction() as transaction:
                     merge(transaction, rows)
                     transaction.progress[last_batch] = batch_id
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-    return start(spark, writer, warehouse.folder / f"streams/{name}", every)
+    checkpoint = f"streams/{name}"
+    if last_batch in warehouse.progress and not warehouse.folder.exists(checkpoint):
+        raise LostProgressError(f"{warehouse.folder / checkpoint} is gone; start this stream in a new warehouse")
+    writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(on_batch)
+    return start(spark, writer, warehouse.folder / checkpoint, every)
 
 
 def drain_topics(

@@ -3,7 +3,8 @@ with inserts as (
     from topic_envelopes
     where op = 'c' and ts_ms is not null and topic in ('shop.public.orders', 'shop.public.order_items')
 ), items as (
-    select distinct json_extract_string(new_row, '$.order_item_id')::bigint as order_item_id, order_id, ts_ms as item_ts_ms
+    select distinct
+        json_extract_string(new_row, '$.order_item_id')::bigint as order_item_id, order_id, ts_ms as item_ts_ms
     from inserts
     where table_name = 'order_items' and order_id is not null
 ), placed as (

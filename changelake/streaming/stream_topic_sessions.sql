@@ -5,7 +5,8 @@ with arrivals as (
 ), numbered as (
     select
         *,
-        count(*) filter (silence > interval 600 second) over (partition by topic, partition_id order by record_ts) as session
+        count(*) filter (silence > interval 600 second)
+            over (partition by topic, partition_id order by record_ts) as session
     from arrivals
 )
 select topic, partition_id, min(record_ts) as first_ts, max(record_ts) as last_ts, count(*) as record_count

@@ -1,8 +1,10 @@
 """Streams over all of the shop's topics: dropping redeliveries, and watching the flow."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,14 +25,25 @@ TOPIC_SESSIONS = KeyedTable("topic_sessions", ("topic", "partition_id"), "crc32(
 SESSION_GAP = timedelta(seconds=600)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch. A stream's own deduplication shuffles all copies to one task first."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def start_deduplication(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each distinct value of each topic once, to a Parquet folder that other streams can read on from.
 
     The state holds a SHA-256 digest per value instead of the value, and never expires.
     """
+    values = records.where(subscribed() & F.col("record_value").isNotNull()).select("topic", "record_value")
     distinct = (
-        records.where(subscribed() & F.col("record_value").isNotNull())
-        .select("topic", "record_value", F.unhex(F.sha2("record_value", 256)).alias("digest"))
+        thin_out_copies(values)
+        .withColumn("digest", F.unhex(F.sha2("record_value", 256)))
         .dropDuplicates(["topic", "digest"])
         .drop("digest")
     )
@@ -43,10 +56,11 @@ def start_change_rates(
 ) -> StreamingQuery:
     """Count changes per table and window of capture time, updating a window whenever one of its changes arrives."""
     at, op = F.col("ts_ms"), F.col("op")
+    window_start = from_millis(at - F.pmod(at, F.lit(millis(window))))
     rates = (
         open_envelopes(records.where(subscribed()), "record_value")
         .where(is_event() & at.isNotNull())
-        .groupBy(table_of_topic().alias("table_name"), from_millis(at - F.pmod(at, F.lit(millis(window)))).alias("window_start"))
+        .groupBy(table_of_topic().alias("table_name"), window_start.alias("window_start"))
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(op == INSERT).alias("inserts"),
@@ -55,14 +69,18 @@ def start_change_rates(
             F.max(floor_div(to_micros(F.col("record_ts")), 1000) - at).alias("max_delay_ms"),
         )
     )
-    return maintain("change_rates", rates, warehouse, CHANGE_RATES.upsert, every, mode="update")
+    return maintain("change_rates", rates, warehouse, CHANGE_RATES.upsert, every, stateful=True)
 
 
 def activity_spans(records: DataFrame, gap: timedelta) -> DataFrame:
-    """Records reduced to one span per partition and slot of length ``gap``; those of one slot are always one session."""
+    """One span per partition and slot of length ``gap``, since the records of a slot are always one session."""
     return (
         records.groupBy(*TOPIC_SESSIONS.keys, floor_div(to_micros(F.col("record_ts")), micros(gap)).alias("slot"))
-        .agg(F.min("record_ts").alias("first_ts"), F.max("record_ts").alias("last_ts"), F.count("*").alias("record_count"))
+        .agg(
+            F.min("record_ts").alias("first_ts"),
+            F.max("record_ts").alias("last_ts"),
+            F.count("*").alias("record_count"),
+        )
         .drop("slot")
     )
 
@@ -78,7 +96,11 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
         spans.withColumn("after_silence", F.col("first_ts") > covered_until + F.lit(gap))
         .withColumn("session", F.count_if("after_silence").over(in_order))
         .groupBy(*TOPIC_SESSIONS.keys, "session")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("record_count").alias("record_count"))
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("record_count").alias("record_count"),
+        )
         .drop("session")
     )
 

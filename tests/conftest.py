@@ -7,17 +7,19 @@ from changelake.operators.timeline import HOT_KEY_ROWS
 from changelake.session import build_session
 from changelake.sources.warehouse import Warehouse
 from tests.odd_shop import odd_tables
-from tests.support import write_folder
+from tests.support import settings, write_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The zone has a clock change inside the data's period, so any dependence on it shows."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -54,6 +56,5 @@ def warehouse(spark, output) -> Warehouse:
 @pytest.fixture
 def small_hot_keys(spark):
     """Keys with more than a dozen rows count as hot, so small tables take the sliced path as well as the plain one."""
-    spark.conf.set(HOT_KEY_ROWS, "12")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS)
+    with settings(spark, {HOT_KEY_ROWS: "12"}):
+        yield

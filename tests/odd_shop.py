@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 from changelake.functions.times import epoch_millis
+from changelake.operators.merge import IDS_PER_PART
 from changelake.sources.lake import object_name
 from changelake.tables import SOURCE_TABLES, STATUSES, TIME, SourceTable
 from tests.support import to_json
@@ -16,6 +17,8 @@ from tests.support import to_json
 # The cutoffs of the jobs, a Monday midnight, and half past two on a night when some clocks skip that hour.
 MOMENTS = [datetime(2026, 3, day) for day in (1, 2, 16, 23, 30)] + [datetime(2026, 1, 26), datetime(2026, 3, 8, 2, 30)]
 NUDGES_MS = [0, 0, 1, -1, 600_000, 600_001, 1_800_000, 1_800_001, 86_400_000]
+# Far enough apart to fall in several parts of a merged table.
+ID_STEP = IDS_PER_PART // 2 - 1
 TEXTS = ["a", "A", " a", "a ", "", "NULL", 'x,"y"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "é", "É", "캠핑😀", "#"]
 AMOUNTS = [0.0, 0.01, 0.02, 0.1, 0.2, 1.15, -1.15, -0.01, 33962.3, 99999999.99]
 BROKEN_LINES = ["plain text", "[1]", "null", "7", '"text"', "{'op':'c'}", '{"op":"c",}', "{", "}"]
@@ -25,7 +28,9 @@ OTHER_TOPICS = ["shop.heartbeat", "shop", "shop.", "SHOP.public.orders", "shopfl
 def odd_tables(seed: int, size: int = 150) -> dict[str, list[dict]]:
     random = Random(seed)
     numbers = iter(random.sample(range(1, 20 * size), 5 * size))
-    tables = {table.log: [{**row, "__seq": next(numbers)} for row in _log(random, table, size)] for table in SOURCE_TABLES}
+    tables = {
+        table.log: [{**row, "__seq": next(numbers)} for row in _log(random, table, size)] for table in SOURCE_TABLES
+    }
     objects = _lake(random, size // 2)
     loaded = [file["object_name"] for file in objects[::3]] + [object_name("orders", datetime(2026, 1, 1))]
     return tables | {
@@ -47,7 +52,7 @@ def _or_null[T](random: Random, value: T) -> T | None:
 
 def _value(random: Random, name: str, kind: str) -> object:
     if name.endswith("_id"):
-        return 1 if random.random() < 1 / 3 else random.randint(-1, 80 if name == "order_item_id" else 16) * 30_000
+        return 1 if random.random() < 1 / 3 else random.randint(-1, 80 if name == "order_item_id" else 16) * ID_STEP
     if name == "status":
         return random.choice([*STATUSES, *["CREATED"] * 5, "paid", " PAID", ""])
     if name == "email":
@@ -74,8 +79,10 @@ def _log(random: Random, table: SourceTable, size: int) -> list[dict]:
 
 def _image(random: Random, table: SourceTable) -> dict | None:
     row = {name: value for name, value in _row(random, table).items() if random.random() > 0.03}
-    foreign = {"extra": {"deep": [1, "}"]}, "Email": 5, **{name: [] for name in ("quantity", "user_id") if name not in table.types}}
-    return random.choice([row] * 12 + [row | foreign, {"extra": None}, {}, None, None])
+    misfits = {"quantity": [], "user_id": {"id": 1}, "price": "free", "status": False, "order_item_id": 0.5}
+    foreign = {"extra": {"deep": [1, "}"]}, "Email": 5}
+    foreign |= {name: value for name, value in misfits.items() if name not in table.types}
+    return random.choice([row] * 12 + [row | foreign, foreign | row, {"extra": None}, {}, None, None])
 
 
 def _lines(random: Random, table: SourceTable, count: int) -> list[str]:
@@ -88,8 +95,10 @@ def _lines(random: Random, table: SourceTable, count: int) -> list[str]:
         last = random.choice([after, after, before])
         fields = {"before": before, "after": last, "source": {"ts_ms": ts_ms - random.randint(-5, 900)}}
         fields |= {"op": random.choice("rccccuuudt"), "ts_ms": _or_null(random, ts_ms)}
-        line = to_json({name: value for name, value in fields.items() if random.random() > 0.04}, ensure_ascii=random.random() < 0.5)
-        broken = random.choice([*BROKEN_LINES, "", line[:-1], line[:30], line + line, f"{line},{line}", f"{line} x", line + "}"])
+        present = {name: value for name, value in fields.items() if random.random() > 0.04}
+        line = to_json(present, ensure_ascii=random.random() < 0.5)
+        damaged = [line[:-1], line[:30], line + line, f"{line},{line}", f"{line} x", line + "}"]
+        broken = random.choice([*BROKEN_LINES, "", *damaged])
         lines.append(random.choice([line] * 20 + [line.replace("{}", "{ }"), random.choice(lines or [line]), broken]))
     return lines
 
@@ -99,11 +108,13 @@ def _lake(random: Random, count: int) -> list[dict]:
     for number in range(count):
         table = random.choice(SOURCE_TABLES)
         written_at = datetime(2026, 3, 31) + timedelta(hours=random.randint(0, 90), microseconds=number)
-        lines = [random.choice(["{}", "{}", " \t{} ", "\n{}"]).format(line) for line in _lines(random, table, random.randint(0, 9))]
+        paddings = ["{}", "{}", " \t{} ", "\n{}"]
+        lines = [random.choice(paddings).format(line) for line in _lines(random, table, random.randint(0, 9))]
+        off_midnight = timedelta(microseconds=random.choice([0, -1, 1, 3 * 10**8]))
         objects.append(
             {
                 "object_name": object_name(random.choice([table.name] * 8 + ["orders_audit", "007"]), written_at),
-                "uploaded_at": datetime(2026, 4, random.randint(1, 4)) + timedelta(microseconds=random.choice([0, -1, 1, 3 * 10**8])),
+                "uploaded_at": datetime(2026, 4, random.randint(1, 4)) + off_midnight,
                 "content": random.choice(["\n", "\r\n"]).join(lines) + random.choice(["", "", "\n"]),
             }
         )
@@ -116,7 +127,8 @@ def _topics(random: Random, count: int) -> list[dict]:
         for line in _lines(random, table, count // len(SOURCE_TABLES)):
             topic = random.choice([f"shop.public.{table.name}"] * 7 + [random.choice(OTHER_TOPICS)])
             partition = random.randint(0, 1)
-            offset = offsets[topic, partition] = offsets.get((topic, partition), 4080) + random.choice([1, 1, 1, 1, 1, 2, 5000])
+            step = random.choice([1, 1, 1, 1, 1, 2, 5000])
+            offset = offsets[topic, partition] = offsets.get((topic, partition), 4080) + step
             at = _time(random) + timedelta(microseconds=random.choice([0, 0, 1, 999]))
             place = {"topic": topic, "partition_id": partition, "record_offset": offset, "record_ts": at}
             records += [place | {"record_value": _or_null(random, line)}] * random.choice([1, 1, 1, 1, 2])
@@ -147,10 +159,13 @@ def _test_runs(random: Random) -> list[dict]:
     def results() -> str:
         ids = random.sample(["test.a", "test.B", "test.é", "model.a", "tests.a"], 4)
         statuses = ["pass", "fail", "fail", "fail", "error", "warn", "skipped", "FAIL"]
-        entries = [{"unique_id": name, "status": random.choice(statuses), "failures": random.choice([None, 0, 7])} for name in ids]
+        entries = [
+            {"unique_id": name, "status": random.choice(statuses), "failures": random.choice([None, 0, 7])}
+            for name in ids
+        ]
         return json.dumps({"results": entries})
 
-    return [
-        {"run_ts": run_ts, "results_json": random.choice([results()] * 15 + [None, "{}", '{"results": []}', results()[:-1]])}
-        for run_ts in _run_times(random)
-    ]
+    def file() -> str | None:
+        return random.choice([results()] * 15 + [None, "{}", '{"results": []}', results()[:-1]])
+
+    return [{"run_ts": run_ts, "results_json": file()} for run_ts in _run_times(random)]

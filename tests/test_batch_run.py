@@ -29,7 +29,8 @@ class Shop:
     def capture(self, *tables, age_seconds=0):
         ts_ms = epoch_millis(utc_now()) - 1000 * age_seconds
         values = {table: envelope(ONE_SALE[table], {"quantity": 2}, ts_ms=ts_ms) for table in tables}
-        add_file(self.data_dir, "topic_records", [record(f"shop.public.{table}", ts_ms, values[table]) for table in tables])
+        records = [record(f"shop.public.{table}", ts_ms, value) for table, value in values.items()]
+        add_file(self.data_dir, "topic_records", records)
         assert main(["land", "--data-dir", str(self.data_dir), "--lake", self.lake, "--once"]) == 0
 
     def command(self, name, *options):
@@ -94,13 +95,17 @@ def test_gate_names_the_model_that_broke_the_build(spark, tmp_path, output):
 def test_maintenance_commands_keep_the_results(shop, capsys):
     shop.capture(*ONE_SALE)
     assert shop.command("rebuild", "--lake", shop.lake) == 0
-    assert shop.command("compact-logs", "--horizon", "2100-01-01") == shop.command("compact-lake", "--lake", shop.lake) == 0
+    assert shop.command("compact-logs", "--horizon", "2100-01-01") == 0
+    assert shop.command("compact-lake", "--lake", shop.lake) == 0
     assert shop.command("build") == shop.command("export") == 0
     assert capsys.readouterr().out.strip() == shop.export
     assert shop.command("expired", "--keep-commits", "1") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(ONE_SALE)
-    assert shop.command("sql", "select revenue * price from fct_product_sales join stg_products using (product_id)") == 0
+    query = "select revenue * price from fct_product_sales join stg_products using (product_id)"
+    assert shop.command("sql", query) == 0
     assert "12.5" in capsys.readouterr().out
+    assert shop.command("publish", "live") == 0
+    assert "live_marts.fct_daily_sales" in capsys.readouterr().out.splitlines()
 
 
 def test_streams_and_jobs_run_from_the_command_line(spark, shop, tmp_path):
@@ -110,5 +115,6 @@ def test_streams_and_jobs_run_from_the_command_line(spark, shop, tmp_path):
     assert main(["stream", "current-orders", "--warehouse", live, *topics]) == 0
     assert main(["stock-alerts", "--warehouse", alerts, "--products-from", shop.warehouse_dir, *topics]) == 0
     assert main(["job", "route_topics", str(shop.data_dir), "--save", saved]) == 0
-    assert Warehouse(spark, live).read("live_orders").count() == Warehouse(spark, alerts).read("stockout_alerts").count() == 1
+    assert Warehouse(spark, live).read("live_orders").count() == 1
+    assert Warehouse(spark, alerts).read("stockout_alerts").count() == 1
     assert spark.read.parquet(saved).count() == len(ONE_SALE)

@@ -11,7 +11,10 @@ from tests.support import envelope, physical_plan, rows
 
 WHOLE = '{"after":{"order_id":1}}'
 KINDS = {
-    "event": [WHOLE, f" {WHOLE}\t", '{"after":{"unknown":null}}', '{"after":{ },"before":{"order_id":1}}', '{"before":{}}'],
+    "event": [
+        *[WHOLE, f" {WHOLE}\t", '{"after":{"unknown":null}}', '{"after":{ },"before":{"order_id":1}}'],
+        *['{"before":{}}', '{"after":{"order_id":"one"}}', '{"after":{"price":[],"order_id":1},"ts_ms":"noon"}'],
+    ],
     "no_row": ["{}", '{"after":{}}', '{"after":null,"before":null,"op":"t"}', '{"After":{"order_id":1}}'],
     "blank": [""],
     "malformed": [
@@ -65,3 +68,8 @@ def test_filters_do_not_repeat_the_parse(spark):
     lines = spark.range(1).selectExpr("cast(id as string) as line")
     changes = change_rows(open_envelopes(lines, "line").where(is_event()), ORDERS).dropna()
     assert physical_plan(changes).count("from_json(") == 2
+
+
+def test_unknown_field_named_like_another_tables_column_spoils_nothing(spark):
+    row = decoded(spark, envelope({"price": {"net": [1]}, "order_id": 4, "quantity": "many", "status": "PAID"}))
+    assert (row.order_id, row.status, row["__op"]) == (4, "PAID", "c")

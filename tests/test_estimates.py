@@ -17,7 +17,10 @@ def data_dir(request):
 
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    hops = {"capture": "ts_ms - json_extract(doc, '$.source.ts_ms')::bigint", "landing": "epoch_us(uploaded_at) / 1000 - ts_ms"}
+    hops = {
+        "capture": "ts_ms - json_extract(doc, '$.source.ts_ms')::bigint",
+        "landing": "epoch_us(uploaded_at) / 1000 - ts_ms",
+    }
     delays = {}
     for hop, millis in hops.items():
         for table, seconds in defined_rows(data_dir, "lake_events", f"table_name, ({millis}) / 1000"):
@@ -42,16 +45,17 @@ def test_buyers_are_within_five_percent(spark, data_dir):
 
 
 def test_buyers_stay_close_once_the_sketches_are_full(spark):
-    orders = spark.range(600_000).selectExpr("id div 2 as user_id", "date_add(date '2026-03-01', int(id % 2)) as created_at")
+    orders = spark.range(600_000).selectExpr("id div 2 as user_id", "date '2026-03-01' + int(id % 2) as created_at")
     assert [row[2:] for row in rows(distinct_buyers(orders))] == [pytest.approx([300_000] * 3, rel=0.05)] * 2
 
 
 def test_hot_keys_include_all_of_one_percent_and_none_under_half(spark, data_dir):
     found = rows(approx_hot_keys(spark, data_dir))
     for table, column in WATCHED_COLUMNS:
-        exact = dict(query(data_dir, f"select {column}, count(*) from {table.log} where {column} is not null group by 1")[1])
+        counting = f"select {column}, count(*) from {table.log} where {column} is not null group by 1"
+        exact = dict(query(data_dir, counting)[1])
         total = sum(exact.values())
-        reported = {key: (estimate, all_rows) for name, key, estimate, all_rows in found if name == f"{table.log}.{column}"}
+        reported = {key: tuple(counts) for name, key, *counts in found if name == f"{table.log}.{column}"}
         assert {key for key in exact if exact[key] >= total / 100} <= set(reported)
         assert all(exact[key] >= total / 200 for key in reported)
         assert reported == {key: (pytest.approx(exact[key], abs=total / 200), total) for key in reported}

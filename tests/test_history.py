@@ -22,7 +22,9 @@ def merge_each(warehouse, merge, table, *batches):
             merge(transaction, merges.logged_changes(log(warehouse.spark, table, *batch)))
 
 
-@pytest.mark.parametrize("job", [merges.merge_orders_current, merges.merge_users_history, compaction.compact_change_log])
+@pytest.mark.parametrize(
+    "job", [merges.merge_orders_current, merges.merge_users_history, compaction.compact_change_log]
+)
 def test_running_twice_equals_running_once(spark, odd_dir, output, job):
     job(spark, odd_dir, output)
     assert_matches_definition(job(spark, odd_dir, output), odd_dir, job.__name__)
@@ -67,7 +69,8 @@ def test_lake_segments_are_bounded_and_consecutive(spark, shop_dir, warehouse):
     compact_lake(lake, warehouse)
     assert_matches_definition(compact_lake(lake, warehouse, limit), shop_dir, "compact_lake_files")
     span = F.max("line_no") - F.min("line_no") + 1
-    files = warehouse.read("compacted_lake").groupBy("_metadata.file_path").agg(F.sum(F.octet_length("line")), span == F.count("*"))
+    text_bytes = F.sum(F.octet_length("line"))
+    files = warehouse.read("compacted_lake").groupBy("_metadata.file_path").agg(text_bytes, span == F.count("*"))
     largest_original = measure_files(lake).agg(F.max("byte_count")).first()[0]
     assert all(size <= limit + largest_original and consecutive for _, size, consecutive in files.collect())
     assert files.count() < lake.all_objects().count() / 3

@@ -10,8 +10,18 @@ from changelake.plans.ingest import runs
 from changelake.plans.ingest.load import ingest, prepare_load, rebuild, stored_register
 from changelake.sources.dataset import LOGS, open_warehouse
 from changelake.sources.lake import FolderLake
-from changelake.sources.warehouse import Warehouse
-from tests.support import NOON, NOON_MS, defined_rows, envelope, put_file, put_object, query, rows
+from changelake.sources.warehouse import Transaction, Warehouse
+from tests.support import (
+    NOON,
+    NOON_MS,
+    assert_matches_definition,
+    defined_rows,
+    envelope,
+    put_file,
+    put_object,
+    query,
+    rows,
+)
 
 
 @pytest.fixture
@@ -105,7 +115,8 @@ def test_rebuild_forgets_expired_files_and_numbers_afresh(spark, lake_dir, load)
         rebuild(FolderLake(spark, lake_dir), warehouse)
     warehouse = load()
     assert rows(runs.loaded_changes(warehouse), "table_name", "__seq") == [("orders", 1)]
-    assert rows(warehouse.read("ingest_log"), "object_name") == rows(warehouse.read("quarantine"), "object_name") == [(kept,)]
+    assert rows(warehouse.read("ingest_log"), "object_name") == [(kept,)]
+    assert rows(warehouse.read("quarantine"), "object_name") == [(kept,)]
 
 
 def test_missing_lake_is_an_idle_run(load):
@@ -125,10 +136,23 @@ def test_real_files_load_like_their_archive(spark, shop_dir, lake_dir, output):
     old_rows = runs.loaded_changes(warehouse).count()
     ingest(FolderLake(spark, lake_dir), warehouse)
     expected = defined_rows(shop_dir, "ingest_lake_to_raw", "table_name, __seq, __ts_ms")
-    assert rows(runs.loaded_changes(warehouse).dropna(subset="object_name"), "table_name", "__seq", "__ts_ms") == expected
+    appended = runs.loaded_changes(warehouse).dropna(subset="object_name")
+    assert rows(appended, "table_name", "__seq", "__ts_ms") == expected
     assert runs.loaded_changes(warehouse).count() == old_rows + len(expected)
 
 
+def test_numbers_hold_when_the_parsed_lines_have_to_be_computed_again(spark, odd_dir, small_hot_keys, monkeypatch):
+    """Losing an executor loses what it had cached; here that happens before every write."""
+    append = Transaction.append
+
+    def forgetful(*args):
+        spark.catalog.clearCache()
+        return append(*args)
+
+    monkeypatch.setattr(Transaction, "append", forgetful)
+    assert_matches_definition(runs.ingest_lake_to_raw(spark, odd_dir), odd_dir, "ingest_lake_to_raw")
+
+
 def test_second_run_on_a_data_folder_adds_nothing(spark, odd_dir, output):
     assert runs.ingest_lake_to_raw(spark, odd_dir, output).count() > 0
     assert runs.ingest_lake_to_raw(spark, odd_dir, output).count() == 0

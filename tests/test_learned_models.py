@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from changelake.functions.times import epoch_millis, time_literal
 from changelake.plans.insights.anomalies import change_flow_anomalies
 from changelake.plans.insights.demand import forecast_week, product_demand_forecast
-from changelake.plans.insights.recommendations import product_recommendations
+from changelake.plans.insights.recommendations import product_recommendations, recommend
 from changelake.plans.insights.repeat_purchase import repeat_probabilities, repeat_purchase_model
 from changelake.plans.insights.segments import assign_segments, customer_segments
 from changelake.plans.models.staging import current_rows
@@ -95,12 +95,14 @@ def test_segments_are_compact(spark, data_dir, shop_dir):
 
 @pytest.mark.parametrize(("values", "expected"), [([5.0], [0]), ([5.0, 5.0], [0, 0]), ([-1.0, 9.0, 9.0], [1, 0, 0])])
 def test_segments_with_fewer_distinct_customers_than_segments(spark, values, expected):
-    customers = small_frame(spark, [(0, 1, value) for value in values], "recency_days int, order_rows long, lifetime_value double")
+    schema = "recency_days int, order_rows long, lifetime_value double"
+    customers = small_frame(spark, [(0, 1, value) for value in values], schema)
     assert [row[-1] for row in rows(assign_segments(customers, 5))] == expected
 
 
 def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, data_dir, shop_dir):
-    placed = {row[0]: row[1:] for row in defined_rows(data_dir, "stg_orders", "order_id, user_id, created_at") if None not in row}
+    orders = defined_rows(data_dir, "stg_orders", "order_id, user_id, created_at")
+    placed = {row[0]: row[1:] for row in orders if None not in row}
     earlier, later = defaultdict(set), defaultdict(set)
     for order, product in defined_rows(data_dir, "order_products"):
         if order in placed:
@@ -126,15 +128,25 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, data_
         assert hits > 1.2 * chart_hits
 
 
+def test_guest_who_bought_nearly_everything_is_offered_the_rest(spark):
+    """The three products that the guest lacks are the least popular of all."""
+    regulars = [(user, product) for user in (1, 2) for product in range(300)]
+    purchases = small_frame(spark, [*regulars, (3, 997), (4, 998), (5, 999)], "user_id bigint, product_id bigint")
+    offers = recommend(purchases, 5)
+    assert rows(offers.where("user_id = 1"), "product_id") == [(997,), (998,), (999,)]
+    assert rows(offers.where("user_id = 3"), "product_id") == [(product,) for product in range(5)]
+
+
 def test_forecast_beats_the_four_week_mean(spark, data_dir, shop_dir):
     units = Counter()
     for product, day, quantity in defined_rows(data_dir, "stg_order_items", "product_id, created_at::date, quantity"):
         if None not in (product, day, quantity):
             units[product, (day - FORECAST_START).days] += quantity
+    means = {product: sum(units[product, -n] for n in range(1, 29)) / 28 for product, day in units if day < 0}
     found = rows(product_demand_forecast(spark, data_dir))
     assert [row[:4] for row in found] == [
-        (product, FORECAST_START + timedelta(day), units[product, day], sum(units[product, -n] for n in range(1, 29)) / 28)
-        for product in sorted({product for product, day in units if day < 0})
+        (product, FORECAST_START + timedelta(day), units[product, day], means[product])
+        for product in sorted(means)
         for day in range(7)
     ]
     actual, baseline, forecast = np.array([row[2:] for row in found]).T
@@ -162,9 +174,11 @@ def test_planted_outage_surge_and_slowdown_are_flagged_but_the_usual_peaks_are_n
         count = {outage: 0, surge: 5 * usual}.get(hour, usual)
         changes += [{"__ts_ms": epoch_millis(hour) + 3_599_999}] * count
         seconds = 590.0 if hour == slowdown else random.uniform(280, 300)
-        runs.append({"run_ts": hour, "table_name": "orders", "p95_latency_seconds": seconds, "max_latency_seconds": seconds})
+        latencies = {"p95_latency_seconds": seconds, "max_latency_seconds": seconds}
+        runs.append({"run_ts": hour, "table_name": "orders", **latencies})
     snapshot = [{"__ts_ms": epoch_millis(hours[100]), "__op": "r"}] * 500
-    data_dir = write_folder(tmp_path, orders_raw=log_rows(*changes, *snapshot, {"__ts_ms": None}), latency_log=runs[-120:])
+    orders_log = log_rows(*changes, *snapshot, {"__ts_ms": None})
+    data_dir = write_folder(tmp_path, orders_raw=orders_log, latency_log=runs[-120:])
     flagged = change_flow_anomalies(spark, data_dir).where("unusual")
     assert rows(flagged, "hour_start", "metric", "over_limit") == [
         (outage, "volume", False),

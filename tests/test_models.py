@@ -58,7 +58,8 @@ def test_staging_is_published_to_sql(spark, odd_dir):
 def test_cancelled_orders_count_and_half_cents_go_away_from_zero(spark, sign):
     paid = {"order_id": 1, "status": "PAID", "total_amount": sign * 1.15, "created_at": NOON}
     cancelled = {"order_id": 2, "status": "CANCELLED", "total_amount": sign * 0.86, "created_at": NOON}
-    assert rows(marts.daily_sales(staged(spark, ORDERS, paid, cancelled))) == [(NOON.date(), 2, sign * 2.01, sign * 1.01)]
+    sales = marts.daily_sales(staged(spark, ORDERS, paid, cancelled))
+    assert rows(sales) == [(NOON.date(), 2, sign * 2.01, sign * 1.01)]
 
 
 def test_user_without_orders_has_zeros(spark):
@@ -70,7 +71,8 @@ def test_product_needs_a_sale_but_no_stock(spark):
     item = {"order_id": 1, "product_id": 1, "quantity": 3, "unit_price": 0.1}
     items = staged(spark, ORDER_ITEMS, item | {"order_item_id": 1}, item | {"order_item_id": 2})
     products = staged(spark, PRODUCTS, {"product_id": 1}, {"product_id": 2})
-    assert rows(marts.product_sales(items, products, staged(spark, INVENTORY))) == [(1, None, None, None, 1, 6, 0.6, None)]
+    sales = marts.product_sales(items, products, staged(spark, INVENTORY))
+    assert rows(sales) == [(1, None, None, None, 1, 6, 0.6, None)]
 
 
 def test_rerun_replaces_a_mart(spark, odd_dir, shop_dir, output):
@@ -83,7 +85,8 @@ def test_broken_source_holds_back_only_the_models_that_need_it(spark, tmp_path,
     data_dir = write_folder(tmp_path / "data")
     Path(data_dir, "inventory_raw.parquet").rename(tmp_path / "elsewhere")
     build = Build(open_warehouse(spark, data_dir, output, *LOGS)).run()
-    assert {name: build.statuses[name] for name in build.missing} == {"stg_inventory": "error", "fct_product_sales": "skipped"}
+    held_back = {name: build.statuses[name] for name in build.missing}
+    assert held_back == {"stg_inventory": "error", "fct_product_sales": "skipped"}
     assert {"fct_daily_sales", "mart_user_purchase_summary"} <= set(Warehouse(spark, output).tables)
     with pytest.raises(BuildError, match="fct_product_sales, stg_inventory"):
         build.require_complete()
@@ -106,10 +109,11 @@ def test_export_is_sorted_plain_csv_and_replaces_the_last(spark, empty_dir, odd_
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text(',"\\\r\n\t #\0﻿a😀', max_size=4) | st.text(), min_size=300, max_size=300))
 def test_any_text_survives_csv(spark, texts):
-    table = small_frame(spark, [(place, text, text) for place, text in enumerate(texts)], "id bigint, a string, b string")
+    written = [(place, text, text) for place, text in enumerate(texts)]
+    table = small_frame(spark, written, "id bigint, a string, b string")
     path = work_folder(spark)
     write_csv(table, path)
-    assert rows(read_csv(spark, path, table.schema)) == [(place, text or None, text or None) for place, text in enumerate(texts)]
+    assert rows(read_csv(spark, path, table.schema)) == [(place, a or None, b or None) for place, a, b in written]
 
 
 def test_booleans_are_read_in_any_case(spark, tmp_path):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from changelake.operators.as_of import as_of_join
 from changelake.operators.baskets import Baskets
+from changelake.operators.communities import bipartite_communities
 from changelake.operators.components import connected_components
+from changelake.operators.lookup import lookup, matching
 from changelake.operators.quantiles import distribution
 from changelake.operators.streaks import streaks
 from changelake.operators.timeline import along_timelines, last_known
@@ -50,7 +52,8 @@ def test_timeline_looks_back_and_ahead(spark, either_path):
         values = [None, *[value for _, _, value in group], None]
         for place, row in enumerate(group, start=1):
             known = [value for value in values[:place] if value is not None]
-            expected.append((*row, values[place - 1], values[place + 1], *((sum(known), known[-1]) if known else (None, None))))
+            total, last = (sum(known), known[-1]) if known else (None, None)
+            expected.append((*row, values[place - 1], values[place + 1], total, last))
     table = small_frame(spark, series(1), "key bigint, time bigint, value bigint")
     assert rows(along_timelines(table, ["key"], ["time"], work)) == in_order(expected)
 
@@ -73,7 +76,8 @@ def test_as_of_join_takes_the_last_version_in_force(spark, either_path):
     versions = [(random.choice(keys), random.choice(times), number) for number in range(40)]
 
     def in_force(key, at):
-        known = [(since, number) for k, since, number in versions if None not in (key, at, since) and k == key and since <= at]
+        own = [(since, number) for version_key, since, number in versions if version_key == key]
+        known = [(since, number) for since, number in own if None not in (key, at, since) and since <= at]
         return max(known, default=(None, None))
 
     joined = as_of_join(
@@ -101,7 +105,8 @@ def test_streaks_are_maximal(spark, either_path):
 def test_percentile_is_the_value_at_its_position(spark):
     random = Random(4)
     groups = {size: [random.randint(-300, 300) for _ in range(size)] for size in range(1, 201)}
-    table = small_frame(spark, [(size, value) for size in groups for value in [*groups[size], None]], "size int, value bigint")
+    with_nulls = [(size, value) for size in groups for value in [*groups[size], None]]
+    table = small_frame(spark, with_nulls, "size int, value bigint")
     found = distribution(table, ["size"], "value", percent=95, bin_width=16)
     assert rows(found) == [
         (size, size, pytest.approx(sum(values) / size), max(values), sorted(values)[min(size - 1, int(size * 0.95))])
@@ -112,12 +117,29 @@ def test_percentile_is_the_value_at_its_position(spark):
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = Random(5).sample(range(1000), 200)
     groups = [chain, [2000, *range(2001, 2300)], [-1, -2, -3]]
-    edges = [*pairwise(chain), *[(2000, leaf) for leaf in groups[1]], (-1, -2), (-2, -3), (-3, -1), (-1, -2), (7777, 7777), (None, 1)]
+    ring = [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
+    edges = [*pairwise(chain), *[(2000, leaf) for leaf in groups[1]], *ring, (7777, 7777), (None, 1)]
     found = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows(members, "nodes") == sorted((sorted(group),) for group in groups)
 
 
+def test_planted_communities_are_found_despite_hubs_on_both_sides(spark):
+    tastes = [(user, product) for user in range(40) for product in range(40) if user // 10 == product // 10]
+    hubs = [(user, -1) for user in range(40)] + [(-1, product) for product in range(40)]
+    links = small_frame(spark, tastes + hubs, "user bigint, product bigint")
+    found = bipartite_communities(links, "user", "product", passes=2).where("user >= 0")
+    members = found.groupBy("community").agg(F.sort_array(F.collect_list("user")).alias("users"))
+    assert rows(members, "users") == [(list(range(first, first + 10)),) for first in range(0, 40, 10)]
+
+
+def test_null_keys_find_nothing_in_a_lookup_but_match_each_other(spark):
+    facts = small_frame(spark, [(None,), (1,), (2,)], "key bigint")
+    dimension = small_frame(spark, [(None, "none"), (1, "one")], "key bigint, name string")
+    assert rows(lookup(facts, dimension, "key", "left")) == [(None, None), (1, "one"), (2, None)]
+    assert rows(matching(facts, dimension.select("key"))) == [(None,), (1,)]
+
+
 class TestBaskets:
     """Small baskets beside two huge ones that overlap, and items that are always alone."""
 
@@ -150,10 +172,8 @@ class TestBaskets:
         for _ in range(3):
             spread = sum(score for item, score in scores.items() if not links[item]) / count
             shares = {item: scores[item] / sum(links[item].values()) for item in scores if links[item]}
-            scores = {
-                item: 0.15 / count + 0.85 * (spread + sum(shares[other] * weight for other, weight in links[item].items()))
-                for item in scores
-            }
+            received = {item: sum(shares[other] * weight for other, weight in links[item].items()) for item in scores}
+            scores = {item: 0.15 / count + 0.85 * (spread + received[item]) for item in scores}
         assert dict(rows(baskets.page_rank(3, 0.85))) == pytest.approx(scores, rel=1e-12)
 
 

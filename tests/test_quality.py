@@ -56,7 +56,8 @@ def test_violations_of_the_last_run_are_replaced(spark, warehouse):
     [(600.0, 600, "PASS", 600), (600.001, 600, "FAIL", 600), (600.5, 700, "PASS", 600), (601.5, 600, "FAIL", 602)],
 )
 def test_only_the_last_load_is_held_to_the_limit(spark, seconds, limit, status, worst):
-    entries = [{"run_ts": at, "table_name": "orders", "max_latency_seconds": s} for at, s in [(EARLIER, 9e3), (NOON, seconds)]]
+    waits = {EARLIER: 9e3, NOON: seconds}
+    entries = [{"run_ts": at, "table_name": "orders", "max_latency_seconds": wait} for at, wait in waits.items()]
     verdict = check_latency(frame(spark, "latency_log", entries), limit)
     assert (verdict.status, verdict.judged_run_ts, verdict.worst_seconds) == (status, NOON, worst)
 

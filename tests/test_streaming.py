@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from changelake.errors import LostProgressError
 from changelake.functions.times import utc_now
 from changelake.jobs import all_jobs
 from changelake.plans.catch_up import topics_to_product_sales
@@ -16,7 +17,17 @@ from changelake.sources.warehouse import Transaction, Warehouse
 from changelake.streaming.landing import Landing, land_topics_to_lake
 from changelake.streaming.orders import stream_current_orders, stream_unpaid_orders
 from tests.odd_shop import odd_tables
-from tests.support import NOON, NOON_MS, add_file, assert_matches_definition, envelope, frame, record, rows, write_folder
+from tests.support import (
+    NOON,
+    NOON_MS,
+    add_file,
+    assert_matches_definition,
+    envelope,
+    frame,
+    record,
+    rows,
+    write_folder,
+)
 
 ORDERS_TOPIC = "shop.public.orders"
 MINUTE_MS = 60_000
@@ -43,7 +54,8 @@ def landed(lake_dir, table):
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_and_restarts_change_nothing(spark, tmp_path, output, name):
     tables = odd_tables(seed=2)
-    streamed = {table: Random(0).sample(tables[table], len(tables[table])) for table in STREAMED_TABLES.get(name, ["topic_records"])}
+    inputs = STREAMED_TABLES.get(name, ["topic_records"])
+    streamed = {table: Random(0).sample(tables[table], len(tables[table])) for table in inputs}
     data_dir = write_folder(tmp_path / "data", **{table: tables[table] for table in tables.keys() - streamed})
     for batch in range(3):
         for table, records in streamed.items():
@@ -62,6 +74,13 @@ def test_batch_offered_again_counts_once(spark, odd_dir, output, monkeypatch, na
     assert_matches_definition(all_jobs()[name](spark, odd_dir, output), odd_dir, name)
 
 
+def test_stream_whose_checkpoint_is_gone_refuses_to_start(spark, odd_dir, warehouse, output):
+    with warehouse.transaction() as transaction:
+        transaction.progress["current_orders.last_batch"] = 3
+    with pytest.raises(LostProgressError):
+        stream_current_orders(spark, odd_dir, output)
+
+
 def test_flag_waits_for_its_deadline_and_a_late_payment_withdraws_it(spark, tmp_path, output):
     def after(number, status, op, minute):
         value = envelope({"order_id": number, "status": status}, op=op, ts_ms=NOON_MS + minute * MINUTE_MS)
@@ -76,7 +95,8 @@ def test_flag_waits_for_its_deadline_and_a_late_payment_withdraws_it(spark, tmp_
 
 def test_malformed_values_are_set_aside(spark, tmp_path, output):
     # The broken value is made up for the test.
-    add_file(tmp_path, "topic_records", [record(ORDERS_TOPIC, n, value) for n, value in enumerate(["{cut", None, "{}"])])
+    values = ["{cut", None, "{}"]
+    add_file(tmp_path, "topic_records", [record(ORDERS_TOPIC, n, value) for n, value in enumerate(values)])
     assert stream_current_orders(spark, str(tmp_path), output).count() == 0
     assert rows(Warehouse(spark, output).read("malformed_records"), "record_offset", "record_value") == [(0, "{cut")]
 
@@ -85,7 +105,8 @@ def test_landed_files_are_capped_and_keep_offset_order(spark, tmp_path, output):
     for first in (0, 60):
         offsets = Random(first).sample(range(first, first + 60), 60)
         add_file(tmp_path, "topic_records", [record(ORDERS_TOPIC, n, str(n), partition=n % 2) for n in offsets])
-        Landing(spark, output, lines_per_file=5).start(stream_table(spark, tmp_path, "topic_records"), None).awaitTermination()
+        records = stream_table(spark, tmp_path, "topic_records")
+        Landing(spark, output, lines_per_file=5).start(records, None).awaitTermination()
     files = landed(output, "orders")
     values = [int(line) for file in files for line in file]
     assert max(map(len, files)) == 5
@@ -133,4 +154,5 @@ def test_kafka_rows_take_the_shape_of_topic_records(spark):
     )
     expected = frame(spark, "topic_records", [record("shop.x", 7, "é", NOON, partition=2)])
     assert (from_kafka_rows(delivered).dtypes, rows(from_kafka_rows(delivered))) == (expected.dtypes, rows(expected))
-    assert kafka_options("broker:9092", batch_size=50).items() >= {("startingOffsets", "earliest"), ("maxOffsetsPerTrigger", "50")}
+    options = kafka_options("broker:9092", batch_size=50)
+    assert options.items() >= {("startingOffsets", "earliest"), ("maxOffsetsPerTrigger", "50")}

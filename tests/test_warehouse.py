@@ -1,5 +1,6 @@
 """Commits, parts and the shared folder."""
 
+import shutil
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ import pytest
 from changelake.errors import ConcurrentRunError
 from changelake.operators.merge import KeyedTable, id_ranges
 from changelake.session import materialize, shared_folder, small_frame
+from changelake.sources import warehouse as storage
 from changelake.sources.warehouse import Warehouse
 from tests.support import rows
 
@@ -98,6 +100,29 @@ def test_expired_folders_spare_live_parts_and_running_jobs(spark, warehouse):
     assert warehouse.expired_folders(keep_commits=4) == []
 
 
+@pytest.mark.parametrize(("small_below", "folders"), [(1 << 20, 3), (1, 7)])
+def test_appends_are_packed_unless_they_are_large(spark, warehouse, monkeypatch, small_below, folders):
+    monkeypatch.setattr(storage, "MAX_RECENT_FOLDERS", 3)
+    monkeypatch.setattr(storage, "SMALL_FOLDER_BYTES", small_below)
+    for number in range(7):
+        with warehouse.transaction() as transaction:
+            assert rows(transaction.append("log", versions(spark, (number, 1)))) == [(number, 1)]
+    assert rows(warehouse.read("log"), "id") == [(number,) for number in range(7)]
+    assert len(warehouse.tables["log"].folders()) == folders
+
+
+def test_newest_commit_is_found_across_thousands(spark, warehouse, output):
+    for based_on in (998, 999, 1000):
+        warehouse.commit(based_on, {}, {"step": based_on})
+        assert Warehouse(spark, output).progress == {"step": based_on}
+
+
+def test_copy_of_a_warehouse_reads_its_own_files(spark, warehouse, output, tmp_path):
+    warehouse.replace("mart", spark.range(1).coalesce(1))
+    (file,) = Warehouse(spark, shutil.copytree(output, tmp_path / "backup")).read("mart").inputFiles()
+    assert "/backup/" in file
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
