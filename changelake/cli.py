@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +68,7 @@ def stock_alerts(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Do one whole batch run: ingest, build, test, export, gate."""
-    settings = RunSettings(args.strict, args.latency_limit, args.export_dir, args.catalog)
+    settings = RunSettings(args.strict, args.latency_limit, args.export_dir, args.catalog, args.time_limit)
     report = run_batch(_lake(args), _warehouse(args), settings)
     for stage in report.stages:
         print(f"{stage.name:8}{stage.status:9}{stage.seconds:7.1f} s  {stage.detail}")
@@ -119,6 +119,11 @@ def pack_lake(args: argparse.Namespace) -> None:
     compact_lake(_lake(args), _warehouse(args))
 
 
+def unlock(args: argparse.Namespace) -> None:
+    """Free a warehouse that a run which died still holds."""
+    _warehouse(args).release()
+
+
 def expired(args: argparse.Namespace) -> None:
     """Print the warehouse's folders that are no longer needed."""
     for folder in _warehouse(args).expired_folders(args.keep_commits):
@@ -168,8 +173,10 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("land", land, topics, lake).add_argument("--lines-per-file", type=int, default=LINES_PER_FILE)
-    command("run", run, lake, warehouse, since, strict, limit, export_dir).add_argument(
-        "--catalog", metavar="PREFIX", help="also publish the tables in the databases PREFIX_marts, PREFIX_staging, ..."
+    whole_run = command("run", run, lake, warehouse, since, strict, limit, export_dir)
+    whole_run.add_argument("--catalog", metavar="PREFIX", help="also publish the tables in the databases PREFIX_*")
+    whole_run.add_argument(
+        "--time-limit", type=_minutes, default=RunSettings.time_limit, help="minutes for which others are kept out"
     )
     command("ingest", load, lake, warehouse, since, strict)
     command("build", build, warehouse)
@@ -186,6 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--horizon", type=datetime.fromisoformat, required=True, help="UTC time from which every change is kept"
     )
     command("compact-lake", pack_lake, lake, warehouse)
+    command("unlock", unlock, warehouse)
     command("expired", expired, warehouse).add_argument("--keep-commits", type=int, default=100)
     command("jobs", jobs)
     one_job = command("job", job, save, _option("--output", help="where a job that stores tables keeps them"))
@@ -213,6 +221,10 @@ def _option(flag: str, **settings: object) -> argparse.ArgumentParser:
     return parser
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _topic_options() -> argparse.ArgumentParser:
     parser = _option("--pattern", default=TOPIC_PATTERN, help="topics to subscribe to (default: %(default)s)")
     source = parser.add_mutually_exclusive_group(required=True)

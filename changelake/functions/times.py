@@ -42,7 +42,7 @@ def to_micros(time: Column) -> Column:
 
 
 def day_of_millis(epoch_ms: Column) -> Column:
-    return from_millis(epoch_ms).cast("date")
+    return F.date_from_unix_date(floor_div(epoch_ms, millis(timedelta(days=1))).cast("int"))
 
 
 def monday_of(time: Column) -> Column:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from changelake.errors import MalformedLineError
 from changelake.functions.per_table import stack_tables
 from changelake.functions.times import time_literal
+from changelake.plans.ingest.latency import latency_rows
 from changelake.plans.ingest.load import ingest, prepare_load, rebuild, stored_log, stored_register
-from changelake.session import small_frame, work_folder
+from changelake.session import cached, small_frame, work_folder
 from changelake.sources.dataset import LOGS, open_output, open_warehouse, read_lake
+from changelake.sources.lake import lake_events
 from changelake.sources.warehouse import Warehouse
 from changelake.tables import INGEST_LOG, LATENCY_LOG, SourceTable
 
@@ -130,7 +132,15 @@ def ingest_file_log(
 def ingest_latency_log(
     spark: SparkSession, data_dir: str, output: str | None = None, run_ts: datetime = DEFAULT_RUN_TS
 ) -> DataFrame:
-    """Ingest, and return how long each table's changes had waited: count, mean, maximum and exact p95."""
+    """Log how long each table's pending changes have waited at ``run_ts``: count, mean, maximum and exact p95.
+
+    This is the measuring step of an ingest run alone. A run that is logged already is not measured again.
+    """
     warehouse = open_warehouse(spark, data_dir, output, INGEST_LOG)
-    ingest(read_lake(spark, data_dir), warehouse, run_ts)
-    return warehouse.read(LATENCY_LOG).where(F.col("run_ts") == time_literal(run_ts))
+    logged = warehouse.read(LATENCY_LOG).where(F.col("run_ts") == time_literal(run_ts))
+    if not logged.isEmpty():
+        return logged
+    events = lake_events(read_lake(spark, data_dir).pending(warehouse.read(INGEST_LOG)))
+    waiting = events.select(time_literal(run_ts).alias("run_ts"), "table_name", "ts_ms")
+    with cached(waiting), warehouse.transaction() as transaction:
+        return transaction.append(LATENCY_LOG, latency_rows(waiting))

@@ -14,7 +14,7 @@ from changelake.tables import INGEST_LOG
 
 COMPACTED_LAKE = "compacted_lake"
 LAKE_QUARANTINE = "lake_quarantine"
-SEGMENT_BYTES = 512 << 20
+SEGMENT_BYTES = 256 << 20
 FOLDER = ["table_name", "dt"]
 
 

@@ -7,7 +7,7 @@ reaches each join as one row.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.money import exact, item_amount
+from changelake.functions.money import average_in_cents, exact, item_amount
 from changelake.plans.models.staging import current_rows
 from changelake.sources.dataset import open_output
 from changelake.tables import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
@@ -26,13 +26,9 @@ def daily_sales(orders: DataFrame) -> DataFrame:
 
 
 def with_average_order(totals: DataFrame) -> DataFrame:
-    """The daily mart's columns from exact totals. The average is in whole cents, halves away from zero."""
-    return totals.select(
-        "order_date",
-        "order_count",
-        F.col("revenue").cast("double"),
-        F.round(F.try_divide("revenue", "order_count"), 2).cast("double").alias("avg_order_value"),
-    )
+    """The daily mart's columns from exact totals."""
+    average = average_in_cents("revenue", "order_count").alias("avg_order_value")
+    return totals.select("order_date", "order_count", F.col("revenue").cast("double"), average)
 
 
 def sold_products(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -6,17 +6,18 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.errors import DataTestError
+from changelake.functions.per_table import union_all
 from changelake.functions.times import utc_now
 from changelake.plans.models.build import Build
 from changelake.plans.quality import checks
 from changelake.plans.quality.results import ERROR, FAIL, PASS, TEST_ID_PREFIX, Result, commit_results
 from changelake.session import in_parallel, small_frame
 from changelake.sources.dataset import LOGS, open_warehouse
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.tables import STATUSES
 
 logger = logging.getLogger(__name__)
@@ -46,6 +47,11 @@ class DataTest:
         """Where the rows that violated the test in its last run are stored."""
         return f"dq_{self.name}"
 
+    def result(self, failures: int | None) -> Result:
+        """The outcome for that number of violations, where ``None`` means that the test could not run."""
+        status = ERROR if failures is None else FAIL if failures else PASS
+        return Result(f"{TEST_ID_PREFIX}warehouse.{self.name}", status, failures)
+
 
 UNIQUE = Rule("unique", checks.repeated_values)
 NOT_NULL = Rule("not_null", checks.null_rows)
@@ -105,26 +111,26 @@ def run_suite(
     ]
     transaction = warehouse.begin()
 
-    def run(test: DataTest) -> Result:
-        unique_id = f"{TEST_ID_PREFIX}warehouse.{test.name}"
+    def store_violations(test: DataTest) -> DataFrame | None:
         try:
-            failures = _store_violations(transaction, test, models)
+            model, *others = (models[name] for name in (test.model, *test.rule.others))
+            return transaction.replace(test.table, test.rule.violations(model, test.column, *others))
         except Exception:
             logger.exception("test %s could not run", test.name)
-            return Result(unique_id, ERROR)
-        return Result(unique_id, FAIL if failures else PASS, failures)
+            return None
 
-    results = in_parallel(warehouse.spark, run, tests)
-    commit_results(transaction, run_ts or utc_now(), results)
-    return dict(zip(tests, results, strict=True))
+    stored = zip(tests, in_parallel(warehouse.spark, store_violations, tests), strict=True)
+    failures = _count_rows({test.name: violations for test, violations in stored if violations is not None})
+    results = {test: test.result(failures.get(test.name)) for test in tests}
+    commit_results(transaction, run_ts or utc_now(), results.values())
+    return results
 
 
-def _store_violations(transaction: Transaction, test: DataTest, models: Mapping[str, DataFrame]) -> int:
-    """Replace the test's table, counting its rows as they are written."""
-    violations = test.rule.violations(models[test.model], test.column, *[models[name] for name in test.rule.others])
-    written = Observation()
-    transaction.replace(test.table, violations.observe(written, F.count("*").alias("rows")))
-    return written.get["rows"]
+def _count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The sizes of several tables, from one query."""
+    labelled = [rows.select(F.lit(name).alias("name")) for name, rows in tables.items()]
+    counts = union_all(labelled).groupBy("name").count().collect() if labelled else []
+    return dict.fromkeys(tables, 0) | dict(counts)
 
 
 def require_passed(results: Mapping[DataTest, Result]) -> None:

@@ -17,6 +17,8 @@ CSV_FORMAT = {
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# About as many as one sheet of a spreadsheet takes.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -26,7 +28,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Null and empty text both become an empty field.
     """
     money = {name: exact(name) for name, kind in rows.dtypes if kind == "double"}
-    rows.withColumns(money).write.options(**CSV_FORMAT).csv(path)
+    rows.withColumns(money).write.options(**CSV_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

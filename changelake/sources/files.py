@@ -27,6 +27,9 @@ class Folder:
         """The bytes of a file, or of all files under a folder."""
         return self._fs.getContentSummary(self._new_path(self / name)).getLength()
 
+    def file_count(self, name: str) -> int:
+        return self._fs.getContentSummary(self._new_path(self / name)).getFileCount()
+
     def glob(self, pattern: str) -> list[str]:
         """Matching names in rising order, fetched from the JVM in one piece."""
         found = self._fs.globStatus(self._new_path(self / pattern))
@@ -55,13 +58,17 @@ class Folder:
 
     @contextmanager
     def scratch(self, parent: str) -> Iterator[str]:
-        """The name of a new subfolder of ``parent``. It is removed after the block, but kept if the block raises."""
+        """Make a subfolder of ``parent`` with a random name, and remove that subfolder after the block."""
         name = f"{parent}/{uuid.uuid4().hex}"
-        yield name
-        self._fs.delete(self._new_path(self / name), True)
+        made = self._new_path(self / name)
+        self._fs.mkdirs(made)
+        try:
+            yield name
+        finally:
+            self._fs.delete(made, True)
 
     def move(self, name: str, new_name: str) -> None:
-        """Give a file a name that is still free."""
+        """Give a file or folder a name that is still free."""
         target = self._new_path(self / new_name)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._new_path(self / name), target):

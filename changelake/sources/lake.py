@@ -1,7 +1,7 @@
 """The lake: JSON-lines files named ``raw/<table>/dt=<date>/<HHMMSS>_<micros>.jsonl`` by time of writing.
 
-Files are small, since landing caps their lines. Each is read whole, which gives exact line numbers
-without a shuffle.
+Files are small: where landing has more lines than one file takes, that name is a folder of numbered
+files. Each file is read whole, which gives exact line numbers without a shuffle.
 """
 
 import operator
@@ -19,6 +19,7 @@ from changelake.sources.files import Folder
 from changelake.tables import SOURCE_TABLES, SourceTable
 
 WRITE_TIME = "dt=%Y-%m-%d/%H%M%S_%f"
+FILE_NAMES = "{*.jsonl,part-*.txt}"
 FILE_COLUMNS = "path string, modificationTime timestamp, content binary"
 
 
@@ -41,7 +42,7 @@ class Lake:
 
     def last_written_at(self) -> datetime:
         """The latest time of writing in any file's name."""
-        stamp = F.regexp_extract("object_name", r"/(dt=\d{4}-\d\d-\d\d/\d{6}_\d{1,6})\.jsonl$", 1)
+        stamp = F.regexp_extract("object_name", r"/(dt=\d{4}-\d\d-\d\d/\d{6}_\d{1,6})\.jsonl", 1)
         latest = self._objects.agg(F.max(stamp)).first()[0]
         return datetime.strptime(latest, WRITE_TIME) if latest else datetime.min
 
@@ -73,7 +74,7 @@ class FolderLake(Lake):
     def __init__(self, spark: SparkSession, root: str, since: date = date.min):
         folder = Folder(spark, root)
         days = [folder / name for name in folder.glob("raw/*/dt=*") if name.rpartition("=")[2] >= since.isoformat()]
-        reader = spark.read.format("binaryFile").options(pathGlobFilter="*.jsonl", recursiveFileLookup=True)
+        reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_NAMES, recursiveFileLookup=True)
         self._files = reader.load(days) if days else small_frame(spark, [], FILE_COLUMNS)
         super().__init__(_as_objects(self._files))
 
@@ -113,7 +114,7 @@ def _in_folders_of(tables: Iterable[SourceTable]) -> Column:
 
 
 def _name_in_lake() -> Column:
-    return F.substring_index("path", "/", -4)
+    return F.regexp_extract("path", r".*/(raw/[^/]+/dt=.*)", 1)
 
 
 def _as_objects(files: DataFrame) -> DataFrame:

@@ -70,6 +70,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self._stand_ins = {name: StoredTable(SCHEMAS[name], borrowed=path) for name, path in (existing or {}).items()}
         self._head = next(self._commits_newest_first(), Commit())
+        self._own_claim: str | None = None
 
     @property
     def version(self) -> int:
@@ -93,6 +94,7 @@ class Warehouse:
         return _scan(self, table, schema, parts)
 
     def begin(self) -> "Transaction":
+        self._require_unclaimed()
         return Transaction(self)
 
     @contextmanager
@@ -109,15 +111,18 @@ class Warehouse:
 
     @contextmanager
     def exclusive(self, at_most: timedelta) -> Iterator[None]:
-        """Keep other runs out during the block. The claim of a run that died lapses after ``at_most``."""
-        claimed_until = self.progress.get("claimed_until")
-        if claimed_until and datetime.fromisoformat(claimed_until) > utc_now():
-            raise ConcurrentRunError(f"another run holds {self.folder.path} until {claimed_until}")
-        self.commit(self.version, {}, {"claimed_until": (utc_now() + at_most).isoformat()})
+        """Keep other writers out during the block. The claim of a run that died lapses after ``at_most``."""
+        self._require_unclaimed()
+        self._own_claim = (utc_now() + at_most).isoformat()
+        self.commit(self.version, {}, {"claimed_until": self._own_claim})
         try:
             yield
         finally:
-            self.commit(self.version, {}, {"claimed_until": None})
+            self.release()
+
+    def release(self) -> None:
+        """End the current claim. Should its run be alive after all, that run's next commit is refused."""
+        self.commit(self.version, {}, {"claimed_until": None})
 
     def commit(self, based_on: int, tables: Mapping[str, StoredTable], progress: Mapping[str, Any]) -> None:
         """Publish changes made on top of version ``based_on``, unless another commit has followed it."""
@@ -141,6 +146,11 @@ class Warehouse:
         settled = [name for name in self.folder.glob("tables/*/*") if _version_of(name) <= self.version]
         return [self.folder / name for name in settled if name not in in_use]
 
+    def _require_unclaimed(self) -> None:
+        claim = self.progress.get("claimed_until")
+        if claim and claim != self._own_claim and datetime.fromisoformat(claim) > utc_now():
+            raise ConcurrentRunError(f"another run holds {self.folder.path} until {claim}")
+
     def _commits_newest_first(self) -> Iterator[Commit]:
         for thousand in reversed(self.folder.glob("commits/*")):
             for file_name in reversed(self.folder.glob(f"{thousand}/*.json")):

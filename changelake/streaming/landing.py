@@ -1,19 +1,19 @@
 """Landing the change topics as JSON-lines files in the lake, every record exactly once.
 
-Spark writes each micro-batch beside the lake. A journal entry then fixes the name that each file is
-to get, and the files are moved into place. A batch that is offered again after a stop only finishes
-those moves, so a file that ingest may already have loaded is never written a second time.
+A micro-batch adds one entry per table, ``raw/<table>/dt=<date>/<HHMMSS>_<micros>.jsonl``. That is a file,
+or a folder of numbered files if the lines are too many for one. It is written beside the lake and renamed
+into place, so it appears whole. Its name comes from the batch's time, which Spark keeps in its checkpoint:
+a batch that is offered again after a stop finds the entries that it had landed, and leaves them alone.
 """
 
-import json
-import re
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.functions.times import utc_now
+from changelake.functions.times import EPOCH
 from changelake.session import cached, work_folder
 from changelake.sources.dataset import stream_table
 from changelake.sources.files import Folder
@@ -23,20 +23,20 @@ from changelake.streaming.runner import start
 from changelake.tables import TOPIC_RECORDS
 
 FLUSH_INTERVAL = "10 seconds"
-LINES_PER_FILE = 20_000
+LINES_PER_FILE = 50_000
 LINE_ORDER = ("table_name", "topic", "partition_id", "record_offset")
-TICK = timedelta(microseconds=1)
 
+# Spark numbers a job's files with five digits, and their names have to sort like their numbers.
+MAX_WRITE_TASKS = 100_000
 # What Spark calls the folder of an empty partition value, here of a topic that ends in a dot.
 UNNAMED_TABLE = "__HIVE_DEFAULT_PARTITION__"
-STAGED_FILE = re.compile(r"/table_name=(?P<table>[^/]+)/part-(?P<task>\d+)-.*c(?P<piece>\d+)\.txt$")
 
 
 class Landing:
     """Writes the records of all topics that match ``pattern`` to ``lake_dir``, and keeps its progress there.
 
-    Files are named by their time of writing, but always later than ``after`` and than the last file
-    landed. Read in name and line order they give each topic partition's records in offset order.
+    Files are named by their time of writing, but always later than ``after``. Read in name and line
+    order they give each topic partition's records in offset order.
     """
 
     def __init__(
@@ -52,47 +52,40 @@ class Landing:
 
     def start(self, records: DataFrame, every: str | None = FLUSH_INTERVAL) -> StreamingQuery:
         """Flush at the interval ``every`` until stopped; without one, land what has arrived and end."""
-        wanted = records.where(subscribed(self.pattern) & F.col("record_value").isNotNull())
-        lines = wanted.withColumn("table_name", table_of_topic()).select(*LINE_ORDER, "record_value")
+        lines = (
+            records.where(subscribed(self.pattern) & F.col("record_value").isNotNull())
+            .withColumn("table_name", table_of_topic())
+            .select(*LINE_ORDER, "record_value", F.unix_micros(F.current_timestamp()).alias("batch_micros"))
+        )
         return start(self.spark, lines.writeStream.foreachBatch(self._land), self.lake / "landing/checkpoint", every)
 
     def _land(self, lines: DataFrame, batch_id: int) -> None:
-        if self.lake.exists(_journal(batch_id)):
-            self._publish(self._entry(batch_id)["moves"])
-            return
-        with self.lake.scratch("landing/staged") as staging:
-            self._stage(lines, staging)
-            entry = self._name_files(staging, batch_id)
-            self.lake.create_text(_journal(batch_id), json.dumps(entry))
-            self._publish(entry["moves"])
-
-    def _stage(self, lines: DataFrame, staging: str) -> None:
-        """Range partitioning spreads a busy topic partition over many tasks, whose numbers follow its offsets."""
-        with cached(lines):
-            ordered = lines.repartitionByRange(*LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
-            writer = ordered.select("table_name", "record_value").write.partitionBy("table_name")
-            writer.option("maxRecordsPerFile", self.lines_per_file).text(self.lake / staging, compression="none")
-
-    def _name_files(self, staging: str, batch_id: int) -> dict:
-        last = datetime.fromisoformat(self._entry(batch_id - 1)["written_at"]) if batch_id else self.after
-        written_at, moves = max(utc_now(), last, self.after), {}
-        staged = [STAGED_FILE.search(name) for name in self.lake.glob(f"{staging}/*/part-*")]
-        for file in sorted(staged, key=lambda file: (int(file["task"]), int(file["piece"]))):
-            written_at += TICK
-            moves[file.string] = object_name(file["table"], written_at)
-        return {"written_at": written_at.isoformat(), "moves": moves}
-
-    def _publish(self, moves: dict[str, str]) -> None:
-        for staged, name in moves.items():
-            if self.lake.exists(staged):
-                self.lake.move(staged, name)
-
-    def _entry(self, batch_id: int) -> dict:
-        return json.loads(self.lake.read_text(_journal(batch_id)))
-
-
-def _journal(batch_id: int) -> str:
-    return f"landing/checkpoint/journal/{batch_id:012d}.json"
+        with cached(lines), self.lake.scratch("landing/staged") as scratch:
+            staging = f"{scratch}/lines"
+            line_count, batch_micros = lines.agg(F.count("*"), F.max("batch_micros")).first()
+            if line_count:
+                self._stage(lines, line_count, staging)
+                # Adding the batch's number keeps names apart and in order where the clock alone would not.
+                batch_time = max(EPOCH + timedelta(microseconds=batch_micros), self.after)
+                self._publish(staging, batch_time + timedelta(microseconds=batch_id + 1))
+
+    def _stage(self, lines: DataFrame, line_count: int, staging: str) -> None:
+        """Ranges spread a busy topic partition, and even the copies of one record, over tasks numbered in order."""
+        tasks = min(math.ceil(line_count / self.lines_per_file), MAX_WRITE_TASKS)
+        ordered = (
+            lines.withColumn("tie_break", F.monotonically_increasing_id())
+            .repartitionByRange(tasks, *LINE_ORDER, "tie_break")
+            .sortWithinPartitions(*LINE_ORDER)
+        )
+        writer = ordered.select("table_name", "record_value").write.partitionBy("table_name")
+        writer.option("maxRecordsPerFile", self.lines_per_file).text(self.lake / staging, compression="none")
+
+    def _publish(self, staging: str, written_at: datetime) -> None:
+        for table_folder in self.lake.glob(f"{staging}/table_name=*"):
+            name = object_name(table_folder.rpartition("=")[2], written_at)
+            if not self.lake.exists(name):
+                is_single = self.lake.file_count(table_folder) == 1
+                self.lake.move(self.lake.glob(f"{table_folder}/part-*")[0] if is_single else table_folder, name)
 
 
 def landed_lines(lake: Lake) -> DataFrame:

@@ -160,6 +160,12 @@ def test_second_run_on_a_data_folder_adds_nothing(spark, odd_dir, output):
     assert runs.ingest_latency_log(spark, odd_dir, output, NOON + timedelta(days=9)).count() == 0
 
 
+def test_latency_of_one_run_is_logged_once(spark, odd_dir, output):
+    for _ in range(2):
+        assert_matches_definition(runs.ingest_latency_log(spark, odd_dir, output), odd_dir, "ingest_latency_log")
+    assert_matches_definition(Warehouse(spark, output).read("latency_log"), odd_dir, "ingest_latency_log")
+
+
 def test_run_after_the_recovery_drill_adds_nothing(spark, odd_dir, output):
     assert runs.ingest_restart_after_stop(spark, odd_dir, output).count() > 0
     assert runs.ingest_lake_to_raw(spark, odd_dir, output).count() == 0

@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut up, and wherever they are stopped."""
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -10,8 +11,10 @@ from changelake.errors import LostProgressError
 from changelake.functions.times import utc_now
 from changelake.jobs import all_jobs
 from changelake.plans.catch_up import topics_to_product_sales
+from changelake.plans.ingest.load import ingest
 from changelake.sources.dataset import stream_table
 from changelake.sources.files import Folder
+from changelake.sources.lake import FolderLake
 from changelake.sources.topics import from_kafka_rows, kafka_options
 from changelake.sources.warehouse import Transaction, Warehouse
 from changelake.streaming.landing import Landing, land_topics_to_lake
@@ -48,7 +51,8 @@ def fail_after(monkeypatch, owner, method, calls=1):
 
 
 def landed(lake_dir, table):
-    return [file.read_text().splitlines() for file in sorted(Path(lake_dir).glob(f"raw/{table}/dt=*/*.jsonl"))]
+    entries = sorted(Path(lake_dir).glob(f"raw/{table}/dt=*/**/[!.]*"))
+    return [entry.read_text().splitlines() for entry in entries if entry.is_file()]
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -113,6 +117,17 @@ def test_landed_files_are_capped_and_keep_offset_order(spark, tmp_path, output):
     assert [[n for n in values if n % 2 == odd] for odd in (0, 1)] == [list(range(odd, 120, 2)) for odd in (0, 1)]
 
 
+def test_large_batch_lands_as_one_folder_that_loads_in_offset_order(spark, tmp_path, warehouse):
+    lake_dir = tmp_path / "lake"
+    for offsets in (Random(0).sample(range(60), 60), [60]):
+        add_file(tmp_path, "topic_records", [record(ORDERS_TOPIC, n, envelope({"order_id": n})) for n in offsets])
+        records = stream_table(spark, tmp_path, "topic_records")
+        Landing(spark, lake_dir, lines_per_file=5, after=datetime(2100, 1, 1)).start(records, None).awaitTermination()
+    assert [entry.is_dir() for entry in sorted(lake_dir.glob("raw/orders/dt=2100-01-01/*.jsonl"))] == [True, False]
+    ingest(FolderLake(spark, lake_dir), warehouse)
+    assert rows(warehouse.read("orders_raw"), "__seq", "order_id") == [(n + 1, n) for n in range(61)]
+
+
 def test_landing_idles_until_a_topic_matches(spark, tmp_path, output):
     add_file(tmp_path, "topic_records", [record(ORDERS_TOPIC, 0, "unwanted")])
     query = Landing(spark, output, r"depot\..*").start(stream_table(spark, tmp_path, "topic_records"), "1 second")
@@ -128,14 +143,14 @@ def test_landing_idles_until_a_topic_matches(spark, tmp_path, output):
 
 @pytest.mark.parametrize("moves_done", [1, 2, 3])
 def test_landing_stopped_between_files_neither_loses_nor_adds(spark, tmp_path, output, monkeypatch, moves_done):
-    """The first move publishes the journal entry, the next two a file each."""
-    add_file(tmp_path, "topic_records", [record(ORDERS_TOPIC, 0, "a"), record("shop._odd name+%", 0, "b")])
+    values = {ORDERS_TOPIC: "a", "shop._odd name+%=": "b", "shop.": "c"}
+    add_file(tmp_path, "topic_records", [record(topic, 0, value) for topic, value in values.items()])
     first_day = utc_now().date()
     fail_after(monkeypatch, Folder, "move", moves_done)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         land_topics_to_lake(spark, str(tmp_path), output)
     lines = land_topics_to_lake(spark, str(tmp_path), output)
-    assert rows(lines, "table_name", "line") == [("_odd name+%", "b"), ("orders", "a")]
+    assert rows(lines, "table_name", "line") == [("", "c"), ("_odd name+%=", "b"), ("orders", "a")]
     assert all(first_day <= day <= utc_now().date() for (day,) in rows(lines, "dt"))
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from changelake.cli import main
 from changelake.errors import ConcurrentRunError
 from changelake.operators.merge import KeyedTable, id_ranges
 from changelake.session import materialize, shared_folder, small_frame
@@ -56,6 +57,20 @@ def test_claim_keeps_other_runs_out_until_it_is_released(spark, warehouse, outpu
         pass
 
 
+def test_claim_also_keeps_out_writers_that_ask_for_none(spark, warehouse, output):
+    with warehouse.exclusive(timedelta(hours=1)):
+        with pytest.raises(ConcurrentRunError):
+            Warehouse(spark, output).replace("mart", spark.range(5))
+        warehouse.replace("mart", spark.range(1))
+    assert Warehouse(spark, output).replace("mart", spark.range(2)).count() == 2
+
+
+def test_claim_of_a_killed_run_can_be_lifted(spark, warehouse, output):
+    warehouse.commit(0, {}, {"claimed_until": "2999-01-01T00:00:00"})
+    assert main(["unlock", "--warehouse", output]) == 0
+    assert Warehouse(spark, output).replace("mart", spark.range(1)).count() == 1
+
+
 def test_run_whose_claim_was_taken_over_cannot_commit(spark, warehouse, output):
     with pytest.raises(ConcurrentRunError), warehouse.exclusive(timedelta(0)):
         with Warehouse(spark, output).exclusive(timedelta(hours=1)):
