@@ -21,6 +21,7 @@ from changelake.plans.lake.upkeep import compact_lake
 from changelake.plans.models.build import MARTS, Build
 from changelake.plans.models.catalog import publish
 from changelake.plans.models.export import EXPORTS, export_marts
+from changelake.plans.models.refresh import refresh_sales_marts
 from changelake.plans.models.staging import staging_view
 from changelake.plans.quality.gate import enforce, run_gate
 from changelake.plans.quality.suite import require_passed, run_suite
@@ -92,6 +93,11 @@ def build(args: argparse.Namespace) -> None:
         require_passed(run_suite(models.warehouse, models.run().models))
 
 
+def refresh(args: argparse.Namespace) -> None:
+    """Update the two sales marts from the newly loaded changes alone."""
+    refresh_sales_marts(_warehouse(args))
+
+
 def export(args: argparse.Namespace) -> None:
     """Export the stored marts as CSV, and print the export's folder."""
     warehouse = _warehouse(args)
@@ -180,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command("ingest", load, lake, warehouse, since, strict)
     command("build", build, warehouse)
+    command("refresh", refresh, warehouse)
     command("export", export, warehouse, export_dir)
     command("gate", gate, warehouse, limit)
     command("publish", publish_views, warehouse).add_argument("prefix", help="first part of the databases' names")

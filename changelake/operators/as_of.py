@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.operators.timeline import Timeline, along_timelines, last_known
+from changelake.operators.timeline import SizeHint, Timeline, along_timelines, last_known
 
 
 def as_of_join(
@@ -14,7 +14,7 @@ def as_of_join(
     on: Sequence[str],
     at: str,
     version_order: Sequence[str],
-    sized_by: DataFrame | None = None,
+    sized_by: SizeHint = None,
 ) -> DataFrame:
     """Add the other columns of ``versions`` to every row, null where no version matches.
 

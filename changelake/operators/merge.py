@@ -89,10 +89,10 @@ class KeyedTable:
 
         ``like`` has the table's columns. At most ``MAX_PARTS`` part numbers are collected.
         """
-        exists = self.name in transaction.warehouse.tables
-        parts = {str(part) for (part,) in keys.select(self._part()).distinct().collect()} if exists else set()
-        before = transaction.warehouse.read(self.name, like.schema, parts)
-        if exists and not parts:
+        has_rows = bool(transaction.table(self.name).parts)
+        parts = {str(part) for (part,) in keys.select(self._part()).distinct().collect()} if has_rows else set()
+        before = transaction.read_parts(self.name, like.schema, parts)
+        if has_rows and not parts:
             return Rewrite(before, before, parts)
         return Rewrite(before, self.replace_parts(transaction, new_rows(before), parts), parts)
 

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from changelake.functions.times import day_of_millis, from_millis
 from changelake.operators.latest import latest_per_key, live
-from changelake.operators.timeline import Timeline, along_timelines
+from changelake.operators.timeline import SizeHint, Timeline, along_timelines
 from changelake.tables import VERSION_ORDER
 
 
 def attribute_periods(
-    changes: DataFrame, key: str, attributes: Sequence[str], order: Sequence[str] = VERSION_ORDER
+    changes: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    order: Sequence[str] = VERSION_ORDER,
+    sized_by: SizeHint = None,
 ) -> DataFrame:
     """One row per period in which a key existed and its ``attributes`` stayed the same.
 
@@ -27,7 +31,7 @@ def attribute_periods(
         rows = timeline.previous(rows, __state=state).where(~state.eqNullSafe(F.col("__state")))
         return live(timeline.following(rows, valid_to=from_millis(at)))
 
-    periods = along_timelines(changes.dropna(subset=[key, "__ts_ms"]), [key], order, cut)
+    periods = along_timelines(changes.dropna(subset=[key, "__ts_ms"]), [key], order, cut, sized_by)
     return periods.select(key, *attributes, from_millis(at).alias("valid_from"), "valid_to")
 
 

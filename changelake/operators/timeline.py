@@ -61,26 +61,41 @@ class Timeline:
 
 
 class SlicedTimeline(Timeline):
-    """The same on rows whose ``__slice`` rises with their order."""
+    """The same on rows whose ``__slice`` rises with their order.
+
+    Every method works within each slice first. A second window then brings together only the rows at the
+    edges of a key's slices, two per slice at most, to carry values across. No join is needed, so the result
+    does not depend on two branches of a plan cutting the same slices.
+    """
 
     def earlier(self, rows: DataFrame, aggregate: Aggregate, **values: Column) -> DataFrame:
-        """A slice's first row takes the slice's total, trades it for that of all earlier ones, and starts from it."""
         first = F.col("__first")
         whole_slice = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         earlier_slices = self._meeting_of(first).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-        resumed = Window.partitionBy(*self.keys, "__slice").orderBy(first.desc(), *self.order)
-        so_far = resumed.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {name: aggregate(value).over(whole_slice) for name, value in values.items()}
+        in_slice = Window.partitionBy(*self.keys, "__slice").orderBy(first.desc(), *self.order)
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+        # The total of each slice.
+        slice_totals = {name: aggregate(value).over(whole_slice) for name, value in values.items()}
+        # On a slice's first row, the total of all slices before it.
+        carried = {name: aggregate(F.when(first, F.col(name))).over(earlier_slices) for name in values}
+        # What each row adds to that: the value of the row before it.
         steps = {
-            name: F.when(first, F.col(name)).otherwise(F.lag(value).over(resumed)) for name, value in values.items()
+            name: F.when(first, F.col(name)).otherwise(F.lag(value).over(in_slice)) for name, value in values.items()
+        }
+        running = {name: aggregate(F.col(name)).over(so_far) for name in values}
+        rows = rows.withColumns({"__first": self._lacks(F.lag), **slice_totals})
+        return rows.withColumns(carried).withColumns(steps).withColumns(running).drop("__first")
+
+    def _shift(self, rows: DataFrame, shift: Aggregate, values: dict[str, Column]) -> DataFrame:
+        marks = {"__first": self._lacks(F.lag), "__last": self._lacks(F.lead), "__at_edge": self._lacks(shift)}
+        edges = self._meeting_of(F.col("__first") | F.col("__last")).orderBy("__slice", "__last")
+        within_slice = {name: shift(value).over(self._window()) for name, value in values.items()}
+        across_slices = {
+            name: F.when(F.col("__at_edge"), shift(value).over(edges)).otherwise(F.col(name))
+            for name, value in values.items()
         }
-        return (
-            rows.withColumns({"__first": self._lacks(F.lag), **totals})
-            .withColumns({name: aggregate(F.when(first, F.col(name))).over(earlier_slices) for name in values})
-            .withColumns(steps)
-            .withColumns({name: aggregate(F.col(name)).over(so_far) for name in values})
-            .drop("__first")
-        )
+        return rows.withColumns(marks | within_slice).withColumns(across_slices).drop(*marks)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "__slice").orderBy(*self.order)
@@ -93,16 +108,6 @@ class SlicedTimeline(Timeline):
         """Brings a key's chosen rows together, while all other rows stay with their slice."""
         return Window.partitionBy(*self.keys, F.when(~chosen, F.col("__slice")))
 
-    def _shift(self, rows: DataFrame, shift: Aggregate, values: dict[str, Column]) -> DataFrame:
-        marks = {"__first": self._lacks(F.lag), "__last": self._lacks(F.lead), "__open": self._lacks(shift)}
-        edges = self._meeting_of(F.col("__first") | F.col("__last")).orderBy("__slice", "__last")
-        inside = {name: shift(value).over(self._window()) for name, value in values.items()}
-        across = {
-            name: F.when(F.col("__open"), shift(value).over(edges)).otherwise(F.col(name))
-            for name, value in values.items()
-        }
-        return rows.withColumns(marks | inside).withColumns(across).drop(*marks)
-
 
 def along_timelines(
     rows: DataFrame,

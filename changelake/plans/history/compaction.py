@@ -9,7 +9,7 @@ from changelake.errors import VerificationError
 from changelake.functions.per_table import stack_tables
 from changelake.functions.times import epoch_millis
 from changelake.operators.latest import latest_per_key
-from changelake.plans.ingest.load import last_seq, stored_log
+from changelake.plans.ingest.load import LAST_SEQ, last_seq, stored_log
 from changelake.session import in_parallel
 from changelake.sources.dataset import LOGS, open_warehouse
 from changelake.sources.warehouse import Warehouse
@@ -50,7 +50,7 @@ def compact_logs(warehouse: Warehouse, horizon: datetime) -> None:
     """Compact the five logs side by side. They are published together, and only if all of them verify."""
     with warehouse.transaction() as transaction:
         # The row with the greatest number may be dropped, and its number must not be used again.
-        transaction.progress["last_seq"] = last_seq(warehouse)
+        transaction.progress[LAST_SEQ] = last_seq(warehouse)
 
         def compact(table: SourceTable) -> None:
             log = stored_log(warehouse, table)

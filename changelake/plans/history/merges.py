@@ -43,8 +43,8 @@ def merge_users(transaction: Transaction, changes: DataFrame) -> None:
     """Work ``changes`` into the history of their users, where a late one may split a closed period."""
     placed = changes.dropna(subset=USER_CHANGES.keys).select("user_id", *USER_ATTRIBUTES, "__deleted", *ARRIVAL_ORDER)
     users = placed.select("user_id").distinct()
-    all_their_changes = matching(USER_CHANGES.keep_latest(transaction, placed, ARRIVAL_ORDER).after, users)
-    periods = attribute_periods(all_their_changes, "user_id", USER_ATTRIBUTES, ARRIVAL_ORDER)
+    stored = USER_CHANGES.keep_latest(transaction, placed, ARRIVAL_ORDER).after
+    periods = attribute_periods(matching(stored, users), "user_id", USER_ATTRIBUTES, ARRIVAL_ORDER, sized_by=stored)
     USER_HISTORY.upsert(transaction, periods, replacing=users)
 
 

@@ -30,6 +30,9 @@ from changelake.tables import INGEST_LOG, LATENCY_LOG, QUARANTINE, SCHEMAS, SOUR
 
 logger = logging.getLogger(__name__)
 
+# What ingest notes in the warehouse's progress: the last number given, and how many runs and rebuilds there were.
+LAST_SEQ, INGEST_RUNS, LOG_GENERATION = "last_seq", "ingest_runs", "log_generation"
+
 
 class LinePlace(NamedTuple):
     object_name: str
@@ -60,8 +63,8 @@ def stored_register(warehouse: Warehouse) -> DataFrame:
 
 def last_seq(warehouse: Warehouse) -> int:
     """The greatest number given to a row so far. The logs are only searched until a run has noted it."""
-    if "last_seq" in warehouse.progress:
-        return warehouse.progress["last_seq"]
+    if LAST_SEQ in warehouse.progress:
+        return warehouse.progress[LAST_SEQ]
     logs = [warehouse.read(table.log).select("__seq") for table in SOURCE_TABLES if table.log in warehouse.tables]
     return (union_all(logs).agg(F.max("__seq")).first()[0] or 0) if logs else 0
 
@@ -89,9 +92,9 @@ def rebuild(lake: Lake, warehouse: Warehouse) -> Load:
     Readers see the old tables until the new ones are complete. No latency is logged: reloaded changes are not late.
     """
     with warehouse.transaction() as transaction:
-        for name in (*[table.log for table in SOURCE_TABLES], INGEST_LOG, QUARANTINE):
-            transaction.clear(name)
-        transaction.progress["last_seq"] = 0
+        transaction.clear(*[table.log for table in SOURCE_TABLES], INGEST_LOG, QUARANTINE)
+        transaction.progress[LAST_SEQ] = 0
+        transaction.progress[LOG_GENERATION] = warehouse.progress.get(LOG_GENERATION, 0) + 1
         return prepare_load(lake.objects(), transaction, log_latency=False)
 
 
@@ -103,8 +106,8 @@ def prepare_load(
     log_latency: bool = True,
 ) -> Load:
     """Write all that loading ``objects`` adds to the warehouse, and leave the commit to the caller."""
-    load = Load(transaction, run_no=transaction.warehouse.progress.get("ingest_runs", 0) + 1)
-    transaction.progress["ingest_runs"] = load.run_no
+    load = Load(transaction, run_no=transaction.warehouse.progress.get(INGEST_RUNS, 0) + 1)
+    transaction.progress[INGEST_RUNS] = load.run_no
     run_time = time_literal(run_ts or utc_now())
     with cached(_numbered_lines(objects)) as lines:
         if strict:
@@ -159,9 +162,9 @@ def _tally(lines: DataFrame) -> list[Row]:
 def _reserve_numbers(load: Load) -> dict[SourceTable, int]:
     """Advance the stored sequence by the run's rows, and return the number that each table counts on from."""
     transaction = load.transaction
-    last = transaction.progress["last_seq"] if "last_seq" in transaction.progress else last_seq(transaction.warehouse)
+    last = transaction.progress[LAST_SEQ] if LAST_SEQ in transaction.progress else last_seq(transaction.warehouse)
     *starts, end = accumulate((load.row_counts.get(table.name, 0) for table in SOURCE_TABLES), initial=last)
-    transaction.progress["last_seq"] = end
+    transaction.progress[LAST_SEQ] = end
     return dict(zip(SOURCE_TABLES, starts, strict=True))
 
 

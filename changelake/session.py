@@ -88,6 +88,11 @@ def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iter
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """``in_parallel`` for actions that have nothing in common."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
 def as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

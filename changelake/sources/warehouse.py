@@ -171,6 +171,13 @@ class Transaction:
         self._based_on = warehouse.version
         self._tables: dict[str, StoredTable] = {}
 
+    def table(self, name: str) -> StoredTable:
+        """A table as this transaction has left it so far. One that was never written has no schema and no parts."""
+        return self._tables.get(name) or self.warehouse.tables.get(name) or StoredTable("")
+
+    def read_parts(self, name: str, schema: StructType, parts: Collection[str]) -> DataFrame:
+        return _scan(self.warehouse, self.table(name), schema, parts)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         folder = self._write(name, rows, partition_by)
         # A split table without rows has no files, from which a plain reader could learn its columns.
@@ -180,7 +187,7 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows``. Now and then the small folders that frequent runs leave behind are packed into one."""
-        table = self._current(name)
+        table = self.table(name)
         settled, recent = table.folders([SETTLED]), table.folders([RECENT])
         if len(recent) >= MAX_RECENT_FOLDERS:
             small = [folder for folder in recent if self.warehouse.folder.size_of(folder) < SMALL_FOLDER_BYTES]
@@ -195,22 +202,21 @@ class Transaction:
         """Drop the parts ``replaced`` and store ``rows`` in their place, split by the value of ``part``."""
         folder = self._write(name, rows.withColumn("part", part).hint("rebalance", "part"), ["part"])
         written = self.warehouse.folder.glob(f"{folder}/part=*")
-        parts = {kept: folders for kept, folders in self._current(name).parts.items() if kept not in replaced}
+        parts = {kept: folders for kept, folders in self.table(name).parts.items() if kept not in replaced}
         parts |= {child.rpartition("=")[2]: [child] for child in written}
         self._tables[name] = StoredTable(_schema_of(rows), parts)
         return self._read_back(written, rows)
 
-    def clear(self, name: str) -> None:
-        """Empty one of the known tables."""
-        self._tables[name] = StoredTable(SCHEMAS[name])
+    def clear(self, *names: str) -> None:
+        """Empty those of the tables that exist."""
+        for name in names:
+            if schema := SCHEMAS.get(name, self.table(name).schema):
+                self._tables[name] = StoredTable(schema)
 
     def commit(self) -> None:
         if self._tables or self.progress:
             self.warehouse.commit(self._based_on, self._tables, self.progress)
 
-    def _current(self, name: str) -> StoredTable:
-        return self._tables.get(name) or self.warehouse.tables.get(name) or StoredTable("")
-
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"tables/{name}/{self._based_on + 1:012d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(self.warehouse.folder / folder)

@@ -11,7 +11,7 @@ from changelake.functions.envelope import BLANK, INSERT, MALFORMED
 from changelake.functions.times import from_millis, millis
 from changelake.operators.latest import live
 from changelake.operators.merge import KeyedTable, id_ranges
-from changelake.plans.models.incremental import apply_order_changes, stored_daily_sales
+from changelake.plans.models.daily_totals import apply_order_changes, stored_daily_sales
 from changelake.sources.topics import RECORD_ORDER, table_envelopes, topic_changes
 from changelake.sources.warehouse import Transaction, Warehouse
 from changelake.streaming.runner import drain_topics, maintain

@@ -3,31 +3,22 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.functions.money import item_amount, sum_or_zero
 from changelake.functions.per_table import union_all
-from changelake.operators.latest import live
 from changelake.operators.lookup import lookup
-from changelake.operators.merge import KeyedTable, Rewrite, id_ranges
+from changelake.operators.merge import KeyedTable
+from changelake.plans.models.product_totals import PRODUCT_SOURCES, apply_product_changes, stored_product_sales
 from changelake.plans.models.staging import current_rows
 from changelake.sources.dataset import open_output, stream_table
 from changelake.sources.topics import table_envelopes
 from changelake.sources.warehouse import Transaction, Warehouse
 from changelake.streaming.runner import drain_topics, maintain
-from changelake.tables import INVENTORY, ORDER_ITEMS, PRODUCTS, VERSION_ORDER, SourceTable
-
-# The newest version of each item, so that an edit can take back the item's earlier share.
-ITEM_SHARES = KeyedTable("item_shares", ("order_item_id",), id_ranges("order_item_id"))
-# Items per order and product, so that an order counts for a product until its last such item has moved away.
-ORDER_LINES = KeyedTable("order_lines", ("order_id", "product_id"), id_ranges("order_id"))
-# Per product its running totals and its newest details and stock, whichever of them have arrived.
-PRODUCT_TOTALS = KeyedTable("product_totals", ("product_id",), id_ranges("product_id"))
-COUNTERS = ("item_count", "order_count", "quantity_count", "units_sold", "amount_count")
-REVENUE_TYPE = "decimal(38,2)"
+from changelake.tables import INVENTORY, PRODUCTS, SourceTable
 
+# Split by the hour of the change.
 STOCKOUT_ALERTS = KeyedTable("stockout_alerts", ("product_id", "ts_ms"), "ts_ms div 3600000")
 
 
@@ -35,73 +26,13 @@ def start_product_sales(
     logs: Mapping[SourceTable, DataFrame], warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the product mart current from streams of the item, product and inventory logs."""
-    changes = union_all(live(log).withColumn("table_name", F.lit(table.name)) for table, log in logs.items())
-    needed = changes.drop("created_at", "updated_at", "price", "__op", "__deleted")
-    return maintain("product_sales", needed, warehouse, _update_products, every)
-
-
-def _update_products(transaction: Transaction, changes: DataFrame) -> None:
-    """Move each product's totals by what the batch changed; the items of a busy product are never read again."""
-
-    def of(table: SourceTable, *columns: Column | str) -> DataFrame:
-        return changes.where(F.col("table_name") == table.name).select("product_id", *columns)
-
-    new_items = of(ORDER_ITEMS, "order_item_id", "order_id", "quantity", "unit_price", *VERSION_ORDER)
-    items = ITEM_SHARES.keep_latest(transaction, new_items, VERSION_ORDER)
-    lines = ORDER_LINES.add(transaction, _line_deltas(items), keep=F.col("items") > 0)
-    updates = [
-        _sales_deltas(items),
-        lines.signed().groupBy("product_id").agg(F.sum("sign").alias("order_count")).where("order_count <> 0"),
-        of(PRODUCTS, F.struct(*VERSION_ORDER, "sku", "name", "category").alias("details")),
-        of(INVENTORY, F.struct(*VERSION_ORDER, "quantity").alias("stock")),
-    ]
-    PRODUCT_TOTALS.fold(transaction, union_all(updates).dropna(subset="product_id"), _per_product)
-
-
-def _line_deltas(items: Rewrite) -> DataFrame:
-    linked = items.signed().dropna(subset=ORDER_LINES.keys)
-    return linked.groupBy(*ORDER_LINES.keys).agg(F.sum("sign").alias("items")).where("items <> 0")
-
-
-def _sales_deltas(items: Rewrite) -> DataFrame:
-    """Sums come with counts of their terms, so that a sum whose terms are all gone can be null again."""
-    sign = F.col("sign")
-    deltas = {
-        "item_count": sign,
-        "quantity_count": F.when(F.col("quantity").isNotNull(), sign),
-        "units_sold": F.col("quantity") * sign,
-        "amount_count": F.when(item_amount().isNotNull(), sign),
-        "revenue": item_amount() * sign,
-    }
-    sums = items.signed().groupBy("product_id").agg(*[sum_or_zero(delta).alias(name) for name, delta in deltas.items()])
-    return sums.where(" or ".join(f"{name} <> 0" for name in deltas))
-
-
-def _per_product(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("product_id").agg(
-        *[sum_or_zero(name).alias(name) for name in COUNTERS],
-        sum_or_zero("revenue").cast(REVENUE_TYPE).alias("revenue"),
-        F.max("details").alias("details"),
-        F.max("stock").alias("stock"),
-    )
 
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        items, products, inventory = (batch.where(F.col("table_name") == table.name) for table in PRODUCT_SOURCES)
+        apply_product_changes(transaction, items, products, inventory)
 
-def stored_product_sales(warehouse: Warehouse) -> DataFrame:
-    """The maintained totals as the product mart: the products that are both known and sold."""
-    return (
-        warehouse.read(PRODUCT_TOTALS.name)
-        .where("details is not null and item_count > 0")
-        .select(
-            "product_id",
-            "details.sku",
-            F.col("details.name").alias("product_name"),
-            "details.category",
-            "order_count",
-            F.when(F.col("quantity_count") > 0, F.col("units_sold")).alias("units_sold"),
-            F.when(F.col("amount_count") > 0, F.col("revenue").cast("double")).alias("revenue"),
-            F.col("stock.quantity").alias("current_stock"),
-        )
-    )
+    changes = union_all(logs[table].withColumn("table_name", F.lit(table.name)) for table in PRODUCT_SOURCES)
+    return maintain("product_sales", changes.drop("created_at", "updated_at", "price", "__op"), warehouse, merge, every)
 
 
 def sell_outs(records: DataFrame) -> DataFrame:
@@ -132,7 +63,7 @@ def start_stockout_alerts(
 def stream_product_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain the product mart from three change logs that advance independently."""
     warehouse = open_output(spark, output)
-    logs = {table: stream_table(spark, data_dir, table.log) for table in (ORDER_ITEMS, PRODUCTS, INVENTORY)}
+    logs = {table: stream_table(spark, data_dir, table.log) for table in PRODUCT_SOURCES}
     start_product_sales(logs, warehouse).awaitTermination()
     return stored_product_sales(warehouse)
 

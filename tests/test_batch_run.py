@@ -97,7 +97,7 @@ def test_maintenance_commands_keep_the_results(shop, capsys):
     assert shop.command("rebuild", "--lake", shop.lake) == 0
     assert shop.command("compact-logs", "--horizon", "2100-01-01") == 0
     assert shop.command("compact-lake", "--lake", shop.lake) == 0
-    assert shop.command("build") == shop.command("export") == 0
+    assert shop.command("refresh") == shop.command("build") == shop.command("export") == 0
     assert capsys.readouterr().out.strip() == shop.export
     assert shop.command("expired", "--keep-commits", "1") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(ONE_SALE)

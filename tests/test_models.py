@@ -9,14 +9,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from changelake.errors import BuildError
+from changelake.plans.ingest.load import rebuild
 from changelake.plans.models import marts
 from changelake.plans.models.build import Build
+from changelake.plans.models.daily_totals import (
+    apply_order_changes,
+    refresh_daily_sales_incremental,
+    stored_daily_sales,
+)
 from changelake.plans.models.export import current_export, export_marts_csv
-from changelake.plans.models.incremental import apply_order_changes, refresh_daily_sales_incremental, stored_daily_sales
+from changelake.plans.models.refresh import incremental_batch_run, refresh_sales_marts
 from changelake.plans.models.staging import staging_view, stg_orders
 from changelake.session import small_frame, work_folder
 from changelake.sources.csv_files import read_csv, write_csv
-from changelake.sources.dataset import LOGS, open_warehouse
+from changelake.sources.dataset import LOGS, open_warehouse, read_lake
 from changelake.sources.warehouse import Warehouse
 from changelake.tables import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
 from tests.support import NOON, NOON_MS, assert_matches_definition, log, rows, write_folder
@@ -127,6 +133,19 @@ def test_refreshed_mart_equals_a_rebuild_and_a_repeat_changes_nothing(spark, odd
     assert_matches_definition(stored_daily_sales(Warehouse(spark, output)), odd_dir, "fct_daily_sales")
 
 
+def test_refreshed_marts_equal_built_ones_also_after_the_logs_are_rebuilt(spark, odd_dir, output):
+    for _ in range(2):
+        assert_matches_definition(incremental_batch_run(spark, odd_dir, output), odd_dir, "incremental_batch_run")
+    warehouse = Warehouse(spark, output)
+    assert_matches_definition(warehouse.read(marts.DAILY_SALES), odd_dir, "scheduled_batch_run")
+
+    rebuild(read_lake(spark, odd_dir), warehouse)
+    refresh_sales_marts(warehouse)
+    refreshed = {name: rows(warehouse.read(name)) for name in (marts.DAILY_SALES, marts.PRODUCT_SALES)}
+    built = Build(warehouse).run().models
+    assert refreshed == {name: rows(built[name]) for name in refreshed}
+
+
 def test_order_that_moves_to_another_day_leaves_no_empty_day(spark, warehouse):
     for seq, day in enumerate([1, 2]):
         change = {"__seq": seq, "order_id": 1, "total_amount": 5.0, "created_at": datetime(2026, 3, day)}
