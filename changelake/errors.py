@@ -5,6 +5,10 @@ class JobError(RuntimeError):
     """A job found a reason to fail."""
 
 
+class MissingTableError(JobError, KeyError):
+    """A job needs a table that nothing has written yet."""
+
+
 class ConcurrentRunError(JobError):
     """Another job is writing to the warehouse."""
 

@@ -4,24 +4,35 @@ Each table becomes a view over the Parquet folders that make it up now. Nothing
 swapped in one step, so dashboards never see a half-built mart. Publish again after every run.
 """
 
+import logging
+
 from changelake.plans.models.build import MARTS
+from changelake.session import as_struct, in_parallel
 from changelake.sources.warehouse import StoredTable, Warehouse
 from changelake.tables import SCHEMAS, SOURCE_TABLES, VERSION_ORDER, SourceTable
 
-RAW, STAGING, MART, VIOLATIONS, OPERATIONS = "raw", "staging", "marts", "dq", "ops"
+logger = logging.getLogger(__name__)
+
+LAYERS = RAW, STAGING, MART, VIOLATIONS, OPERATIONS = "raw", "staging", "marts", "dq", "ops"
 
 
 def publish(warehouse: Warehouse, prefix: str) -> list[str]:
-    """Create or replace the views in the databases ``<prefix>_raw``, ``_staging``, ``_marts``, ``_dq`` and ``_ops``."""
-    views = {(_layer_of(name), name): _select_stored(warehouse, name) for name in warehouse.tables}
-    for table in SOURCE_TABLES:
-        views[RAW, table.log] = _select_stored(warehouse, table.log)
-        views[STAGING, table.view] = _select_latest(f"`{prefix}_{RAW}`.{table.log}", table)
-    for layer in sorted({layer for layer, _ in views}):
-        warehouse.spark.sql(f"create database if not exists `{prefix}_{layer}`")
-    for (layer, name), query in views.items():
-        warehouse.spark.sql(f"create or replace view `{prefix}_{layer}`.`{name}` as {query}")
-    return [f"{prefix}_{layer}.{name}" for layer, name in views]
+    """Create or replace the views in one database ``<prefix>_<layer>`` per layer, and return their names."""
+    spark = warehouse.spark
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("this session has no metastore, so the published views end with it")
+    for layer in LAYERS:
+        spark.sql(f"create database if not exists {prefix}_{layer}")
+
+    names = sorted({*warehouse.tables, *[table.log for table in SOURCE_TABLES]})
+    stored = {f"{prefix}_{_layer_of(name)}.{name}": _select_stored(warehouse, name) for name in names}
+    staging = {
+        f"{prefix}_{STAGING}.{table.view}": _select_latest(f"{prefix}_{RAW}.{table.log}", table)
+        for table in SOURCE_TABLES
+    }
+    for views in (stored, staging):
+        in_parallel(spark, spark.sql, [f"create or replace view {name} as {query}" for name, query in views.items()])
+    return [*stored, *staging]
 
 
 def _layer_of(name: str) -> str:
@@ -35,11 +46,11 @@ def _layer_of(name: str) -> str:
 def _select_stored(warehouse: Warehouse, name: str) -> str:
     """Known tables show their documented columns only, since borrowed rows have no others."""
     table = warehouse.tables.get(name, StoredTable(""))
-    types = warehouse.read(name, SCHEMAS.get(name), parts=()).dtypes
+    types = {field.name: field.dataType.simpleString() for field in as_struct(SCHEMAS.get(name, table.schema))}
     own_folders = warehouse.folder / ("{" + ",".join(table.folders()) + "}") if table.folders() else None
-    columns = ", ".join(f"cast(`{column}` as {kind}) as `{column}`" for column, kind in types)
+    columns = ", ".join(f"cast(`{column}` as {kind}) as `{column}`" for column, kind in types.items())
     selects = [f"select {columns} from parquet.`{path}`" for path in (table.borrowed, own_folders) if path]
-    nulls = ", ".join(f"cast(null as {kind}) as `{column}`" for column, kind in types)
+    nulls = ", ".join(f"cast(null as {kind}) as `{column}`" for column, kind in types.items())
     return " union all ".join(selects) or f"select {nulls} where false"
 
 

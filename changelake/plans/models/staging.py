@@ -18,8 +18,9 @@ def current_rows(spark: SparkSession, data_dir: str, table: SourceTable) -> Data
 
 def publish_view(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
     """Make the table's staging view available to SQL under its name."""
-    current_rows(spark, data_dir, table).createOrReplaceTempView(table.view)
-    return spark.table(table.view)
+    view = current_rows(spark, data_dir, table)
+    view.createOrReplaceTempView(table.view)
+    return view
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:

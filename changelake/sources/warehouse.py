@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changelake.errors import ConcurrentRunError
+from changelake.errors import ConcurrentRunError, MissingTableError
 from changelake.functions.times import utc_now
 from changelake.session import as_struct, small_frame
 from changelake.sources.files import Folder
@@ -90,7 +90,7 @@ class Warehouse:
         """A table, or only some of its parts. One that was never written is empty, if its schema is known."""
         table = self.tables.get(name) or StoredTable(SCHEMAS.get(name, ""))
         if not (schema or table.schema):
-            raise KeyError(f"no table {name} in {self.folder.path}")
+            raise MissingTableError(f"no table {name} in {self.folder.path}")
         return _scan(self, table, schema, parts)
 
     def begin(self) -> "Transaction":

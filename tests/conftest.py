@@ -7,7 +7,7 @@ from changelake.operators.timeline import HOT_KEY_ROWS
 from changelake.session import build_session
 from changelake.sources.warehouse import Warehouse
 from tests.odd_shop import odd_tables
-from tests.support import settings, write_folder
+from tests.support import SMALL_HOT_KEY_ROWS, settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # On tables this small the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -56,5 +58,5 @@ def warehouse(spark, output) -> Warehouse:
 @pytest.fixture
 def small_hot_keys(spark):
     """Keys with more than a dozen rows count as hot, so small tables take the sliced path as well as the plain one."""
-    with settings(spark, {HOT_KEY_ROWS: "12"}):
+    with settings(spark, {HOT_KEY_ROWS: SMALL_HOT_KEY_ROWS}):
         yield

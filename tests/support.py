@@ -23,6 +23,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+SMALL_HOT_KEY_ROWS = "12"
 NOON = datetime(2026, 4, 1, 12)
 NOON_MS = epoch_millis(NOON)
 

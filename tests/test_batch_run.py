@@ -85,6 +85,11 @@ def test_gate_runs_after_a_failed_ingest(shop):
     assert rows(shop.read("check_log"), "check_name", "status") == [("data_tests", "FAIL"), ("latency_sla", "PASS")]
 
 
+def test_export_before_any_build_fails_with_a_message(shop, caplog):
+    assert shop.command("export") == 1
+    assert "no table fct_daily_sales" in caplog.text
+
+
 def test_gate_names_the_model_that_broke_the_build(spark, tmp_path, output):
     warehouse = Warehouse(spark, output, existing={"users_raw": str(tmp_path / "missing")})
     report = run_batch(FolderLake(spark, tmp_path / "lake"), warehouse)
@@ -97,10 +102,11 @@ def test_maintenance_commands_keep_the_results(shop, capsys):
     assert shop.command("rebuild", "--lake", shop.lake) == 0
     assert shop.command("compact-logs", "--horizon", "2100-01-01") == 0
     assert shop.command("compact-lake", "--lake", shop.lake) == 0
-    assert shop.command("refresh") == shop.command("build") == shop.command("export") == 0
+    assert shop.command("build") == shop.command("export") == 0
     assert capsys.readouterr().out.strip() == shop.export
     assert shop.command("expired", "--keep-commits", "1") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(ONE_SALE)
+    assert shop.command("refresh") == 0
     query = "select revenue * price from fct_product_sales join stg_products using (product_id)"
     assert shop.command("sql", query) == 0
     assert "12.5" in capsys.readouterr().out

@@ -1,32 +1,45 @@
-"""Every job against its SQL definition: on the sample shop, on a very odd one, and on no rows at all."""
+"""Every job against its SQL definition: on the sample shop, on a very odd one with hot keys, and on no rows at all."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from changelake.definitions import definition_files
 from changelake.jobs import all_jobs
-from tests.support import assert_matches_definition
+from changelake.operators.timeline import HOT_KEY_ROWS
+from tests.support import SMALL_HOT_KEY_ROWS, assert_matches_definition, physical_plan
 
 # Jobs whose definition has another name and leaves out a column that is not fixed.
 PARTLY_DEFINED = {"land_topics_to_lake": ("landed_records", "dt"), "quality_gate": ("gate_verdicts", "detail")}
 DEFINED_JOBS = [name for name in all_jobs() if name in definition_files() or name in PARTLY_DEFINED]
 OTHER_JOBS = [name for name in all_jobs() if name not in DEFINED_JOBS]
+UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
-def check(spark, data_dir, name):
+def compare(spark, data_dir, name):
     definition, *free_columns = PARTLY_DEFINED.get(name, (name,))
-    assert_matches_definition(all_jobs()[name](spark, data_dir).drop(*free_columns), data_dir, definition)
+    result = all_jobs()[name](spark, data_dir)
+    assert not re.search(UNSCALABLE_OPERATORS, physical_plan(result))
+    assert_matches_definition(result.drop(*free_columns), data_dir, definition)
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-class TestAgainstDefinition:
-    def test_sample_shop(self, spark, shop_dir, name):
-        check(spark, shop_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shop_dir, odd_dir, empty_dir):
+    """Starts the comparisons of all selected tests side by side, since one job this small leaves most cores idle."""
+    slicing = spark.newSession()
+    slicing.conf.set(HOT_KEY_ROWS, SMALL_HOT_KEY_ROWS)
+    shops = {"sample": (spark, shop_dir), "odd": (slicing, odd_dir), "empty": (spark, empty_dir)}
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["shop"]): pool.submit(compare, *shops[case["shop"]], case["name"]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-    def test_odd_shop_with_hot_keys(self, spark, odd_dir, small_hot_keys, name):
-        check(spark, odd_dir, name)
 
-    def test_empty_tables(self, spark, empty_dir, name):
-        check(spark, empty_dir, name)
+@pytest.mark.parametrize("shop", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_job_matches_its_definition(comparisons, name, shop):
+    comparisons[name, shop].result()
 
 
 @pytest.mark.parametrize("name", OTHER_JOBS)
