@@ -9,7 +9,7 @@ Ganti and Kaushik, 2006), and it keeps all results exact.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelake.operators.lookup import lookup
+from changelake.operators.lookup import lookup, null_safe_join
 from changelake.session import materialize
 
 # A large basket is cut into blocks of about this many items, which go to different tasks.
@@ -27,7 +27,7 @@ class Baskets:
         distinct = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
         sizes = distinct.groupBy("basket").agg(F.count("item").alias("size"))
         self.block_size = block_size
-        self.members = materialize(lookup(distinct, sizes, "basket"))
+        self.members = materialize(null_safe_join(distinct, sizes, ["basket"]))
         self.items = materialize(
             self.members.groupBy("item").agg(
                 F.count("*").alias("baskets"),

@@ -15,15 +15,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     expressions than its plain keys, so it never shares.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _null_safe_join(facts, dimension.dropna(subset=keys), keys, how)
+    return null_safe_join(facts, dimension.dropna(subset=keys), keys, how)
 
 
 def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The ``rows`` that equal a row of ``keys`` in its columns, null equal to null; the others with ``left_anti``."""
-    return _null_safe_join(rows, keys, keys.columns, how)
+    return null_safe_join(rows, keys, keys.columns, how)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, null equal to null."""
     renamed = {key: f"__right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

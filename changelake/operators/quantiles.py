@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.times import floor_div
-from changelake.operators.lookup import lookup
+from changelake.operators.lookup import null_safe_join
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, percent: int, bin_width: int) -> DataFrame:
@@ -15,7 +15,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, percent: int,
     ``percentile`` is the value at zero-based position ``min(n - 1, floor(n * percent / 100))`` in rising
     order, never an interpolation. A coarse histogram finds the bin that holds this position, and a
     histogram of that bin alone finds the value. A task thus sees a group's bins, or the distinct
-    values of one bin, but never its rows. ``rows`` may be read twice.
+    values of one bin, but never its rows.
     """
     group = f"partition by {', '.join(keys)}"
     holds_position = "__below <= __position and __position < __below + __n"
@@ -40,8 +40,9 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, percent: int,
         .where(holds_position)
         .selectExpr(*keys, "__bin", "count", "mean", "max", "__position - __below as __position")
     )
+    # A plain join would push null checks into one branch only, and Spark would compute ``counts`` for each.
     return (
-        lookup(counts, chosen_bins, [*keys, "__bin"])
+        null_safe_join(counts, chosen_bins, [*keys, "__bin"])
         .selectExpr("*", f"sum(__n) over ({group} order by {value}) - __n as __below")
         .where(holds_position)
         .selectExpr(*keys, "count", "mean", "max", f"{value} as percentile")

@@ -116,7 +116,7 @@ def along_timelines(
     work: Callable[[DataFrame, Timeline], DataFrame],
     sized_by: SizeHint = None,
 ) -> DataFrame:
-    """Run ``work`` on the rows of every key in ``order``. Rows that tie in ``order`` may be taken either way round.
+    """Run ``work`` on the rows of every key in ``order``. Rows that tie in ``order`` may be taken in any order.
 
     ``work`` may filter rows and add columns between its calls to the timeline. Finding the hot keys reads
     the key columns once, right away. If ``rows`` is costly, ``sized_by`` names a cheaper frame with about as

@@ -34,8 +34,9 @@ def compacted(log: DataFrame, key: str, horizon: datetime) -> DataFrame:
 
 def verify_same_state(original: DataFrame, shrunk: DataFrame, table: SourceTable) -> None:
     """Raise unless every key has the same latest version in both logs, with deletes and without."""
-    version = F.struct(*VERSION_ORDER, "__deleted", F.xxhash64(*table.columns))
-    both = original.withColumn("__shrunk", F.lit(False)).unionByName(shrunk.withColumn("__shrunk", F.lit(True)))
+    stacked = original.withColumn("__shrunk", F.lit(False)).unionByName(shrunk.withColumn("__shrunk", F.lit(True)))
+    both = stacked.withColumn("version", F.struct(*VERSION_ORDER, F.xxhash64("__deleted", *table.columns)))
+    version = F.col("version")
 
     def same_latest(among: str) -> Column:
         before, after = (F.max(F.when(F.expr(f"{side} and {among}"), version)) for side in ("not __shrunk", "__shrunk"))

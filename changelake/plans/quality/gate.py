@@ -80,6 +80,8 @@ def run_gate(warehouse: Warehouse, limit_seconds: float = LATENCY_LIMIT_SECONDS)
 
     checked_at = utc_now()
     verdicts = in_parallel(warehouse.spark, attempt, checks)
+    for verdict in verdicts:
+        logger.info("%s: %s, %s", verdict.check_name, verdict.status, verdict.detail)
     entries = [(checked_at, *verdict) for verdict in verdicts]
     with warehouse.transaction() as transaction:
         transaction.append(CHECK_LOG, small_frame(warehouse.spark, entries, f"checked_at {TIME}, {VERDICT_SCHEMA}"))

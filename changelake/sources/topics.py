@@ -13,6 +13,9 @@ TOPIC_PATTERN = r"shop\..*"
 # Versions of one row on a topic: by capture time, then by place in the topic.
 RECORD_ORDER = ("__ts_ms", "partition_id", "record_offset")
 
+# Without this bound one task would read all that a busy topic partition holds.
+RECORDS_PER_TASK = 500_000
+
 
 def subscribed(pattern: str = TOPIC_PATTERN) -> Column:
     """Whether the whole topic name matches ``pattern``, as in a broker subscription."""
@@ -40,7 +43,12 @@ def topic_changes(envelopes: DataFrame, table: SourceTable) -> DataFrame:
 
 def kafka_options(servers: str, pattern: str = TOPIC_PATTERN, batch_size: int | None = None) -> dict[str, str]:
     """Subscribe by pattern from the earliest record: the stream idles without a match and picks up new topics."""
-    options = {"kafka.bootstrap.servers": servers, "subscribePattern": pattern, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribePattern": pattern,
+        "startingOffsets": "earliest",
+        "maxRecordsPerPartition": str(RECORDS_PER_TASK),
+    }
     return options | ({"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {})
 
 

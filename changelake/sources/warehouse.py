@@ -53,9 +53,13 @@ class Commit:
     progress: Mapping[str, Any] = field(default_factory=dict)
 
     @property
-    def file_name(self) -> str:
+    def folder_name(self) -> str:
         """Commits are filed by the thousand, so that the newest is found without listing them all."""
-        return f"commits/{self.version // 1000:09d}/{self.version:012d}.json"
+        return f"commits/{self.version // 1000:09d}"
+
+    @property
+    def file_name(self) -> str:
+        return f"{self.folder_name}/{self.version:012d}.json"
 
 
 class Warehouse:
@@ -134,7 +138,7 @@ class Warehouse:
         self._head = commit
 
     def expired_folders(self, keep_commits: int = 1) -> list[str]:
-        """Data folders that none of the last ``keep_commits`` commits uses and no running job can still publish."""
+        """Folders that none of the last ``keep_commits`` commits uses and no running job can still publish."""
         if keep_commits < 1:
             raise ValueError("the newest commit has to be kept")
         in_use = {
@@ -144,7 +148,9 @@ class Warehouse:
             for folder in table.folders()
         }
         settled = [name for name in self.folder.glob("tables/*/*") if _version_of(name) <= self.version]
-        return [self.folder / name for name in settled if name not in in_use]
+        oldest_kept = Commit(max(self.version - keep_commits + 1, 0))
+        old_commits = [name for name in self.folder.glob("commits/*") if name < oldest_kept.folder_name]
+        return [self.folder / name for name in (*settled, *old_commits) if name not in in_use]
 
     def _require_unclaimed(self) -> None:
         claim = self.progress.get("claimed_until")

@@ -6,6 +6,7 @@ into place, so it appears whole. Its name comes from the batch's time, which Spa
 a batch that is offered again after a stop finds the entries that it had landed, and leaves them alone.
 """
 
+import logging
 import math
 from datetime import datetime, timedelta
 
@@ -22,6 +23,8 @@ from changelake.sources.topics import TOPIC_PATTERN, subscribed, table_of_topic
 from changelake.streaming.runner import start
 from changelake.tables import TOPIC_RECORDS
 
+logger = logging.getLogger(__name__)
+
 FLUSH_INTERVAL = "10 seconds"
 LINES_PER_FILE = 50_000
 LINE_ORDER = ("table_name", "topic", "partition_id", "record_offset")
@@ -68,6 +71,7 @@ class Landing:
                 # Adding the batch's number keeps names apart and in order where the clock alone would not.
                 batch_time = max(EPOCH + timedelta(microseconds=batch_micros), self.after)
                 self._publish(staging, batch_time + timedelta(microseconds=batch_id + 1))
+        logger.info("batch %d landed %d lines", batch_id, line_count)
 
     def _stage(self, lines: DataFrame, line_count: int, staging: str) -> None:
         """Ranges spread a busy topic partition, and even the copies of one record, over tasks numbered in order."""

@@ -1,5 +1,6 @@
 """Running streams so that each micro-batch takes effect exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from changelake.sources.dataset import open_output, stream_table
 from changelake.sources.warehouse import Merge, Warehouse
 from changelake.tables import TOPIC_RECORDS
 
+logger = logging.getLogger(__name__)
+
 # State grows with the keys seen, so it belongs on disk rather than in the executors' heap.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
@@ -47,6 +50,7 @@ def maintain(
                 with warehouse.transaction() as transaction:
                     merge(transaction, rows)
                     transaction.progress[last_batch] = batch_id
+                logger.info("%s merged batch %d", name, batch_id)
 
     checkpoint = f"streams/{name}"
     if last_batch in warehouse.progress and not warehouse.folder.exists(checkpoint):

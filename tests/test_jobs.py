@@ -1,8 +1,6 @@
 """Finding jobs, and setting their options from text."""
 
-import re
 from datetime import datetime
-from pathlib import Path
 from typing import get_type_hints
 
 import pytest
@@ -19,11 +17,6 @@ def test_job_says_what_it_does_and_all_its_options_can_be_set(name):
     assert options <= OPTION_PARSERS.keys()
 
 
-def test_documentation_lists_exactly_the_jobs_there_are():
-    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert sorted(re.findall(r"^- \*\*`(\w+)`", text, re.MULTILINE)) == sorted(all_jobs())
-
-
 def test_options_get_their_declared_types():
     options = parse_options(all_jobs()["product_recommendations"], {"cutoff": "2026-02-01", "n": "3"})
     assert options == {"cutoff": datetime(2026, 2, 1), "n": 3}

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.operators.lookup import lookup
+from changelake.operators.quantiles import distribution
 from changelake.plans.history.snapshots import orders_as_of
 from changelake.plans.models.marts import daily_sales
 from changelake.plans.models.staging import current_rows
 from changelake.session import spread
+from changelake.sources.dataset import read_table
 from changelake.streaming.topic_flow import thin_out_copies
 from changelake.tables import ORDERS, SOURCE_TABLES
 from tests.support import physical_plan, rows, settings
@@ -51,6 +53,12 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, how)
         assert "skew=true" in physical_plan(result)
 
 
+def test_exact_percentile_counts_its_input_once(spark, shop_dir):
+    result = distribution(read_table(spark, shop_dir, ORDERS.log), ["status"], "__ts_ms", percent=95, bin_width=1 << 20)
+    result.collect()
+    assert "ReusedExchange" in physical_plan(result)
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in physical_plan(spread(spark.range(0, 100, 1, cores), "id"))

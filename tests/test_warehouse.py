@@ -130,6 +130,8 @@ def test_newest_commit_is_found_across_thousands(spark, warehouse, output):
     for based_on in (998, 999, 1000):
         warehouse.commit(based_on, {}, {"step": based_on})
         assert Warehouse(spark, output).progress == {"step": based_on}
+    assert warehouse.expired_folders(keep_commits=3) == []
+    assert warehouse.expired_folders(keep_commits=2) == [warehouse.folder / "commits/000000000"]
 
 
 def test_copy_of_a_warehouse_reads_its_own_files(spark, warehouse, output, tmp_path):
