@@ -1,8 +1,8 @@
 """Hours in which a table's change volume or latency is unusual for that time of the week.
 
 The fixed latency limit only trips once data is ten minutes stale, and never notices a table that
-falls silent. Here every hour is compared with the median of the same hour and weekday. Medians
-are used throughout, so past incidents do not teach the baseline to expect them.
+falls silent. Here every hour is compared with the median of the same hour and weekday. Hours
+over the limit are left out of it, so past incidents do not teach the baseline to expect them.
 """
 
 from collections.abc import Mapping
@@ -22,11 +22,12 @@ from changelake.tables import LATENCY_LOG, SourceTable
 HOUR = timedelta(hours=1)
 VOLUME, LATENCY = "volume", "latency"
 
-# With fewer weeks than this, the same hour of all days stands in for the same hour of that weekday.
-MIN_WEEKS = 3
+# With fewer examples of that hour and weekday, that hour of all days stands in, and then all hours do.
+MIN_EXAMPLES = 5
 UNUSUAL_SCORE = 4.0
-# Nine in ten normal values lie within this many standard deviations.
-DEVIATIONS_AT_P90 = 1.645
+# This share of normal values lies within one standard deviation. Reading the spread off there keeps it
+# usable even if a quarter of all hours were incidents.
+WITHIN_ONE_DEVIATION = 0.683
 
 
 def hourly_volume(logs: Mapping[SourceTable, DataFrame]) -> DataFrame:
@@ -81,20 +82,25 @@ def score_hours(hours: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
     same_weekday = Window.partitionBy("table_name", "metric", F.hour(start), F.weekday(start))
 
     def usual(name: str) -> Column:
-        enough = F.count("*").over(same_weekday) >= MIN_WEEKS
-        return F.when(enough, F.median(name).over(same_weekday)).otherwise(F.median(name).over(same_hour))
-
-    spread = F.greatest(F.percentile(F.abs("deviation"), 0.9).over(series) / DEVIATIONS_AT_P90, "least_spread")
+        healthy = F.when(~F.col("over_limit"), F.col(name))
+        closest_first = [
+            F.when(F.count(healthy).over(peers) >= MIN_EXAMPLES, F.median(healthy).over(peers))
+            for peers in (same_weekday, same_hour)
+        ]
+        return F.coalesce(*closest_first, F.median(name).over(series))
+
+    spread = F.greatest(F.percentile(F.abs("deviation"), WITHIN_ONE_DEVIATION).over(series), "least_spread")
     score = F.col("score")
     return (
         hours.withColumn("hour_start", from_millis(F.col("hour") * millis(HOUR)))
+        .fillna(False, "over_limit")
         .repartition("table_name", "metric")
         .withColumns({"expected": usual("observed"), "deviation": F.col("level") - usual("level")})
         .withColumn("score", F.col("deviation") / spread)
         .select(
             *["table_name", "metric", "hour_start", "observed", "expected", "score"],
             ((score > threshold) | ((score < -threshold) & (F.col("metric") == VOLUME))).alias("unusual"),
-            F.col("over_limit").eqNullSafe(True).alias("over_limit"),
+            "over_limit",
         )
     )
 

@@ -191,3 +191,12 @@ def test_anomalies_are_rare_and_every_hour_has_a_score(spark, data_dir):
     found = rows(change_flow_anomalies(spark, data_dir), "score", "unusual")
     assert all(math.isfinite(score) for score, _ in found)
     assert sum(unusual for _, unusual in found) < 0.03 * len(found)
+
+
+def test_frequent_incidents_do_not_blind_the_latency_baseline(spark, shop_dir):
+    """Orders usually wait about 300 seconds, and over a tenth of their hours are far slower."""
+    hours = change_flow_anomalies(spark, shop_dir).where("table_name = 'orders' and metric = 'latency'")
+    found = rows(hours, "observed", "unusual", "over_limit")
+    assert all(unusual for seconds, unusual, _ in found if seconds > 400)
+    assert not any(unusual for seconds, unusual, _ in found if seconds < 330)
+    assert any(unusual and not over_limit for _, unusual, over_limit in found)
