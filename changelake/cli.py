@@ -69,7 +69,14 @@ def stock_alerts(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Do one whole batch run: ingest, build, test, export, gate."""
-    settings = RunSettings(args.strict, args.latency_limit, args.export_dir, args.catalog, args.time_limit)
+    settings = RunSettings(
+        strict=args.strict,
+        latency_limit_seconds=args.latency_limit,
+        export_dir=args.export_dir,
+        catalog_prefix=args.catalog,
+        time_limit=args.time_limit,
+        incremental=args.incremental,
+    )
     report = run_batch(_lake(args), _warehouse(args), settings)
     for stage in report.stages:
         print(f"{stage.name:8}{stage.status:9}{stage.seconds:7.1f} s  {stage.detail}")
@@ -147,7 +154,7 @@ def sql(args: argparse.Namespace) -> None:
 
 
 def job(args: argparse.Namespace) -> None:
-    """Run a job on a data folder."""
+    """Run a job on a data folder or a warehouse."""
     function = all_jobs()[args.name]
     texts = dict(setting.partition("=")[::2] for setting in args.set)
     options = parse_options(function, texts | ({"output": args.output} if args.output else {}))
@@ -180,6 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("land", land, topics, lake).add_argument("--lines-per-file", type=int, default=LINES_PER_FILE)
     whole_run = command("run", run, lake, warehouse, since, strict, limit, export_dir)
+    whole_run.add_argument("--incremental", action="store_true", help="refresh instead of build, test and export")
     whole_run.add_argument("--catalog", metavar="PREFIX", help="also publish the tables in the databases PREFIX_*")
     whole_run.add_argument(
         "--time-limit", type=_minutes, default=RunSettings.time_limit, help="minutes for which others are kept out"

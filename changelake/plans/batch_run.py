@@ -17,6 +17,7 @@ from changelake.plans.models.build import Build
 from changelake.plans.models.catalog import publish
 from changelake.plans.models.export import EXPORTS, export_marts
 from changelake.plans.models.marts import DAILY_SALES
+from changelake.plans.models.refresh import refresh_sales_marts
 from changelake.plans.quality.gate import enforce, run_gate
 from changelake.plans.quality.results import Result, commit_results
 from changelake.plans.quality.suite import require_passed, run_suite
@@ -38,7 +39,8 @@ class RunSettings:
     """How a run behaves.
 
     ``export_dir`` defaults to a folder in the warehouse. With a ``catalog_prefix`` the run ends by publishing
-    its tables in Spark's catalog. A run that died blocks others for ``time_limit``.
+    its tables in Spark's catalog. A run that died blocks others for ``time_limit``. An ``incremental`` run
+    only refreshes the two sales marts, and its gate goes by the data tests of the last full run.
     """
 
     strict: bool = False
@@ -46,6 +48,7 @@ class RunSettings:
     export_dir: str | None = None
     catalog_prefix: str | None = None
     time_limit: timedelta = timedelta(hours=2)
+    incremental: bool = False
 
 
 class Stage(NamedTuple):
@@ -96,9 +99,12 @@ def run_batch(
     export_dir = settings.export_dir or warehouse.folder / EXPORTS
     with warehouse.exclusive(settings.time_limit), Build(warehouse) as build:
         report.run("ingest", lambda: ingest(lake, warehouse, report.run_ts, settings.strict))
-        report.run("build", lambda: _build(build, report.run_ts))
-        report.run("test", lambda: require_passed(run_suite(warehouse, build.models, report.run_ts)))
-        report.run("export", lambda: export_marts(spark, build.models, export_dir))
+        if settings.incremental:
+            report.run("refresh", lambda: refresh_sales_marts(warehouse))
+        else:
+            report.run("build", lambda: _build(build, report.run_ts))
+            report.run("test", lambda: require_passed(run_suite(warehouse, build.models, report.run_ts)))
+            report.run("export", lambda: export_marts(spark, build.models, export_dir))
         report.run("gate", lambda: enforce(run_gate(warehouse, settings.latency_limit_seconds)), always=True)
         if settings.catalog_prefix:
             report.run("publish", lambda: publish(warehouse, settings.catalog_prefix), always=True)

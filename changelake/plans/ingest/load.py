@@ -24,7 +24,7 @@ from changelake.functions.times import time_literal, utc_now
 from changelake.operators.timeline import with_offsets
 from changelake.plans.ingest.latency import latency_rows
 from changelake.session import cached, in_parallel
-from changelake.sources.lake import Lake, parse_lines, rejected_lines
+from changelake.sources.lake import LAKE_DIR, Lake, parse_lines, rejected_lines
 from changelake.sources.warehouse import Transaction, Warehouse
 from changelake.tables import INGEST_LOG, LATENCY_LOG, QUARANTINE, SCHEMAS, SOURCE_TABLES, SourceTable
 
@@ -79,6 +79,7 @@ def ingest(
     Replays of old files should not ``log_latency``, or the gate takes them for a backlog.
     """
     load = prepare_load(lake.pending(warehouse.read(INGEST_LOG)), warehouse.begin(), run_ts, strict, log_latency)
+    load.transaction.progress[LAKE_DIR] = lake.location
     load.transaction.commit()
     logger.info("loaded %d files, rows per table: %s", load.file_count, load.row_counts)
     if load.stopped_at:
@@ -93,7 +94,7 @@ def rebuild(lake: Lake, warehouse: Warehouse) -> Load:
     """
     with warehouse.transaction() as transaction:
         transaction.clear(*[table.log for table in SOURCE_TABLES], INGEST_LOG, QUARANTINE)
-        transaction.progress[LAST_SEQ] = 0
+        transaction.progress |= {LAST_SEQ: 0, LAKE_DIR: lake.location}
         transaction.progress[LOG_GENERATION] = warehouse.progress.get(LOG_GENERATION, 0) + 1
         return prepare_load(lake.objects(), transaction, log_latency=False)
 

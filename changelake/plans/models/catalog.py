@@ -49,7 +49,7 @@ def _select_stored(warehouse: Warehouse, name: str) -> str:
     types = {field.name: field.dataType.simpleString() for field in as_struct(SCHEMAS.get(name, table.schema))}
     own_folders = warehouse.folder / ("{" + ",".join(table.folders()) + "}") if table.folders() else None
     columns = ", ".join(f"cast(`{column}` as {kind}) as `{column}`" for column, kind in types.items())
-    selects = [f"select {columns} from parquet.`{path}`" for path in (table.borrowed, own_folders) if path]
+    selects = [f"select {columns} from parquet.`{path}`" for path in (*table.borrowed, own_folders) if path]
     nulls = ", ".join(f"cast(null as {kind}) as `{column}`" for column, kind in types.items())
     return " union all ".join(selects) or f"select {nulls} where false"
 

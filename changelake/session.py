@@ -1,10 +1,12 @@
 """The Spark session, and the few things every job needs from it."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -37,13 +39,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without naming one."""
+    """The folder that all executors can reach.
+
+    Only a local session may do without naming one. It gets a temporary folder that ends with the process.
+    """
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="changelake-"))
+    temporary = tempfile.TemporaryDirectory(prefix="changelake-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(Path(temporary.name).as_uri())
     return context.getCheckpointDir()
 
 

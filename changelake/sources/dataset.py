@@ -1,34 +1,36 @@
 """A data folder: the system's tables at one moment, each as a file or folder ``<name>.parquet``.
 
 Every job has an entry function ``(spark, data_dir)`` that starts from such a folder and leaves it
-unchanged. Jobs that store something also take ``output``, a warehouse folder. Given the same one
+unchanged. A warehouse serves as one too, with the lake that it last loaded from, but it has no topics.
+
+Jobs that store something also take ``output``, a warehouse folder of their own. Given the same one
 again they carry on from it; given none they work in a fresh one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.session import spread, work_folder
-from changelake.sources.lake import Lake
+from changelake.sources.lake import LAKE_DIR, FolderLake, Lake
 from changelake.sources.warehouse import Warehouse
-from changelake.tables import LAKE_OBJECTS, SCHEMAS, SOURCE_TABLES, SourceTable
+from changelake.tables import LAKE_OBJECTS, SCHEMAS, SOURCE_TABLES, TOPIC_RECORDS, SourceTable
 
 LOGS = tuple(table.log for table in SOURCE_TABLES)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _open_input(spark, data_dir).read(name, SCHEMAS[name])
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> dict[SourceTable, DataFrame]:
-    return {table: read_table(spark, data_dir, table.log) for table in SOURCE_TABLES}
+    source = _open_input(spark, data_dir)
+    return {table: source.read(table.log, table.log_schema) for table in SOURCE_TABLES}
 
 
 def read_lake(spark: SparkSession, data_dir: str) -> Lake:
-    return Lake(spread(read_table(spark, data_dir, LAKE_OBJECTS), "object_name"))
+    source = _open_input(spark, data_dir)
+    if lake_dir := source.progress.get(LAKE_DIR):
+        return FolderLake(spark, lake_dir)
+    return Lake(spread(source.read(LAKE_OBJECTS), "object_name"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder; as a pattern it may also be a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(_table_path(data_dir, f"{{{name}}}"))
 
 
 def open_output(spark: SparkSession, output: str | None) -> Warehouse:
@@ -46,4 +48,17 @@ def open_output(spark: SparkSession, output: str | None) -> Warehouse:
 
 def open_warehouse(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> Warehouse:
     """The warehouse at ``output``. The named tables come from the data folder until it has written them."""
-    return Warehouse(spark, output or work_folder(spark), {name: table_path(data_dir, name) for name in tables})
+    source = _open_input(spark, data_dir)
+    return Warehouse(spark, output or work_folder(spark), {name: source.paths(name) for name in tables})
+
+
+def _open_input(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse as it is, where a table never written is empty. Anything else has to be there as a file."""
+    source = Warehouse(spark, data_dir)
+    as_files = (LAKE_OBJECTS, TOPIC_RECORDS) if source.version else SCHEMAS
+    source.borrow({name: [_table_path(data_dir, name)] for name in as_files})
+    return source
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -18,6 +18,9 @@ from changelake.session import small_frame
 from changelake.sources.files import Folder
 from changelake.tables import SOURCE_TABLES, SourceTable
 
+# Under this name a warehouse notes in its progress which lake folder it loads from.
+LAKE_DIR = "lake_dir"
+
 WRITE_TIME = "dt=%Y-%m-%d/%H%M%S_%f"
 FILE_NAMES = "{*.jsonl,part-*.txt}"
 FILE_COLUMNS = "path string, modificationTime timestamp, content binary"
@@ -30,6 +33,8 @@ def object_name(table_name: str, written_at: datetime) -> str:
 class Lake:
     """A lake given as rows of ``object_name``, ``uploaded_at`` and ``content``, such as a packed archive."""
 
+    location: str | None = None
+
     def __init__(self, objects: DataFrame):
         self._objects = objects
 
@@ -73,6 +78,7 @@ class FolderLake(Lake):
 
     def __init__(self, spark: SparkSession, root: str, since: date = date.min):
         folder = Folder(spark, root)
+        self.location = folder.path
         days = [folder / name for name in folder.glob("raw/*/dt=*") if name.rpartition("=")[2] >= since.isoformat()]
         reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_NAMES, recursiveFileLookup=True)
         self._files = reader.load(days) if days else small_frame(spark, [], FILE_COLUMNS)

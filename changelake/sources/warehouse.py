@@ -33,16 +33,19 @@ SMALL_FOLDER_BYTES = 128 << 20
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are: in the warehouse's folders of each part, and at a ``borrowed`` path elsewhere."""
+    """Where a table's rows are: in the warehouse's folders of each part, and at ``borrowed`` paths elsewhere."""
 
     schema: str
     parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    borrowed: str | None = None
+    borrowed: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         return [name for part, names in self.parts.items() if parts is None or part in parts for name in names]
 
+    def paths(self, root: Folder, parts: Collection[str] | None = None) -> list[str]:
+        return [*self.borrowed, *[root / folder for folder in self.folders(parts)]]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -63,18 +66,22 @@ class Commit:
 
 
 class Warehouse:
-    """The tables under ``root`` as of its newest commit, and of every commit made through this object.
-
-    ``existing`` maps names of known tables to Parquet paths elsewhere. They stand in for the tables that
-    this warehouse has not written yet, are read in place and are never changed; an append builds on them.
-    """
+    """The tables under ``root`` as of its newest commit, and of every commit made through this object."""
 
-    def __init__(self, spark: SparkSession, root: str, existing: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, existing: Mapping[str, Sequence[str]] | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._stand_ins = {name: StoredTable(SCHEMAS[name], borrowed=path) for name, path in (existing or {}).items()}
         self._head = next(self._commits_newest_first(), Commit())
         self._own_claim: str | None = None
+        self._stand_ins: dict[str, StoredTable] = {}
+        self.borrow(existing or {})
+
+    def borrow(self, existing: Mapping[str, Sequence[str]]) -> None:
+        """Let Parquet paths elsewhere stand in for known tables that this warehouse has not written yet.
+
+        They are read in place and never changed; an append builds on them.
+        """
+        self._stand_ins |= {name: StoredTable(SCHEMAS[name], borrowed=paths) for name, paths in existing.items()}
 
     @property
     def version(self) -> int:
@@ -97,6 +104,10 @@ class Warehouse:
             raise MissingTableError(f"no table {name} in {self.folder.path}")
         return _scan(self, table, schema, parts)
 
+    def paths(self, name: str) -> list[str]:
+        """The Parquet paths that make up a table now, for readers other than this class."""
+        return self.tables.get(name, StoredTable("")).paths(self.folder)
+
     def begin(self) -> "Transaction":
         self._require_unclaimed()
         return Transaction(self)
@@ -188,7 +199,7 @@ class Transaction:
         folder = self._write(name, rows, partition_by)
         # A split table without rows has no files, from which a plain reader could learn its columns.
         has_files = not partition_by or self.warehouse.folder.glob(f"{folder}/*=*")
-        self._tables[name] = StoredTable(_schema_of(rows), {SETTLED: [folder]} if has_files else {}, None, partition_by)
+        self._tables[name] = StoredTable(_schema_of(rows), {SETTLED: [folder]} if has_files else {}, (), partition_by)
         return _scan(self.warehouse, self._tables[name])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -246,9 +257,7 @@ def _scan(
     schema: str | StructType | None = None,
     parts: Collection[str] | None = None,
 ) -> DataFrame:
-    schema = schema or table.schema
-    paths = [table.borrowed] if table.borrowed else []
-    paths += [warehouse.folder / folder for folder in table.folders(parts)]
+    schema, paths = schema or table.schema, table.paths(warehouse.folder, parts)
     if not paths:
         return small_frame(warehouse.spark, [], schema)
     rows = warehouse.spark.read.schema(schema).parquet(*paths)

@@ -6,6 +6,7 @@ import pytest
 
 from changelake.cli import main
 from changelake.functions.times import epoch_millis, utc_now
+from changelake.jobs import all_jobs
 from changelake.plans.batch_run import run_batch
 from changelake.plans.models.export import current_export
 from changelake.sources.lake import FolderLake
@@ -77,6 +78,29 @@ def test_backlog_fails_the_gate_until_fresh_changes_arrive(shop):
     assert shop.command("ingest", "--lake", shop.lake) == shop.command("gate") == 0
 
 
+def test_incremental_run_updates_the_sales_marts_and_passes_on_the_last_full_runs_tests(shop):
+    shop.capture("users", "products", "inventory")
+    assert shop.run() == (0, {})
+    shop.capture("orders", "order_items")
+    assert shop.run("--incremental") == (0, {})
+    assert rows(shop.read("fct_daily_sales"), "revenue") == rows(shop.read("fct_product_sales"), "revenue") == [(5.0,)]
+    assert shop.read("test_runs").count() == 1
+
+
+def test_jobs_read_a_warehouse_and_its_lake_without_changing_them(spark, shop):
+    shop.capture(*ONE_SALE)
+    assert shop.command("ingest", "--lake", shop.lake) == 0
+    shop.capture("orders")
+
+    def result(name, *columns):
+        return rows(all_jobs()[name](spark, shop.warehouse_dir), *columns)
+
+    assert result("bi_top_products", "product_id", "revenue") == [(1, 5.0)]
+    assert result("quality_gate", "check_name", "status") == [("data_tests", "FAIL"), ("latency_sla", "PASS")]
+    assert result("ingest_lake_to_raw", "table_name", "__seq") == [("orders", 6)]
+    assert Warehouse(spark, shop.warehouse_dir).version == 1
+
+
 def test_gate_runs_after_a_failed_ingest(shop):
     # The broken line is made up for the test.
     put_file(Path(shop.lake), "orders", 1, "{cut")
@@ -91,7 +115,7 @@ def test_export_before_any_build_fails_with_a_message(shop, caplog):
 
 
 def test_gate_names_the_model_that_broke_the_build(spark, tmp_path, output):
-    warehouse = Warehouse(spark, output, existing={"users_raw": str(tmp_path / "missing")})
+    warehouse = Warehouse(spark, output, existing={"users_raw": [str(tmp_path / "missing")]})
     report = run_batch(FolderLake(spark, tmp_path / "lake"), warehouse)
     assert report.statuses["build"] == "failed"
     assert "model.warehouse.stg_users" in report.stages[-1].detail

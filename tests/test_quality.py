@@ -80,7 +80,7 @@ def test_results_file_must_be_readable_and_free_of_failures(spark, text, status)
 
 
 def test_gate_logs_both_verdicts_even_if_a_check_crashes(spark, output, tmp_path):
-    warehouse = Warehouse(spark, output, existing={"latency_log": str(tmp_path / "missing")})
+    warehouse = Warehouse(spark, output, existing={"latency_log": [str(tmp_path / "missing")]})
     run_gate(warehouse)
     with pytest.raises(QualityGateError, match="latency_sla: .*could not run.*; data_tests: .*never run"):
         enforce(run_gate(warehouse))
