@@ -12,6 +12,7 @@ from pathlib import Path
 
 @cache
 def definition_files() -> dict[str, Path]:
+    """All definitions by name, wherever in the package they lie."""
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 

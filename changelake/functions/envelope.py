@@ -79,6 +79,7 @@ def is_event() -> Column:
 
 
 def is_rejected() -> Column:
+    """Whether a line belongs in the quarantine: it has content, but yields no row."""
     return F.col("kind").isin(MALFORMED, NO_ROW)
 
 

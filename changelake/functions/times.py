@@ -29,10 +29,12 @@ def time_literal(moment: datetime) -> Column:
 
 
 def from_micros(epoch_micros: Column) -> Column:
+    """The time that many microseconds after the epoch."""
     return F.timestamp_add("MICROSECOND", epoch_micros, time_literal(EPOCH))
 
 
 def from_millis(epoch_ms: Column) -> Column:
+    """The time that many milliseconds after the epoch."""
     return F.timestamp_add("MILLISECOND", epoch_ms, time_literal(EPOCH))
 
 
@@ -42,6 +44,7 @@ def to_micros(time: Column) -> Column:
 
 
 def day_of_millis(epoch_ms: Column) -> Column:
+    """The UTC date of epoch milliseconds."""
     return F.date_from_unix_date(floor_div(epoch_ms, millis(timedelta(days=1))).cast("int"))
 
 

@@ -36,6 +36,7 @@ def id_ranges(column: str, width: int = IDS_PER_PART) -> str:
 
 
 def day_ranges(column: str, days: int = 1) -> str:
+    """Keeps spans of ``days`` together, for tables whose recent days change most."""
     return f"unix_date(cast({column} as date)) div {days}"
 
 

@@ -52,6 +52,8 @@ class RunSettings:
 
 
 class Stage(NamedTuple):
+    """How one stage of a run ended, as a row of the stage log."""
+
     name: str
     status: str
     seconds: float = 0.0
@@ -60,6 +62,8 @@ class Stage(NamedTuple):
 
 @dataclass
 class RunReport:
+    """The stages of one run so far, in order."""
+
     run_ts: datetime
     stages: list[Stage] = field(default_factory=list)
 

@@ -26,10 +26,12 @@ USER_ATTRIBUTES = ("email", "full_name")
 
 
 def logged_changes(log: DataFrame) -> DataFrame:
+    """A log's rows with the columns of ``ARRIVAL_ORDER``."""
     return log.withColumnRenamed("__seq", "__place").withColumn("__file", F.lit(None).cast("string"))
 
 
 def pending_changes(lake: Lake, ingest_log: DataFrame, table: SourceTable) -> DataFrame:
+    """The changes in a table's unloaded files, with the columns of ``ARRIVAL_ORDER``."""
     events = lake_events(lake.pending(ingest_log, [table]), [table])
     return change_rows(events, table, F.col("object_name").alias("__file"), F.col("line_no").alias("__place"))
 

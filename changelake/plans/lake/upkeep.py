@@ -75,6 +75,7 @@ def compact_lake(lake: Lake, warehouse: Warehouse, segment_bytes: int = SEGMENT_
 
 
 def verify_line_counts(files: DataFrame, compacted: DataFrame) -> None:
+    """Raise unless every folder has as many compacted lines as its original files have."""
     counts = files.select(*FOLDER, "line_count").unionByName(compacted.select(*FOLDER, F.lit(-1).alias("line_count")))
     if wrong := counts.groupBy(*FOLDER).agg(F.sum("line_count").alias("lost")).where("lost <> 0").first():
         raise VerificationError(f"compacting {wrong.table_name} of {wrong.dt} is off by {wrong.lost} lines")

@@ -13,6 +13,7 @@ def staging_view(log: DataFrame, table: SourceTable, apply_deletes: bool = False
 
 
 def current_rows(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
+    """A table's staging view over its log in a data folder."""
     return staging_view(read_table(spark, data_dir, table.log), table)
 
 

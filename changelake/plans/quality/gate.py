@@ -28,6 +28,8 @@ VERDICT_SCHEMA = (
 
 
 class Verdict(NamedTuple):
+    """The outcome of one check, as a row of the check log."""
+
     check_name: str
     status: str
     judged_run_ts: datetime | None = None

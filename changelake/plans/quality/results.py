@@ -22,6 +22,8 @@ TEST_ID_PREFIX = "test."
 
 
 class Result(NamedTuple):
+    """One entry of the results file, about a test or a model."""
+
     unique_id: str
     status: str
     failures: int | None = None

@@ -34,6 +34,8 @@ class Rule:
 
 @dataclass(frozen=True)
 class DataTest:
+    """One rule applied to one column of one model."""
+
     model: str
     column: str
     rule: Rule
@@ -63,10 +65,12 @@ MATCHES_ITEMS = Rule(
 
 
 def accepted_values(values: Sequence[str]) -> Rule:
+    """The column is null or one of ``values``."""
     return Rule("accepted_values", partial(checks.unaccepted_values, accepted=values))
 
 
 def refers_to(parent: str) -> Rule:
+    """The column is null or found in the same column of the model ``parent``."""
     return Rule("relationships", checks.orphans, others=(parent,))
 
 
@@ -134,6 +138,7 @@ def _count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 
 def require_passed(results: Mapping[DataTest, Result]) -> None:
+    """Raise an error that names every test that failed or could not run."""
     if failed := [test.name for test, result in results.items() if result.status != PASS]:
         raise DataTestError(f"{len(failed)} of {len(results)} data tests did not pass: {', '.join(failed)}")
 

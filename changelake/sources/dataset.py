@@ -18,15 +18,18 @@ LOGS = tuple(table.log for table in SOURCE_TABLES)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder, with its fixed schema."""
     return _open_input(spark, data_dir).read(name, SCHEMAS[name])
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> dict[SourceTable, DataFrame]:
+    """The five change logs of a data folder."""
     source = _open_input(spark, data_dir)
     return {table: source.read(table.log, table.log_schema) for table in SOURCE_TABLES}
 
 
 def read_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A data folder's packed lake, or the files that a warehouse loads from."""
     source = _open_input(spark, data_dir)
     if lake_dir := source.progress.get(LAKE_DIR):
         return FolderLake(spark, lake_dir)
@@ -43,6 +46,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def open_output(spark: SparkSession, output: str | None) -> Warehouse:
+    """The warehouse at ``output``, or a fresh one in the shared folder."""
     return Warehouse(spark, output or work_folder(spark))
 
 

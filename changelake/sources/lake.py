@@ -27,6 +27,7 @@ FILE_COLUMNS = "path string, modificationTime timestamp, content binary"
 
 
 def object_name(table_name: str, written_at: datetime) -> str:
+    """The name in the lake of what is written for a table at that time."""
     return f"raw/{table_name}/{written_at:{WRITE_TIME}}.jsonl"
 
 

@@ -27,6 +27,7 @@ def topic_of(table: SourceTable) -> str:
 
 
 def table_of_topic() -> Column:
+    """The table that a record belongs to: its topic's name after the last dot."""
     return F.substring_index("topic", ".", -1)
 
 
@@ -53,6 +54,7 @@ def kafka_options(servers: str, pattern: str = TOPIC_PATTERN, batch_size: int |
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source in the shape of topic records."""
     return rows.select(
         "topic",
         F.col("partition").cast("bigint").alias("partition_id"),

@@ -95,14 +95,12 @@ class Warehouse:
     def progress(self) -> Mapping[str, Any]:
         return self._head.progress
 
-    def read(
-        self, name: str, schema: str | StructType | None = None, parts: Collection[str] | None = None
-    ) -> DataFrame:
-        """A table, or only some of its parts. One that was never written is empty, if its schema is known."""
+    def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
+        """A table as of this commit. One that was never written is empty, if its schema is known."""
         table = self.tables.get(name) or StoredTable(SCHEMAS.get(name, ""))
         if not (schema or table.schema):
             raise MissingTableError(f"no table {name} in {self.folder.path}")
-        return _scan(self, table, schema, parts)
+        return _scan(self, table, schema)
 
     def paths(self, name: str) -> list[str]:
         """The Parquet paths that make up a table now, for readers other than this class."""

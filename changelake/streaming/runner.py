@@ -24,6 +24,7 @@ STATE_SETTINGS = {
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
+    """Start a query that runs at the interval ``every``, or without one until it has caught up."""
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(spark):
         return paced.option("checkpointLocation", checkpoint_dir).start()
