@@ -47,11 +47,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises ``FileExistsError`` rather than replace one."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._new_path(self / draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
