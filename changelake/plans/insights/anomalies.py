@@ -1,8 +1,9 @@
 """Hours in which a table's change volume or latency is unusual for that time of the week.
 
 The fixed latency limit only trips once data is ten minutes stale, and never notices a table that
-falls silent. Here every hour is compared with the median of the same hour and weekday. Hours
-over the limit are left out of it, so past incidents do not teach the baseline to expect them.
+falls silent. Here every hour is compared with the median of the same hour and weekday in the weeks
+before it. Hours over the limit and long silences are scored but never learned from, so past incidents do
+not teach the baseline to expect them.
 """
 
 from collections.abc import Mapping
@@ -22,8 +23,11 @@ from changelake.tables import LATENCY_LOG, SourceTable
 HOUR = timedelta(hours=1)
 VOLUME, LATENCY = "volume", "latency"
 
-# With fewer examples of that hour and weekday, that hour of all days stands in, and then all hours do.
-MIN_EXAMPLES = 5
+WEEK_HOURS = 7 * 24
+BASELINE_WEEKS = 8
+LONG_SILENCE_HOURS = 24
+# Volume is not judged with fewer examples of that hour and weekday. For latency, the week before stands in.
+MIN_EXAMPLES = 2
 UNUSUAL_SCORE = 4.0
 # This share of normal values lies within one standard deviation. Reading the spread off there keeps it
 # usable even if a quarter of all hours were incidents.
@@ -74,32 +78,41 @@ def hourly_latency(latency_log: DataFrame, limit_seconds: float) -> DataFrame:
 def score_hours(hours: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """Each hour's ``expected`` value, and its ``score``: how many typical deviations it lies above or below it.
 
-    Volume can be unusual either way, latency only upwards. The windows hold one row per hour at most.
+    Volume can be unusual either way, latency only upwards. An hour with too little history has no expected value
+    and scores 0. The windows hold one row per hour at most.
     """
-    start = F.col("hour_start")
-    series = Window.partitionBy("table_name", "metric")
-    same_hour = Window.partitionBy("table_name", "metric", F.hour(start))
-    same_weekday = Window.partitionBy("table_name", "metric", F.hour(start), F.weekday(start))
+    hour, is_volume, score = F.col("hour"), F.col("metric") == VOLUME, F.col("score")
+    series = Window.partitionBy("table_name", "metric").orderBy("hour")
+    backwards = Window.partitionBy("table_name", "metric").orderBy(F.desc("hour"))
+    last_week = series.rangeBetween(-WEEK_HOURS, -1)
+    same_weekday = Window.partitionBy("table_name", "metric", F.pmod(hour, F.lit(WEEK_HOURS))).orderBy("hour")
+    same_weekday = same_weekday.rangeBetween(-BASELINE_WEEKS * WEEK_HOURS, -1)
+
+    active = F.when(F.col("observed") != 0, hour)
+    silent_from = F.coalesce(F.max(active).over(series) + 1, F.min(hour).over(series))
+    silent_until = F.coalesce(F.min(active).over(backwards), F.max(hour).over(backwards) + 1)
+    healthy = ~F.col("over_limit") & ~(is_volume & (silent_until - silent_from >= LONG_SILENCE_HOURS))
+
+    def example(name: str) -> Column:
+        return F.when(F.col("healthy"), F.col(name))
 
     def usual(name: str) -> Column:
-        healthy = F.when(~F.col("over_limit"), F.col(name))
-        closest_first = [
-            F.when(F.count(healthy).over(peers) >= MIN_EXAMPLES, F.median(healthy).over(peers))
-            for peers in (same_weekday, same_hour)
-        ]
-        return F.coalesce(*closest_first, F.median(name).over(series))
-
-    spread = F.greatest(F.percentile(F.abs("deviation"), WITHIN_ONE_DEVIATION).over(series), "least_spread")
-    score = F.col("score")
+        median = F.percentile(example(name), 0.5)
+        return F.when(is_volume | F.col("seasoned"), median.over(same_weekday)).otherwise(median.over(last_week))
+
+    spread = F.greatest(F.percentile(F.abs(example("deviation")), WITHIN_ONE_DEVIATION).over(last_week), "least_spread")
+    judged = F.col("seasoned") | ~is_volume
     return (
-        hours.withColumn("hour_start", from_millis(F.col("hour") * millis(HOUR)))
+        hours.withColumn("hour_start", from_millis(hour * millis(HOUR)))
         .fillna(False, "over_limit")
         .repartition("table_name", "metric")
-        .withColumns({"expected": usual("observed"), "deviation": F.col("level") - usual("level")})
-        .withColumn("score", F.col("deviation") / spread)
+        .withColumn("healthy", healthy)
+        .withColumn("seasoned", F.count_if("healthy").over(same_weekday) >= MIN_EXAMPLES)
+        .withColumns({"expected": F.when(judged, usual("observed")), "deviation": F.col("level") - usual("level")})
+        .withColumn("score", F.zeroifnull(F.when(judged, F.col("deviation") / spread)))
         .select(
             *["table_name", "metric", "hour_start", "observed", "expected", "score"],
-            ((score > threshold) | ((score < -threshold) & (F.col("metric") == VOLUME))).alias("unusual"),
+            ((score > threshold) | ((score < -threshold) & is_volume) | F.col("over_limit")).alias("unusual"),
             "over_limit",
         )
     )

@@ -5,17 +5,18 @@ This report looks at the changes that are still waiting, and shows at which hop
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.envelope import is_event
+from changelake.functions.envelope import is_event, open_envelopes
 from changelake.functions.per_table import stack_tables, union_all
-from changelake.functions.times import from_millis
+from changelake.functions.times import epoch_millis, from_millis
 from changelake.plans.ingest.latency import LATENCY_LIMIT_SECONDS
 from changelake.sources.dataset import read_lake, read_logs, read_table
 from changelake.sources.lake import lake_events
-from changelake.sources.topics import table_envelopes, table_of_topic
+from changelake.sources.topics import subscribed, table_of_topic
 from changelake.tables import INGEST_LOG, SOURCE_TABLES, TOPIC_RECORDS, SourceTable
 
 
@@ -23,36 +24,45 @@ def log_freshness(
     logs: Mapping[SourceTable, DataFrame],
     pending_objects: DataFrame,
     unlanded_records: DataFrame,
+    as_of: datetime,
     limit_seconds: float = LATENCY_LIMIT_SECONDS,
 ) -> DataFrame:
-    """Per table: the changes waiting in the lake and in its topic, and how far the log lags the newest capture.
+    """Per table: the changes waiting in the lake and in its topics, and how long the oldest has waited at ``as_of``.
 
-    ``behind_seconds`` is null if nothing has been loaded; the table is then ``stale`` as soon as anything waits.
+    ``behind_seconds`` is 0 if nothing waits. It is null if only changes without a time do, which counts as stale.
     """
-    topic_events = table_envelopes(unlanded_records, *SOURCE_TABLES).where(is_event())
+    routed = unlanded_records.where(subscribed()).withColumn("table_name", table_of_topic())
+    routed = routed.where(F.col("table_name").isin([table.name for table in SOURCE_TABLES]))
     hops = {
         "log": stack_tables(lambda table: logs[table].withColumnRenamed("__ts_ms", "ts_ms")),
         "lake": lake_events(pending_objects),
-        "topic": topic_events.withColumn("table_name", table_of_topic()),
+        "topic": open_envelopes(routed.dropna(subset="record_value"), "record_value").where(is_event()),
     }
     hop, at = F.col("hop"), F.col("ts_ms")
-    loaded_until = F.max(F.when(hop == "log", at))
-    behind_seconds = (F.max(at) - loaded_until) / 1e3
+    oldest = F.min(F.when(hop != "log", at))
+    waited = (epoch_millis(as_of) - oldest) / 1e3
+    behind_seconds = F.when(~F.bool_or(hop != "log") | (waited < 0), 0.0).otherwise(waited)
     return (
         union_all(changes.select("table_name", at, F.lit(name).alias("hop")) for name, changes in hops.items())
         .groupBy("table_name")
         .agg(
             F.count_if(hop == "lake").alias("waiting_in_lake"),
             F.count_if(hop == "topic").alias("waiting_in_topic"),
-            from_millis(loaded_until).alias("loaded_until"),
-            from_millis(F.max(at)).alias("captured_until"),
+            from_millis(F.max(F.when(hop == "log", at))).alias("loaded_until"),
+            from_millis(oldest).alias("oldest_waiting_at"),
             behind_seconds.alias("behind_seconds"),
-            F.coalesce(behind_seconds > limit_seconds, F.bool_or(hop != "log")).alias("stale"),
+            F.coalesce(behind_seconds > limit_seconds, F.lit(True)).alias("stale"),
         )
     )
 
 
-def source_freshness(spark: SparkSession, data_dir: str, limit_seconds: float = LATENCY_LIMIT_SECONDS) -> DataFrame:
-    """Show how far each change log lags its source, and where the missing changes wait."""
+def source_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = datetime(2026, 4, 12),
+    limit_seconds: float = LATENCY_LIMIT_SECONDS,
+) -> DataFrame:
+    """Show how long each log's oldest missing change has waited at ``as_of``, and where the missing changes wait."""
     pending = read_lake(spark, data_dir).pending(read_table(spark, data_dir, INGEST_LOG))
-    return log_freshness(read_logs(spark, data_dir), pending, read_table(spark, data_dir, TOPIC_RECORDS), limit_seconds)
+    records = read_table(spark, data_dir, TOPIC_RECORDS)
+    return log_freshness(read_logs(spark, data_dir), pending, records, as_of, limit_seconds)

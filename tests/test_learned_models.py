@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.functions.times import epoch_millis, time_literal
-from changelake.plans.insights.anomalies import change_flow_anomalies
+from changelake.plans.insights.anomalies import change_flow_anomalies, flow_anomalies
 from changelake.plans.insights.demand import forecast_week, product_demand_forecast
 from changelake.plans.insights.recommendations import product_recommendations, recommend
 from changelake.plans.insights.repeat_purchase import repeat_probabilities, repeat_purchase_model
 from changelake.plans.insights.segments import assign_segments, customer_segments
 from changelake.plans.models.staging import current_rows
 from changelake.session import small_frame
+from changelake.sources.dataset import read_logs, read_table
 from changelake.tables import ORDER_ITEMS, ORDERS
 from tests.support import defined_rows, log, log_rows, rows, write_folder
 
@@ -187,6 +188,19 @@ def test_planted_outage_surge_and_slowdown_are_flagged_but_the_usual_peaks_are_n
     ]
 
 
+def test_stray_old_change_and_later_hours_leave_the_flags_alone(spark, shop_dir):
+    logs, latencies = read_logs(spark, shop_dir), read_table(spark, shop_dir, "latency_log")
+
+    def scores(orders):
+        hours = flow_anomalies(logs | {ORDERS: orders}, latencies).where("table_name = 'orders' and metric = 'volume'")
+        return set(rows(hours, "unusual", "hour_start", "expected"))
+
+    usual = scores(logs[ORDERS])
+    stray = scores(logs[ORDERS].union(log(spark, ORDERS, {"__ts_ms": epoch_millis(datetime(2025, 3, 1))})))
+    assert len({hour for flag, hour, _ in usual if flag} ^ {hour for flag, hour, _ in stray if flag}) <= 2
+    assert scores(logs[ORDERS].where(F.col("__ts_ms") < epoch_millis(CUTOFF))) >= {r for r in usual if r[1] < CUTOFF}
+
+
 def test_anomalies_are_rare_and_every_hour_has_a_score(spark, data_dir):
     found = rows(change_flow_anomalies(spark, data_dir), "score", "unusual")
     assert all(math.isfinite(score) for score, _ in found)
