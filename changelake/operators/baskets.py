@@ -9,6 +9,7 @@ Ganti and Kaushik, 2006), and it keeps all results exact.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changelake.functions.per_table import union_all
 from changelake.operators.lookup import lookup, null_safe_join
 from changelake.session import materialize
 
@@ -59,12 +60,26 @@ class Baskets:
         )
 
     def neighbour_counts(self) -> DataFrame:
-        """How many others each ``item`` shares a basket with: the rest of its anchor, and those met elsewhere."""
-        others = self.members.withColumnRenamed("item", "other")
-        met = self._companions(self._outside_anchor(), others).select("item", "anchor.basket", "other").distinct()
-        elsewhere = met.join(others, ["basket", "other"], "left_anti").groupBy("item").count()
-        total = F.col("anchor.size") - 1 + F.zeroifnull("count")
-        return self.items.join(elsewhere, "item", "left").select("item", total.alias("neighbour_count"))
+        """How many others each ``item`` shares a basket with.
+
+        Items are only paired up within baskets of one block. Those that lie in the same larger baskets are of one
+        *kind* and have the same neighbours through them, which are counted once per kind.
+        """
+        small = self.members.where(F.col("size") <= self.block_size)
+        large = self.members.where(F.col("size") > self.block_size)
+        kind = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"hash_{seed}") for seed in range(2)])
+        kinds = materialize(large.groupBy("item").agg(kind.alias("kind")))
+        touching = materialize(self._kinds_that_meet(lookup(large, kinds, "item")))
+        reach = lookup(touching, kinds.groupBy(F.col("kind").alias("other_kind")).count(), "other_kind")
+        in_large = lookup(kinds, reach.groupBy("kind").agg((F.sum("count") - 1).alias("count")), "kind")
+
+        met = self._companions(small, small.withColumnRenamed("item", "other")).where("item <> other")
+        met = materialize(met.select("item", "other").distinct())
+        with_kinds = lookup(lookup(met, kinds, "item"), kinds.toDF("other", "other_kind"), "other")
+        in_both = lookup(with_kinds, touching, ["kind", "other_kind"], "left_semi")
+        terms = [(self.items, F.lit(0)), (in_large, F.col("count")), (met, F.lit(1)), (in_both, F.lit(-1))]
+        counted = union_all(rows.select("item", count.alias("count")) for rows, count in terms)
+        return counted.groupBy("item").agg(F.sum("count").alias("neighbour_count"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """PageRank ``score`` per ``item``, where two items are linked as strongly as they share baskets.
@@ -81,7 +96,7 @@ class Baskets:
         for _ in range(iterations):
             lonely_score = (1 - damping + damping * lonely * lonely_score) * even_share
             stake = F.coalesce(F.try_divide("score", "weight"), F.lit(0.0))
-            stakes = self.members.join(scores.select("item", "weight", stake.alias("stake")), "item")
+            stakes = lookup(self.members, scores.select("item", "weight", stake.alias("stake")), "item")
             score = (lonely_score + damping * F.sum(F.col("pot") - F.col("stake"))).alias("score")
             scores = materialize(self._with_pots(stakes, any_large).groupBy("item", "weight").agg(score))
         return scores.drop("weight")
@@ -95,8 +110,15 @@ class Baskets:
         large = stakes.where(~fits_block)
         return small.unionByName(lookup(large, large.groupBy("basket").agg(F.sum("stake").alias("pot")), "basket"))
 
+    def _kinds_that_meet(self, members: DataFrame) -> DataFrame:
+        """Each ``kind`` with every ``other_kind`` that it shares a basket with, itself included."""
+        places = members.select("basket", F.col("kind").alias("item")).distinct()
+        places = lookup(places, places.groupBy("basket").agg(F.count("*").alias("size")), "basket")
+        pairs = self._companions(places, places.withColumnRenamed("item", "other"))
+        return pairs.select("item", "other").distinct().toDF("kind", "other_kind")
+
     def _outside_anchor(self) -> DataFrame:
-        anchored = self.members.join(self.items.select("item", "anchor"), "item")
+        anchored = lookup(self.members, self.items.select("item", "anchor"), "item")
         return anchored.where(F.col("basket") != F.col("anchor.basket"))
 
     def _companions(self, items: DataFrame, others: DataFrame) -> DataFrame:

@@ -7,10 +7,13 @@ from changelake.operators.lookup import lookup
 from changelake.session import materialize
 
 # Added to every expected count, or a single link into a tiny community would outweigh several into a larger one.
-PRIOR_LINKS = 0.2
+# This value recommended best in the last two weeks of the training period.
+PRIOR_LINKS = 0.1
 
 
-def bipartite_communities(links: DataFrame, left: str, right: str, passes: int) -> DataFrame:
+def bipartite_communities(
+    links: DataFrame, left: str, right: str, passes: int, prior_links: float = PRIOR_LINKS
+) -> DataFrame:
     """For distinct ``links`` between two id columns: every ``left`` node with its ``degree`` and ``community``.
 
     Each right node starts as a community of its own. The two sides then take turns, and every node joins
@@ -29,7 +32,7 @@ def bipartite_communities(links: DataFrame, left: str, right: str, passes: int)
             .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
             .count()
         )
-        expected = F.col("degree") * (F.col("volume") / link_count) + PRIOR_LINKS
+        expected = F.col("degree") * (F.col("volume") / link_count) + prior_links
         merit = F.struct(_surprise(F.col("count"), expected), F.xxhash64("community"))
         choices = lookup(votes, volumes, "community").groupBy(side, "degree")
         return materialize(choices.agg(F.max_by("community", merit).alias("community")))

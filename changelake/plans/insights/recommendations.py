@@ -8,13 +8,14 @@ Every purchase is used and every product can be recommended, yet the work is lin
 also for the guest account.
 """
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.times import time_literal
-from changelake.operators.communities import bipartite_communities
+from changelake.operators.communities import PRIOR_LINKS, bipartite_communities
 from changelake.operators.latest import top_per_key
 from changelake.operators.lookup import lookup
 from changelake.operators.timeline import with_offsets
@@ -26,6 +27,7 @@ PURCHASE = ["user_id", "product_id"]
 COMMUNITY_PASSES = 4
 SHOP_CHART = "shop"
 FIRST_PAGE_RANKS = 8
+VALIDATION_SPAN = timedelta(weeks=2)
 
 
 def purchases_before(orders: DataFrame, items: DataFrame, cutoff: datetime) -> DataFrame:
@@ -44,13 +46,13 @@ def product_charts(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     return with_offsets(entries, ["chart"], ["falling_score", "product_id"], rank=F.lit(1)).drop("falling_score")
 
 
-def recommend(purchases: DataFrame, n: int) -> DataFrame:
+def recommend(purchases: DataFrame, n: int, prior_links: float = PRIOR_LINKS) -> DataFrame:
     """The ``n`` best products that each user has not bought, fewer only if fewer have been sold.
 
     For a user with ``b`` purchases these are sure to be among the first ``b + n`` of their two charts.
     """
     purchases = materialize(purchases)
-    communities = bipartite_communities(purchases, *PURCHASE, passes=COMMUNITY_PASSES)
+    communities = bipartite_communities(purchases, *PURCHASE, COMMUNITY_PASSES, prior_links)
     customers = communities.withColumn("chart", F.col("community").cast("string"))
     readers = (
         customers.withColumn("last_rank", F.col("degree") + n - 1)
@@ -59,7 +61,7 @@ def recommend(purchases: DataFrame, n: int) -> DataFrame:
     )
     charts = product_charts(purchases, customers).withColumn("page", _page_of(F.col("rank")))
     offers = (
-        readers.join(charts, ["chart", "page"])
+        lookup(readers, charts, ["chart", "page"])
         .where("rank <= last_rank")
         .groupBy(*PURCHASE)
         .agg(F.max("score").alias("score"))
@@ -69,6 +71,14 @@ def recommend(purchases: DataFrame, n: int) -> DataFrame:
     return best.select("user_id", "place", "product_id", "score")
 
 
+def validation_hits(
+    orders: DataFrame, items: DataFrame, cutoff: datetime, priors: Iterable[float], n: int = 5
+) -> dict[float, int]:
+    """For choosing ``prior_links``: each value's hits in the last two weeks before ``cutoff``, unseen by it."""
+    learned, known = (purchases_before(orders, items, end) for end in (cutoff - VALIDATION_SPAN, cutoff))
+    return {prior: recommend(learned, n, prior).join(known, PURCHASE, "left_semi").count() for prior in priors}
+
+
 def _page_of(rank: Column) -> Column:
     """Pages double in length, so a user joins few of them and about twice the ranks they need at most."""
     return F.floor(F.log2(rank / FIRST_PAGE_RANKS + 1))

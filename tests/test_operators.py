@@ -183,3 +183,10 @@ def test_one_giant_basket_is_never_paired_up(spark):
     baskets = Baskets(giant.union(small_frame(spark, [(1, 5), (1, 6), (1, -1)], giant.schema)), "basket", "item")
     assert rows(baskets.repeated_pairs()) == [(5, 6, 2)]
     assert rows(baskets.neighbour_counts().where("item in (-1, 5, 7)")) == [(-1, 2), (5, 200_000), (7, 199_999)]
+
+
+def test_two_giant_baskets_that_overlap_are_not_paired_up_for_neighbours(spark):
+    giants = [spark.range(first, first + 100_000).selectExpr(f"{first}L as basket", "id as item") for first in (0, 50)]
+    own = spark.range(100_000).selectExpr("-1 - id div 2 as basket", "id as item")
+    counts = Baskets(own.union(giants[0]).union(giants[1]), "basket", "item").neighbour_counts()
+    assert rows(counts.groupBy("neighbour_count").count()) == [(99_999, 100), (100_049, 99_950)]
