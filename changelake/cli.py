@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -134,12 +134,12 @@ def pack_lake(args: argparse.Namespace) -> None:
 
 def unlock(args: argparse.Namespace) -> None:
     """Free a warehouse that a run which died still holds."""
-    _warehouse(args).release()
+    _warehouse(args).unlock()
 
 
 def expired(args: argparse.Namespace) -> None:
     """Print the warehouse's folders that are no longer needed."""
-    for folder in _warehouse(args).expired_folders(args.keep_commits):
+    for folder in _warehouse(args).expired_folders():
         print(folder)
 
 
@@ -170,7 +170,6 @@ def jobs(_: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     warehouse = _option("--warehouse", required=True, help="folder of the warehouse")
     lake = _option("--lake", required=True, help="folder of the lake, the parent of raw/")
-    since = _option("--since", type=date.fromisoformat, help="only list lake folders from this date on")
     strict = _option("--strict", action="store_true", help="stop at a malformed line instead of quarantining it")
     limit = _option("--latency-limit", type=float, default=LATENCY_LIMIT_SECONDS, help="seconds (default: %(default)s)")
     export_dir = _option("--export-dir", help="folder for CSV exports (default: exports/ in the warehouse)")
@@ -186,13 +185,13 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("land", land, topics, lake).add_argument("--lines-per-file", type=int, default=LINES_PER_FILE)
-    whole_run = command("run", run, lake, warehouse, since, strict, limit, export_dir)
+    whole_run = command("run", run, lake, warehouse, strict, limit, export_dir)
     whole_run.add_argument("--incremental", action="store_true", help="refresh instead of build, test and export")
     whole_run.add_argument("--catalog", metavar="PREFIX", help="also publish the tables in the databases PREFIX_*")
     whole_run.add_argument(
         "--time-limit", type=_minutes, default=RunSettings.time_limit, help="minutes for which others are kept out"
     )
-    command("ingest", load, lake, warehouse, since, strict)
+    command("ingest", load, lake, warehouse, strict)
     command("build", build, warehouse)
     command("refresh", refresh, warehouse)
     command("export", export, warehouse, export_dir)
@@ -209,7 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command("compact-lake", pack_lake, lake, warehouse)
     command("unlock", unlock, warehouse)
-    command("expired", expired, warehouse).add_argument("--keep-commits", type=int, default=100)
+    command("expired", expired, warehouse)
     command("jobs", jobs)
     one_job = command("job", job, save, _option("--output", help="where a job that stores tables keeps them"))
     one_job.add_argument("name", choices=all_jobs(), metavar="name")
@@ -263,7 +262,7 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _lake(args: argparse.Namespace) -> FolderLake:
-    return FolderLake(build_session(), args.lake, getattr(args, "since", None) or date.min)
+    return FolderLake(build_session(), args.lake)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Have a join broadcast these ``count`` narrow rows if they are few, and otherwise leave it to Spark."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which may pile up on one key, to a ``dimension`` of any size. Null keys never match.

@@ -1,38 +1,61 @@
-"""Stored tables that take small batches of changes without being rewritten as a whole."""
+"""Upserts into partitioned Parquet tables, at a cost that follows the batch.
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+Only the stored rows of the batch's keys are ranked or aggregated again. The other rows of their partitions are
+copied without a shuffle, and all other partitions are left alone.
+
+A batch that was stopped is simply merged again. Keeping the latest version or replacing a key's rows can be
+repeated as it is. Where a merge adds up, each row notes the batch that it last took in, and ignores a repeat.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.operators.latest import latest_per_key
-from changelake.operators.lookup import matching
-from changelake.sources.warehouse import Transaction
+from changelake.operators.lookup import broadcast_if_small, matching
+from changelake.session import small_frame
+from changelake.sources.warehouse import PART, STAGED, Warehouse
 
-# Together these give every range of a 32-bit serial id a part of its own. Larger ids wrap around.
 MAX_PARTS = 4096
-IDS_PER_PART = 1 << 20
+LAST_BATCH = "last_batch"
 
 type Transform = Callable[[DataFrame], DataFrame]
 
 
-class Rewrite(NamedTuple):
-    """All rows of the parts that a merge touched, before and after it, and the stored ``parts`` that it replaced."""
+@dataclass(frozen=True)
+class Batch:
+    """One batch of a job. It has the same ``number`` when it is repeated after a stop."""
 
-    before: DataFrame
-    after: DataFrame
-    parts: Collection[str]
+    warehouse: Warehouse
+    number: int
+    scratch: str
 
-    def signed(self) -> DataFrame:
-        """Both with a ``sign`` of -1 and 1, so that a signed sum tells by how much the merge moved a total."""
-        return self.before.withColumn("sign", F.lit(-1)).unionByName(self.after.withColumn("sign", F.lit(1)))
+
+# Works one batch of changes into stored tables.
+type Merge = Callable[[Batch, DataFrame], object]
 
 
-def id_ranges(column: str, width: int = IDS_PER_PART) -> str:
-    """Keeps neighbouring ids together. Ids are serial and recent rows change most, so a batch touches few parts."""
-    return f"{column} div {width}"
+@contextmanager
+def next_batch(warehouse: Warehouse, job: str, number: int | None = None) -> Iterator[Batch]:
+    """The batch after the job's last finished one, or that of the given number. It is finished when the block is."""
+    if number is None:
+        number = warehouse.progress(job).get(LAST_BATCH, -1) + 1
+    with warehouse.folder.scratch(STAGED) as scratch:
+        yield Batch(warehouse, number, warehouse.folder / scratch)
+        warehouse.note_progress(job, **{LAST_BATCH: number})
+
+
+def id_ranges(column: str) -> str:
+    """Keeps neighbouring ids together. Ids are serial and recent rows change most, so a batch touches few ranges.
+
+    Their number and their width both grow with the square root of the ids: a million make 32 ranges of up to
+    64,000, and ten billion about 3,000 of up to 6.4 million.
+    """
+    return f"floor(sqrt(abs(double({column}))) / 32)"
 
 
 def day_ranges(column: str, days: int = 1) -> str:
@@ -42,60 +65,110 @@ def day_ranges(column: str, days: int = 1) -> str:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table stored in parts. ``split_by`` is a whole-number SQL expression on the keys.
+    """A table partitioned by ``split_by``, a whole-number SQL expression on the keys that must never change.
 
-    Changing ``split_by`` would leave stored rows in the wrong part, so it takes a new table.
+    Its methods only work out an ``Update``; nothing is written until that is stored.
     """
 
     name: str
     keys: tuple[str, ...]
     split_by: str
 
-    def fold(self, transaction: Transaction, changes: DataFrame, combine: Transform) -> Rewrite:
-        """Put ``changes`` with the stored rows, and keep what ``combine`` makes of them."""
-        return self._rewrite(transaction, changes, changes, lambda stored: combine(stored.unionByName(changes)))
+    @property
+    def part(self) -> Column:
+        return F.expr(f"coalesce(pmod({self.split_by}, {MAX_PARTS}), 0)")
 
-    def keep_latest(self, transaction: Transaction, changes: DataFrame, order: Sequence[str]) -> Rewrite:
-        """Keep each key's greatest version. Deletes stay as rows, so that a late change cannot undo them."""
-        return self.fold(transaction, changes, lambda rows: latest_per_key(rows, self.keys, order))
+    def is_stored(self, warehouse: Warehouse) -> bool:
+        return bool(warehouse.folder.glob(f"{self.name}.parquet/{PART}=*"))
 
-    def add(self, transaction: Transaction, deltas: DataFrame, keep: Column) -> Rewrite:
-        """Add ``deltas`` to the key's stored columns, and remove keys whose new totals fail ``keep``."""
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in deltas.dtypes if name not in self.keys]
-        return self.fold(transaction, deltas, lambda rows: rows.groupBy(*self.keys).agg(*sums).where(keep))
+    def upsert(self, batch: Batch, rows: DataFrame, replacing: DataFrame | None = None) -> "Update":
+        """``rows`` take the place of the stored rows of their keys, or of the wider set of keys in ``replacing``.
 
-    def insert_new(self, transaction: Transaction, rows: DataFrame) -> Rewrite:
-        """Add those of ``rows`` whose key is not stored yet."""
-
-        def extend(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(matching(rows, stored.select(*self.keys), "left_anti"))
+        At most ``MAX_PARTS`` partition numbers are collected.
+        """
+        warehouse, keys = batch.warehouse, (rows if replacing is None else replacing).select(*self.keys)
+        stored = set(warehouse.folder.glob(f"{self.name}.parquet/{PART}=*"))
+        counts = dict(keys.groupBy(self.part).count().collect()) if stored else {}
+        touched = sorted(stored & {f"{self.name}.parquet/{PART}={part}" for part in counts})
+        paths, spark = [warehouse.folder / name for name in touched], warehouse.spark
+        around = spark.read.schema(rows.schema).parquet(*paths) if paths else small_frame(spark, [], rows.schema)
+        keys = broadcast_if_small(keys, sum(counts.values())) if stored else keys
+        return Update(self, batch, keys, matching(around, keys), rows, around, touched, bool(stored) and not counts)
+
+    def fold(self, batch: Batch, changes: DataFrame, combine: Transform) -> "Update":
+        """Keep what ``combine`` makes of ``changes`` and their keys' stored rows. A repeat must not alter that."""
+        update = self.upsert(batch, changes)
+        return replace(update, after=combine(update.before.unionByName(changes)))
+
+    def keep_latest(self, batch: Batch, changes: DataFrame, order: Sequence[str]) -> "Update":
+        """Keep each key's greatest version. Deletes stay as rows, so that a late change cannot undo them."""
+        return self.fold(batch, changes, lambda rows: latest_per_key(rows, self.keys, order))
 
-        return self._rewrite(transaction, rows, rows, extend)
+    def insert_new(self, batch: Batch, rows: DataFrame) -> "Update":
+        """Add those of ``rows`` whose key is not stored yet."""
+        update = self.upsert(batch, rows)
+        new = matching(rows, update.before.select(*self.keys), "left_anti")
+        return replace(update, after=update.before.unionByName(new))
+
+    def accumulate(self, batch: Batch, changes: DataFrame, combine: Transform) -> "Update":
+        """``fold`` for a ``combine`` that adds up, and keeps a row for every key. No key takes a batch in twice."""
+        number = F.lit(batch.number).cast("bigint")
+        update = self.upsert(batch, changes.withColumn(LAST_BATCH, number))
+        new = matching(changes, update.before.where(F.col(LAST_BATCH) == number).select(*self.keys), "left_anti")
+        combined = combine(update.before.drop(LAST_BATCH).unionByName(new))
+        return replace(update, after=combined.withColumn(LAST_BATCH, number))
+
+    def add(self, batch: Batch, deltas: DataFrame) -> "Update":
+        """Add ``deltas`` to their keys' stored columns."""
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in deltas.dtypes if name not in self.keys]
+        return self.accumulate(batch, deltas, lambda rows: rows.groupBy(*self.keys).agg(*sums))
 
-    def upsert(self, transaction: Transaction, rows: DataFrame, replacing: DataFrame | None = None) -> Rewrite:
-        """Add ``rows`` in place of the stored rows of their keys, or of the wider set of keys in ``replacing``."""
-        keys = (rows if replacing is None else replacing).select(*self.keys)
 
-        def swap(stored: DataFrame) -> DataFrame:
-            return matching(stored, keys, "left_anti").unionByName(rows)
+@dataclass(frozen=True)
+class Update:
+    """The rows of a batch's ``keys`` ``before`` and ``after`` it, and all stored rows of the ``touched`` partitions.
 
-        return self._rewrite(transaction, keys, rows, swap)
+    Store the updates that are derived from this one first: once it is stored, a repeat finds no difference.
+    """
 
-    def replace_parts(self, transaction: Transaction, rows: DataFrame, parts: Collection[str]) -> DataFrame:
-        """Store ``rows`` in place of ``parts``, which must include every stored part that they fall in."""
-        return transaction.replace_parts(self.name, rows, self._part(), parts)
+    table: KeyedTable
+    batch: Batch
+    keys: DataFrame
+    before: DataFrame
+    after: DataFrame
+    around: DataFrame
+    touched: Sequence[str]
+    is_idle: bool
 
-    def _rewrite(self, transaction: Transaction, keys: DataFrame, like: DataFrame, new_rows: Transform) -> Rewrite:
-        """Replace the parts that ``keys`` fall in with ``new_rows`` of their stored rows.
+    def signed(self) -> DataFrame:
+        """Old and new rows with a ``sign`` of -1 and 1, so that a signed sum tells by how much a total moves."""
+        return self.before.withColumn("sign", F.lit(-1)).unionByName(self.after.withColumn("sign", F.lit(1)))
 
-        ``like`` has the table's columns. At most ``MAX_PARTS`` part numbers are collected.
-        """
-        has_rows = bool(transaction.table(self.name).parts)
-        parts = {str(part) for (part,) in keys.select(self._part()).distinct().collect()} if has_rows else set()
-        before = transaction.read_parts(self.name, like.schema, parts)
-        if has_rows and not parts:
-            return Rewrite(before, before, parts)
-        return Rewrite(before, self.replace_parts(transaction, new_rows(before), parts), parts)
-
-    def _part(self) -> Column:
-        return F.expr(f"coalesce(pmod({self.split_by}, {MAX_PARTS}), 0)")
+    def moves(self, *columns: str) -> DataFrame:
+        """Keys, ``columns`` and ``sign`` of the old and new rows, except where those columns stay the same."""
+        return self.signed().groupBy(*self.table.keys, *columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+
+    def pinned(self) -> Self:
+        """Compute old and new rows once, in the batch's scratch folder, for an update that others are derived from."""
+        if self.is_idle:
+            return replace(self, keys=self.around.select(*self.table.keys), before=self.around, after=self.around)
+        signed, path = self.signed(), f"{self.batch.scratch}/{self.table.name}"
+        signed.write.parquet(path)
+        rows = signed.sparkSession.read.schema(signed.schema).parquet(path)
+        before, after = (rows.where(F.col("sign") == sign).drop("sign") for sign in (-1, 1))
+        return replace(self, keys=rows.select(*self.table.keys), before=before, after=after)
+
+    def store(self) -> None:
+        if self.is_idle:
+            return
+        warehouse, name = self.batch.warehouse, self.table.name
+        old_files = {partition: warehouse.folder.glob(f"{partition}/*.parquet") for partition in self.touched}
+        others = matching(self.around, self.keys, "left_anti").withColumn(PART, self.table.part)
+        changed = self.after.withColumn(PART, self.table.part).hint("rebalance", PART)
+        warehouse.overwrite_parts(name, others.unionByName(changed))
+
+        # Spark passes over a partition that has no rows left, and readers need some file to learn the columns from.
+        emptied = [partition for partition, files in old_files.items() if files and warehouse.folder.exists(files[0])]
+        for partition in emptied if self.table.is_stored(warehouse) else [f"{PART}=0"]:
+            nothing = small_frame(warehouse.spark, [], self.around.schema)
+            warehouse.write_partition(name, partition.rpartition("/")[2], nothing)

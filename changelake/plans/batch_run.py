@@ -19,7 +19,7 @@ from changelake.plans.models.export import EXPORTS, export_marts
 from changelake.plans.models.marts import DAILY_SALES
 from changelake.plans.models.refresh import refresh_sales_marts
 from changelake.plans.quality.gate import enforce, run_gate
-from changelake.plans.quality.results import Result, commit_results
+from changelake.plans.quality.results import Result, store_results
 from changelake.plans.quality.suite import require_passed, run_suite
 from changelake.session import small_frame
 from changelake.sources.dataset import LOGS, open_warehouse, read_lake
@@ -112,9 +112,8 @@ def run_batch(
         report.run("gate", lambda: enforce(run_gate(warehouse, settings.latency_limit_seconds)), always=True)
         if settings.catalog_prefix:
             report.run("publish", lambda: publish(warehouse, settings.catalog_prefix), always=True)
-        with warehouse.transaction() as transaction:
-            entries = small_frame(spark, [(report.run_ts, *stage) for stage in report.stages], STAGE_SCHEMA)
-            transaction.append(STAGE_LOG, entries.coalesce(1))
+        entries = small_frame(spark, [(report.run_ts, *stage) for stage in report.stages], STAGE_SCHEMA)
+        warehouse.append(STAGE_LOG, entries.coalesce(1))
     return report
 
 
@@ -122,7 +121,7 @@ def _build(build: Build, run_ts: datetime) -> None:
     """After a failed build the results file lists the models instead of tests, so the gate names the broken ones."""
     if build.run().missing:
         results = [Result(f"model.warehouse.{name}", status) for name, status in build.statuses.items()]
-        commit_results(build.warehouse.begin(), run_ts, results)
+        store_results(build.warehouse, run_ts, results)
     build.require_complete()
 
 

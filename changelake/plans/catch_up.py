@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.plans.ingest.load import ingest
-from changelake.plans.models.build import Build
+from changelake.plans.models.build import build_marts
 from changelake.plans.models.marts import PRODUCT_SALES
 from changelake.sources.dataset import LOGS, open_warehouse, read_lake, stream_table
 from changelake.sources.lake import FolderLake, Lake
@@ -12,7 +12,7 @@ from changelake.streaming.landing import Landing
 from changelake.tables import INGEST_LOG, TOPIC_RECORDS
 
 
-def catch_up(records: DataFrame, archive: Lake, lake_dir: str, warehouse: Warehouse) -> Build:
+def catch_up(records: DataFrame, archive: Lake, lake_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Land the records that wait, load all unloaded files of ``archive`` and ``lake_dir``, and rebuild the marts.
 
     The new files are named after all in the archive, whatever the clock says, so they load after them.
@@ -20,11 +20,11 @@ def catch_up(records: DataFrame, archive: Lake, lake_dir: str, warehouse: Wareho
     spark = warehouse.spark
     Landing(spark, lake_dir, after=archive.last_written_at()).start(records, every=None).awaitTermination()
     ingest(archive + FolderLake(spark, lake_dir), warehouse)
-    return Build(warehouse).run().require_complete()
+    return build_marts(warehouse)
 
 
 def topics_to_product_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Catch up on everything outstanding in the topics and the lake; returns the product mart."""
     warehouse = open_warehouse(spark, data_dir, output, INGEST_LOG, *LOGS)
     records = stream_table(spark, data_dir, TOPIC_RECORDS)
-    return catch_up(records, read_lake(spark, data_dir), warehouse.folder / "lake", warehouse).models[PRODUCT_SALES]
+    return catch_up(records, read_lake(spark, data_dir), warehouse.folder / "lake", warehouse)[PRODUCT_SALES]

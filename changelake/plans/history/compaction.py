@@ -9,10 +9,10 @@ from changelake.errors import VerificationError
 from changelake.functions.per_table import stack_tables
 from changelake.functions.times import epoch_millis
 from changelake.operators.latest import latest_per_key
-from changelake.plans.ingest.load import LAST_SEQ, last_seq, stored_log
+from changelake.plans.ingest.load import INGEST, finish_upkeep, last_seq, stored_log
 from changelake.session import in_parallel
 from changelake.sources.dataset import LOGS, open_warehouse
-from changelake.sources.warehouse import Warehouse
+from changelake.sources.warehouse import BASE_PARTITION, STAGED, Warehouse
 from changelake.tables import SOURCE_TABLES, VERSION_ORDER, SourceTable
 
 
@@ -48,16 +48,24 @@ def verify_same_state(original: DataFrame, shrunk: DataFrame, table: SourceTable
 
 
 def compact_logs(warehouse: Warehouse, horizon: datetime) -> None:
-    """Compact the five logs side by side. They are published together, and only if all of them verify."""
-    with warehouse.transaction() as transaction:
-        # The row with the greatest number may be dropped, and its number must not be used again.
-        transaction.progress[LAST_SEQ] = last_seq(warehouse)
+    """Compact the five logs side by side, each into one partition. They are published only if all of them verify.
+
+    Verified logs are noted first, so the next ingest finishes a compaction that was stopped while it moved them in.
+    """
+    finish_upkeep(warehouse)
+    # This also notes the greatest number, which must not be used again even if its row is dropped.
+    finished = F.col("__seq") <= last_seq(warehouse)
+    with warehouse.folder.scratch(STAGED) as scratch:
+        draft = Warehouse(warehouse.spark, warehouse.folder / scratch)
 
         def compact(table: SourceTable) -> None:
-            log = stored_log(warehouse, table)
-            verify_same_state(log, transaction.replace(table.log, compacted(log, table.key, horizon)), table)
+            log = stored_log(warehouse, table).where(finished)
+            shrunk = draft.write_partition(table.log, BASE_PARTITION, compacted(log, table.key, horizon))
+            verify_same_state(log, shrunk, table)
 
         in_parallel(warehouse.spark, compact, SOURCE_TABLES)
+        warehouse.note_progress(INGEST, compacted=scratch)
+        finish_upkeep(warehouse)
 
 
 def compact_change_log(

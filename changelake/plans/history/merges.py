@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.envelope import change_rows
-from changelake.operators.latest import live
-from changelake.operators.lookup import matching
-from changelake.operators.merge import KeyedTable, id_ranges
+from changelake.operators.latest import latest_per_key, live
+from changelake.operators.merge import Batch, KeyedTable, Merge, id_ranges, next_batch
 from changelake.operators.periods import attribute_periods
 from changelake.session import cached
 from changelake.sources.dataset import open_output, read_lake, read_table
 from changelake.sources.lake import Lake, lake_events
-from changelake.sources.warehouse import Merge, Transaction, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.tables import INGEST_LOG, ORDERS, USERS, SourceTable
 
 # Within a millisecond, log rows come first, by their number; then lines of new files, by name and line.
@@ -20,7 +19,7 @@ ARRIVAL_ORDER = ("__ts_ms", "__file", "__place")
 CURRENT_ORDERS = KeyedTable("orders_current", ("order_id",), id_ranges("order_id"))
 
 # A change that altered nothing can matter later, when a late one lands just before it. So all are kept.
-USER_CHANGES = KeyedTable("user_changes", ("user_id", "__ts_ms"), id_ranges("user_id"))
+USER_CHANGES = KeyedTable("user_changes", ("user_id",), id_ranges("user_id"))
 USER_HISTORY = KeyedTable("users_history", ("user_id",), id_ranges("user_id"))
 USER_ATTRIBUTES = ("email", "full_name")
 
@@ -36,29 +35,30 @@ def pending_changes(lake: Lake, ingest_log: DataFrame, table: SourceTable) -> Da
     return change_rows(events, table, F.col("object_name").alias("__file"), F.col("line_no").alias("__place"))
 
 
-def merge_orders(transaction: Transaction, changes: DataFrame) -> None:
+def merge_orders(batch: Batch, changes: DataFrame) -> None:
     """Apply inserts, updates and deletes. An older change never overwrites a newer one or revives a deleted order."""
-    CURRENT_ORDERS.keep_latest(transaction, changes.dropna(subset="order_id"), ARRIVAL_ORDER)
+    CURRENT_ORDERS.keep_latest(batch, changes.dropna(subset="order_id"), ARRIVAL_ORDER).store()
 
 
-def merge_users(transaction: Transaction, changes: DataFrame) -> None:
+def merge_users(batch: Batch, changes: DataFrame) -> None:
     """Work ``changes`` into the history of their users, where a late one may split a closed period."""
-    placed = changes.dropna(subset=USER_CHANGES.keys).select("user_id", *USER_ATTRIBUTES, "__deleted", *ARRIVAL_ORDER)
-    users = placed.select("user_id").distinct()
-    stored = USER_CHANGES.keep_latest(transaction, placed, ARRIVAL_ORDER).after
-    periods = attribute_periods(matching(stored, users), "user_id", USER_ATTRIBUTES, ARRIVAL_ORDER, sized_by=stored)
-    USER_HISTORY.upsert(transaction, periods, replacing=users)
+    moment = ["user_id", "__ts_ms"]
+    placed = changes.dropna(subset=moment).select("user_id", *USER_ATTRIBUTES, "__deleted", *ARRIVAL_ORDER)
+    users = USER_CHANGES.fold(batch, placed, lambda rows: latest_per_key(rows, moment, ARRIVAL_ORDER)).pinned()
+    periods = attribute_periods(users.after, "user_id", USER_ATTRIBUTES, ARRIVAL_ORDER)
+    USER_HISTORY.upsert(batch, periods, replacing=users.keys).store()
+    users.store()
 
 
 def _catch_up(warehouse: Warehouse, data_dir: str, table: SourceTable, target: KeyedTable, merge: Merge) -> DataFrame:
     """Build ``target`` from the table's log unless it is stored, merge the pending files, and read it back."""
     spark = warehouse.spark
-    if target.name not in warehouse.tables:
-        with warehouse.transaction() as transaction:
-            merge(transaction, logged_changes(read_table(spark, data_dir, table.log)))
+    if not warehouse.progress(target.name):
+        with next_batch(warehouse, target.name) as batch:
+            merge(batch, logged_changes(read_table(spark, data_dir, table.log)))
     pending = pending_changes(read_lake(spark, data_dir), read_table(spark, data_dir, INGEST_LOG), table)
-    with cached(pending), warehouse.transaction() as transaction:
-        merge(transaction, pending)
+    with cached(pending), next_batch(warehouse, target.name) as batch:
+        merge(batch, pending)
     return warehouse.read(target.name)
 
 

@@ -3,8 +3,9 @@
 Rows are numbered without gaps in ``__seq``: by table, then file name, then line. Only the files'
 row counts are summed up in order; each row then adds its place in its file to the file's start.
 
-The logs, the register of loaded files, the quarantine, the latency log and the last number used are
-published in one commit, so every file is loaded exactly once wherever a run is stopped.
+Each run has a partition ``run_no=<n>`` in the logs, the quarantine and the register of loaded files. Its number
+is only used up once all of them are written, so the run after a stop writes the same partitions again, and every
+file is loaded exactly once.
 """
 
 import logging
@@ -14,24 +15,24 @@ from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from changelake.errors import MalformedLineError
-from changelake.functions.envelope import EVENT, MALFORMED, change_rows, is_event, is_rejected
+from changelake.functions.envelope import MALFORMED, change_rows, is_event, is_rejected
 from changelake.functions.per_table import for_own_table, union_all
-from changelake.functions.times import time_literal, utc_now
+from changelake.functions.times import EPOCH, micros, time_literal, utc_now
+from changelake.operators.lookup import broadcast_if_small
 from changelake.operators.timeline import with_offsets
 from changelake.plans.ingest.latency import latency_rows
-from changelake.session import cached, in_parallel
-from changelake.sources.lake import LAKE_DIR, Lake, parse_lines, rejected_lines
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.session import cached, side_by_side, small_frame
+from changelake.sources.lake import INGEST, Lake, parse_lines, rejected_lines
+from changelake.sources.warehouse import BASE_PARTITION, Warehouse
 from changelake.tables import INGEST_LOG, LATENCY_LOG, QUARANTINE, SCHEMAS, SOURCE_TABLES, SourceTable
 
 logger = logging.getLogger(__name__)
 
-# What ingest notes in the warehouse's progress: the last number given, and how many runs and rebuilds there were.
-LAST_SEQ, INGEST_RUNS, LOG_GENERATION = "last_seq", "ingest_runs", "log_generation"
+LOADED_TABLES = (*(table.log for table in SOURCE_TABLES), INGEST_LOG, QUARANTINE)
 
 
 class LinePlace(NamedTuple):
@@ -41,10 +42,10 @@ class LinePlace(NamedTuple):
 
 @dataclass
 class Load:
-    """What a run wrote. None of it is visible until ``transaction`` is committed."""
+    """What a run wrote. It numbers its rows on from ``seq_before``."""
 
-    transaction: Transaction
     run_no: int
+    seq_before: int
     file_count: int = 0
     row_counts: dict[str, int] = field(default_factory=dict)
     written: dict[str, DataFrame] = field(default_factory=dict)
@@ -61,12 +62,24 @@ def stored_register(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(INGEST_LOG, f"{SCHEMAS[INGEST_LOG]}, table_name string, rows_loaded bigint, run_no int")
 
 
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """The ingest log without the entries of a run that was stopped before it ended."""
+    return stored_register(warehouse).where(F.zeroifnull("run_no") <= warehouse.progress(INGEST).get("runs", 0))
+
+
 def last_seq(warehouse: Warehouse) -> int:
-    """The greatest number given to a row so far. The logs are only searched until a run has noted it."""
-    if LAST_SEQ in warehouse.progress:
-        return warehouse.progress[LAST_SEQ]
-    logs = [warehouse.read(table.log).select("__seq") for table in SOURCE_TABLES if table.log in warehouse.tables]
-    return (union_all(logs).agg(F.max("__seq")).first()[0] or 0) if logs else 0
+    """The greatest number that finished runs have given to a row. The logs are only searched until it is noted."""
+    if "last_seq" not in (progress := warehouse.progress(INGEST)):
+        logs = [warehouse.read(table.log).select("__seq") for table in SOURCE_TABLES if warehouse.paths(table.log)]
+        progress["last_seq"] = (union_all(logs).agg(F.max("__seq")).first()[0] or 0) if logs else 0
+        warehouse.note_progress(INGEST, **progress)
+    return progress["last_seq"]
+
+
+def log_latency_of(warehouse: Warehouse, events: DataFrame, run_ts: datetime) -> DataFrame:
+    """Store how long ``events`` had waited at ``run_ts``, in place of what was logged for that time."""
+    rows = latency_rows(events.withColumn("run_ts", time_literal(run_ts)))
+    return warehouse.write_partition(LATENCY_LOG, f"run_micros={micros(run_ts - EPOCH)}", rows)
 
 
 def ingest(
@@ -78,9 +91,10 @@ def ingest(
     before that one and raises ``MalformedLineError``. The next run starts again at that file.
     Replays of old files should not ``log_latency``, or the gate takes them for a backlog.
     """
-    load = prepare_load(lake.pending(warehouse.read(INGEST_LOG)), warehouse.begin(), run_ts, strict, log_latency)
-    load.transaction.progress[LAKE_DIR] = lake.location
-    load.transaction.commit()
+    finish_upkeep(warehouse)
+    load = write_load(lake.pending(loaded_files(warehouse)), warehouse, run_ts, strict, log_latency)
+    reached = load.seq_before + sum(load.row_counts.values())
+    warehouse.note_progress(INGEST, runs=load.run_no, last_seq=reached, lake_dir=lake.location)
     logger.info("loaded %d files, rows per table: %s", load.file_count, load.row_counts)
     if load.stopped_at:
         raise MalformedLineError(*load.stopped_at)
@@ -90,27 +104,29 @@ def ingest(
 def rebuild(lake: Lake, warehouse: Warehouse) -> Load:
     """Replace the logs, the ingest log and the quarantine with all that the lake still holds, numbered from 1.
 
-    Readers see the old tables until the new ones are complete. No latency is logged: reloaded changes are not late.
+    The next ingest finishes a rebuild that was stopped. No latency is logged: reloaded changes are not late.
     """
-    with warehouse.transaction() as transaction:
-        transaction.clear(*[table.log for table in SOURCE_TABLES], INGEST_LOG, QUARANTINE)
-        transaction.progress |= {LAST_SEQ: 0, LAKE_DIR: lake.location}
-        transaction.progress[LOG_GENERATION] = warehouse.progress.get(LOG_GENERATION, 0) + 1
-        return prepare_load(lake.objects(), transaction, log_latency=False)
+    warehouse.note_progress(INGEST, discarding=True)
+    return ingest(lake, warehouse, log_latency=False)
 
 
-def prepare_load(
+def write_load(
     objects: DataFrame,
-    transaction: Transaction,
+    warehouse: Warehouse,
     run_ts: datetime | None = None,
     strict: bool = False,
     log_latency: bool = True,
+    record_files: bool = True,
 ) -> Load:
-    """Write all that loading ``objects`` adds to the warehouse, and leave the commit to the caller."""
-    load = Load(transaction, run_no=transaction.warehouse.progress.get(INGEST_RUNS, 0) + 1)
-    transaction.progress[INGEST_RUNS] = load.run_no
-    run_time = time_literal(run_ts or utc_now())
-    with cached(_numbered_lines(objects)) as lines:
+    """Write the next run's partitions from ``objects``, the register last, and let the caller end the run."""
+    load = Load(warehouse.progress(INGEST).get("runs", 0) + 1, last_seq(warehouse))
+    spark, run_ts, partition = warehouse.spark, run_ts or utc_now(), f"run_no={load.run_no}"
+    for name in LOADED_TABLES:
+        # A stopped attempt may have had rows for a table that gets none now.
+        if warehouse.folder.exists(f"{name}.parquet/{partition}"):
+            warehouse.write_partition(name, partition, small_frame(spark, [], SCHEMAS[name]))
+
+    with cached(_parsed_lines(objects)) as lines:
         if strict:
             lines, load.stopped_at = _up_to_first_malformed(lines)
         tallies = _tally(lines)
@@ -119,28 +135,51 @@ def prepare_load(
         load.file_count = sum(tally.files for tally in tallies)
         load.row_counts = {tally.table_name: tally.events for tally in tallies if tally.events}
 
-        register = transaction.append(INGEST_LOG, _register_entries(lines, load, run_time))
-        events = lines.where(is_event())
-        loaded_tables = [table for table in SOURCE_TABLES if table.name in load.row_counts]
-        outputs = {table.log: partial(_log_rows, events, register, table) for table in loaded_tables}
-        if any(tally.rejects for tally in tallies):
-            outputs[QUARANTINE] = partial(rejected_lines, lines)
-        if log_latency and loaded_tables:
-            outputs[LATENCY_LOG] = partial(latency_rows, events.withColumn("run_ts", run_time))
-        written = in_parallel(objects.sparkSession, lambda name: transaction.append(name, outputs[name]()), outputs)
-        load.written = {INGEST_LOG: register, **dict(zip(outputs, written, strict=True))}
+        with cached(_laid_out_files(lines, load)) as files:
+            events = lines.where(is_event())
+            starts = broadcast_if_small(files, load.file_count + sum(tally.others for tally in tallies))
+
+            def write_log(table: SourceTable) -> DataFrame:
+                return warehouse.write_partition(table.log, partition, _log_rows(events, starts, table))
+
+            writes = {table.log: partial(write_log, table) for table in SOURCE_TABLES if table.name in load.row_counts}
+            if any(tally.rejects for tally in tallies):
+                writes[QUARANTINE] = lambda: warehouse.write_partition(QUARANTINE, partition, rejected_lines(lines))
+            if log_latency and load.row_counts:
+                writes[LATENCY_LOG] = lambda: log_latency_of(warehouse, events, run_ts)
+            load.written = dict(zip(writes, side_by_side(spark, *writes.values()), strict=True))
+            if record_files:
+                entries = files.drop("other_lines").withColumn("loaded_at", time_literal(run_ts))
+                warehouse.write_partition(INGEST_LOG, partition, entries)
     return load
 
 
-def _numbered_lines(objects: DataFrame) -> DataFrame:
-    """Parsed lines, where ``event_no`` counts the events of each file. Only rejected lines keep their text."""
-    in_file = "partition by object_name order by line_no rows unbounded preceding"
-    return (
-        parse_lines(objects)
-        .withColumn("line", F.when(is_rejected(), F.col("line")))
-        .select("table_name", "object_name", "line_no", "kind", "image", "op", "ts_ms", "line")
-        .withColumn("event_no", F.expr(f"count_if(kind = '{EVENT}') over ({in_file})"))
-    )
+def finish_upkeep(warehouse: Warehouse) -> None:
+    """Do the renames that a compaction or a rebuild has noted, as far as they are not done yet."""
+    progress = warehouse.progress(INGEST)
+    if draft := progress.get("compacted"):
+        for folder in warehouse.folder.glob(f"{draft}/*.parquet"):
+            name = folder.rpartition("/")[2]
+            warehouse.set_aside(name.removesuffix(".parquet"))
+            warehouse.folder.move(folder, name)
+        warehouse.note_progress(INGEST, compacted=None)
+    if progress.get("discarding"):
+        _discard_logs(warehouse)
+
+
+def _discard_logs(warehouse: Warehouse) -> None:
+    for name in LOADED_TABLES:
+        warehouse.set_aside(name)
+        if warehouse.paths(name):
+            warehouse.write_partition(name, BASE_PARTITION, small_frame(warehouse.spark, [], SCHEMAS[name]))
+    generation = warehouse.progress(INGEST).get("generation", 0) + 1
+    warehouse.note_progress(INGEST, discarding=False, generation=generation, last_seq=0)
+
+
+def _parsed_lines(objects: DataFrame) -> DataFrame:
+    """Only rejected lines keep their text."""
+    lines = parse_lines(objects).withColumn("line", F.when(is_rejected(), F.col("line")))
+    return lines.select("table_name", "object_name", "line_no", "kind", "image", "op", "ts_ms", "line")
 
 
 def _up_to_first_malformed(lines: DataFrame) -> tuple[DataFrame, LinePlace | None]:
@@ -156,35 +195,24 @@ def _up_to_first_malformed(lines: DataFrame) -> tuple[DataFrame, LinePlace | Non
 
 def _tally(lines: DataFrame) -> list[Row]:
     """One row for each of the five tables that has new files. Even an empty file has a first line."""
-    counts = {"files": F.col("line_no") == 1, "events": is_event(), "rejects": is_rejected()}
+    counts = {"files": F.col("line_no") == 1, "events": is_event(), "others": ~is_event(), "rejects": is_rejected()}
     return lines.groupBy("table_name").agg(*[F.count_if(what).alias(name) for name, what in counts.items()]).collect()
 
 
-def _reserve_numbers(load: Load) -> dict[SourceTable, int]:
-    """Advance the stored sequence by the run's rows, and return the number that each table counts on from."""
-    transaction = load.transaction
-    last = transaction.progress[LAST_SEQ] if LAST_SEQ in transaction.progress else last_seq(transaction.warehouse)
-    *starts, end = accumulate((load.row_counts.get(table.name, 0) for table in SOURCE_TABLES), initial=last)
-    transaction.progress[LAST_SEQ] = end
-    return dict(zip(SOURCE_TABLES, starts, strict=True))
-
-
-def _register_entries(lines: DataFrame, load: Load, run_time: Column) -> DataFrame:
-    """One entry per file, also for those without rows. Its rows are numbered on from ``seq_before``."""
-    starts = _reserve_numbers(load)
-    files = lines.groupBy("table_name", "object_name").agg(F.count_if(is_event()).alias("rows_loaded"))
-    laid_out = with_offsets(files, ["table_name"], ["object_name"], load.file_count, rows_before=F.col("rows_loaded"))
-    return laid_out.select(
-        "object_name",
-        run_time.alias("loaded_at"),
-        "table_name",
-        "rows_loaded",
-        F.lit(load.run_no).alias("run_no"),
-        (for_own_table(lambda table: F.lit(starts[table])) + F.col("rows_before")).alias("seq_before"),
+def _laid_out_files(lines: DataFrame, load: Load) -> DataFrame:
+    """Every file, also one without rows: the number that its rows count on from, and its lines that are no events."""
+    counts = (load.row_counts.get(table.name, 0) for table in SOURCE_TABLES)
+    starts = dict(zip(SOURCE_TABLES, accumulate(counts, initial=load.seq_before), strict=False))
+    files = lines.groupBy("table_name", "object_name").agg(
+        F.count_if(is_event()).alias("rows_loaded"),
+        F.collect_list(F.when(~is_event(), F.col("line_no"))).alias("other_lines"),
     )
+    laid_out = with_offsets(files, ["table_name"], ["object_name"], load.file_count, seq_before=F.col("rows_loaded"))
+    return laid_out.withColumn("seq_before", for_own_table(lambda table: F.lit(starts[table])) + F.col("seq_before"))
 
 
-def _log_rows(events: DataFrame, register: DataFrame, table: SourceTable) -> DataFrame:
-    own = f"table_name = '{table.name}'"
-    placed = events.where(own).join(register.where(own).select("object_name", "seq_before"), "object_name")
-    return change_rows(placed, table, F.expr("seq_before + event_no as __seq"), F.expr("object_name as __object"))
+def _log_rows(events: DataFrame, files: DataFrame, table: SourceTable) -> DataFrame:
+    """An event's place in its file is its line less the other lines before it, so events need no sorting."""
+    placed = events.where(F.col("table_name") == table.name).join(files, ["table_name", "object_name"])
+    seq = F.expr("seq_before + line_no - size(filter(other_lines, other -> other < line_no)) as __seq")
+    return change_rows(placed, table, seq, F.expr("object_name as __object"))

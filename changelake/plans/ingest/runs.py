@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from changelake.errors import MalformedLineError
 from changelake.functions.per_table import stack_tables
 from changelake.functions.times import time_literal
-from changelake.plans.ingest.latency import latency_rows
-from changelake.plans.ingest.load import ingest, prepare_load, rebuild, stored_log, stored_register
+from changelake.plans.ingest.load import (
+    ingest,
+    loaded_files,
+    log_latency_of,
+    rebuild,
+    stored_log,
+    stored_register,
+    write_load,
+)
 from changelake.session import cached, small_frame, work_folder
 from changelake.sources.dataset import LOGS, open_output, open_warehouse, read_lake
 from changelake.sources.lake import lake_events
@@ -68,7 +75,7 @@ def ingest_lake_to_raw(spark: SparkSession, data_dir: str, output: str | None =
 def ingest_strict_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest strictly, stopping at the first malformed line; returns what became of every pending file."""
     lake, warehouse = read_lake(spark, data_dir), open_warehouse(spark, data_dir, output, INGEST_LOG)
-    pending = lake.pending(warehouse.read(INGEST_LOG)).select("object_name", "table_name")
+    pending = lake.pending(loaded_files(warehouse)).select("object_name", "table_name")
     failed_object = None
     try:
         ingest(lake, warehouse, strict=True)
@@ -104,7 +111,7 @@ def ingest_restart_after_stop(
     for number, lake in enumerate(lakes, start=1):
         if number == interrupted_run:
             stopped = open_warehouse(spark, data_dir, root, INGEST_LOG)
-            prepare_load(lake.pending(stopped.read(INGEST_LOG)), stopped.begin(), log_latency=False)
+            write_load(lake.pending(loaded_files(stopped)), stopped, log_latency=False, record_files=False)
         warehouse = open_warehouse(spark, data_dir, root, INGEST_LOG)
         ingest(lake, warehouse, log_latency=False)
     changes = loaded_changes(warehouse).join(stored_register(warehouse), ["table_name", "object_name"])
@@ -140,7 +147,6 @@ def ingest_latency_log(
     logged = warehouse.read(LATENCY_LOG).where(F.col("run_ts") == time_literal(run_ts))
     if not logged.isEmpty():
         return logged
-    events = lake_events(read_lake(spark, data_dir).pending(warehouse.read(INGEST_LOG)))
-    waiting = events.select(time_literal(run_ts).alias("run_ts"), "table_name", "ts_ms")
-    with cached(waiting), warehouse.transaction() as transaction:
-        return transaction.append(LATENCY_LOG, latency_rows(waiting))
+    events = lake_events(read_lake(spark, data_dir).pending(loaded_files(warehouse)))
+    with cached(events.select("table_name", "ts_ms")) as waiting:
+        return log_latency_of(warehouse, waiting, run_ts)

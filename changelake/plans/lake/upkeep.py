@@ -9,7 +9,7 @@ from changelake.operators.timeline import with_offsets
 from changelake.session import cached
 from changelake.sources.dataset import open_output, read_lake, read_table
 from changelake.sources.lake import Lake, parse_lines, rejected_lines
-from changelake.sources.warehouse import Warehouse
+from changelake.sources.warehouse import STAGED, Warehouse
 from changelake.tables import INGEST_LOG
 
 COMPACTED_LAKE = "compacted_lake"
@@ -57,7 +57,7 @@ def compact_lake(lake: Lake, warehouse: Warehouse, segment_bytes: int = SEGMENT_
     ``line_no`` numbers a folder's lines in their order of arrival. The result replaces the last one
     only if it has exactly as many lines per folder as the originals, which are left in place.
     """
-    with cached(measure_files(lake)) as files, warehouse.transaction() as transaction:
+    with cached(measure_files(lake)) as files, warehouse.folder.scratch(STAGED) as scratch:
         starts = with_offsets(
             files, FOLDER, ["object_name"], lines_before=F.col("line_count"), bytes_before=F.col("byte_count")
         ).select("object_name", "lines_before", F.expr(f"bytes_before div {segment_bytes:d}").alias("segment"))
@@ -69,9 +69,11 @@ def compact_lake(lake: Lake, warehouse: Warehouse, segment_bytes: int = SEGMENT_
             .select(*FOLDER, "segment", (F.col("lines_before") + F.col("place") + 1).alias("line_no"), "line")
             .sortWithinPartitions(*FOLDER, "segment", "line_no")
         )
-        written = transaction.replace(COMPACTED_LAKE, lines, partition_by=[*FOLDER, "segment"])
-        verify_line_counts(files, written)
-    return written.drop("segment")
+        draft = Warehouse(warehouse.spark, warehouse.folder / scratch)
+        verify_line_counts(files, draft.replace(COMPACTED_LAKE, lines, partition_by=[*FOLDER, "segment"]))
+        warehouse.set_aside(COMPACTED_LAKE)
+        warehouse.folder.move(f"{scratch}/{COMPACTED_LAKE}.parquet", f"{COMPACTED_LAKE}.parquet")
+    return warehouse.read(COMPACTED_LAKE, lines.schema).drop("segment")
 
 
 def verify_line_counts(files: DataFrame, compacted: DataFrame) -> None:

@@ -4,7 +4,7 @@ Logs, views and marts are all published to the session's SQL under their names.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -18,9 +18,9 @@ from changelake.functions.money import exact, sum_or_zero
 from changelake.functions.per_table import union_all
 from changelake.plans.models import marts
 from changelake.plans.models.staging import staging_view
-from changelake.session import cached, in_parallel
+from changelake.session import cached, in_parallel, small_frame
 from changelake.sources.dataset import LOGS, open_warehouse
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.tables import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, SOURCE_TABLES, USERS, SourceTable
 
 logger = logging.getLogger(__name__)
@@ -44,16 +44,25 @@ MARTS = (
     Mart(marts.USER_SUMMARY, marts.user_summary, (USERS.view, ORDERS.view), "lifetime_value"),
 )
 
+# The columns of staging that marts and data tests read.
+MODEL_COLUMNS = {
+    USERS: ("user_id", "email", "full_name"),
+    PRODUCTS: ("product_id", "sku", "name", "category"),
+    INVENTORY: ("product_id", "quantity"),
+    ORDERS: ("order_id", "user_id", "status", "total_amount", "created_at"),
+    ORDER_ITEMS: ("order_item_id", "order_id", "product_id", "quantity", "unit_price"),
+}
+
 
 class Build:
     """One build of all models. ``models`` holds those that were built, ``statuses`` how each one ended.
 
-    A model that fails holds back only the models that need it. Inside a ``with`` block the staging views
-    are cached, so that marts and data tests together rank each log once.
+    A model that fails holds back only the models that need it. Inside a ``with`` block the ``MODEL_COLUMNS``
+    of the ``shared`` staging views are cached, so that marts and data tests together rank each log once.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, shared: Collection[SourceTable] = SOURCE_TABLES):
+        self.warehouse, self._shared = warehouse, shared
         self.models: dict[str, DataFrame] = {}
         self.statuses: dict[str, str] = {}
         self._caches: ExitStack | None = None
@@ -66,11 +75,13 @@ class Build:
         self._caches.close()
 
     def run(self) -> Self:
-        """Publish the staging views, then rewrite the marts side by side and switch to them in one commit."""
+        """Publish the staging views, then rewrite the marts side by side."""
         for table in SOURCE_TABLES:
             self._add(table.view, partial(self._staging_view, table))
-        with self.warehouse.transaction() as transaction:
-            in_parallel(self.warehouse.spark, partial(self._add_mart, transaction), MARTS)
+            if self._caches and table in self._shared and table.view in self.models:
+                needed = self.models[table.view].select(*MODEL_COLUMNS[table])
+                self.models[table.view] = self._caches.enter_context(cached(needed))
+        in_parallel(self.warehouse.spark, self._add_mart, MARTS)
         return self
 
     @property
@@ -85,13 +96,12 @@ class Build:
     def _staging_view(self, table: SourceTable) -> DataFrame:
         log = self.warehouse.read(table.log)
         log.createOrReplaceTempView(table.log)
-        view = staging_view(log, table)
-        return self._caches.enter_context(cached(view)) if self._caches else view
+        return staging_view(log, table)
 
-    def _add_mart(self, transaction: Transaction, mart: Mart) -> None:
+    def _add_mart(self, mart: Mart) -> None:
         if all(name in self.models for name in mart.inputs):
             views = [self.models[name] for name in mart.inputs]
-            self._add(mart.name, lambda: transaction.replace(mart.name, mart.define(*views)))
+            self._add(mart.name, lambda: self.warehouse.replace(mart.name, mart.define(*views)))
         else:
             self.statuses[mart.name] = SKIPPED
 
@@ -107,6 +117,13 @@ class Build:
             self.statuses[name] = SUCCESS
 
 
+def build_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Rebuild the three marts, or raise. Only orders feed more than one of them."""
+    with Build(warehouse, shared=[ORDERS]) as build:
+        models = build.run().require_complete().models
+    return {mart.name: models[mart.name] for mart in MARTS}
+
+
 def describe_models(build: Build) -> DataFrame:
     """Each model's kind and number of rows, and each mart's total revenue."""
 
@@ -125,4 +142,6 @@ def describe_models(build: Build) -> DataFrame:
 
 def build_warehouse_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the five staging views and three marts, and report what each holds."""
-    return describe_models(Build(open_warehouse(spark, data_dir, output, *LOGS)).run().require_complete())
+    with Build(open_warehouse(spark, data_dir, output, *LOGS)) as build:
+        described = describe_models(build.run().require_complete())
+        return small_frame(spark, described.collect(), described.schema)

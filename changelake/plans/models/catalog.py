@@ -1,15 +1,15 @@
 """Publishing a warehouse in Spark's catalog, so that any SQL client of the metastore can read it.
 
-Each table becomes a view over the Parquet folders that make it up now. Nothing is copied, and a view is
-swapped in one step, so dashboards never see a half-built mart. Publish again after every run.
+Each table gets a permanent name for its fixed path. Nothing is copied, and the names follow all later runs, so
+publishing is only needed again when there are new tables.
 """
 
 import logging
 
 from changelake.plans.models.build import MARTS
-from changelake.session import as_struct, in_parallel
-from changelake.sources.warehouse import StoredTable, Warehouse
-from changelake.tables import SCHEMAS, SOURCE_TABLES, VERSION_ORDER, SourceTable
+from changelake.session import in_parallel
+from changelake.sources.warehouse import Warehouse
+from changelake.tables import SOURCE_TABLES, VERSION_ORDER, SourceTable
 
 logger = logging.getLogger(__name__)
 
@@ -44,12 +44,10 @@ def _layer_of(name: str) -> str:
 
 
 def _select_stored(warehouse: Warehouse, name: str) -> str:
-    """Known tables show their documented columns only, since borrowed rows have no others."""
-    table = warehouse.tables.get(name, StoredTable(""))
-    types = {field.name: field.dataType.simpleString() for field in as_struct(SCHEMAS.get(name, table.schema))}
-    own_folders = warehouse.folder / ("{" + ",".join(table.folders()) + "}") if table.folders() else None
+    """Known tables show their documented columns only, since the rows that they started from have no others."""
+    types = dict(warehouse.read(name).dtypes)
     columns = ", ".join(f"cast(`{column}` as {kind}) as `{column}`" for column, kind in types.items())
-    selects = [f"select {columns} from parquet.`{path}`" for path in (*table.borrowed, own_folders) if path]
+    selects = [f"select {columns} from parquet.`{path}`" for path in warehouse.paths(name)]
     nulls = ", ".join(f"cast(null as {kind}) as `{column}`" for column, kind in types.items())
     return " union all ".join(selects) or f"select {nulls} where false"
 

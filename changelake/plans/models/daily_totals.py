@@ -9,48 +9,51 @@ from pyspark.sql import functions as F
 from changelake.functions.money import exact, sum_or_zero
 from changelake.functions.times import epoch_millis
 from changelake.operators.latest import live
-from changelake.operators.merge import KeyedTable, Rewrite, day_ranges, id_ranges
-from changelake.plans.models.marts import with_average_order
-from changelake.session import cached
+from changelake.operators.merge import Batch, KeyedTable, Update, day_ranges, id_ranges, next_batch
+from changelake.plans.models.marts import DAILY_SALES, with_average_order
+from changelake.session import cached, materialize
 from changelake.sources.dataset import open_output, read_table
-from changelake.sources.warehouse import Transaction, Warehouse
 from changelake.tables import ORDERS, VERSION_ORDER
 
 # What each order adds to the mart now, so that a newer version can take it back.
 ORDER_SHARES = KeyedTable("order_shares", ("order_id",), id_ranges("order_id"))
-DAILY_TOTALS = KeyedTable("daily_totals", ("order_date",), day_ranges("order_date", days=32))
+DAILY_TOTALS = KeyedTable("daily_totals", ("order_date",), day_ranges("order_date"))
+DAILY_MART = KeyedTable(DAILY_SALES, DAILY_TOTALS.keys, DAILY_TOTALS.split_by)
+DAILY_REFRESH = "daily_refresh"
 
 
-def apply_order_changes(transaction: Transaction, changes: DataFrame, order: Sequence[str] = VERSION_ORDER) -> Rewrite:
-    """Move the stored totals of the days that ``changes`` affect, and remove days left without orders.
+def apply_order_changes(batch: Batch, changes: DataFrame, order: Sequence[str] = VERSION_ORDER) -> Update:
+    """Upsert the days that ``changes`` affect into the stored mart, and remove days left without orders.
 
     A change that is older than the stored version, or the same, moves nothing, so batches may be late or repeated.
     """
-    shares = live(changes).selectExpr("order_id", "date(created_at) as order_date", "total_amount", *order)
+    versions = live(changes).selectExpr("order_id", "date(created_at) as order_date", "total_amount", *order)
+    shares = ORDER_SHARES.keep_latest(batch, versions, order).pinned()
     sign = F.col("sign")
     deltas = (
-        ORDER_SHARES.keep_latest(transaction, shares, order)
-        .signed()
+        shares.moves("order_date", "total_amount")
         .groupBy("order_date")
         .agg(
             F.sum(sign).alias("row_count"),
             sum_or_zero(F.when(F.col("order_id").isNotNull(), sign)).alias("order_count"),
             sum_or_zero(F.when(F.col("total_amount").isNotNull(), sign)).alias("amount_count"),
-            sum_or_zero(exact("total_amount") * sign).alias("revenue"),
+            sum_or_zero(exact("total_amount") * sign.cast("int")).alias("revenue"),
         )
-        .where("row_count <> 0 or order_count <> 0 or amount_count <> 0 or revenue <> 0")
     )
     with cached(deltas):
-        return DAILY_TOTALS.add(transaction, deltas, keep=F.col("row_count") > 0)
+        totals = DAILY_TOTALS.add(batch, deltas).pinned()
+    for update in (DAILY_MART.upsert(batch, as_daily_sales(totals.after), replacing=totals.keys), totals, shares):
+        update.store()
+    return totals
 
 
-def stored_daily_sales(warehouse: Warehouse) -> DataFrame:
-    """The maintained totals as the daily sales mart, equal to a full rebuild."""
-    totals = warehouse.read(DAILY_TOTALS.name)
-    return with_average_order(totals.withColumn("revenue", F.when(F.col("amount_count") > 0, F.col("revenue"))))
+def as_daily_sales(totals: DataFrame) -> DataFrame:
+    """Running totals as rows of the daily sales mart, equal to a full rebuild's."""
+    revenue = F.when(F.col("amount_count") > 0, F.col("revenue"))
+    return with_average_order(totals.where("row_count > 0").withColumn("revenue", revenue))
 
 
-def moved_days(refresh: Rewrite) -> DataFrame:
+def moved_days(refresh: Update) -> DataFrame:
     """Old and new figures of the days whose count or revenue a refresh changed."""
     old, new = F.col("sign") < 0, F.col("sign") > 0
     return (
@@ -77,8 +80,10 @@ def refresh_daily_sales_incremental(
     log = read_table(spark, data_dir, ORDERS.log)
     is_new = F.col("__ts_ms") >= epoch_millis(new_since)
     warehouse = open_output(spark, output)
-    if DAILY_TOTALS.name not in warehouse.tables:
-        with warehouse.transaction() as transaction:
-            apply_order_changes(transaction, log.where(~is_new | F.col("__ts_ms").isNull()))
-    with warehouse.transaction() as transaction:
-        return moved_days(apply_order_changes(transaction, log.where(is_new)))
+    if not warehouse.progress(DAILY_REFRESH):
+        for table in (DAILY_MART, DAILY_TOTALS, ORDER_SHARES):
+            warehouse.set_aside(table.name)
+        with next_batch(warehouse, DAILY_REFRESH) as batch:
+            apply_order_changes(batch, log.where(~is_new | F.col("__ts_ms").isNull()))
+    with next_batch(warehouse, DAILY_REFRESH) as batch:
+        return materialize(moved_days(apply_order_changes(batch, log.where(is_new))))

@@ -1,7 +1,7 @@
 """CSV exports of the marts, for dashboards that cannot read the warehouse.
 
-The folder ``current`` has one subfolder per mart. A new export is written beside it and takes its place
-only once it is complete; the one before is kept under ``replaced``.
+The files are always ``current/<mart>/<mart>-00000.csv`` and so on. A new export is staged, becomes ``next`` once
+it is complete, and then takes the place of ``current``. So wherever a run stops, one of the two is a whole export.
 """
 
 from collections.abc import Mapping
@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.times import utc_now
-from changelake.plans.models.build import Build
+from changelake.plans.models.build import build_marts
 from changelake.plans.models.marts import DAILY_SALES, PRODUCT_SALES, USER_SUMMARY
 from changelake.session import in_parallel
 from changelake.sources.csv_files import read_csv, write_csv
 from changelake.sources.dataset import LOGS, open_warehouse
 from changelake.sources.files import Folder
+from changelake.sources.warehouse import REPLACED, STAGED
 
 EXPORTS = "exports"
-CURRENT = "current"
+CURRENT, NEXT = "current", "next"
 
 
 def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], export_dir: str) -> str:
@@ -28,27 +29,37 @@ def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], export_dir
         PRODUCT_SALES: [F.desc_nulls_last("revenue"), F.asc("product_id")],
         USER_SUMMARY: [F.asc_nulls_last("user_id")],
     }
-    folder, stamp = Folder(spark, export_dir), f"{utc_now():%Y%m%d_%H%M%S_%f}"
+    folder = Folder(spark, export_dir)
+    _promote_next(folder)
+    with folder.scratch(STAGED) as scratch:
 
-    def write(name: str) -> None:
-        write_csv(marts[name].orderBy(*row_order[name]), folder / f"drafts/{stamp}/{name}")
+        def write(mart: str) -> None:
+            write_csv(marts[mart].orderBy(*row_order[mart]), folder / f"{scratch}/{mart}")
+            for number, file in enumerate(folder.glob(f"{scratch}/{mart}/part-*.csv")):
+                folder.move(file, f"{scratch}/{NEXT}/{mart}/{mart}-{number:05d}.csv")
 
-    in_parallel(spark, write, row_order)
-    if folder.exists(CURRENT):
-        folder.move(CURRENT, f"replaced/{stamp}")
-    folder.move(f"drafts/{stamp}", CURRENT)
+        in_parallel(spark, write, row_order)
+        folder.move(f"{scratch}/{NEXT}", NEXT)
+    _promote_next(folder)
     return folder / CURRENT
 
 
 def current_export(spark: SparkSession, export_dir: str) -> str | None:
-    """The folder of the last complete export, if there is one."""
+    """The folder of a complete export, if there ever was one."""
     folder = Folder(spark, export_dir)
-    return folder / CURRENT if folder.exists(CURRENT) else None
+    return next((folder / name for name in (CURRENT, NEXT) if folder.exists(name)), None)
+
+
+def _promote_next(folder: Folder) -> None:
+    if folder.exists(NEXT):
+        if folder.exists(CURRENT):
+            folder.move(CURRENT, f"{REPLACED}/{utc_now():%Y%m%d_%H%M%S_%f}")
+        folder.move(NEXT, CURRENT)
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the marts and export them as CSV; returns the customer mart as read back from its files."""
     warehouse = open_warehouse(spark, data_dir, output, *LOGS)
-    models = Build(warehouse).run().require_complete().models
-    export = export_marts(spark, models, warehouse.folder / EXPORTS)
-    return read_csv(spark, f"{export}/{USER_SUMMARY}", models[USER_SUMMARY].schema)
+    marts = build_marts(warehouse)
+    export = export_marts(spark, marts, warehouse.folder / EXPORTS)
+    return read_csv(spark, f"{export}/{USER_SUMMARY}", marts[USER_SUMMARY].schema)

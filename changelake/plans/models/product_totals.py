@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from changelake.functions.money import item_amount, sum_or_zero
 from changelake.functions.per_table import union_all
 from changelake.operators.latest import live
-from changelake.operators.merge import KeyedTable, Rewrite, id_ranges
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.operators.merge import Batch, KeyedTable, id_ranges
+from changelake.plans.models.marts import PRODUCT_SALES
+from changelake.session import cached
 from changelake.tables import INVENTORY, ORDER_ITEMS, PRODUCTS, VERSION_ORDER
 
 PRODUCT_SOURCES = (ORDER_ITEMS, PRODUCTS, INVENTORY)
@@ -18,53 +19,50 @@ ITEM_SHARES = KeyedTable("item_shares", ("order_item_id",), id_ranges("order_ite
 ORDER_LINES = KeyedTable("order_lines", ("order_id", "product_id"), id_ranges("order_id"))
 # Per product its running totals and its newest details and stock, whichever of them have arrived.
 PRODUCT_TOTALS = KeyedTable("product_totals", ("product_id",), id_ranges("product_id"))
+PRODUCT_MART = KeyedTable(PRODUCT_SALES, PRODUCT_TOTALS.keys, PRODUCT_TOTALS.split_by)
 COUNTERS = ("item_count", "order_count", "quantity_count", "units_sold", "amount_count")
 REVENUE_TYPE = "decimal(38,2)"
 
 
-def apply_product_changes(
-    transaction: Transaction, items: DataFrame, products: DataFrame, inventory: DataFrame
-) -> None:
-    """Move each product's totals by what new rows of the three logs change. They may be late or repeated.
+def apply_product_changes(batch: Batch, items: DataFrame, products: DataFrame, inventory: DataFrame) -> None:
+    """Upsert the products that new rows of the three logs affect into the stored mart. They may be late or repeated.
 
     Only the differences are added up, so the older items of a best seller are never read again.
     """
-    shares = live(items).select("order_item_id", "order_id", "product_id", "quantity", "unit_price", *VERSION_ORDER)
-    changed_items = ITEM_SHARES.keep_latest(transaction, shares, VERSION_ORDER)
-    changed_lines = ORDER_LINES.add(transaction, _line_deltas(changed_items), keep=F.col("items") > 0)
-    updates = [
-        _sales_deltas(changed_items),
-        changed_lines.signed().groupBy("product_id").agg(F.sum("sign").alias("order_count")).where("order_count <> 0"),
-        live(products).select("product_id", F.struct(*VERSION_ORDER, "sku", "name", "category").alias("details")),
-        live(inventory).select("product_id", F.struct(*VERSION_ORDER, "quantity").alias("stock")),
-    ]
-    PRODUCT_TOTALS.fold(transaction, union_all(updates).dropna(subset="product_id"), _per_product)
+    facts = ("order_id", "product_id", "quantity", "unit_price")
+    versions = live(items).select("order_item_id", *facts, *VERSION_ORDER)
+    shares = ITEM_SHARES.keep_latest(batch, versions, VERSION_ORDER).pinned()
+    with cached(shares.moves(*facts)) as moves:
+        linked = moves.dropna(subset=ORDER_LINES.keys).select(*ORDER_LINES.keys, F.col("sign").alias("items"))
+        lines = ORDER_LINES.add(batch, linked).pinned()
+        updates = [
+            _sales_deltas(moves),
+            lines.signed().where("items > 0").select("product_id", F.col("sign").cast("bigint").alias("order_count")),
+            live(products).select("product_id", F.struct(*VERSION_ORDER, "sku", "name", "category").alias("details")),
+            live(inventory).select("product_id", F.struct(*VERSION_ORDER, "quantity").alias("stock")),
+        ]
+        with cached(_per_product(union_all(updates).dropna(subset="product_id"))) as deltas:
+            totals = PRODUCT_TOTALS.accumulate(batch, deltas, _per_product).pinned()
+    mart = PRODUCT_MART.upsert(batch, as_product_sales(totals.after), replacing=totals.keys)
+    for update in (mart, totals, lines, shares):
+        update.store()
 
 
-def stored_product_sales(warehouse: Warehouse) -> DataFrame:
-    """The maintained totals as the product mart, equal to a full rebuild: the products that are both known and sold."""
-    return (
-        warehouse.read(PRODUCT_TOTALS.name)
-        .where("details is not null and item_count > 0")
-        .select(
-            "product_id",
-            "details.sku",
-            F.col("details.name").alias("product_name"),
-            "details.category",
-            "order_count",
-            F.when(F.col("quantity_count") > 0, F.col("units_sold")).alias("units_sold"),
-            F.when(F.col("amount_count") > 0, F.col("revenue").cast("double")).alias("revenue"),
-            F.col("stock.quantity").alias("current_stock"),
-        )
+def as_product_sales(totals: DataFrame) -> DataFrame:
+    """Running totals as rows of the product mart, equal to a full rebuild's: the products both known and sold."""
+    return totals.where("details is not null and item_count > 0").select(
+        "product_id",
+        "details.sku",
+        F.col("details.name").alias("product_name"),
+        "details.category",
+        "order_count",
+        F.when(F.col("quantity_count") > 0, F.col("units_sold")).alias("units_sold"),
+        F.when(F.col("amount_count") > 0, F.col("revenue").cast("double")).alias("revenue"),
+        F.col("stock.quantity").alias("current_stock"),
     )
 
 
-def _line_deltas(items: Rewrite) -> DataFrame:
-    linked = items.signed().dropna(subset=ORDER_LINES.keys)
-    return linked.groupBy(*ORDER_LINES.keys).agg(F.sum("sign").alias("items")).where("items <> 0")
-
-
-def _sales_deltas(items: Rewrite) -> DataFrame:
+def _sales_deltas(moves: DataFrame) -> DataFrame:
     """Sums come with counts of their terms, so that a sum whose terms are all gone can be null again."""
     sign = F.col("sign")
     deltas = {
@@ -72,10 +70,9 @@ def _sales_deltas(items: Rewrite) -> DataFrame:
         "quantity_count": F.when(F.col("quantity").isNotNull(), sign),
         "units_sold": F.col("quantity") * sign,
         "amount_count": F.when(item_amount().isNotNull(), sign),
-        "revenue": item_amount() * sign,
+        "revenue": item_amount() * sign.cast("int"),
     }
-    sums = items.signed().groupBy("product_id").agg(*[sum_or_zero(delta).alias(name) for name, delta in deltas.items()])
-    return sums.where(" or ".join(f"{name} <> 0" for name in deltas))
+    return moves.select("product_id", *[delta.alias(name) for name, delta in deltas.items()])
 
 
 def _per_product(rows: DataFrame) -> DataFrame:

@@ -7,61 +7,65 @@ Then ingest and refresh at that pace, and leave the full run with its tests and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.plans.ingest.load import LOG_GENERATION, ingest, last_seq
-from changelake.plans.models.daily_totals import DAILY_TOTALS, ORDER_SHARES, apply_order_changes, stored_daily_sales
-from changelake.plans.models.marts import DAILY_SALES, PRODUCT_SALES
-from changelake.plans.models.product_totals import (
-    ITEM_SHARES,
-    ORDER_LINES,
-    PRODUCT_SOURCES,
-    PRODUCT_TOTALS,
-    apply_product_changes,
-    stored_product_sales,
-)
+from changelake.operators.merge import next_batch
+from changelake.plans.ingest.load import INGEST, ingest, last_seq
+from changelake.plans.models import daily_totals as daily
+from changelake.plans.models import product_totals as product
+from changelake.plans.models.marts import PRODUCT_SALES
 from changelake.session import side_by_side
 from changelake.sources.dataset import LOGS, open_warehouse, read_lake
-from changelake.sources.warehouse import Warehouse
+from changelake.sources.warehouse import PART, Warehouse
 from changelake.tables import INGEST_LOG, ORDERS, SourceTable
 
-REFRESHED_UP_TO = "refreshed_up_to"
-RUNNING_TOTALS = (ORDER_SHARES, DAILY_TOTALS, ITEM_SHARES, ORDER_LINES, PRODUCT_TOTALS)
+REFRESH = "refresh"
+SHARES = (daily.ORDER_SHARES, product.ITEM_SHARES, product.ORDER_LINES)
+MARTS_FROM_TOTALS = (
+    (daily.DAILY_MART, daily.DAILY_TOTALS, daily.as_daily_sales),
+    (product.PRODUCT_MART, product.PRODUCT_TOTALS, product.as_product_sales),
+)
 
 
 def refresh_sales_marts(warehouse: Warehouse) -> None:
-    """Bring the daily and the product mart up to date. They end up as a full build would leave them."""
-    update_totals(warehouse)
-    with warehouse.transaction() as transaction:
-        transaction.replace(DAILY_SALES, stored_daily_sales(warehouse))
-        transaction.replace(PRODUCT_SALES, stored_product_sales(warehouse))
+    """Bring the daily and the product mart up to date. They end up as a full build would leave them.
 
+    The range of log rows is noted before it is worked in, so a refresh that was stopped is finished with the
+    same rows first. Rebuilt logs are read from their start.
+    """
+    generation, newest = warehouse.progress(INGEST).get("generation", 0), last_seq(warehouse)
+    if warehouse.progress(REFRESH).get("generation") != generation:
+        for table in (*SHARES, *(totals for _, totals, _ in MARTS_FROM_TOTALS)):
+            warehouse.set_aside(table.name)
+        warehouse.note_progress(REFRESH, generation=generation, done=None, goal=newest)
+    while (progress := warehouse.progress(REFRESH))["done"] != newest:
+        goal = newest if progress["goal"] == progress["done"] else progress["goal"]
+        warehouse.note_progress(REFRESH, goal=goal)
+        _work_in(warehouse, progress["done"], goal)
+        warehouse.note_progress(REFRESH, done=goal)
 
-def update_totals(warehouse: Warehouse) -> None:
-    """Work the log rows since the last update into the running totals. Rebuilt logs are read from their start."""
-    position = {"generation": warehouse.progress.get(LOG_GENERATION, 0), "seq": last_seq(warehouse)}
-    done = warehouse.progress.get(REFRESHED_UP_TO, {})
-    if done == position:
-        return
-    carries_on = done.get("generation") == position["generation"]
 
+def _work_in(warehouse: Warehouse, after_seq: int | None, up_to_seq: int) -> None:
     def new_rows(table: SourceTable) -> DataFrame:
-        log = warehouse.read(table.log)
-        return log.where(F.col("__seq") > done["seq"]) if carries_on else log
+        log = warehouse.read(table.log).where(F.col("__seq") <= up_to_seq)
+        return log if after_seq is None else log.where(F.col("__seq") > after_seq)
 
-    with warehouse.transaction() as transaction:
-        if not carries_on:
-            transaction.clear(*[table.name for table in RUNNING_TOTALS])
+    # A full build writes a mart in one piece, while upserts need it in partitions.
+    for mart, totals, as_mart in MARTS_FROM_TOTALS:
+        if not totals.is_stored(warehouse):
+            warehouse.set_aside(mart.name)
+        elif not mart.is_stored(warehouse):
+            warehouse.replace(mart.name, as_mart(warehouse.read(totals.name)).withColumn(PART, mart.part), [PART])
+    with next_batch(warehouse, REFRESH, up_to_seq) as batch:
         side_by_side(
             warehouse.spark,
-            lambda: apply_order_changes(transaction, new_rows(ORDERS)),
-            lambda: apply_product_changes(transaction, *map(new_rows, PRODUCT_SOURCES)),
+            lambda: daily.apply_order_changes(batch, new_rows(ORDERS)),
+            lambda: product.apply_product_changes(batch, *map(new_rows, product.PRODUCT_SOURCES)),
         )
-        transaction.progress[REFRESHED_UP_TO] = position
 
 
 def incremental_batch_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the lake's new files and refresh both sales marts from those changes alone; returns the product mart."""
     warehouse = open_warehouse(spark, data_dir, output, INGEST_LOG, *LOGS)
-    update_totals(warehouse)
+    refresh_sales_marts(warehouse)
     ingest(read_lake(spark, data_dir), warehouse)
     refresh_sales_marts(warehouse)
     return warehouse.read(PRODUCT_SALES)

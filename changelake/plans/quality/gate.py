@@ -40,15 +40,17 @@ class Verdict(NamedTuple):
 
 def check_latency(latency_log: DataFrame, limit_seconds: float = LATENCY_LIMIT_SECONDS) -> Verdict:
     """Check the last run that loaded anything. Idle runs log nothing, so a breach stands until new data arrives."""
+    seconds = F.rint("max_latency_seconds").cast("bigint")
+    late = F.when(breaches(limit_seconds), F.struct("table_name", seconds))
     runs = latency_log.groupBy("run_ts").agg(
-        F.sort_array(F.collect_set(F.when(breaches(limit_seconds), F.col("table_name")))).alias("late_tables"),
-        F.rint(F.max("max_latency_seconds")).cast("bigint").alias("worst"),
+        F.sort_array(F.collect_set(late)).alias("late_tables"), F.max(seconds).alias("worst")
     )
     run = runs.orderBy(F.desc("run_ts")).first()
     if run is None:
         return Verdict(LATENCY_CHECK, PASSED, detail="no change has been loaded yet")
-    offenders = ", ".join(run.late_tables)
-    finding = f"over the limit of {limit_seconds:g} s: {offenders}" if offenders else f"all within {limit_seconds:g} s"
+    delays = dict(run.late_tables)
+    offenders, each = ", ".join(delays), ", ".join(f"{table} ({wait} s)" for table, wait in delays.items())
+    finding = f"over the limit of {limit_seconds:g} s: {each}" if delays else f"all within {limit_seconds:g} s"
     detail = f"{finding}; the longest wait was {run.worst} s"
     return Verdict(LATENCY_CHECK, FAILED if run.late_tables else PASSED, run.run_ts, offenders, run.worst, detail)
 
@@ -85,8 +87,7 @@ def run_gate(warehouse: Warehouse, limit_seconds: float = LATENCY_LIMIT_SECONDS)
     for verdict in verdicts:
         logger.info("%s: %s, %s", verdict.check_name, verdict.status, verdict.detail)
     entries = [(checked_at, *verdict) for verdict in verdicts]
-    with warehouse.transaction() as transaction:
-        transaction.append(CHECK_LOG, small_frame(warehouse.spark, entries, f"checked_at {TIME}, {VERDICT_SCHEMA}"))
+    warehouse.append(CHECK_LOG, small_frame(warehouse.spark, entries, f"checked_at {TIME}, {VERDICT_SCHEMA}"))
     return verdicts
 
 

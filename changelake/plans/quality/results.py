@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from changelake.functions.strict_json import with_parsed
 from changelake.session import small_frame
-from changelake.sources.warehouse import Transaction
+from changelake.sources.warehouse import Warehouse
 from changelake.tables import SCHEMAS, TEST_RUNS
 
 PASS, FAIL, ERROR = "pass", "fail", "error"
 TEST_ID_PREFIX = "test."
+RESULTS_FILE = "results/latest.json"
 
 
 class Result(NamedTuple):
@@ -29,15 +30,10 @@ class Result(NamedTuple):
     failures: int | None = None
 
 
-def commit_results(transaction: Transaction, run_ts: datetime, results: Iterable[Result]) -> str:
-    """Commit ``transaction`` together with the run's results, and return the path of their file."""
-    warehouse = transaction.warehouse
-    text = json.dumps({"results": [result._asdict() for result in results]})
-    transaction.append(TEST_RUNS, small_frame(warehouse.spark, [(run_ts, text)], SCHEMAS[TEST_RUNS]))
-    transaction.commit()
-    name = f"results/{warehouse.version:012d}.json"
-    warehouse.folder.create_text(name, text)
-    return warehouse.folder / name
+def store_results(warehouse: Warehouse, run_ts: datetime, results: Iterable[Result]) -> None:
+    content = {"results": [result._asdict() for result in results]}
+    warehouse.append(TEST_RUNS, small_frame(warehouse.spark, [(run_ts, json.dumps(content))], SCHEMAS[TEST_RUNS]))
+    warehouse.folder.write_marker(RESULTS_FILE, content)
 
 
 def is_failure(status: Column) -> Column:

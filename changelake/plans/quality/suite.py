@@ -6,15 +6,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.errors import DataTestError
-from changelake.functions.per_table import union_all
 from changelake.functions.times import utc_now
 from changelake.plans.models.build import Build
 from changelake.plans.quality import checks
-from changelake.plans.quality.results import ERROR, FAIL, PASS, TEST_ID_PREFIX, Result, commit_results
+from changelake.plans.quality.results import ERROR, FAIL, PASS, TEST_ID_PREFIX, Result, store_results
 from changelake.session import in_parallel, small_frame
 from changelake.sources.dataset import LOGS, open_warehouse
 from changelake.sources.warehouse import Warehouse
@@ -113,30 +112,22 @@ def run_suite(
         for column, rules in columns.items()
         for rule in rules
     ]
-    transaction = warehouse.begin()
 
-    def store_violations(test: DataTest) -> DataFrame | None:
+    def run(test: DataTest) -> Result:
         try:
             model, *others = (models[name] for name in (test.model, *test.rule.others))
-            return transaction.replace(test.table, test.rule.violations(model, test.column, *others))
+            violations, written = test.rule.violations(model, test.column, *others), Observation()
+            warehouse.replace(test.table, violations.observe(written, F.count("*").alias("rows")))
+            return test.result(written.get["rows"])
         except Exception:
             logger.exception("test %s could not run", test.name)
-            return None
+            return test.result(None)
 
-    stored = zip(tests, in_parallel(warehouse.spark, store_violations, tests), strict=True)
-    failures = _count_rows({test.name: violations for test, violations in stored if violations is not None})
-    results = {test: test.result(failures.get(test.name)) for test in tests}
-    commit_results(transaction, run_ts or utc_now(), results.values())
+    results = dict(zip(tests, in_parallel(warehouse.spark, run, tests), strict=True))
+    store_results(warehouse, run_ts or utc_now(), results.values())
     return results
 
 
-def _count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The sizes of several tables, from one query."""
-    labelled = [rows.select(F.lit(name).alias("name")) for name, rows in tables.items()]
-    counts = union_all(labelled).groupBy("name").count().collect() if labelled else []
-    return dict.fromkeys(tables, 0) | dict(counts)
-
-
 def require_passed(results: Mapping[DataTest, Result]) -> None:
     """Raise an error that names every test that failed or could not run."""
     if failed := [test.name for test, result in results.items() if result.status != PASS]:

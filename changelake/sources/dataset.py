@@ -10,8 +10,9 @@ again they carry on from it; given none they work in a fresh one.
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.session import spread, work_folder
-from changelake.sources.lake import LAKE_DIR, FolderLake, Lake
-from changelake.sources.warehouse import Warehouse
+from changelake.sources.files import Folder
+from changelake.sources.lake import INGEST, FolderLake, Lake
+from changelake.sources.warehouse import PROGRESS, Warehouse
 from changelake.tables import LAKE_OBJECTS, SCHEMAS, SOURCE_TABLES, TOPIC_RECORDS, SourceTable
 
 LOGS = tuple(table.log for table in SOURCE_TABLES)
@@ -31,7 +32,7 @@ def read_logs(spark: SparkSession, data_dir: str) -> dict[SourceTable, DataFrame
 def read_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A data folder's packed lake, or the files that a warehouse loads from."""
     source = _open_input(spark, data_dir)
-    if lake_dir := source.progress.get(LAKE_DIR):
+    if lake_dir := source.progress(INGEST).get("lake_dir"):
         return FolderLake(spark, lake_dir)
     return Lake(spread(source.read(LAKE_OBJECTS), "object_name"))
 
@@ -58,10 +59,8 @@ def open_warehouse(spark: SparkSession, data_dir: str, output: str | None, *tabl
 
 def _open_input(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse as it is, where a table never written is empty. Anything else has to be there as a file."""
-    source = Warehouse(spark, data_dir)
-    as_files = (LAKE_OBJECTS, TOPIC_RECORDS) if source.version else SCHEMAS
-    source.borrow({name: [_table_path(data_dir, name)] for name in as_files})
-    return source
+    required = (LAKE_OBJECTS, TOPIC_RECORDS) if Folder(spark, data_dir).exists(PROGRESS) else SCHEMAS
+    return Warehouse(spark, data_dir, required=required)
 
 
 def _table_path(data_dir: str, name: str) -> str:

@@ -1,11 +1,22 @@
 """Small file operations through the session's Hadoop file systems, so any path Spark can write works."""
 
+import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+FILE_STATUS = re.compile(r"\{path=(.*?); isDirectory=false; length=(\d+);.*?modification_time=(\d+);")
+
+
+class FileEntry(NamedTuple):
+    name: str
+    size: int
+    modified_ms: int
+
 
 class Folder:
     """A folder on any file system. All names are relative to it."""
@@ -23,52 +34,59 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self / name))
 
-    def size_of(self, name: str) -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._fs.getContentSummary(self._new_path(self / name)).getLength()
-
-    def file_count(self, name: str) -> int:
-        return self._fs.getContentSummary(self._new_path(self / name)).getFileCount()
-
     def glob(self, pattern: str) -> list[str]:
-        """Matching names in rising order, fetched from the JVM in one piece."""
+        """Matching names in rising order."""
         found = self._fs.globStatus(self._new_path(self / pattern))
-        if not found:
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.removeprefix(self / "") for path in joined.split("\n"))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found) if found else None
+        return sorted(path.removeprefix(self / "") for path in self._as_lines(paths).split("\n") if path)
+
+    def files(self, pattern: str) -> list[FileEntry]:
+        """Matching files in rising order, also the empty ones that Spark's readers pass over."""
+        statuses = FILE_STATUS.findall(self._as_lines(self._fs.globStatus(self._new_path(self / pattern))))
+        return sorted(FileEntry(path.removeprefix(self / ""), int(size), int(time)) for path, size, time in statuses)
 
-    def read_text(self, name: str) -> str:
+    def create(self, name: str, content: bytes) -> None:
+        """Create a file that appears whole or not at all. Raises ``FileExistsError`` rather than replace one."""
+        self.move(self._draft(content), name)
+
+    def read_marker(self, name: str) -> dict[str, Any]:
+        """The values in a small JSON file; none if it is missing."""
+        if not self.exists(name):
+            return {}
         stream = self._fs.open(self._new_path(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        self.create(name, text.encode())
+    def write_marker(self, name: str, values: Mapping[str, Any]) -> None:
+        """Give a small JSON file new content in one step."""
+        draft, target = self._new_path(self / self._draft(json.dumps(values).encode())), self._new_path(self / name)
+        options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._jvm.java.lang.reflect.Array.newInstance(options.OVERWRITE.getClass(), 1)
+        overwrite[0] = options.OVERWRITE
+        self._fs.mkdirs(target.getParent())
+        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, target, overwrite)
 
-    def create(self, name: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all. Raises ``FileExistsError`` rather than replace one."""
-        draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._new_path(self / draft), False)
+    @contextmanager
+    def holding(self, name: str, values: Mapping[str, Any]) -> Iterator[None]:
+        """Create a marker that must not exist yet, and remove it after the block if it is still this one."""
+        self.create(name, json.dumps(values).encode())
         try:
-            stream.write(content)
+            yield
         finally:
-            stream.close()
-        self.move(draft, name)
+            if self.read_marker(name) == values:
+                self._fs.delete(self._new_path(self / name), False)
 
     @contextmanager
     def scratch(self, parent: str) -> Iterator[str]:
-        """Make a subfolder of ``parent`` with a random name, and remove that subfolder after the block."""
+        """Make a subfolder of ``parent`` with a random name, and remove that subfolder once the block has succeeded."""
         name = f"{parent}/{uuid.uuid4().hex}"
         made = self._new_path(self / name)
         self._fs.mkdirs(made)
-        try:
-            yield name
-        finally:
-            self._fs.delete(made, True)
+        yield name
+        self._fs.delete(made, True)
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""
@@ -78,3 +96,16 @@ class Folder:
             if self._fs.exists(target):
                 raise FileExistsError(self / new_name)
             raise OSError(f"cannot move {self / name} to {self / new_name}")
+
+    def _draft(self, content: bytes) -> str:
+        name = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._new_path(self / name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return name
+
+    def _as_lines(self, java_array: Any) -> str:
+        """Fetches a whole array from the JVM in one call."""
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\n") if java_array else ""

@@ -1,29 +1,30 @@
 """The lake: JSON-lines files named ``raw/<table>/dt=<date>/<HHMMSS>_<micros>.jsonl`` by time of writing.
 
-Files are small: where landing has more lines than one file takes, that name is a folder of numbered
-files. Each file is read whole, which gives exact line numbers without a shuffle.
+Landing keeps files small. Each is read whole, which gives exact line numbers without a shuffle.
 """
 
 import operator
+import posixpath
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime
-from functools import reduce
+from datetime import datetime
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.envelope import is_event, is_rejected, open_envelopes, unpadded
-from changelake.functions.times import from_micros, time_literal
-from changelake.session import small_frame
-from changelake.sources.files import Folder
+from changelake.functions.times import from_micros, from_millis, time_literal
+from changelake.operators.lookup import BROADCAST_ROWS
+from changelake.session import materialize, small_frame
+from changelake.sources.files import FileEntry, Folder
 from changelake.tables import SOURCE_TABLES, SourceTable
 
-# Under this name a warehouse notes in its progress which lake folder it loads from.
-LAKE_DIR = "lake_dir"
+# The job whose progress tells, among other things, which lake folder a warehouse loads from.
+INGEST = "ingest"
 
 WRITE_TIME = "dt=%Y-%m-%d/%H%M%S_%f"
-FILE_NAMES = "{*.jsonl,part-*.txt}"
-FILE_COLUMNS = "path string, modificationTime timestamp, content binary"
+FILE_NAMES = "*.jsonl"
 
 
 def object_name(table_name: str, written_at: datetime) -> str:
@@ -66,32 +67,51 @@ class Lake:
         return self.all_objects().where(_in_folders_of(tables))
 
     def pending(self, ingest_log: DataFrame, tables: Iterable[SourceTable] = SOURCE_TABLES) -> DataFrame:
-        """The files not loaded yet. Files can appear long after the time in their name, so names decide, not times."""
-        return self.objects(tables).join(ingest_log, "object_name", "left_anti")
+        """The files not loaded yet. Files can appear long after the time in their name, so names decide, not times.
+
+        The names are compared alone, and pick their files out of the scan. Only a backlog too large to broadcast
+        takes a shuffle of contents.
+        """
+        objects = self.objects(tables)
+        names = objects.select("object_name").join(ingest_log, "object_name", "left_anti")
+        listed = names.limit(BROADCAST_ROWS + 1).toArrow()
+        if len(listed) > BROADCAST_ROWS:
+            return objects.join(materialize(names), "object_name", "left_semi")
+        return objects.join(F.broadcast(names.sparkSession.createDataFrame(listed)), "object_name", "left_semi")
 
 
 class FolderLake(Lake):
-    """A lake of real files, as they are when this object is made.
+    """A lake of real files, empty ones included, as they are when this object is made."""
 
-    ``since`` limits the listing to folders written on or after that date, which keeps frequent runs
-    on a long-lived lake cheap. Spark does not list files of zero bytes; they are seen once they have content.
-    """
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._folder = spark, Folder(spark, root)
+        self._files = self._folder.files(f"raw/*/dt=*/{FILE_NAMES}")
+        self.location = self._folder.path
 
-    def __init__(self, spark: SparkSession, root: str, since: date = date.min):
-        folder = Folder(spark, root)
-        self.location = folder.path
-        days = [folder / name for name in folder.glob("raw/*/dt=*") if name.rpartition("=")[2] >= since.isoformat()]
-        reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_NAMES, recursiveFileLookup=True)
-        self._files = reader.load(days) if days else small_frame(spark, [], FILE_COLUMNS)
-        super().__init__(_as_objects(self._files))
+    @cached_property
+    def _objects(self) -> DataFrame:
+        return self._read(self._files)
 
     def pending(self, ingest_log: DataFrame, tables: Iterable[SourceTable] = SOURCE_TABLES) -> DataFrame:
-        """Compares names first, so that files older than the oldest pending one are never opened."""
-        names = self._files.select(_name_in_lake().alias("object_name"), "modificationTime")
-        unloaded = names.where(_in_folders_of(tables)).join(ingest_log, "object_name", "left_anti")
-        oldest = unloaded.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
-        recent = self._files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-        return Lake(_as_objects(recent)).pending(ingest_log, tables)
+        """Compares the listing with the log, so that no loaded file is opened again."""
+        unloaded = self._listing(self._files).where(_in_folders_of(tables)).join(ingest_log, "object_name", "left_anti")
+        return Lake(self._read([FileEntry(*row) for row in unloaded.collect()])).all_objects()
+
+    def _listing(self, files: Sequence[FileEntry]) -> DataFrame:
+        return small_frame(self._spark, files, "object_name string, size bigint, modified_ms bigint")
+
+    def _read(self, files: Sequence[FileEntry]) -> DataFrame:
+        """These files as objects. A folder that is wanted whole is given to Spark by its own name."""
+        empty = self._listing([file for file in files if not file.size]).select(
+            "object_name", from_millis(F.col("modified_ms")).alias("uploaded_at"), F.lit("").alias("content")
+        )
+        filled = [file.name for file in files if file.size]
+        if not filled:
+            return empty
+        wanted, held = Counter(map(posixpath.dirname, filled)), Counter(posixpath.dirname(f.name) for f in self._files)
+        paths = {day if wanted[day := posixpath.dirname(name)] == held[day] else name for name in filled}
+        reader = self._spark.read.format("binaryFile").options(pathGlobFilter=FILE_NAMES, recursiveFileLookup=True)
+        return _as_objects(reader.load([self._folder / path for path in sorted(paths)])).unionByName(empty)
 
 
 def split_lines(objects: DataFrame) -> DataFrame:

@@ -1,267 +1,137 @@
-"""Named Parquet tables that change together or not at all.
+"""A folder of ordinary Parquet tables, each at the fixed path ``<name>.parquet``, which any reader can open.
 
-Overwriting a Parquet folder leaves nothing to read if the job stops midway, and appending to several
-loads some rows twice when the job is run again. So Spark writes every result into a new folder, and one
-small numbered file, a *commit*, then says which folders make up each table. Readers follow the newest.
-
-Nothing is ever overwritten or removed; ``Warehouse.expired_folders`` tells a retention job what can go.
+Spark's writers do all the storing. A job is safe against stops because it can be repeated: it writes the same
+partitions again, and only then notes in a small marker that it is done.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
-from itertools import islice
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from changelake.errors import ConcurrentRunError, MissingTableError
+from changelake.functions.per_table import union_all
 from changelake.functions.times import utc_now
 from changelake.session import as_struct, small_frame
 from changelake.sources.files import Folder
 from changelake.tables import SCHEMAS
 
-# The parts of a table that is not split by key: what stays as it is, and the appends that may still be packed.
-SETTLED, RECENT = "settled", "recent"
-MAX_RECENT_FOLDERS = 48
-SMALL_FOLDER_BYTES = 128 << 20
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """Where a table's rows are: in the warehouse's folders of each part, and at ``borrowed`` paths elsewhere."""
-
-    schema: str
-    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    borrowed: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-
-    def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        return [name for part, names in self.parts.items() if parts is None or part in parts for name in names]
-
-    def paths(self, root: Folder, parts: Collection[str] | None = None) -> list[str]:
-        return [*self.borrowed, *[root / folder for folder in self.folders(parts)]]
-
-
-@dataclass(frozen=True)
-class Commit:
-    """All tables at one moment, and the small values by which jobs note their ``progress``."""
-
-    version: int = 0
-    tables: Mapping[str, StoredTable] = field(default_factory=dict)
-    progress: Mapping[str, Any] = field(default_factory=dict)
-
-    @property
-    def folder_name(self) -> str:
-        """Commits are filed by the thousand, so that the newest is found without listing them all."""
-        return f"commits/{self.version // 1000:09d}"
-
-    @property
-    def file_name(self) -> str:
-        return f"{self.folder_name}/{self.version:012d}.json"
+LOCK = "lock.json"
+PROGRESS, STAGED, REPLACED = "progress", "staged", "replaced"
+# Logs have a partition per ingest run. This one holds what came before the runs, once a log has been compacted.
+BASE_PARTITION = "run_no=0"
+# The partition column of tables that are merged into. It is no part of their rows.
+PART = "part"
 
 
 class Warehouse:
-    """The tables under ``root`` as of its newest commit, and of every commit made through this object."""
+    """The tables under ``root``.
+
+    ``existing`` names Parquet paths elsewhere that hold the earlier rows of logs. They are read in place, never
+    changed, and count until the log has a base partition of its own. Reading a missing ``required`` table fails.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, existing: Mapping[str, Sequence[str]] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        existing: Mapping[str, Sequence[str]] | None = None,
+        required: Collection[str] = (),
+    ):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._head = next(self._commits_newest_first(), Commit())
-        self._own_claim: str | None = None
-        self._stand_ins: dict[str, StoredTable] = {}
-        self.borrow(existing or {})
-
-    def borrow(self, existing: Mapping[str, Sequence[str]]) -> None:
-        """Let Parquet paths elsewhere stand in for known tables that this warehouse has not written yet.
-
-        They are read in place and never changed; an append builds on them.
-        """
-        self._stand_ins |= {name: StoredTable(SCHEMAS[name], borrowed=paths) for name, paths in existing.items()}
-
-    @property
-    def version(self) -> int:
-        return self._head.version
+        self._existing, self._required = existing or {}, required
+        self._holder = uuid.uuid4().hex
 
     @property
-    def tables(self) -> Mapping[str, StoredTable]:
-        return {**self._stand_ins, **self._head.tables}
+    def tables(self) -> list[str]:
+        """The tables that have a file or a partition."""
+        folders = [name for name in self.folder.glob("*.parquet") if self.folder.glob(f"{name}/[!_.]*")]
+        return sorted({*self._existing, *(name.removesuffix(".parquet") for name in folders)})
 
-    @property
-    def progress(self) -> Mapping[str, Any]:
-        return self._head.progress
+    def paths(self, name: str) -> list[str]:
+        earlier = self._existing.get(name, ())
+        if earlier and self.folder.exists(f"{name}.parquet/{BASE_PARTITION}"):
+            earlier = ()
+        is_here = name in self._required or self.folder.exists(f"{name}.parquet")
+        return [*earlier, self._path(name)] if is_here else [*earlier]
 
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
-        """A table as of this commit. One that was never written is empty, if its schema is known."""
-        table = self.tables.get(name) or StoredTable(SCHEMAS.get(name, ""))
-        if not (schema or table.schema):
+        """A table as it is now. One that was never written is empty, if its schema is known."""
+        paths = self.paths(name)
+        if schema := schema or SCHEMAS.get(name):
+            struct = as_struct(schema)
+            scans = [self.spark.read.schema(struct).parquet(path).select(*struct.names) for path in paths]
+            return union_all(scans) if scans else small_frame(self.spark, [], struct)
+        if not paths:
             raise MissingTableError(f"no table {name} in {self.folder.path}")
-        return _scan(self, table, schema)
-
-    def paths(self, name: str) -> list[str]:
-        """The Parquet paths that make up a table now, for readers other than this class."""
-        return self.tables.get(name, StoredTable("")).paths(self.folder)
-
-    def begin(self) -> "Transaction":
-        self._require_unclaimed()
-        return Transaction(self)
-
-    @contextmanager
-    def transaction(self) -> Iterator["Transaction"]:
-        """Commit what the block writes, unless it raises."""
-        transaction = self.begin()
-        yield transaction
-        transaction.commit()
+        return self.spark.read.parquet(*paths).drop(PART)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace one table in a commit of its own, and return it as stored."""
-        with self.transaction() as transaction:
-            return transaction.replace(name, rows, partition_by)
+        """Overwrite a table that can be derived again, and return it as stored."""
+        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self._path(name))
+        return self.read(name, rows.schema)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self._writer(rows, "append").parquet(self._path(name))
+
+    def write_partition(self, name: str, partition: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as one partition, such as ``run_no=7``, and return them. A repeat replaces them."""
+        path = f"{self._path(name)}/{partition}"
+        self._writer(rows, "overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def overwrite_parts(self, name: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` have a ``PART`` for. The old ones stay until the new are complete."""
+        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PART).parquet(self._path(name))
+
+    def set_aside(self, name: str) -> None:
+        """Take a table out of use. Its rows may be the only copy, so they are kept under ``replaced``."""
+        self._require_unlocked()
+        self._keep_replaced(f"{name}.parquet")
+
+    def progress(self, job: str) -> dict[str, Any]:
+        """What a job noted when it last finished a step."""
+        return self.folder.read_marker(f"{PROGRESS}/{job}.json")
+
+    def note_progress(self, job: str, **values: Any) -> None:
+        self._require_unlocked()
+        self.folder.write_marker(f"{PROGRESS}/{job}.json", self.progress(job) | values)
 
     @contextmanager
     def exclusive(self, at_most: timedelta) -> Iterator[None]:
-        """Keep other writers out during the block. The claim of a run that died lapses after ``at_most``."""
-        self._require_unclaimed()
-        self._own_claim = (utc_now() + at_most).isoformat()
-        self.commit(self.version, {}, {"claimed_until": self._own_claim})
-        try:
+        """Keep other writers out during the block. The lock of a run that died lapses after ``at_most``."""
+        self._require_unlocked()
+        self.unlock()
+        with self.folder.holding(LOCK, {"holder": self._holder, "until": (utc_now() + at_most).isoformat()}):
             yield
-        finally:
-            self.release()
-
-    def release(self) -> None:
-        """End the current claim. Should its run be alive after all, that run's next commit is refused."""
-        self.commit(self.version, {}, {"claimed_until": None})
-
-    def commit(self, based_on: int, tables: Mapping[str, StoredTable], progress: Mapping[str, Any]) -> None:
-        """Publish changes made on top of version ``based_on``, unless another commit has followed it."""
-        commit = Commit(based_on + 1, {**self._head.tables, **tables}, {**self.progress, **progress})
-        try:
-            self.folder.create_text(commit.file_name, json.dumps(asdict(commit)))
-        except FileExistsError as error:
-            raise ConcurrentRunError(f"{self.folder.path} was changed by another run") from error
-        self._head = commit
-
-    def expired_folders(self, keep_commits: int = 1) -> list[str]:
-        """Folders that none of the last ``keep_commits`` commits uses and no running job can still publish."""
-        if keep_commits < 1:
-            raise ValueError("the newest commit has to be kept")
-        in_use = {
-            folder.partition("/part=")[0]
-            for commit in islice(self._commits_newest_first(), keep_commits)
-            for table in commit.tables.values()
-            for folder in table.folders()
-        }
-        settled = [name for name in self.folder.glob("tables/*/*") if _version_of(name) <= self.version]
-        oldest_kept = Commit(max(self.version - keep_commits + 1, 0))
-        old_commits = [name for name in self.folder.glob("commits/*") if name < oldest_kept.folder_name]
-        return [self.folder / name for name in (*settled, *old_commits) if name not in in_use]
-
-    def _require_unclaimed(self) -> None:
-        claim = self.progress.get("claimed_until")
-        if claim and claim != self._own_claim and datetime.fromisoformat(claim) > utc_now():
-            raise ConcurrentRunError(f"another run holds {self.folder.path} until {claim}")
-
-    def _commits_newest_first(self) -> Iterator[Commit]:
-        for thousand in reversed(self.folder.glob("commits/*")):
-            for file_name in reversed(self.folder.glob(f"{thousand}/*.json")):
-                content = json.loads(self.folder.read_text(file_name))
-                tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
-                yield Commit(content["version"], tables, content["progress"])
-
-
-class Transaction:
-    """Writes that become visible together at ``commit``. Different tables may be written from different threads.
-
-    Every write returns the rows it wrote, read back from storage.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.progress: dict[str, Any] = {}
-        self._based_on = warehouse.version
-        self._tables: dict[str, StoredTable] = {}
-
-    def table(self, name: str) -> StoredTable:
-        """A table as this transaction has left it so far. One that was never written has no schema and no parts."""
-        return self._tables.get(name) or self.warehouse.tables.get(name) or StoredTable("")
-
-    def read_parts(self, name: str, schema: StructType, parts: Collection[str]) -> DataFrame:
-        return _scan(self.warehouse, self.table(name), schema, parts)
-
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        folder = self._write(name, rows, partition_by)
-        # A split table without rows has no files, from which a plain reader could learn its columns.
-        has_files = not partition_by or self.warehouse.folder.glob(f"{folder}/*=*")
-        self._tables[name] = StoredTable(_schema_of(rows), {SETTLED: [folder]} if has_files else {}, (), partition_by)
-        return _scan(self.warehouse, self._tables[name])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows``. Now and then the small folders that frequent runs leave behind are packed into one."""
-        table = self.table(name)
-        settled, recent = table.folders([SETTLED]), table.folders([RECENT])
-        if len(recent) >= MAX_RECENT_FOLDERS:
-            small = [folder for folder in recent if self.warehouse.folder.size_of(folder) < SMALL_FOLDER_BYTES]
-            settled += [folder for folder in recent if folder not in small]
-            recent = [self._write(name, self._read_back(small, rows).hint("rebalance"))] if small else []
-        folder = self._write(name, rows)
-        parts = {SETTLED: settled, RECENT: [*recent, folder]}
-        self._tables[name] = StoredTable(_schema_of(rows), parts, table.borrowed)
-        return self._read_back([folder], rows)
-
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, replaced: Collection[str]) -> DataFrame:
-        """Drop the parts ``replaced`` and store ``rows`` in their place, split by the value of ``part``."""
-        folder = self._write(name, rows.withColumn("part", part).hint("rebalance", "part"), ["part"])
-        written = self.warehouse.folder.glob(f"{folder}/part=*")
-        parts = {kept: folders for kept, folders in self.table(name).parts.items() if kept not in replaced}
-        parts |= {child.rpartition("=")[2]: [child] for child in written}
-        self._tables[name] = StoredTable(_schema_of(rows), parts)
-        return self._read_back(written, rows)
-
-    def clear(self, *names: str) -> None:
-        """Empty those of the tables that exist."""
-        for name in names:
-            if schema := SCHEMAS.get(name, self.table(name).schema):
-                self._tables[name] = StoredTable(schema)
-
-    def commit(self) -> None:
-        if self._tables or self.progress:
-            self.warehouse.commit(self._based_on, self._tables, self.progress)
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"tables/{name}/{self._based_on + 1:012d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(self.warehouse.folder / folder)
-        return folder
-
-    def _read_back(self, folders: Sequence[str], like: DataFrame) -> DataFrame:
-        return _scan(self.warehouse, StoredTable(_schema_of(like), {SETTLED: folders}))
-
-
-# Works one batch of changes into stored tables.
-type Merge = Callable[[Transaction, DataFrame], object]
 
+    def unlock(self) -> None:
+        self._keep_replaced(LOCK)
 
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+    def expired_folders(self) -> list[str]:
+        """What a retention job may delete while no job runs: replaced tables and exports, and abandoned drafts."""
+        kinds = f"{{{REPLACED},{STAGED}}}"
+        return [self.folder / name for parent in ("", "*/") for name in self.folder.glob(f"{parent}{kinds}/*")]
 
+    def _path(self, name: str) -> str:
+        return self.folder / f"{name}.parquet"
 
-def _scan(
-    warehouse: Warehouse,
-    table: StoredTable,
-    schema: str | StructType | None = None,
-    parts: Collection[str] | None = None,
-) -> DataFrame:
-    schema, paths = schema or table.schema, table.paths(warehouse.folder, parts)
-    if not paths:
-        return small_frame(warehouse.spark, [], schema)
-    rows = warehouse.spark.read.schema(schema).parquet(*paths)
-    # Spark moves partition columns to the end.
-    return rows.select(*as_struct(schema).names) if table.partition_by else rows
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        self._require_unlocked()
+        return rows.write.mode(mode)
 
+    def _keep_replaced(self, name: str) -> None:
+        if self.folder.exists(name):
+            self.folder.move(name, f"{REPLACED}/{utc_now():%Y%m%d_%H%M%S_%f}-{name}")
 
-def _version_of(data_folder: str) -> int:
-    return int(data_folder.rpartition("/")[2].partition("-")[0])
+    def _require_unlocked(self) -> None:
+        lock = self.folder.read_marker(LOCK)
+        if lock and lock["holder"] != self._holder and datetime.fromisoformat(lock["until"]) > utc_now():
+            raise ConcurrentRunError(f"another run holds {self.folder.path} until {lock['until']}")

@@ -2,7 +2,7 @@
 
 Spark's own outer join of two streams reports an unmatched item only once a watermark has given up on
 its order. Here either side may come however late, so the inserts seen so far are stored by order, and
-each batch joins the ranges of orders that it touches again. An item shows as unmatched until then.
+each batch joins only those of its own orders again. An item shows as unmatched until then.
 """
 
 from datetime import timedelta
@@ -13,13 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changelake.functions.envelope import INSERT
 from changelake.functions.times import floor_div, millis
-from changelake.operators.merge import KeyedTable, id_ranges
+from changelake.operators.merge import Batch, KeyedTable, id_ranges
 from changelake.sources.topics import table_envelopes, topic_of
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.streaming.runner import drain_topics, maintain
 from changelake.tables import ORDER_ITEMS, ORDERS
 
-# Both are split alike, so a part of the matches follows from the same part of the inserts.
 SEEN_INSERTS = KeyedTable("seen_inserts", ("order_id",), id_ranges("order_id"))
 MATCHES = KeyedTable("item_matches", SEEN_INSERTS.keys, SEEN_INSERTS.split_by)
 MAX_DISTANCE = timedelta(minutes=10)
@@ -62,9 +61,10 @@ def start_item_matching(
 ) -> StreamingQuery:
     """Keep every item's matches current. A match is written by the batch that brings the later of its two sides."""
 
-    def merge(transaction: Transaction, new: DataFrame) -> None:
-        seen = SEEN_INSERTS.fold(transaction, new, lambda inserts: inserts.distinct())
-        MATCHES.replace_parts(transaction, match_items(seen.after, within), seen.parts)
+    def merge(batch: Batch, new: DataFrame) -> None:
+        seen = SEEN_INSERTS.fold(batch, new, lambda inserts: inserts.distinct()).pinned()
+        MATCHES.upsert(batch, match_items(seen.after, within), replacing=seen.keys).store()
+        seen.store()
 
     return maintain("item_matching", order_and_item_inserts(records), warehouse, merge, every)
 

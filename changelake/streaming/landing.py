@@ -1,9 +1,8 @@
 """Landing the change topics as JSON-lines files in the lake, every record exactly once.
 
-A micro-batch adds one entry per table, ``raw/<table>/dt=<date>/<HHMMSS>_<micros>.jsonl``. That is a file,
-or a folder of numbered files if the lines are too many for one. It is written beside the lake and renamed
-into place, so it appears whole. Its name comes from the batch's time, which Spark keeps in its checkpoint:
-a batch that is offered again after a stop finds the entries that it had landed, and leaves them alone.
+A micro-batch of any size lands as files ``raw/<table>/dt=<date>/<HHMMSS>_<micros>.jsonl`` with consecutive
+microseconds. They are written beside the lake, and their names are noted before the first is renamed into place.
+A batch that is offered again after a stop finds that note, and only finishes the renames.
 """
 
 import logging
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.functions.times import EPOCH
+from changelake.functions.times import EPOCH, micros
 from changelake.session import cached, work_folder
 from changelake.sources.dataset import stream_table
 from changelake.sources.files import Folder
@@ -27,6 +26,8 @@ logger = logging.getLogger(__name__)
 
 FLUSH_INTERVAL = "10 seconds"
 LINES_PER_FILE = 50_000
+BYTES_PER_FILE = 256 << 20
+LAST_BATCH = "landing/last_batch.json"
 LINE_ORDER = ("table_name", "topic", "partition_id", "record_offset")
 
 # Spark numbers a job's files with five digits, and their names have to sort like their numbers.
@@ -49,9 +50,11 @@ class Landing:
         pattern: str = TOPIC_PATTERN,
         lines_per_file: int = LINES_PER_FILE,
         after: datetime = datetime.min,
+        bytes_per_file: int = BYTES_PER_FILE,
     ):
         self.spark, self.lake = spark, Folder(spark, lake_dir)
-        self.pattern, self.lines_per_file, self.after = pattern, lines_per_file, after
+        self.pattern, self.after = pattern, after
+        self.lines_per_file, self.bytes_per_file = lines_per_file, bytes_per_file
 
     def start(self, records: DataFrame, every: str | None = FLUSH_INTERVAL) -> StreamingQuery:
         """Flush at the interval ``every`` until stopped; without one, land what has arrived and end."""
@@ -64,16 +67,21 @@ class Landing:
 
     def _land(self, lines: DataFrame, batch_id: int) -> None:
         with cached(lines), self.lake.scratch("landing/staged") as scratch:
-            staging = f"{scratch}/lines"
-            line_count, batch_micros = lines.agg(F.count("*"), F.max("batch_micros")).first()
-            if line_count:
-                self._stage(lines, line_count, staging)
-                # Adding the batch's number keeps names apart and in order where the clock alone would not.
-                batch_time = max(EPOCH + timedelta(microseconds=batch_micros), self.after)
-                self._publish(staging, batch_time + timedelta(microseconds=batch_id + 1))
+            longest_line = F.max(F.octet_length("record_value") + 1)
+            line_count, longest, batch_micros = lines.agg(F.count("*"), longest_line, F.max("batch_micros")).first()
+            if not line_count:
+                return
+            note = self.lake.read_marker(LAST_BATCH)
+            if note.get("batch") != [batch_id, batch_micros]:
+                files = self._stage(lines, line_count, longest, f"{scratch}/lines")
+                free = note["first_micros"] + len(note["files"]) if note else 0
+                first = max(batch_micros, micros(self.after - EPOCH) + 1, free)
+                note = {"batch": [batch_id, batch_micros], "first_micros": first, "files": files}
+                self.lake.write_marker(LAST_BATCH, note)
+            self._publish(note["files"], note["first_micros"])
         logger.info("batch %d landed %d lines", batch_id, line_count)
 
-    def _stage(self, lines: DataFrame, line_count: int, staging: str) -> None:
+    def _stage(self, lines: DataFrame, line_count: int, longest: int, staging: str) -> list[str]:
         """Ranges spread a busy topic partition, and even the copies of one record, over tasks numbered in order."""
         tasks = min(math.ceil(line_count / self.lines_per_file), MAX_WRITE_TASKS)
         ordered = (
@@ -81,15 +89,22 @@ class Landing:
             .repartitionByRange(tasks, *LINE_ORDER, "tie_break")
             .sortWithinPartitions(*LINE_ORDER)
         )
+        lines_per_file = max(1, min(self.lines_per_file, self.bytes_per_file // longest))
         writer = ordered.select("table_name", "record_value").write.partitionBy("table_name")
-        writer.option("maxRecordsPerFile", self.lines_per_file).text(self.lake / staging, compression="none")
-
-    def _publish(self, staging: str, written_at: datetime) -> None:
-        for table_folder in self.lake.glob(f"{staging}/table_name=*"):
-            name = object_name(table_folder.rpartition("=")[2], written_at)
-            if not self.lake.exists(name):
-                is_single = self.lake.file_count(table_folder) == 1
-                self.lake.move(self.lake.glob(f"{table_folder}/part-*")[0] if is_single else table_folder, name)
+        writer.option("maxRecordsPerFile", lines_per_file).text(self.lake / staging, compression="none")
+        return sorted(self.lake.glob(f"{staging}/table_name=*/part-*"), key=_order_of_writing)
+
+    def _publish(self, files: list[str], first_micros: int) -> None:
+        for written_micros, file in enumerate(files, first_micros):
+            if self.lake.exists(file):
+                table_name = file.split("/")[-2].removeprefix("table_name=")
+                self.lake.move(file, object_name(table_name, EPOCH + timedelta(microseconds=written_micros)))
+
+
+def _order_of_writing(file: str) -> tuple[str, int]:
+    """By table and task, and then by the task's count of files, which may outgrow its three digits."""
+    task, _, count = file.removesuffix(".txt").rpartition("c")
+    return task, int(count)
 
 
 def landed_lines(lake: Lake) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from changelake.functions.envelope import BLANK, INSERT, MALFORMED
 from changelake.functions.times import from_millis, millis
 from changelake.operators.latest import live
-from changelake.operators.merge import KeyedTable, id_ranges
-from changelake.plans.models.daily_totals import apply_order_changes, stored_daily_sales
+from changelake.operators.merge import Batch, KeyedTable, id_ranges
+from changelake.plans.models.daily_totals import DAILY_MART, apply_order_changes
 from changelake.sources.topics import RECORD_ORDER, table_envelopes, topic_changes
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.streaming.runner import drain_topics, maintain
 from changelake.tables import ORDERS, STATUS_FLOW
 
@@ -21,7 +21,7 @@ LIVE_ORDERS = KeyedTable("live_orders", ("order_id",), id_ranges("order_id"))
 MALFORMED_RECORDS = "malformed_records"
 
 UNPAID_ORDERS = KeyedTable("unpaid_orders", ("order_id",), id_ranges("order_id"))
-OPEN_DEADLINES = "open_deadlines"
+OPEN_DEADLINES = KeyedTable("open_deadlines", UNPAID_ORDERS.keys, UNPAID_ORDERS.split_by)
 PAYMENT_TERM = timedelta(minutes=30)
 
 
@@ -29,11 +29,11 @@ def start_current_orders(records: DataFrame, warehouse: Warehouse, every: str |
     """Keep the newest change of every order, and set aside values that are not one JSON object."""
     is_malformed = F.col("kind").isin(MALFORMED, BLANK)
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
-        LIVE_ORDERS.keep_latest(transaction, topic_changes(batch, ORDERS).dropna(subset="order_id"), RECORD_ORDER)
-        malformed = batch.where(is_malformed).select(*records.columns)
+    def merge(batch: Batch, new: DataFrame) -> None:
+        LIVE_ORDERS.keep_latest(batch, topic_changes(new, ORDERS).dropna(subset="order_id"), RECORD_ORDER).store()
+        malformed = new.where(is_malformed).select(*records.columns)
         if not malformed.isEmpty():
-            transaction.append(MALFORMED_RECORDS, malformed.hint("rebalance"))
+            warehouse.write_partition(MALFORMED_RECORDS, f"batch={batch.number}", malformed.hint("rebalance"))
 
     envelopes = table_envelopes(records, ORDERS).drop("before", "after")
     slim = envelopes.withColumn("record_value", F.when(is_malformed, F.col("record_value")))
@@ -69,24 +69,26 @@ def start_unpaid_orders(
     return maintain("unpaid_orders", per_order, warehouse, _update_flags, every, stateful=True)
 
 
-def _update_flags(transaction: Transaction, changed: DataFrame) -> None:
+def _update_flags(batch: Batch, changed: DataFrame) -> None:
     """Raise flags whose deadline has passed, and withdraw those of changed orders that turn out to be settled.
 
     The clock is the newest change seen, so a stream that lags raises no false flags. Only the deadlines
     still ahead of it are looked at again in the next batch.
     """
-    warehouse = transaction.warehouse
-    last_clock = F.lit(warehouse.progress.get("clock_ms")).cast("bigint")
-    clock_ms = transaction.progress["clock_ms"] = changed.agg(F.greatest(F.max("newest_ms"), last_clock)).first()[0]
+    warehouse = batch.warehouse
+    last_clock = F.lit(warehouse.progress(UNPAID_ORDERS.name).get("clock_ms")).cast("bigint")
+    clock_ms = changed.agg(F.greatest(F.max("newest_ms"), last_clock)).first()[0]
+    warehouse.note_progress(UNPAID_ORDERS.name, clock_ms=clock_ms)
     unsettled = changed.where("placed_ms is not null and (settled_ms is null or settled_ms > deadline_ms)").select(
         "order_id", "placed_ms", "deadline_ms"
     )
-    unchanged = warehouse.read(OPEN_DEADLINES, unsettled.schema).join(changed, "order_id", "left_anti")
+    unchanged = warehouse.read(OPEN_DEADLINES.name, unsettled.schema).join(changed, "order_id", "left_anti")
     candidates = unsettled.unionByName(unchanged)
     is_due = F.col("deadline_ms") <= F.lit(clock_ms)
     due = candidates.where(is_due)
-    transaction.replace(OPEN_DEADLINES, candidates.where(~is_due).hint("rebalance"))
-    UNPAID_ORDERS.upsert(transaction, due, replacing=changed.select("order_id").union(due.select("order_id")))
+    decided = changed.select("order_id").union(due.select("order_id"))
+    UNPAID_ORDERS.upsert(batch, due, replacing=decided).store()
+    OPEN_DEADLINES.upsert(batch, unsettled.where(~is_due), replacing=decided).store()
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,7 +99,7 @@ def stream_current_orders(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily sales up to date from the orders topic, correcting totals as orders change."""
-    sales = stored_daily_sales(drain_topics(spark, data_dir, output, start_daily_sales))
+    sales = drain_topics(spark, data_dir, output, start_daily_sales).read(DAILY_MART.name)
     return sales.select("order_date", "order_count", "revenue").fillna(0, "revenue")
 
 

@@ -9,17 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changelake.functions.per_table import union_all
 from changelake.operators.lookup import lookup
-from changelake.operators.merge import KeyedTable
-from changelake.plans.models.product_totals import PRODUCT_SOURCES, apply_product_changes, stored_product_sales
+from changelake.operators.merge import Batch, KeyedTable
+from changelake.plans.models.product_totals import PRODUCT_MART, PRODUCT_SOURCES, apply_product_changes
 from changelake.plans.models.staging import current_rows
 from changelake.sources.dataset import open_output, stream_table
 from changelake.sources.topics import table_envelopes
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.streaming.runner import drain_topics, maintain
 from changelake.tables import INVENTORY, PRODUCTS, SourceTable
 
-# Split by the hour of the change.
-STOCKOUT_ALERTS = KeyedTable("stockout_alerts", ("product_id", "ts_ms"), "ts_ms div 3600000")
+# Split by the day of the change.
+STOCKOUT_ALERTS = KeyedTable("stockout_alerts", ("product_id", "ts_ms"), "ts_ms div 86400000")
 
 
 def start_product_sales(
@@ -27,9 +27,9 @@ def start_product_sales(
 ) -> StreamingQuery:
     """Keep the product mart current from streams of the item, product and inventory logs."""
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
-        items, products, inventory = (batch.where(F.col("table_name") == table.name) for table in PRODUCT_SOURCES)
-        apply_product_changes(transaction, items, products, inventory)
+    def merge(batch: Batch, new: DataFrame) -> None:
+        items, products, inventory = (new.where(F.col("table_name") == table.name) for table in PRODUCT_SOURCES)
+        apply_product_changes(batch, items, products, inventory)
 
     changes = union_all(logs[table].withColumn("table_name", F.lit(table.name)) for table in PRODUCT_SOURCES)
     return maintain("product_sales", changes.drop("created_at", "updated_at", "price", "__op"), warehouse, merge, every)
@@ -54,8 +54,8 @@ def start_stockout_alerts(
     """
     details = products.select("product_id", "sku", F.col("name").alias("product_name"))
 
-    def raise_alerts(transaction: Transaction, new: DataFrame) -> None:
-        STOCKOUT_ALERTS.insert_new(transaction, lookup(new.distinct(), details, "product_id", "left"))
+    def raise_alerts(batch: Batch, new: DataFrame) -> None:
+        STOCKOUT_ALERTS.insert_new(batch, lookup(new.distinct(), details, "product_id", "left")).store()
 
     return maintain("stockout_alerts", sell_outs(records), warehouse, raise_alerts, every)
 
@@ -65,7 +65,7 @@ def stream_product_sales(spark: SparkSession, data_dir: str, output: str | None
     warehouse = open_output(spark, output)
     logs = {table: stream_table(spark, data_dir, table.log) for table in PRODUCT_SOURCES}
     start_product_sales(logs, warehouse).awaitTermination()
-    return stored_product_sales(warehouse)
+    return warehouse.read(PRODUCT_MART.name)
 
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changelake.errors import LostProgressError
+from changelake.operators.merge import LAST_BATCH, Merge, next_batch
 from changelake.session import cached, small_frame
 from changelake.sources.dataset import open_output, stream_table
-from changelake.sources.warehouse import Merge, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.tables import TOPIC_RECORDS
 
 logger = logging.getLogger(__name__)
@@ -33,13 +34,13 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, ev
 def maintain(
     name: str, stream: DataFrame, warehouse: Warehouse, merge: Merge, every: str | None, stateful: bool = False
 ) -> StreamingQuery:
-    """Feed each micro-batch to ``merge``, and commit its writes together with the batch's number.
+    """Feed each micro-batch to ``merge``, and then note the batch's number.
 
     A batch of a ``stateful`` stream holds the rows of its aggregate that changed. After a stop Spark offers
-    the last batch again; if that number is already committed, nothing is merged. While the query runs it
-    must be the warehouse's only writer.
+    the last batch again; unless that number is noted, it is merged again, which counts nothing twice.
+    While the query runs it must be the only writer of its tables.
     """
-    spark, last_batch = warehouse.spark, f"{name}.last_batch"
+    spark = warehouse.spark
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution off; the union hands the rows to ours.
@@ -47,14 +48,13 @@ def maintain(
             if stateful:
                 # Spark saves its state as the rows are read, so even a repeated batch has to be read in full.
                 rows.count()
-            if batch_id > warehouse.progress.get(last_batch, -1):
-                with warehouse.transaction() as transaction:
-                    merge(transaction, rows)
-                    transaction.progress[last_batch] = batch_id
+            if batch_id > warehouse.progress(name).get(LAST_BATCH, -1):
+                with next_batch(warehouse, name, batch_id) as numbered:
+                    merge(numbered, rows)
                 logger.info("%s merged batch %d", name, batch_id)
 
     checkpoint = f"streams/{name}"
-    if last_batch in warehouse.progress and not warehouse.folder.exists(checkpoint):
+    if LAST_BATCH in warehouse.progress(name) and not warehouse.folder.exists(checkpoint):
         raise LostProgressError(f"{warehouse.folder / checkpoint} is gone; start this stream in a new warehouse")
     writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(on_batch)
     return start(spark, writer, warehouse.folder / checkpoint, every)

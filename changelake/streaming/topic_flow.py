@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changelake.functions.envelope import DELETE, INSERT, UPDATE, is_event, open_envelopes
 from changelake.functions.times import floor_div, from_millis, micros, millis, to_micros
-from changelake.operators.merge import KeyedTable, day_ranges
+from changelake.operators.merge import LAST_BATCH, Batch, KeyedTable, day_ranges
 from changelake.sources.topics import subscribed, table_of_topic
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.streaming.runner import drain_topics, maintain, start
 
 DISTINCT_RECORDS = "distinct_records"
@@ -69,7 +69,11 @@ def start_change_rates(
             F.max(floor_div(to_micros(F.col("record_ts")), 1000) - at).alias("max_delay_ms"),
         )
     )
-    return maintain("change_rates", rates, warehouse, CHANGE_RATES.upsert, every, stateful=True)
+
+    def merge(batch: Batch, changed: DataFrame) -> None:
+        CHANGE_RATES.upsert(batch, changed).store()
+
+    return maintain("change_rates", rates, warehouse, merge, every, stateful=True)
 
 
 def activity_spans(records: DataFrame, gap: timedelta) -> DataFrame:
@@ -110,8 +114,8 @@ def start_topic_sessions(
 ) -> StreamingQuery:
     """Keep each topic partition's periods of activity. A late record may extend a session or bridge two."""
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
-        TOPIC_SESSIONS.fold(transaction, activity_spans(batch, gap), partial(join_spans, gap=gap))
+    def merge(batch: Batch, new: DataFrame) -> None:
+        TOPIC_SESSIONS.accumulate(batch, activity_spans(new, gap), partial(join_spans, gap=gap)).store()
 
     arrivals = records.where(subscribed()).select(*TOPIC_SESSIONS.keys, "record_ts")
     return maintain("topic_sessions", arrivals, warehouse, merge, every)
@@ -130,4 +134,4 @@ def stream_change_rates(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_topic_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track each topic partition's periods of activity, so that long silences show as outages."""
-    return drain_topics(spark, data_dir, output, start_topic_sessions).read(TOPIC_SESSIONS.name)
+    return drain_topics(spark, data_dir, output, start_topic_sessions).read(TOPIC_SESSIONS.name).drop(LAST_BATCH)

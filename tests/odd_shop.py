@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 from random import Random
 
 from changelake.functions.times import epoch_millis
-from changelake.operators.merge import IDS_PER_PART
 from changelake.sources.lake import object_name
 from changelake.tables import SOURCE_TABLES, STATUSES, TIME, SourceTable
 from tests.support import to_json
@@ -18,7 +17,7 @@ from tests.support import to_json
 MOMENTS = [datetime(2026, 3, day) for day in (1, 2, 16, 23, 30)] + [datetime(2026, 1, 26), datetime(2026, 3, 8, 2, 30)]
 NUDGES_MS = [0, 0, 1, -1, 600_000, 600_001, 1_800_000, 1_800_001, 86_400_000]
 # Far enough apart to fall in several parts of a merged table.
-ID_STEP = IDS_PER_PART // 2 - 1
+ID_STEP = (1 << 19) - 1
 TEXTS = ["a", "A", " a", "a ", "", "NULL", 'x,"y"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "é", "É", "캠핑😀", "#"]
 AMOUNTS = [0.0, 0.01, 0.02, 0.1, 0.2, 1.15, -1.15, -0.01, 33962.3, 99999999.99]
 BROKEN_LINES = ["plain text", "[1]", "null", "7", '"text"', "{'op':'c'}", '{"op":"c",}', "{", "}"]

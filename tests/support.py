@@ -2,15 +2,17 @@
 
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from changelake.definitions import sql_definition
 from changelake.functions.times import EPOCH, epoch_millis, micros
@@ -143,5 +145,36 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def fail_after(monkeypatch, owner, method, calls=1):
+    """Let a method do its work ``calls`` times, and then act as if the process died."""
+    original, done = getattr(owner, method), []
+
+    def dying(*args, **options):
+        done.append(original(*args, **options))
+        if len(done) == calls:
+            raise OSError("stopped for the test")
+
+    monkeypatch.setattr(owner, method, dying)
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[tuple[DataFrame, str]]]:
+    """Collects every frame that is written as Parquet during the block, with its physical plan."""
+    writes, original = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        writes.append((writer._df, physical_plan(writer._df)))
+        original(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield writes
+
+
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of all columns that the planned shuffles carry."""
+    explained = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return {name for inputs in re.findall(r"\) Exchange\nInput.*", explained) for name in re.findall(r"(\w+)#", inputs)}
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

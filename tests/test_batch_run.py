@@ -98,7 +98,7 @@ def test_jobs_read_a_warehouse_and_its_lake_without_changing_them(spark, shop):
     assert result("bi_top_products", "product_id", "revenue") == [(1, 5.0)]
     assert result("quality_gate", "check_name", "status") == [("data_tests", "FAIL"), ("latency_sla", "PASS")]
     assert result("ingest_lake_to_raw", "table_name", "__seq") == [("orders", 6)]
-    assert Warehouse(spark, shop.warehouse_dir).version == 1
+    assert Warehouse(spark, shop.warehouse_dir).progress("ingest")["runs"] == shop.read("orders_raw").count() == 1
 
 
 def test_gate_runs_after_a_failed_ingest(shop):
@@ -128,7 +128,7 @@ def test_maintenance_commands_keep_the_results(shop, capsys):
     assert shop.command("compact-lake", "--lake", shop.lake) == 0
     assert shop.command("build") == shop.command("export") == 0
     assert capsys.readouterr().out.strip() == shop.export
-    assert shop.command("expired", "--keep-commits", "1") == 0
+    assert shop.command("expired") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(ONE_SALE)
     assert shop.command("refresh") == 0
     query = "select revenue * price from fct_product_sales join stg_products using (product_id)"

@@ -23,13 +23,11 @@ def test_batch_run_publishes_every_layer(spark, odd_dir, output):
     assert spark.table("odd_ops.check_log").count() == 2
 
 
-def test_views_show_the_last_publication_until_the_next(spark, warehouse):
+def test_published_names_follow_later_runs_in_any_session(spark, warehouse):
     warehouse.replace("fct_daily_sales", spark.range(1))
     publish(warehouse, "shop")
     warehouse.replace("fct_daily_sales", spark.range(2))
-    assert spark.table("shop_marts.fct_daily_sales").count() == 1
-    publish(warehouse, "shop")
-    assert spark.table("shop_marts.fct_daily_sales").count() == 2
+    assert spark.newSession().table("shop_marts.fct_daily_sales").count() == 2
     assert spark.table("shop_staging.stg_orders").count() == 0
 
 

@@ -8,7 +8,7 @@ import pytest
 from changelake.definitions import definition_files
 from changelake.jobs import all_jobs
 from changelake.operators.timeline import HOT_KEY_ROWS
-from tests.support import SMALL_HOT_KEY_ROWS, assert_matches_definition, physical_plan
+from tests.support import SMALL_HOT_KEY_ROWS, assert_matches_definition, physical_plan, recorded_writes
 
 # Jobs whose definition has another name and leaves out a column that is not fixed.
 PARTLY_DEFINED = {"land_topics_to_lake": ("landed_records", "dt"), "quality_gate": ("gate_verdicts", "detail")}
@@ -25,7 +25,13 @@ def compare(spark, data_dir, name):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, shop_dir, odd_dir, empty_dir):
+def writes():
+    with recorded_writes() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, writes, spark, shop_dir, odd_dir, empty_dir):
     """Starts the comparisons of all selected tests side by side, since one job this small leaves most cores idle."""
     slicing = spark.newSession()
     slicing.conf.set(HOT_KEY_ROWS, SMALL_HOT_KEY_ROWS)
@@ -45,3 +51,9 @@ def test_job_matches_its_definition(comparisons, name, shop):
 @pytest.mark.parametrize("name", OTHER_JOBS)
 def test_estimates_and_models_of_nothing_are_empty(spark, empty_dir, name):
     assert all_jobs()[name](spark, empty_dir).collect() == []
+
+
+def test_no_job_above_has_written_through_an_unscalable_plan(spark, shop_dir, writes):
+    all_jobs()["fct_product_sales"](spark, shop_dir)
+    assert any("Join" in plan for _, plan in writes)
+    assert not [plan for _, plan in writes if re.search(UNSCALABLE_OPERATORS, plan)]

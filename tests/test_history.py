@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.errors import VerificationError
+from changelake.operators.merge import next_batch
 from changelake.plans.history import compaction, merges
 from changelake.plans.history.snapshots import inventory_daily_snapshot
 from changelake.plans.ingest.load import last_seq
@@ -17,9 +18,9 @@ from tests.support import NOON, NOON_MS, assert_matches_definition, log, rows
 
 
 def merge_each(warehouse, merge, table, *batches):
-    for batch in batches:
-        with warehouse.transaction() as transaction:
-            merge(transaction, merges.logged_changes(log(warehouse.spark, table, *batch)))
+    for changes in batches:
+        with next_batch(warehouse, "test") as batch:
+            merge(batch, merges.logged_changes(log(warehouse.spark, table, *changes)))
 
 
 @pytest.mark.parametrize(
@@ -55,7 +56,7 @@ def test_compaction_that_would_change_the_state_is_not_published(spark, odd_dir,
     monkeypatch.setattr(compaction, "compacted", lambda changes, *_: changes.where("not __deleted"))
     with pytest.raises(VerificationError):
         compaction.compact_logs(open_warehouse(spark, odd_dir, output, *LOGS), NOON)
-    assert Warehouse(spark, output).version == 0
+    assert not Warehouse(spark, output).tables
 
 
 def test_compaction_does_not_free_the_numbers_it_drops(spark, warehouse):

@@ -1,22 +1,23 @@
 """Loading real lake files. The malformed lines are made up for the tests."""
 
 import os
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 
 from changelake.errors import MalformedLineError
 from changelake.plans.ingest import runs
-from changelake.plans.ingest.load import ingest, prepare_load, rebuild, stored_register
+from changelake.plans.ingest.load import ingest, rebuild, stored_register, write_load
 from changelake.sources.dataset import LOGS, open_warehouse
 from changelake.sources.lake import FolderLake
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.sources.warehouse import Warehouse
 from tests.support import (
     NOON,
     NOON_MS,
     assert_matches_definition,
     defined_rows,
     envelope,
+    fail_after,
     put_file,
     put_object,
     query,
@@ -98,12 +99,26 @@ def test_strict_run_keeps_whole_earlier_files_and_resumes_at_the_bad_one(spark,
     assert rows(load(strict=True).read("orders_raw"), "__seq", "order_id") == [(1, 1), (2, 2), (3, 3)]
 
 
-def test_run_stopped_after_writing_rows_leaves_no_trace(spark, lake_dir, load, warehouse):
+@pytest.mark.parametrize("record_files", [False, True])
+def test_run_stopped_after_writing_rows_leaves_no_trace(spark, lake_dir, load, warehouse, record_files):
     put_file(lake_dir, "orders", 2, order(2))
-    stopped = prepare_load(FolderLake(spark, lake_dir).objects(), warehouse.begin())
+    withdrawn = put_file(lake_dir, "users", 1, envelope({"user_id": 1}))
+    stopped = write_load(FolderLake(spark, lake_dir).objects(), warehouse, record_files=record_files)
     assert stopped.written["orders_raw"].count() == 1
+    (lake_dir / withdrawn).unlink()
     put_file(lake_dir, "orders", 1, order(1))
-    assert rows(load().read("orders_raw"), "__seq", "order_id") == [(1, 1), (2, 2)]
+    assert rows(runs.loaded_changes(load()), "__seq", "row_id") == [(1, 1), (2, 2)]
+    assert warehouse.read("ingest_log").count() == 2
+
+
+def test_next_run_finishes_a_stopped_rebuild(spark, lake_dir, load, monkeypatch):
+    put_file(lake_dir, "users", 1, envelope({"user_id": 7}))
+    put_file(lake_dir, "orders", 1, order(8))
+    warehouse = load()
+    fail_after(monkeypatch, Warehouse, "set_aside")
+    with pytest.raises(OSError, match="stopped for the test"):
+        rebuild(FolderLake(spark, lake_dir), warehouse)
+    assert rows(runs.loaded_changes(load()), "__seq", "row_id") == [(1, 7), (2, 8)]
 
 
 def test_rebuild_forgets_expired_files_and_numbers_afresh(spark, lake_dir, load):
@@ -123,13 +138,17 @@ def test_missing_lake_is_an_idle_run(load):
     assert not load().tables
 
 
-def test_listing_can_start_at_a_date(spark, lake_dir):
-    put_file(lake_dir, "orders", 1, order(1), day="2026-03-31")
-    recent = put_file(lake_dir, "orders", 1, order(2))
-    assert rows(FolderLake(spark, lake_dir, since=date(2026, 4, 1)).objects(), "object_name") == [(recent,)]
+def test_empty_files_are_logged_and_loaded_ones_are_not_opened_again(spark, lake_dir, load):
+    empty, loaded = put_file(lake_dir, "orders", 1), put_file(lake_dir, "orders", 3, order(1))
+    register = stored_register(load())
+    assert rows(register, "object_name", "rows_loaded") == [(empty, 0), (loaded, 1)]
+    late = put_file(lake_dir, "orders", 2, order(2))
+    (opened,) = FolderLake(spark, lake_dir).pending(register).inputFiles()
+    assert opened.endswith(late)
 
 
-def test_real_files_load_like_their_archive(spark, shop_dir, lake_dir, output):
+def test_real_files_load_like_their_archive(spark, lake_dir, output):
+    shop_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     for name, content in query(shop_dir, "select object_name, content from lake_objects")[1]:
         put_object(lake_dir, name, content)
     warehouse = open_warehouse(spark, shop_dir, output, "ingest_log", *LOGS)
@@ -139,17 +158,19 @@ def test_real_files_load_like_their_archive(spark, shop_dir, lake_dir, output):
     appended = runs.loaded_changes(warehouse).dropna(subset="object_name")
     assert rows(appended, "table_name", "__seq", "__ts_ms") == expected
     assert runs.loaded_changes(warehouse).count() == old_rows + len(expected)
+    register = defined_rows(shop_dir, "ingest_file_log", "object_name, rows_loaded")
+    assert rows(stored_register(warehouse), "object_name", "rows_loaded") == register
 
 
 def test_numbers_hold_when_the_parsed_lines_have_to_be_computed_again(spark, odd_dir, small_hot_keys, monkeypatch):
     """Losing an executor loses what it had cached; here that happens before every write."""
-    append = Transaction.append
+    write = Warehouse.write_partition
 
     def forgetful(*args):
         spark.catalog.clearCache()
-        return append(*args)
+        return write(*args)
 
-    monkeypatch.setattr(Transaction, "append", forgetful)
+    monkeypatch.setattr(Warehouse, "write_partition", forgetful)
     assert_matches_definition(runs.ingest_lake_to_raw(spark, odd_dir), odd_dir, "ingest_lake_to_raw")
 
 

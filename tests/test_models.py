@@ -9,23 +9,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from changelake.errors import BuildError
-from changelake.plans.ingest.load import rebuild
+from changelake.operators.merge import next_batch
+from changelake.plans.ingest.load import ingest, rebuild
 from changelake.plans.models import marts
-from changelake.plans.models.build import Build
-from changelake.plans.models.daily_totals import (
-    apply_order_changes,
-    refresh_daily_sales_incremental,
-    stored_daily_sales,
-)
-from changelake.plans.models.export import current_export, export_marts_csv
+from changelake.plans.models.build import Build, build_marts
+from changelake.plans.models.daily_totals import apply_order_changes, refresh_daily_sales_incremental
+from changelake.plans.models.export import current_export, export_marts, export_marts_csv
 from changelake.plans.models.refresh import incremental_batch_run, refresh_sales_marts
 from changelake.plans.models.staging import staging_view, stg_orders
 from changelake.session import small_frame, work_folder
 from changelake.sources.csv_files import read_csv, write_csv
 from changelake.sources.dataset import LOGS, open_warehouse, read_lake
+from changelake.sources.files import Folder
 from changelake.sources.warehouse import Warehouse
 from changelake.tables import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
-from tests.support import NOON, NOON_MS, assert_matches_definition, log, rows, write_folder
+from tests.support import NOON, NOON_MS, assert_matches_definition, fail_after, log, rows, write_folder
 
 
 def staged(spark, table, *changes, **options):
@@ -112,6 +110,23 @@ def test_export_is_sorted_plain_csv_and_replaces_the_last(spark, empty_dir, odd_
     assert sorted(line["full_name"] for line in users) == sorted(name or "" for (name,) in rows(customers, "full_name"))
 
 
+@pytest.mark.parametrize("moves_done", [2, 4, 5, 6])
+def test_export_has_stable_names_and_is_whole_after_a_stop(spark, tmp_path, monkeypatch, moves_done):
+    def export(version):
+        table = small_frame(spark, [(0, 0, 0, version)], "order_date int, revenue int, product_id int, user_id int")
+        return export_marts(spark, dict.fromkeys(names, table), str(tmp_path))
+
+    names = sorted([marts.DAILY_SALES, marts.PRODUCT_SALES, marts.USER_SUMMARY])
+    export(1)
+    fail_after(monkeypatch, Folder, "move", moves_done)
+    with pytest.raises(OSError, match="stopped for the test"):
+        export(2)
+    found = [line["user_id"] for name in names for line in read_export(current_export(spark, str(tmp_path)), name)]
+    assert found in (["1"] * 3, ["2"] * 3)
+    assert read_export(export(3), names[0])[0]["user_id"] == "3"
+    assert sorted(file.name for file in tmp_path.glob("current/*/*.csv")) == [f"{name}-00000.csv" for name in names]
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text(',"\\\r\n\t #\0﻿a😀', max_size=4) | st.text(), min_size=300, max_size=300))
 def test_any_text_survives_csv(spark, texts):
@@ -130,7 +145,7 @@ def test_booleans_are_read_in_any_case(spark, tmp_path):
 def test_refreshed_mart_equals_a_rebuild_and_a_repeat_changes_nothing(spark, odd_dir, output):
     assert refresh_daily_sales_incremental(spark, odd_dir, output).count() > 0
     assert refresh_daily_sales_incremental(spark, odd_dir, output).count() == 0
-    assert_matches_definition(stored_daily_sales(Warehouse(spark, output)), odd_dir, "fct_daily_sales")
+    assert_matches_definition(Warehouse(spark, output).read(marts.DAILY_SALES), odd_dir, "fct_daily_sales")
 
 
 def test_refreshed_marts_equal_built_ones_also_after_the_logs_are_rebuilt(spark, odd_dir, output):
@@ -146,9 +161,35 @@ def test_refreshed_marts_equal_built_ones_also_after_the_logs_are_rebuilt(spark,
     assert refreshed == {name: rows(built[name]) for name in refreshed}
 
 
+def test_refresh_carries_on_after_a_stop_and_a_full_build(spark, odd_dir, output, monkeypatch):
+    warehouse, lake = open_warehouse(spark, odd_dir, output, "ingest_log", *LOGS), read_lake(spark, odd_dir)
+    refresh_sales_marts(warehouse)
+    ingest(lake.uploaded_before(datetime(2026, 4, 2)), warehouse)
+    fail_after(monkeypatch, Warehouse, "overwrite_parts", 3)
+    with pytest.raises(OSError, match="stopped for the test"):
+        refresh_sales_marts(warehouse)
+    ingest(lake, warehouse)
+    build_marts(warehouse)
+    refresh_sales_marts(warehouse)
+    assert_matches_definition(warehouse.read(marts.DAILY_SALES), odd_dir, "scheduled_batch_run")
+    assert_matches_definition(warehouse.read(marts.PRODUCT_SALES), odd_dir, "incremental_batch_run")
+
+
+def test_two_changes_touch_only_their_own_day(spark, warehouse):
+    orders = [{"order_id": n, "total_amount": 1.0, "created_at": datetime(2026, 3, 1 + n % 5)} for n in range(50)]
+    with next_batch(warehouse, "test") as batch:
+        apply_order_changes(batch, log(spark, ORDERS, *orders))
+    old_files = set(warehouse.read(marts.DAILY_SALES).inputFiles())
+    changes = [orders[0] | {"__seq": 90, "total_amount": 3.0}, orders[1] | {"__seq": 91, "status": "PAID"}]
+    with next_batch(warehouse, "test") as batch:
+        update = apply_order_changes(batch, log(spark, ORDERS, *changes))
+        assert rows(update.signed(), "order_date", "revenue") == [(date(2026, 3, 1), 10), (date(2026, 3, 1), 12)]
+    assert (len(old_files), len(old_files & set(warehouse.read(marts.DAILY_SALES).inputFiles()))) == (5, 4)
+
+
 def test_order_that_moves_to_another_day_leaves_no_empty_day(spark, warehouse):
     for seq, day in enumerate([1, 2]):
         change = {"__seq": seq, "order_id": 1, "total_amount": 5.0, "created_at": datetime(2026, 3, day)}
-        with warehouse.transaction() as transaction:
-            apply_order_changes(transaction, log(spark, ORDERS, change))
-    assert rows(stored_daily_sales(warehouse)) == [(date(2026, 3, 2), 1, 5.0, 5.0)]
+        with next_batch(warehouse, "test") as batch:
+            apply_order_changes(batch, log(spark, ORDERS, change))
+    assert rows(warehouse.read(marts.DAILY_SALES)) == [(date(2026, 3, 2), 1, 5.0, 5.0)]

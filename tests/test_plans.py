@@ -5,22 +5,28 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from changelake.operators.baskets import Baskets
 from changelake.operators.lookup import lookup
+from changelake.operators.merge import KeyedTable, next_batch
 from changelake.operators.quantiles import distribution
 from changelake.plans.history.snapshots import orders_as_of
+from changelake.plans.ingest.load import ingest
+from changelake.plans.insights.recommendations import recommend
 from changelake.plans.models.marts import daily_sales
 from changelake.plans.models.staging import current_rows
 from changelake.session import spread
-from changelake.sources.dataset import read_table
+from changelake.sources.dataset import open_warehouse, read_table
+from changelake.sources.lake import Lake
 from changelake.streaming.topic_flow import thin_out_copies
 from changelake.tables import ORDERS, SOURCE_TABLES
-from tests.support import physical_plan, rows, settings
+from tests.support import physical_plan, recorded_writes, rows, settings, shuffled_columns
 
 # Nothing is small enough to broadcast, and a partition is skewed at kilobytes instead of hundreds of megabytes.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.shuffle.partitions": "32",
 }
@@ -53,6 +59,41 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, how)
         assert "skew=true" in physical_plan(result)
 
 
+def test_the_shop_chart_that_every_customer_reads_is_split(spark):
+    purchases = spark.range(0, 60_000, 1, 8).selectExpr("xxhash64(id) as user_id", "id % 500 as product_id")
+    with settings(spark, AS_IF_HUGE):
+        offers = recommend(purchases, 1)
+        offers.collect()
+        assert re.search(r"skew=true\) \[coalesce\(chart", physical_plan(offers))
+
+
+def test_the_product_in_most_orders_is_split(spark):
+    items = spark.range(0, 200_000, 1, 8).selectExpr("xxhash64(id div 3) basket", "if(id % 3 = 0, 1, id % 999) item")
+    with settings(spark, AS_IF_HUGE), recorded_writes() as writes:
+        Baskets(items, "basket", "item").page_rank(1, 0.85)
+        scores, _ = writes[-1]
+        scores.collect()
+        assert re.search(r"skew=true\) \[coalesce\(item", physical_plan(scores))
+
+
+def test_ingest_shuffles_neither_file_contents_nor_parsed_rows(spark, shop_dir, output):
+    lake = Lake(read_table(spark, shop_dir, "lake_objects"))
+    with settings(spark, AS_IF_HUGE), recorded_writes() as writes:
+        ingest(lake, open_warehouse(spark, shop_dir, output, "ingest_log"))
+        shuffled = set().union(*[shuffled_columns(written.select("*")) for written, _ in writes])
+    assert "object_name" in shuffled and not shuffled & {"content", "image"}
+
+
+def test_merge_passes_the_other_stored_rows_through_without_a_shuffle(spark, warehouse):
+    table = KeyedTable("stock", ("id",), "0")
+    for count in (1000, 2):
+        with settings(spark, AS_IF_HUGE), recorded_writes() as writes, next_batch(warehouse, "test") as batch:
+            table.keep_latest(batch, spark.range(count).withColumn("version", F.lit(1)), ["version"]).store()
+    ((_, plan),) = writes
+    assert re.search(r"BroadcastHashJoin .* LeftAnti.*\n.*FileScan", plan.partition("Exchange")[0])
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*FileScan", plan) and plan.count("FileScan") == 2
+
+
 def test_exact_percentile_counts_its_input_once(spark, shop_dir):
     result = distribution(read_table(spark, shop_dir, ORDERS.log), ["status"], "__ts_ms", percent=95, bin_width=1 << 20)
     result.collect()

@@ -62,6 +62,13 @@ def test_only_the_last_load_is_held_to_the_limit(spark, seconds, limit, status,
     assert (verdict.status, verdict.judged_run_ts, verdict.worst_seconds) == (status, NOON, worst)
 
 
+def test_alert_gives_each_late_table_its_own_delay(spark):
+    waits = {"users": 700.4, "orders": 61_200.0, "products": 30.0}
+    entries = [{"run_ts": NOON, "table_name": name, "max_latency_seconds": wait} for name, wait in waits.items()]
+    with pytest.raises(QualityGateError, match=r"600 s: orders \(61200 s\), users \(700 s\);"):
+        enforce([check_latency(frame(spark, "latency_log", entries))])
+
+
 # The cut-off and doubled files are made up for the test.
 @pytest.mark.parametrize(
     ("text", "status"),

@@ -16,7 +16,7 @@ from changelake.sources.dataset import stream_table
 from changelake.sources.files import Folder
 from changelake.sources.lake import FolderLake
 from changelake.sources.topics import from_kafka_rows, kafka_options
-from changelake.sources.warehouse import Transaction, Warehouse
+from changelake.sources.warehouse import Warehouse
 from changelake.streaming.landing import Landing, land_topics_to_lake
 from changelake.streaming.orders import stream_current_orders, stream_unpaid_orders
 from tests.odd_shop import odd_tables
@@ -26,6 +26,7 @@ from tests.support import (
     add_file,
     assert_matches_definition,
     envelope,
+    fail_after,
     frame,
     record,
     rows,
@@ -38,18 +39,6 @@ STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
 STREAMED_TABLES = {"stream_product_sales": ["order_items_raw", "products_raw", "inventory_raw"]}
 
 
-def fail_after(monkeypatch, owner, method, calls=1):
-    """Let a method do its work ``calls`` times, and then act as if the process died."""
-    original, done = getattr(owner, method), []
-
-    def dying(*args):
-        done.append(original(*args))
-        if len(done) == calls:
-            raise OSError("stopped for the test")
-
-    monkeypatch.setattr(owner, method, dying)
-
-
 def landed(lake_dir, table):
     entries = sorted(Path(lake_dir).glob(f"raw/{table}/dt=*/**/[!.]*"))
     return [entry.read_text().splitlines() for entry in entries if entry.is_file()]
@@ -69,18 +58,31 @@ def test_shuffled_batches_and_restarts_change_nothing(spark, tmp_path, output, n
     assert_matches_definition(result, data_dir, name)
 
 
-@pytest.mark.parametrize("died_after", ["replace_parts", "commit"])
+@pytest.mark.parametrize("died_after", ["overwrite_parts", "note_progress"])
 @pytest.mark.parametrize("name", ["stream_topic_sessions", "stream_change_rates", "stream_stockout_alerts"])
 def test_batch_offered_again_counts_once(spark, odd_dir, output, monkeypatch, name, died_after):
-    fail_after(monkeypatch, Transaction, died_after)
+    fail_after(monkeypatch, Warehouse, died_after)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         all_jobs()[name](spark, odd_dir, output)
     assert_matches_definition(all_jobs()[name](spark, odd_dir, output), odd_dir, name)
 
 
+@pytest.mark.parametrize(("name", "tables"), [("stream_product_sales", 4), ("stream_daily_sales", 3)])
+def test_stops_after_each_stored_table_count_nothing_twice(spark, tmp_path, output, monkeypatch, name, tables):
+    shop, data_dir = odd_tables(seed=3), write_folder(tmp_path / "data")
+    for half in range(2):
+        for table in STREAMED_TABLES.get(name, ["topic_records"]):
+            add_file(data_dir, table, shop[table][half::2])
+        for stored in range(1, half * tables):
+            fail_after(monkeypatch, Warehouse, "overwrite_parts", stored)
+            with pytest.raises(StreamingQueryException, match="stopped for the test"):
+                all_jobs()[name](spark, data_dir, output)
+        result = all_jobs()[name](spark, data_dir, output)
+    assert_matches_definition(result, data_dir, name)
+
+
 def test_stream_whose_checkpoint_is_gone_refuses_to_start(spark, odd_dir, warehouse, output):
-    with warehouse.transaction() as transaction:
-        transaction.progress["current_orders.last_batch"] = 3
+    warehouse.note_progress("current_orders", last_batch=3)
     with pytest.raises(LostProgressError):
         stream_current_orders(spark, odd_dir, output)
 
@@ -117,17 +119,25 @@ def test_landed_files_are_capped_and_keep_offset_order(spark, tmp_path, output):
     assert [[n for n in values if n % 2 == odd] for odd in (0, 1)] == [list(range(odd, 120, 2)) for odd in (0, 1)]
 
 
-def test_large_batch_lands_as_one_folder_that_loads_in_offset_order(spark, tmp_path, warehouse):
+def test_batches_of_any_size_land_as_plain_files_that_load_in_offset_order(spark, tmp_path, warehouse):
     lake_dir = tmp_path / "lake"
     for offsets in (Random(0).sample(range(60), 60), [60]):
         add_file(tmp_path, "topic_records", [record(ORDERS_TOPIC, n, envelope({"order_id": n})) for n in offsets])
         records = stream_table(spark, tmp_path, "topic_records")
         Landing(spark, lake_dir, lines_per_file=5, after=datetime(2100, 1, 1)).start(records, None).awaitTermination()
-    assert [entry.is_dir() for entry in sorted(lake_dir.glob("raw/orders/dt=2100-01-01/*.jsonl"))] == [True, False]
+    names = [entry.name for entry in sorted(lake_dir.glob("raw/orders/dt=2100-01-01/**/[!.]*"))]
+    assert len(names) > 12 and names == [f"000000_{micros:06d}.jsonl" for micros in range(1, len(names) + 1)]
     ingest(FolderLake(spark, lake_dir), warehouse)
     assert rows(warehouse.read("orders_raw"), "__seq", "order_id") == [(n + 1, n) for n in range(61)]
 
 
+def test_long_lines_land_in_files_of_bounded_size(spark, tmp_path, output):
+    add_file(tmp_path, "topic_records", [record(ORDERS_TOPIC, n, f"{n:099d}") for n in range(10)])
+    records = stream_table(spark, tmp_path, "topic_records")
+    Landing(spark, output, bytes_per_file=300).start(records, None).awaitTermination()
+    assert [list(map(int, file)) for file in landed(output, "orders")] == [[0, 1, 2], [3, 4, 5], [6, 7, 8], [9]]
+
+
 def test_landing_idles_until_a_topic_matches(spark, tmp_path, output):
     add_file(tmp_path, "topic_records", [record(ORDERS_TOPIC, 0, "unwanted")])
     query = Landing(spark, output, r"depot\..*").start(stream_table(spark, tmp_path, "topic_records"), "1 second")

@@ -1,82 +1,81 @@
-"""Commits, parts and the shared folder."""
+"""Stored tables, the run lock, upserts and the shared folder."""
 
 import shutil
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from changelake.cli import main
 from changelake.errors import ConcurrentRunError
-from changelake.operators.merge import KeyedTable, id_ranges
+from changelake.operators.merge import KeyedTable, next_batch
 from changelake.session import materialize, shared_folder, small_frame
-from changelake.sources import warehouse as storage
-from changelake.sources.warehouse import Warehouse
+from changelake.sources.warehouse import LOCK, Warehouse
 from tests.support import rows
 
-STOCK = KeyedTable("stock", ("id",), id_ranges("id", width=10))
+STOCK = KeyedTable("stock", ("id",), "id div 10")
+HOUR = timedelta(hours=1)
 
 
 def versions(spark, *pairs):
     return small_frame(spark, pairs, "id bigint, version bigint")
 
 
-def test_tables_and_progress_appear_together_at_the_commit(spark, warehouse, output):
-    transaction = warehouse.begin()
-    transaction.append("log", spark.range(2))
-    transaction.append("log", spark.range(2, 3))
-    transaction.replace("mart", spark.range(1))
-    transaction.progress["step"] = 7
-    assert not Warehouse(spark, output).tables
-    transaction.commit()
-    reopened = Warehouse(spark, output)
-    assert (reopened.read("log").count(), reopened.read("mart").count(), reopened.progress) == (3, 1, {"step": 7})
+def merge(warehouse, method, changes, *options):
+    with next_batch(warehouse, "job") as batch:
+        method(batch, changes, *options).store()
 
 
-def test_failed_block_leaves_the_old_table(spark, warehouse, output):
-    warehouse.replace("mart", spark.range(1))
-    with pytest.raises(KeyboardInterrupt), warehouse.transaction() as transaction:
-        transaction.replace("mart", spark.range(5))
-        raise KeyboardInterrupt
-    assert rows(Warehouse(spark, output).read("mart")) == [(0,)]
+def test_tables_are_plain_parquet_at_fixed_paths_and_nothing_else_grows(spark, warehouse, output):
+    others = []
+    for run in range(3):
+        warehouse.replace("mart", spark.range(run + 1))
+        for _ in range(2):
+            warehouse.write_partition("log", f"run_no={run}", spark.range(1))
+        merge(warehouse, STOCK.upsert, versions(spark, (1, run)))
+        others.append({path: path.stat().st_size for path in Path(output).rglob("*") if ".parquet" not in str(path)})
+    for name, count in {"mart": 3, "log": 3, "stock": 1}.items():
+        assert duckdb.sql(f"select count(*) from '{output}/{name}.parquet/**/*.parquet'").fetchall() == [(count,)]
+    assert others[0] == others[-1] and Warehouse(spark, output).progress("job") == {"last_batch": 2}
 
 
-def test_second_of_two_concurrent_writers_is_refused(spark, warehouse, output):
-    rival = Warehouse(spark, output)
-    warehouse.replace("mart", spark.range(1))
-    with pytest.raises(ConcurrentRunError):
-        rival.replace("mart", spark.range(5))
-    assert Warehouse(spark, output).read("mart").count() == 1
+def test_failed_merge_leaves_the_old_table(spark, warehouse):
+    merge(warehouse, STOCK.upsert, versions(spark, (1, 1), (11, 1)))
+    failing = spark.range(0, 20, 1, 4).withColumn("version", F.expr("if(id = 19, raise_error('stopped'), 2L)"))
+    with pytest.raises(Exception, match="stopped"):
+        merge(warehouse, STOCK.upsert, failing)
+    assert rows(warehouse.read("stock")) == [(1, 1), (11, 1)]
 
 
-def test_claim_keeps_other_runs_out_until_it_is_released(spark, warehouse, output):
-    hour = timedelta(hours=1)
-    with warehouse.exclusive(hour), pytest.raises(ConcurrentRunError), Warehouse(spark, output).exclusive(hour):
+def test_lock_keeps_other_runs_out_until_it_is_released(spark, warehouse, output):
+    with warehouse.exclusive(HOUR), pytest.raises(ConcurrentRunError), Warehouse(spark, output).exclusive(HOUR):
         pass
-    with Warehouse(spark, output).exclusive(hour):
+    with Warehouse(spark, output).exclusive(HOUR):
         pass
 
 
-def test_claim_also_keeps_out_writers_that_ask_for_none(spark, warehouse, output):
-    with warehouse.exclusive(timedelta(hours=1)):
+def test_lock_also_keeps_out_writers_that_ask_for_none(spark, warehouse, output):
+    with warehouse.exclusive(HOUR):
         with pytest.raises(ConcurrentRunError):
             Warehouse(spark, output).replace("mart", spark.range(5))
         warehouse.replace("mart", spark.range(1))
     assert Warehouse(spark, output).replace("mart", spark.range(2)).count() == 2
 
 
-def test_claim_of_a_killed_run_can_be_lifted(spark, warehouse, output):
-    warehouse.commit(0, {}, {"claimed_until": "2999-01-01T00:00:00"})
+def test_lock_of_a_killed_run_can_be_lifted(spark, warehouse, output):
+    warehouse.folder.write_marker(LOCK, {"holder": "killed", "until": "2999-01-01T00:00:00"})
     assert main(["unlock", "--warehouse", output]) == 0
-    assert Warehouse(spark, output).replace("mart", spark.range(1)).count() == 1
+    assert warehouse.replace("mart", spark.range(1)).count() == 1
 
 
-def test_run_whose_claim_was_taken_over_cannot_commit(spark, warehouse, output):
-    with pytest.raises(ConcurrentRunError), warehouse.exclusive(timedelta(0)):
-        with Warehouse(spark, output).exclusive(timedelta(hours=1)):
-            pass
-        warehouse.replace("mart", spark.range(1))
-    assert not Warehouse(spark, output).tables
+def test_run_whose_lock_was_taken_over_cannot_write(spark, warehouse, output):
+    with warehouse.exclusive(timedelta(0)), Warehouse(spark, output).exclusive(HOUR):
+        with pytest.raises(ConcurrentRunError):
+            warehouse.replace("mart", spark.range(1))
+    assert not warehouse.tables
 
 
 def test_unknown_table_is_an_error_but_a_known_one_starts_empty(warehouse):
@@ -85,53 +84,32 @@ def test_unknown_table_is_an_error_but_a_known_one_starts_empty(warehouse):
         warehouse.read("nothing")
 
 
-def test_merge_rewrites_only_the_parts_it_touches(spark, warehouse):
-    with warehouse.transaction() as transaction:
-        STOCK.keep_latest(transaction, versions(spark, (1, 1), (11, 1), (12, 5), (21, 1), (None, 1)), ["version"])
+def test_merge_ranks_only_its_own_keys_and_rewrites_only_their_partitions(spark, warehouse):
+    merge(warehouse, STOCK.upsert, versions(spark, (1, 1), (11, 1), (12, 5), (13, 1), (21, 1), (None, 1)))
     old_files = set(warehouse.read("stock").inputFiles())
-    with warehouse.transaction() as transaction:
-        STOCK.keep_latest(transaction, versions(spark, (11, 2), (12, 4)), ["version"])
-    assert rows(warehouse.read("stock")) == [(None, 1), (1, 1), (11, 2), (12, 5), (21, 1)]
+    with next_batch(warehouse, "job") as batch:
+        update = STOCK.keep_latest(batch, versions(spark, (11, 2), (12, 4)), ["version"])
+        assert rows(update.before) == [(11, 1), (12, 5)]
+        update.store()
+    assert rows(warehouse.read("stock")) == [(None, 1), (1, 1), (11, 2), (12, 5), (13, 1), (21, 1)]
     assert (len(old_files), len(old_files & set(warehouse.read("stock").inputFiles()))) == (3, 2)
 
 
-def test_upsert_can_empty_a_part(spark, warehouse):
-    with warehouse.transaction() as transaction:
-        STOCK.upsert(transaction, versions(spark, (None, 1), (11, 1), (21, 1)))
-    with warehouse.transaction() as transaction:
-        STOCK.upsert(transaction, versions(spark, (None, 2)), replacing=versions(spark, (None, 0), (11, 0)))
+def test_upsert_can_empty_a_partition(spark, warehouse):
+    merge(warehouse, STOCK.upsert, versions(spark, (None, 1), (11, 1), (21, 1)))
+    merge(warehouse, STOCK.upsert, versions(spark, (None, 2)), versions(spark, (None, 0), (11, 0)))
     assert rows(warehouse.read("stock")) == [(None, 2), (21, 1)]
 
 
-def test_expired_folders_spare_live_parts_and_running_jobs(spark, warehouse):
-    first = warehouse.replace("mart", spark.range(1)).inputFiles()[0]
-    warehouse.replace("mart", spark.range(2))
-    for batch in ([(1, 1), (11, 1)], [(1, 2)]):
-        with warehouse.transaction() as transaction:
-            STOCK.upsert(transaction, versions(spark, *batch))
-    warehouse.begin().replace("mart", spark.range(3))
-    (expired,) = warehouse.expired_folders()
-    assert expired.removeprefix("file:") in first
-    assert warehouse.expired_folders(keep_commits=4) == []
-
-
-@pytest.mark.parametrize(("small_below", "folders"), [(1 << 20, 3), (1, 7)])
-def test_appends_are_packed_unless_they_are_large(spark, warehouse, monkeypatch, small_below, folders):
-    monkeypatch.setattr(storage, "MAX_RECENT_FOLDERS", 3)
-    monkeypatch.setattr(storage, "SMALL_FOLDER_BYTES", small_below)
-    for number in range(7):
-        with warehouse.transaction() as transaction:
-            assert rows(transaction.append("log", versions(spark, (number, 1)))) == [(number, 1)]
-    assert rows(warehouse.read("log"), "id") == [(number,) for number in range(7)]
-    assert len(warehouse.tables["log"].folders()) == folders
-
-
-def test_newest_commit_is_found_across_thousands(spark, warehouse, output):
-    for based_on in (998, 999, 1000):
-        warehouse.commit(based_on, {}, {"step": based_on})
-        assert Warehouse(spark, output).progress == {"step": based_on}
-    assert warehouse.expired_folders(keep_commits=3) == []
-    assert warehouse.expired_folders(keep_commits=2) == [warehouse.folder / "commits/000000000"]
+def test_batch_that_reached_only_some_partitions_adds_once_when_repeated(spark, warehouse):
+    deltas = versions(spark, (1, 5), (11, 5))
+    merge(warehouse, STOCK.add, deltas)
+    with pytest.raises(KeyboardInterrupt), next_batch(warehouse, "job") as batch:
+        STOCK.add(batch, deltas.where("id = 1")).store()
+        raise KeyboardInterrupt
+    merge(warehouse, STOCK.add, deltas)
+    assert rows(warehouse.read("stock"), "id", "version") == [(1, 10), (11, 10)]
+    assert warehouse.expired_folders() == [batch.scratch]
 
 
 def test_copy_of_a_warehouse_reads_its_own_files(spark, warehouse, output, tmp_path):
