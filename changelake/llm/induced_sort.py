@@ -15,10 +15,14 @@ from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 
 import numpy as np
+import pyarrow.compute as pc
 
 from changelake.llm.spill import Scratch, SpillingQueue, sort_tuples
+from changelake.llm.texts import Texts, offsets_of, ranges
 
 BLOCK_ROWS = 1 << 15
+# The bytes per symbol that the stretches of a text take when spelled out.
+NAMING_BYTES = 6
 # A queue key is the first symbol, then whether the suffix was given rather than induced, then its arrival number.
 SYMBOL_SHIFT = 32
 GIVEN = 1 << 31
@@ -52,11 +56,24 @@ def _valleys(text: np.ndarray) -> Iterator[np.ndarray]:
         yield changes[:-1][climbs[1:] & ~climbs[:-1]]
 
 
-def _names(text: np.ndarray, valleys: np.ndarray, scratch: Scratch) -> Iterator[np.ndarray]:
-    """The shorter text: for each valley, the rank of the stretch up to and including the next.
+def _names(text: np.ndarray, valleys: np.ndarray, scratch: Scratch) -> Iterable[np.ndarray]:
+    """The shorter text: for each valley, the rank of the stretch up to and including the next."""
+    if NAMING_BYTES * len(text) <= scratch.memory:
+        return [_names_in_memory(text, valleys)]
+    return _names_by_induction(text, valleys, scratch)
 
-    Inducing from unsorted valleys sorts these stretches, and the induced prefix lengths tell which are equal.
-    """
+
+def _names_in_memory(text: np.ndarray, valleys: np.ndarray) -> np.ndarray:
+    """Sort the stretches as strings. One that is a prefix of another is the greater, so all order is inverted."""
+    inverted = (UNBOUNDED - np.append(text, np.int32(-1)).astype(np.uint32)).astype(">u4")
+    lengths = np.diff(valleys, append=len(text)) + 1
+    stretches = Texts(inverted[ranges(valleys, lengths)].view(np.uint8), offsets_of(lengths * inverted.itemsize))
+    distinct, index = stretches.distinct()
+    return len(distinct) - pc.rank(distinct.to_arrow()).to_numpy()[index]
+
+
+def _names_by_induction(text: np.ndarray, valleys: np.ndarray, scratch: Scratch) -> Iterator[np.ndarray]:
+    """Inducing from unsorted valleys sorts the stretches, and the induced prefix lengths tell which are equal."""
     blocks = (valleys[start : start + BLOCK_ROWS] for start in range(0, len(valleys), BLOCK_ROWS))
     swept = _induce(text, ((block, np.ones(len(block), np.int64)) for block in blocks), scratch)
     marked = ((at, shared, rising & (at > 0) & (text[at - 1] > text[at])) for at, shared, rising in swept)
