@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.llm.sampling import lowest_by_hash
 from changelake.llm.tasks import BATCH_BYTES, file_system, map_batches, shuffle_partitions, text_of
 from changelake.operators.lookup import lookup, matching
 from changelake.session import materialize
@@ -126,8 +127,8 @@ def _deduplicated(pages: DataFrame, revisit_bytes: int) -> DataFrame:
 
 def _train_dictionary(pages: DataFrame, date: str) -> bytes:
     """A dictionary from the records whose ids hash lowest. A handful are repeated until training accepts them."""
-    lowest = pages.withColumn("payload", F.substring("payload", 1, SAMPLE_RECORD_BYTES))
-    lowest = lowest.orderBy(F.xxhash64("page_id", "url")).limit(SAMPLE_RECORDS)
+    openings = pages.withColumn("payload", F.substring("payload", 1, SAMPLE_RECORD_BYTES))
+    lowest = lowest_by_hash(openings, ["page_id", "url"], SAMPLE_RECORDS)
     samples = [_record(row.asDict(), date) for row in lowest.collect()]
     if not samples:
         return b""
