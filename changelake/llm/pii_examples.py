@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.llm.pii_candidates import CUES, JUDGED_KINDS, Span, iban_remainder, passes_luhn
+from changelake.llm.sampling import lowest_by_hash
 from changelake.llm.tasks import map_batches, text_of
-from changelake.session import materialize
 
 EXAMPLES = 6000
+# An example needs only a few words, so it draws them from this much of its document.
+SETTING_CHARACTERS = 400
 SPANS = "array<struct<kind string, start long, end long>>"
 
 # In a format, these signs stand for one random character of an alphabet, and ~ for a word of the text.
@@ -101,10 +103,8 @@ def planted_examples(docs: DataFrame, text: str = "text", examples: int = EXAMPL
     The words come from the at most ``examples`` documents that hash lowest. All values are random and belong to
     nobody, and the same documents always give the same examples.
     """
-    seed = F.xxhash64("text").alias("seed")
-    texts = docs.select(text_of(text).alias("text")).dropna()
-    settings = materialize(texts.select(seed, F.left("text", F.lit(400)).alias("text")).orderBy("seed").limit(examples))
-    settings = settings.distinct()
+    texts = docs.select(F.xxhash64(text).alias("seed"), F.left(text_of(text), F.lit(SETTING_CHARACTERS)).alias("text"))
+    settings = lowest_by_hash(texts, ["seed"], examples).dropna().distinct()
     repeats = examples // max(settings.count(), 1)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.llm.learners import Sparse, fit_logistic, sigmoid
+from changelake.llm.sampling import lowest_by_hash
 from changelake.llm.tasks import map_batches, text_of, with_results
 from changelake.llm.texts import MARK, Texts, grouped, offsets_of, owners
 from changelake.session import materialize
@@ -58,7 +59,7 @@ def labelled_examples(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
     """The ``text`` and labels of the ``max_examples`` complete rows of ``labels`` whose keys hash lowest."""
-    sample = labels.dropna().orderBy(F.xxhash64(key)).limit(max_examples)
+    sample = lowest_by_hash(labels.dropna(), [key], max_examples)
     return docs.select(key, F.col(text).alias("text")).join(F.broadcast(sample), key).drop(key)
 
 
