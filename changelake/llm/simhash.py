@@ -10,7 +10,7 @@ from changelake.llm.tasks import free_name, text_of, with_results
 from changelake.llm.texts import Texts, Words
 from changelake.llm.vantage import near_links
 from changelake.operators.components import connected_components
-from changelake.operators.lookup import lookup
+from changelake.operators.lookup import lookup, matching
 from changelake.session import materialize
 
 SHINGLE_WORDS = 4
@@ -49,8 +49,9 @@ def near_duplicates(
 
     Equal fingerprints are collapsed before the search, so a large group of copies costs no more than one text.
     """
-    prints, components = _components(docs.select(F.col(key), text).toDF("key", "text"), shingle_words, max_distance)
-    return lookup(prints, components.drop("key"), "fingerprint").withColumnRenamed("key", key)
+    texts = docs.select(key, text).toDF("key", "text")
+    prints = materialize(with_fingerprints(texts, "text", shingle_words).drop("text"))
+    return lookup(prints, _components(prints, max_distance), "fingerprint").withColumnRenamed("key", key)
 
 
 def drop_near_duplicates(
@@ -66,21 +67,26 @@ def drop_near_duplicates(
     """
     name = free_name(docs, "identity")
     identity = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    _, components = _components(docs.select(identity, text).toDF("key", "text"), shingle_words, max_distance)
-    keepers = components.where("key = component_id").select(F.col("key").alias(name))
-    return docs.withColumn(name, identity).join(keepers, name, "left_semi").dropDuplicates([name]).drop(name)
+    members = near_duplicates(docs.select(identity, text).toDF(name, "text"), name, "text", shingle_words, max_distance)
+    verdicts = members.groupBy(name).agg(F.bool_or(F.col(name) == F.col("component_id")).alias("stays"), F.count("*"))
+    doubtful = materialize(verdicts.toDF(name, "stays", "rows").where("not stays or rows > 1"))
 
+    identified, repeated = docs.withColumn(name, identity), doubtful.where("stays").select(name)
+    kept = matching(identified, doubtful.select(name), "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(matching(identified, repeated).dropDuplicates([name]))
+    return kept.drop(name)
 
-def _components(texts: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's key and fingerprint; and every distinct fingerprint's least key and ``component_id``."""
-    prints = materialize(with_fingerprints(texts, "text", shingle_words).drop("text"))
+
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The ``component_id`` of every distinct fingerprint."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
     linked = connected_components(near_links(distinct.select("fingerprint"), max_distance))
     linked = materialize(distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     least = linked.groupBy("component").agg(F.min("key").alias("component_id"))
     named = lookup(linked, least, "component").select("fingerprint", "component_id")
     components = distinct.join(named, "fingerprint", "left")
-    return prints, components.withColumn("component_id", F.coalesce("component_id", "key"))
+    return components.select("fingerprint", F.coalesce("component_id", "key").alias("component_id"))
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
