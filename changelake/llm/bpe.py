@@ -36,10 +36,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", pa
 
     def tokens(column: pa.Array) -> tuple:
         ids, offsets = vocabulary.value.encode(Texts.of(column))
-        if packed:
-            raw = Texts(ids.astype(PACKED_ID).view(np.uint8), offsets * PACKED_ID.itemsize)
-            return np.diff(offsets), raw.to_arrow(pa.large_binary())
-        return np.diff(offsets), pa.LargeListArray.from_arrays(offsets, ids)
+        return np.diff(offsets), _packed(ids, offsets) if packed else pa.LargeListArray.from_arrays(offsets, ids)
 
     kind = "binary" if packed else "array<int>"
     return with_results(docs, text_of(text), tokens, f"n_tokens long, token_ids {kind}")
@@ -65,6 +62,17 @@ def decode(rows: DataFrame, tokenizer: str | None = None, token_ids: str = "toke
     return with_results(rows, F.col(token_ids), texts, "decoded string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str | None = None, text: str = "text") -> DataFrame:
+    """``encode`` with packed ids and then ``decode``, in one Python worker per task instead of two."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(tokenizer))
+
+    def both(column: pa.Array) -> tuple:
+        ids, offsets = vocabulary.value.encode(Texts.of(column))
+        return np.diff(offsets), _packed(ids, offsets), vocabulary.value.decode(ids, offsets)
+
+    return with_results(docs, text_of(text), both, "n_tokens long, token_ids binary, decoded string")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A byte-level BPE tokenizer. Its size is that of its file, whatever the corpus."""
@@ -140,6 +148,10 @@ class Vocabulary:
         return np.concatenate(store).astype(np.int32), starts, counts
 
 
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return Texts(ids.astype(PACKED_ID).view(np.uint8), offsets * PACKED_ID.itemsize).to_arrow(pa.large_binary())
+
+
 def _piece_borders(texts: Texts, special_spans: np.ndarray) -> np.ndarray:
     """Where the pieces start that no merge may cross, and the end of the last.
 

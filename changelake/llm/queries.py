@@ -115,7 +115,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of both."""
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), packed=True)).select(
+    return bpe.encode_and_decode(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -47,8 +47,10 @@ def with_results(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
     fields = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
-    def results(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_typed(compute(part), fields).to_struct_array() for part in _bounded(column)])
+    def results(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for column in columns for part in _bounded(column)):
+            yield _typed(compute(part), fields).to_struct_array()
+        _release_memory()
 
     # Behind a generator, a filter on the results cannot make the optimizer compute them twice.
     name = free_name(rows, "results")
@@ -66,6 +68,7 @@ def map_batches(
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(part for batch in batches for part in _bounded(batch)):
             yield _typed(columns, fields)
+        _release_memory()
 
     return rows.mapInArrow(partition, schema)
 
@@ -73,7 +76,7 @@ def map_batches(
 def equip(spark: SparkSession) -> None:
     """Send the library to the executors once, and keep Arrow batches small unless the session sizes them itself."""
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, 3 * BATCH_BYTES)
+        spark.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES * 7 // 8)
     if spark.sparkContext in _equipped:
         return
     package = Path(changelake.__file__).parent
@@ -109,6 +112,12 @@ def _bounded[T: (pa.Array, pa.RecordBatch)](batch: T) -> Iterator[T]:
         yield from _bounded(batch.slice(len(batch) // 2))
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep all that the task once needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _typed(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
