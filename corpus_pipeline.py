@@ -6,7 +6,7 @@ Every stage takes the documents that the one before it kept. All but the last re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm.bpe import decode, encode
+from changelake.llm.bpe import encode_and_decode
 from changelake.llm.decontamination import find_contamination
 from changelake.llm.language import fit_languages, identify_languages
 from changelake.llm.pii import find_personal_data, fit_pii_model
@@ -50,7 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, packed as 32-bit integers, and whether they decode to its text. Null has no tokens."""
-    decoded = decode(encode(docs, packed=True))
+    decoded = encode_and_decode(docs)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("lossless"))
 
