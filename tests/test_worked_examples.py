@@ -71,7 +71,8 @@ def test_order_totals(result):
 
 def test_stock_replay_stops_at_zero(result):
     stock = table("product_id quantity __ts_ms", (1, 5, 10), (1, 0, 30), (1, 20, 40), (1, 16, 60))
-    sales = table("order_item_id product_id quantity __ts_ms", (1, 1, 9, 5), (2, 1, 8, 20), (3, 1, 3, 50), (3, 1, 3, 55))
+    sold = [(1, 1, 9, 5), (2, 1, 8, 20), (3, 1, 3, 50), (3, 1, 3, 55)]
+    sales = table("order_item_id product_id quantity __ts_ms", *sold)
     assert result("stock_replay", inventory_raw=stock, order_items_raw=sales) == [(1, 5, 20, 11, 17, 16)]
 
 
