@@ -45,7 +45,7 @@ class Load:
     """What a run wrote. It numbers its rows on from ``seq_before``."""
 
     run_no: int
-    seq_before: int
+    seq_before: int = 0
     file_count: int = 0
     row_counts: dict[str, int] = field(default_factory=dict)
     written: dict[str, DataFrame] = field(default_factory=dict)
@@ -93,8 +93,8 @@ def ingest(
     """
     finish_upkeep(warehouse)
     load = write_load(lake.pending(loaded_files(warehouse)), warehouse, run_ts, strict, log_latency)
-    reached = load.seq_before + sum(load.row_counts.values())
-    warehouse.note_progress(INGEST, runs=load.run_no, last_seq=reached, lake_dir=lake.location)
+    reached = {"last_seq": load.seq_before + sum(load.row_counts.values())} if load.file_count else {}
+    warehouse.note_progress(INGEST, runs=load.run_no, lake_dir=lake.location, **reached)
     logger.info("loaded %d files, rows per table: %s", load.file_count, load.row_counts)
     if load.stopped_at:
         raise MalformedLineError(*load.stopped_at)
@@ -119,7 +119,7 @@ def write_load(
     record_files: bool = True,
 ) -> Load:
     """Write the next run's partitions from ``objects``, the register last, and let the caller end the run."""
-    load = Load(warehouse.progress(INGEST).get("runs", 0) + 1, last_seq(warehouse))
+    load = Load(warehouse.progress(INGEST).get("runs", 0) + 1)
     spark, run_ts, partition = warehouse.spark, run_ts or utc_now(), f"run_no={load.run_no}"
     for name in LOADED_TABLES:
         # A stopped attempt may have had rows for a table that gets none now.
@@ -132,6 +132,7 @@ def write_load(
         tallies = _tally(lines)
         if not tallies:
             return load
+        load.seq_before = last_seq(warehouse)
         load.file_count = sum(tally.files for tally in tallies)
         load.row_counts = {tally.table_name: tally.events for tally in tallies if tally.events}
 

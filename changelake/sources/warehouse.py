@@ -65,8 +65,12 @@ class Warehouse:
         paths = self.paths(name)
         if schema := schema or SCHEMAS.get(name):
             struct = as_struct(schema)
-            scans = [self.spark.read.schema(struct).parquet(path).select(*struct.names) for path in paths]
-            return union_all(scans) if scans else small_frame(self.spark, [], struct)
+            # Earlier rows belong to no run of this warehouse, so their own partitions are not read as columns.
+            scans = [
+                self.spark.read.schema(struct).parquet(path, recursiveFileLookup=path != self._path(name))
+                for path in paths
+            ]
+            return union_all(scan.select(*struct.names) for scan in scans or [small_frame(self.spark, [], struct)])
         if not paths:
             raise MissingTableError(f"no table {name} in {self.folder.path}")
         return self.spark.read.parquet(*paths).drop(PART)
