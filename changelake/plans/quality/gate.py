@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.errors import QualityGateError
@@ -15,13 +15,14 @@ from changelake.plans.quality.results import parse_results
 from changelake.session import in_parallel, small_frame
 from changelake.sources.dataset import open_warehouse
 from changelake.sources.warehouse import Warehouse
-from changelake.tables import LATENCY_LOG, TEST_RUNS, TIME
+from changelake.tables import LATENCY_LOG, SOURCE_TABLES, TEST_RUNS, TIME
 
 logger = logging.getLogger(__name__)
 
 CHECK_LOG = "check_log"
 LATENCY_CHECK, TESTS_CHECK = "latency_sla", "data_tests"
 PASSED, FAILED = "PASS", "FAIL"
+UNREADABLE_RESULTS = "the results file is missing or unreadable"
 VERDICT_SCHEMA = (
     f"check_name string, status string, judged_run_ts {TIME}, offenders string, worst_seconds bigint, detail string"
 )
@@ -38,21 +39,30 @@ class Verdict(NamedTuple):
     detail: str = ""
 
 
+def whole_seconds() -> Column:
+    return F.rint("max_latency_seconds").cast("bigint")
+
+
+def late_tables(limit_seconds: float) -> Column:
+    """Aggregate: a run's tables over the limit in loading order, each with its ``delay``, as in ``orders(742s)``."""
+    names = [table.name for table in SOURCE_TABLES]
+    place = F.array_position(F.array_append(F.lit(names), F.col("table_name")), F.col("table_name"))
+    delay = F.format_string("%s(%ds)", "table_name", whole_seconds()).alias("delay")
+    return F.sort_array(F.collect_set(F.when(breaches(limit_seconds), F.struct(place, "table_name", delay))))
+
+
 def check_latency(latency_log: DataFrame, limit_seconds: float = LATENCY_LIMIT_SECONDS) -> Verdict:
     """Check the last run that loaded anything. Idle runs log nothing, so a breach stands until new data arrives."""
-    seconds = F.rint("max_latency_seconds").cast("bigint")
-    late = F.when(breaches(limit_seconds), F.struct("table_name", seconds))
-    runs = latency_log.groupBy("run_ts").agg(
-        F.sort_array(F.collect_set(late)).alias("late_tables"), F.max(seconds).alias("worst")
-    )
+    worst = F.max(whole_seconds()).alias("worst")
+    runs = latency_log.groupBy("run_ts").agg(late_tables(limit_seconds).alias("late"), worst)
     run = runs.orderBy(F.desc("run_ts")).first()
     if run is None:
         return Verdict(LATENCY_CHECK, PASSED, detail="no change has been loaded yet")
-    delays = dict(run.late_tables)
-    offenders, each = ", ".join(delays), ", ".join(f"{table} ({wait} s)" for table, wait in delays.items())
-    finding = f"over the limit of {limit_seconds:g} s: {each}" if delays else f"all within {limit_seconds:g} s"
+    offenders = ", ".join(sorted(table.table_name for table in run.late))
+    delays = ", ".join(table.delay for table in run.late)
+    finding = f"over the limit of {limit_seconds:g} s: {delays}" if delays else f"all within {limit_seconds:g} s"
     detail = f"{finding}; the longest wait was {run.worst} s"
-    return Verdict(LATENCY_CHECK, FAILED if run.late_tables else PASSED, run.run_ts, offenders, run.worst, detail)
+    return Verdict(LATENCY_CHECK, FAILED if run.late else PASSED, run.run_ts, offenders, run.worst, detail)
 
 
 def check_data_tests(test_runs: DataFrame) -> Verdict:
@@ -61,10 +71,10 @@ def check_data_tests(test_runs: DataFrame) -> Verdict:
     if run is None:
         return Verdict(TESTS_CHECK, FAILED, detail="the data tests have never run")
     if not run.readable:
-        return Verdict(TESTS_CHECK, FAILED, run.run_ts, detail="the results file is missing or unreadable")
+        return Verdict(TESTS_CHECK, FAILED, run.run_ts, detail=UNREADABLE_RESULTS)
     if run.failed:
-        offenders = ", ".join(run.failed)
-        return Verdict(TESTS_CHECK, FAILED, run.run_ts, offenders, detail=f"{len(run.failed)} failed: {offenders}")
+        detail = f"{len(run.failed)} failed: {', '.join(run.failed)}"
+        return Verdict(TESTS_CHECK, FAILED, run.run_ts, ", ".join(sorted(run.failed)), detail=detail)
     return Verdict(TESTS_CHECK, PASSED, run.run_ts, detail=f"none of {len(run.results)} failed")
 
 

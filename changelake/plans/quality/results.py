@@ -42,7 +42,7 @@ def is_failure(status: Column) -> Column:
 
 
 def parse_results(test_runs: DataFrame) -> DataFrame:
-    """Per run: whether its file is ``readable``, its ``results``, and the sorted ids of those that ``failed``."""
+    """Per run: whether its file is ``readable``, its ``results``, and the ids of those that ``failed``."""
     fields = "results array<struct<unique_id string, status string, failures bigint>>"
     readable = F.col("file.clean")
     results = F.coalesce(F.when(readable, F.col("file.value.results")), F.array())
@@ -50,7 +50,7 @@ def parse_results(test_runs: DataFrame) -> DataFrame:
         "run_ts",
         readable.alias("readable"),
         results.alias("results"),
-        F.sort_array(F.filter(results, lambda result: is_failure(result["status"]))["unique_id"]).alias("failed"),
+        F.filter(results, lambda result: is_failure(result["status"]))["unique_id"].alias("failed"),
     )
 
 

@@ -1,6 +1,7 @@
 """Every job against its SQL definition: on the sample shop, on a very odd one with hot keys, and on no rows at all."""
 
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,7 +12,11 @@ from changelake.operators.timeline import HOT_KEY_ROWS
 from tests.support import SMALL_HOT_KEY_ROWS, assert_matches_definition, physical_plan, recorded_writes
 
 # Jobs whose definition has another name and leaves out a column that is not fixed.
-PARTLY_DEFINED = {"land_topics_to_lake": ("landed_records", "dt"), "quality_gate": ("gate_verdicts", "detail")}
+PARTLY_DEFINED = {
+    "land_topics_to_lake": ("landed_records", "dt"),
+    "quality_gate": ("gate_verdicts", "detail"),
+    "gate_alerts": ("alert_offenders", "message"),
+}
 DEFINED_JOBS = [name for name in all_jobs() if name in definition_files() or name in PARTLY_DEFINED]
 OTHER_JOBS = [name for name in all_jobs() if name not in DEFINED_JOBS]
 UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -19,7 +24,9 @@ UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython
 
 def compare(spark, data_dir, name):
     definition, *free_columns = PARTLY_DEFINED.get(name, (name,))
-    result = all_jobs()[name](spark, data_dir)
+    # The shops run side by side in one catalog.
+    options = {"prefix": f"shop_{uuid.uuid4().hex}"} if name == "publish_revenue_at_risk" else {}
+    result = all_jobs()[name](spark, data_dir, **options)
     assert not re.search(UNSCALABLE_OPERATORS, physical_plan(result))
     assert_matches_definition(result.drop(*free_columns), data_dir, definition)
 

@@ -65,7 +65,7 @@ def test_only_the_last_load_is_held_to_the_limit(spark, seconds, limit, status,
 def test_alert_gives_each_late_table_its_own_delay(spark):
     waits = {"users": 700.4, "orders": 61_200.0, "products": 30.0}
     entries = [{"run_ts": NOON, "table_name": name, "max_latency_seconds": wait} for name, wait in waits.items()]
-    with pytest.raises(QualityGateError, match=r"600 s: orders \(61200 s\), users \(700 s\);"):
+    with pytest.raises(QualityGateError, match=r"600 s: users\(700s\), orders\(61200s\);"):
         enforce([check_latency(frame(spark, "latency_log", entries))])
 
 
