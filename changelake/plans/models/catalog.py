@@ -1,11 +1,13 @@
 """Publishing a warehouse in Spark's catalog, so that any SQL client of the metastore can read it.
 
-Each table gets a permanent name for its fixed path. Nothing is copied, and the names follow all later runs, so
-publishing is only needed again when there are new tables.
+Marts and violations become external Parquet tables, and everything else a permanent view of its fixed path. Nothing
+is copied, and the names follow all later runs, so publishing is only needed again when there are new tables. As with
+any Parquet table, a session that has read one before it was rewritten needs ``refresh table``.
 """
 
 import logging
 
+from changelake.errors import JobError
 from changelake.plans.models.build import MARTS
 from changelake.session import in_parallel
 from changelake.sources.warehouse import Warehouse
@@ -17,22 +19,44 @@ LAYERS = RAW, STAGING, MART, VIOLATIONS, OPERATIONS = "raw", "staging", "marts",
 
 
 def publish(warehouse: Warehouse, prefix: str) -> list[str]:
-    """Create or replace the views in one database ``<prefix>_<layer>`` per layer, and return their names."""
+    """Create or replace tables and views in one database ``<prefix>_<layer>`` per layer, and return their names."""
     spark = warehouse.spark
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        logger.warning("this session has no metastore, so the published views end with it")
+        logger.warning("this session has no metastore, so the published names end with it")
     for layer in LAYERS:
         spark.sql(f"create database if not exists {prefix}_{layer}")
 
     names = sorted({*warehouse.tables, *[table.log for table in SOURCE_TABLES]})
-    stored = {f"{prefix}_{_layer_of(name)}.{name}": _select_stored(warehouse, name) for name in names}
+    stored = {name: f"{prefix}_{_layer_of(name)}.{name}" for name in names}
     staging = {
         f"{prefix}_{STAGING}.{table.view}": _select_latest(f"{prefix}_{RAW}.{table.log}", table)
         for table in SOURCE_TABLES
     }
-    for views in (stored, staging):
-        in_parallel(spark, spark.sql, [f"create or replace view {name} as {query}" for name, query in views.items()])
-    return [*stored, *staging]
+
+    def name_stored(name: str) -> None:
+        if _layer_of(name) in (MART, VIOLATIONS):
+            _register_table(warehouse, name, stored[name])
+        else:
+            spark.sql(f"create or replace view {stored[name]} as {_select_stored(warehouse, name)}")
+
+    in_parallel(spark, name_stored, names)
+    in_parallel(spark, spark.sql, [f"create or replace view {name} as {query}" for name, query in staging.items()])
+    return [*stored.values(), *staging]
+
+
+def _register_table(warehouse: Warehouse, name: str, full_name: str) -> None:
+    """An entry that is still right is only refreshed. A managed table is never dropped, as its files would go too."""
+    spark, (path,), schema = warehouse.spark, warehouse.paths(name), warehouse.read(name).schema
+    description = f"{schema.simpleString()} at {path}"
+    if spark.catalog.tableExists(full_name):
+        entry = spark.catalog.getTable(full_name)
+        if entry.description == description:
+            spark.catalog.refreshTable(full_name)
+            return
+        if entry.tableType == "MANAGED":
+            raise JobError(f"{full_name} is taken by a managed table; publish under another prefix")
+        spark.sql(f"drop {'view' if entry.tableType == 'VIEW' else 'table'} {full_name}")
+    spark.catalog.createTable(full_name, path, "parquet", schema, description, recursiveFileLookup="true")
 
 
 def _layer_of(name: str) -> str:

@@ -1,5 +1,8 @@
 """Reading a warehouse through Spark's catalog, with plain SQL."""
 
+import pytest
+
+from changelake.errors import JobError
 from changelake.plans.batch_run import RunSettings, run_batch
 from changelake.plans.history.merges import merge_orders_current
 from changelake.plans.history.snapshots import inventory_daily_snapshot
@@ -31,6 +34,21 @@ def test_published_names_follow_later_runs_in_any_session(spark, warehouse):
     assert spark.table("shop_staging.stg_orders").count() == 0
 
 
+def test_marts_are_external_tables_and_never_displace_a_managed_one(spark, warehouse):
+    for mart in (spark.range(1), spark.range(2), spark.range(3).toDF("renamed")):
+        warehouse.replace("fct_daily_sales", mart)
+        publish(warehouse, "plain")
+        assert spark.table("plain_marts.fct_daily_sales").columns == mart.columns
+        assert rows(spark.table("plain_marts.fct_daily_sales")) == rows(mart)
+    assert spark.catalog.getTable("plain_marts.fct_daily_sales").tableType == "EXTERNAL"
+
+    spark.range(5).write.saveAsTable("plain_marts.fct_product_sales")
+    warehouse.replace("fct_product_sales", spark.range(1))
+    with pytest.raises(JobError, match="managed"):
+        publish(warehouse, "plain")
+    assert spark.table("plain_marts.fct_product_sales").count() == 5
+
+
 def test_split_tables_are_published_whole(spark, odd_dir, empty_dir, output):
     for data_dir in (empty_dir, odd_dir):
         merge_orders_current(spark, data_dir, output)
