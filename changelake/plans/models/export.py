@@ -4,7 +4,8 @@ The files are always ``current/<mart>/<mart>-00000.csv`` and so on. A new export
 it is complete, and then takes the place of ``current``. So wherever a run stops, one of the two is a whole export.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,7 @@ def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], export_dir
         USER_SUMMARY: [F.asc_nulls_last("user_id")],
     }
     folder = Folder(spark, export_dir)
-    _promote_next(folder)
-    with folder.scratch(STAGED) as scratch:
+    with replacing_export(folder) as scratch:
 
         def write(mart: str) -> None:
             write_csv(marts[mart].orderBy(*row_order[mart]), folder / f"{scratch}/{mart}")
@@ -39,9 +39,17 @@ def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], export_dir
                 folder.move(file, f"{scratch}/{NEXT}/{mart}/{mart}-{number:05d}.csv")
 
         in_parallel(spark, write, row_order)
+    return folder / CURRENT
+
+
+@contextmanager
+def replacing_export(folder: Folder) -> Iterator[str]:
+    """A scratch folder whose subfolder ``NEXT`` becomes the current export once the block has succeeded."""
+    _promote_next(folder)
+    with folder.scratch(STAGED) as scratch:
+        yield scratch
         folder.move(f"{scratch}/{NEXT}", NEXT)
     _promote_next(folder)
-    return folder / CURRENT
 
 
 def current_export(spark: SparkSession, export_dir: str) -> str | None:
