@@ -15,12 +15,16 @@ from changelake.errors import JobError
 from changelake.jobs import all_jobs, parse_options
 from changelake.plans.batch_run import RunSettings, run_batch
 from changelake.plans.history.compaction import compact_logs
+from changelake.plans.history.erasure import erase_users
+from changelake.plans.ingest.evolution import ingest_widening
 from changelake.plans.ingest.latency import LATENCY_LIMIT_SECONDS
-from changelake.plans.ingest.load import ingest, rebuild
+from changelake.plans.ingest.load import ingest, rebuild, stored_log
+from changelake.plans.ingest.repair import repair_logs
 from changelake.plans.lake.upkeep import compact_lake
 from changelake.plans.models.build import MARTS, Build
 from changelake.plans.models.catalog import publish
 from changelake.plans.models.export import EXPORTS, export_marts
+from changelake.plans.models.export_diff import refresh_export
 from changelake.plans.models.refresh import refresh_sales_marts
 from changelake.plans.models.staging import staging_view
 from changelake.plans.quality.gate import enforce, run_gate
@@ -89,6 +93,23 @@ def load(args: argparse.Namespace) -> None:
     ingest(_lake(args), _warehouse(args), strict=args.strict)
 
 
+def widen(args: argparse.Namespace) -> None:
+    """Load the lake's new files, adding their new fields to the logs as columns."""
+    ingest_widening(_lake(args), _warehouse(args))
+
+
+def repair(args: argparse.Namespace) -> None:
+    """Restore lost log rows and drop doubled ones, going by the files already loaded."""
+    with (warehouse := _warehouse(args)).exclusive(RunSettings.time_limit):
+        repair_logs(_lake(args), warehouse)
+
+
+def erase(args: argparse.Namespace) -> None:
+    """Erase deleted users' emails and names for good: from the log, the lake's files and the customer mart."""
+    with (warehouse := _warehouse(args)).exclusive(RunSettings.time_limit):
+        erase_users(_lake(args), warehouse, args.lake)
+
+
 def reload(args: argparse.Namespace) -> None:
     """Replace the change logs with all that the lake still holds."""
     rebuild(_lake(args), _warehouse(args))
@@ -112,6 +133,14 @@ def export(args: argparse.Namespace) -> None:
     print(export_marts(warehouse.spark, marts, args.export_dir or warehouse.folder / EXPORTS))
 
 
+def export_changes(args: argparse.Namespace) -> None:
+    """Export the stored marts as CSV, store how each differs from the last export, and print by how many rows."""
+    warehouse = _warehouse(args)
+    marts = {mart.name: warehouse.read(mart.name) for mart in MARTS}
+    for name, changes in refresh_export(warehouse, marts, args.export_dir or warehouse.folder / EXPORTS).items():
+        print(name, changes.count())
+
+
 def gate(args: argparse.Namespace) -> None:
     """Check the latest run's latency and data tests, and log both verdicts."""
     enforce(run_gate(_warehouse(args), args.latency_limit))
@@ -149,6 +178,7 @@ def sql(args: argparse.Namespace) -> None:
     for name in warehouse.tables:
         warehouse.read(name).createOrReplaceTempView(name)
     for table in SOURCE_TABLES:
+        stored_log(warehouse, table).drop("__object").createOrReplaceTempView(table.log)
         staging_view(warehouse.read(table.log), table).createOrReplaceTempView(table.view)
     _deliver(warehouse.spark.sql(args.query), args)
 
@@ -195,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("build", build, warehouse)
     command("refresh", refresh, warehouse)
     command("export", export, warehouse, export_dir)
+    command("export-changes", export_changes, warehouse, export_dir)
     command("gate", gate, warehouse, limit)
     command("publish", publish_views, warehouse).add_argument("prefix", help="first part of the databases' names")
     command("sql", sql, warehouse, save).add_argument("query")
@@ -202,6 +233,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("stock-alerts", stock_alerts, topics, warehouse).add_argument(
         "--products-from", required=True, help="the warehouse that holds the product log"
     )
+    command("widen-logs", widen, lake, warehouse)
+    command("repair-logs", repair, lake, warehouse)
+    command("erase-users", erase, lake, warehouse)
     command("rebuild", reload, lake, warehouse)
     command("compact-logs", shrink_logs, warehouse).add_argument(
         "--horizon", type=datetime.fromisoformat, required=True, help="UTC time from which every change is kept"

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from changelake.errors import MalformedLineError
-from changelake.functions.envelope import MALFORMED, change_rows, is_event, is_rejected
+from changelake.functions.added_fields import widened_rows
+from changelake.functions.envelope import MALFORMED, is_event, is_rejected
 from changelake.functions.per_table import for_own_table, union_all
 from changelake.functions.times import EPOCH, micros, time_literal, utc_now
 from changelake.operators.lookup import broadcast_if_small
@@ -34,6 +35,9 @@ logger = logging.getLogger(__name__)
 
 LOADED_TABLES = (*(table.log for table in SOURCE_TABLES), INGEST_LOG, QUARANTINE)
 
+# Per table, the names and types of the columns that its log has beyond the fixed schema.
+type AddedColumns = dict[str, dict[str, str]]
+
 
 class LinePlace(NamedTuple):
     object_name: str
@@ -52,9 +56,24 @@ class Load:
     stopped_at: LinePlace | None = None
 
 
+def added_columns(warehouse: Warehouse) -> AddedColumns:
+    """The columns that the logs were widened by, less those that the fixed schemas have taken up since."""
+    noted = warehouse.progress(INGEST).get("added_columns", {})
+    return {
+        table.name: {name: kind for name, kind in noted[table.name].items() if name not in table.types}
+        for table in SOURCE_TABLES
+        if table.name in noted
+    }
+
+
+def stored_log_schema(warehouse: Warehouse, table: SourceTable) -> str:
+    added = [f"`{name}` {kind}" for name, kind in added_columns(warehouse).get(table.name, {}).items()]
+    return ", ".join([table.log_schema, "__object string", *added])
+
+
 def stored_log(warehouse: Warehouse, table: SourceTable) -> DataFrame:
-    """A change log with ``__object``, the file that each row came from; null for rows it started out with."""
-    return warehouse.read(table.log, f"{table.log_schema}, __object string")
+    """A change log with its added columns and ``__object``, each row's file; null for rows it started out with."""
+    return warehouse.read(table.log, stored_log_schema(warehouse, table))
 
 
 def stored_register(warehouse: Warehouse) -> DataFrame:
@@ -83,18 +102,25 @@ def log_latency_of(warehouse: Warehouse, events: DataFrame, run_ts: datetime) ->
 
 
 def ingest(
-    lake: Lake, warehouse: Warehouse, run_ts: datetime | None = None, strict: bool = False, log_latency: bool = True
+    lake: Lake,
+    warehouse: Warehouse,
+    run_ts: datetime | None = None,
+    strict: bool = False,
+    log_latency: bool = True,
+    added: AddedColumns | None = None,
 ) -> Load:
     """Load every file that the ingest log does not list. Lines that yield no row are quarantined.
 
     A ``strict`` run instead stops at the first file with a malformed line: it keeps the whole files
     before that one and raises ``MalformedLineError``. The next run starts again at that file.
     Replays of old files should not ``log_latency``, or the gate takes them for a backlog.
+    The ``added`` columns are filled by this run and all later ones.
     """
     finish_upkeep(warehouse)
-    load = write_load(lake.pending(loaded_files(warehouse)), warehouse, run_ts, strict, log_latency)
+    added = added or added_columns(warehouse)
+    load = write_load(lake.pending(loaded_files(warehouse)), warehouse, run_ts, strict, log_latency, added=added)
     reached = {"last_seq": load.seq_before + sum(load.row_counts.values())} if load.file_count else {}
-    warehouse.note_progress(INGEST, runs=load.run_no, lake_dir=lake.location, **reached)
+    warehouse.note_progress(INGEST, runs=load.run_no, lake_dir=lake.location, added_columns=added, **reached)
     logger.info("loaded %d files, rows per table: %s", load.file_count, load.row_counts)
     if load.stopped_at:
         raise MalformedLineError(*load.stopped_at)
@@ -117,16 +143,17 @@ def write_load(
     strict: bool = False,
     log_latency: bool = True,
     record_files: bool = True,
+    added: AddedColumns | None = None,
 ) -> Load:
     """Write the next run's partitions from ``objects``, the register last, and let the caller end the run."""
-    load = Load(warehouse.progress(INGEST).get("runs", 0) + 1)
+    load, added = Load(warehouse.progress(INGEST).get("runs", 0) + 1), added or {}
     spark, run_ts, partition = warehouse.spark, run_ts or utc_now(), f"run_no={load.run_no}"
     for name in LOADED_TABLES:
         # A stopped attempt may have had rows for a table that gets none now.
         if warehouse.folder.exists(f"{name}.parquet/{partition}"):
             warehouse.write_partition(name, partition, small_frame(spark, [], SCHEMAS[name]))
 
-    with cached(_parsed_lines(objects)) as lines:
+    with cached(_parsed_lines(objects, added)) as lines:
         if strict:
             lines, load.stopped_at = _up_to_first_malformed(lines)
         tallies = _tally(lines)
@@ -141,7 +168,7 @@ def write_load(
             starts = broadcast_if_small(files, load.file_count + sum(tally.others for tally in tallies))
 
             def write_log(table: SourceTable) -> DataFrame:
-                return warehouse.write_partition(table.log, partition, _log_rows(events, starts, table))
+                return warehouse.write_partition(table.log, partition, _log_rows(events, starts, table, added))
 
             writes = {table.log: partial(write_log, table) for table in SOURCE_TABLES if table.name in load.row_counts}
             if any(tally.rejects for tally in tallies):
@@ -156,7 +183,7 @@ def write_load(
 
 
 def finish_upkeep(warehouse: Warehouse) -> None:
-    """Do the renames that a compaction or a rebuild has noted, as far as they are not done yet."""
+    """Do the renames that a compaction, a repair or a rebuild has noted, as far as they are not done yet."""
     progress = warehouse.progress(INGEST)
     if draft := progress.get("compacted"):
         for folder in warehouse.folder.glob(f"{draft}/*.parquet"):
@@ -177,9 +204,10 @@ def _discard_logs(warehouse: Warehouse) -> None:
     warehouse.note_progress(INGEST, discarding=False, generation=generation, last_seq=0)
 
 
-def _parsed_lines(objects: DataFrame) -> DataFrame:
-    """Only rejected lines keep their text."""
-    lines = parse_lines(objects).withColumn("line", F.when(is_rejected(), F.col("line")))
+def _parsed_lines(objects: DataFrame, added: AddedColumns) -> DataFrame:
+    """Only rejected lines and those of widened logs keep their text."""
+    keeps_text = is_rejected() | F.col("table_name").isin(list(added))
+    lines = parse_lines(objects).withColumn("line", F.when(keeps_text, F.col("line")))
     return lines.select("table_name", "object_name", "line_no", "kind", "image", "op", "ts_ms", "line")
 
 
@@ -212,8 +240,8 @@ def _laid_out_files(lines: DataFrame, load: Load) -> DataFrame:
     return laid_out.withColumn("seq_before", for_own_table(lambda table: F.lit(starts[table])) + F.col("seq_before"))
 
 
-def _log_rows(events: DataFrame, files: DataFrame, table: SourceTable) -> DataFrame:
+def _log_rows(events: DataFrame, files: DataFrame, table: SourceTable, added: AddedColumns) -> DataFrame:
     """An event's place in its file is its line less the other lines before it, so events need no sorting."""
     placed = events.where(F.col("table_name") == table.name).join(files, ["table_name", "object_name"])
     seq = F.expr("seq_before + line_no - size(filter(other_lines, other -> other < line_no)) as __seq")
-    return change_rows(placed, table, seq, F.expr("object_name as __object"))
+    return widened_rows(placed, table, added.get(table.name, {}), seq, F.expr("object_name as __object"))

@@ -61,7 +61,11 @@ class Folder:
 
     def write_marker(self, name: str, values: Mapping[str, Any]) -> None:
         """Give a small JSON file new content in one step."""
-        draft, target = self._new_path(self / self._draft(json.dumps(values).encode())), self._new_path(self / name)
+        self.overwrite(name, self._draft(json.dumps(values).encode()))
+
+    def overwrite(self, name: str, draft_name: str) -> None:
+        """Make a finished draft the new content of a file in one step."""
+        draft, target = self._new_path(self / draft_name), self._new_path(self / name)
         options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
         overwrite = self._jvm.java.lang.reflect.Array.newInstance(options.OVERWRITE.getClass(), 1)
         overwrite[0] = options.OVERWRITE

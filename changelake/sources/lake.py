@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,10 @@ class Lake:
     def __add__(self, other: "Lake") -> "Lake":
         return Lake(self._objects.unionByName(other._objects))
 
+    def overlaid_with(self, other: "Lake") -> "Lake":
+        """This lake with the other's files in place of their namesakes."""
+        return Lake(self._objects.join(other._objects, "object_name", "left_anti")) + other
+
     def uploaded_before(self, moment: datetime) -> "Lake":
         """The lake as a run at ``moment`` would have seen it."""
         return Lake(self._objects.where(F.col("uploaded_at") < time_literal(moment)))
@@ -114,6 +119,16 @@ class FolderLake(Lake):
         return _as_objects(reader.load([self._folder / path for path in sorted(paths)])).unionByName(empty)
 
 
+def overwrite_objects(objects: DataFrame, lake_dir: str) -> None:
+    """Store each ``content`` as the file ``object_name``, which changes in one step and ends with a line feed."""
+    folder = Folder(objects.sparkSession, lake_dir)
+    with folder.scratch("_rewriting") as scratch:
+        texts = objects.select("object_name", F.regexp_replace("content", r"\n\z", "").alias("content"))
+        texts.write.partitionBy("object_name").text(folder / f"{scratch}/files")
+        for draft in folder.glob(f"{scratch}/files/object_name=*/part-*"):
+            folder.overwrite(unquote(draft.split("/")[-2].removeprefix("object_name=")), draft)
+
+
 def split_lines(objects: DataFrame) -> DataFrame:
     """One row per ``line``, blank ones too, with its ``line_no`` from 1."""
     pieces = objects.select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line")).drop("content")

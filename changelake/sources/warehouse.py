@@ -22,8 +22,9 @@ from changelake.tables import SCHEMAS
 
 LOCK = "lock.json"
 PROGRESS, STAGED, REPLACED = "progress", "staged", "replaced"
-# Logs have a partition per ingest run. This one holds what came before the runs, once a log has been compacted.
-BASE_PARTITION = "run_no=0"
+# Logs have a partition per ingest run. The base holds what came before the runs, once a log has been compacted.
+RUN_NO = "run_no"
+BASE_PARTITION = f"{RUN_NO}=0"
 # The partition column of tables that are merged into. It is no part of their rows.
 PART = "part"
 
@@ -53,10 +54,13 @@ class Warehouse:
         folders = [name for name in self.folder.glob("*.parquet") if self.folder.glob(f"{name}/[!_.]*")]
         return sorted({*self._existing, *(name.removesuffix(".parquet") for name in folders)})
 
-    def paths(self, name: str) -> list[str]:
+    def borrowed_paths(self, name: str) -> Sequence[str]:
+        """The paths outside the warehouse that still hold rows of a table."""
         earlier = self._existing.get(name, ())
-        if earlier and self.folder.exists(f"{name}.parquet/{BASE_PARTITION}"):
-            earlier = ()
+        return () if earlier and self.folder.exists(f"{name}.parquet/{BASE_PARTITION}") else earlier
+
+    def paths(self, name: str) -> list[str]:
+        earlier = self.borrowed_paths(name)
         is_here = name in self._required or self.folder.exists(f"{name}.parquet")
         return [*earlier, self._path(name)] if is_here else [*earlier]
 
@@ -90,10 +94,10 @@ class Warehouse:
         self._writer(rows, "overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def overwrite_parts(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` have a ``PART`` for. The old ones stay until the new are complete."""
+    def overwrite_parts(self, name: str, rows: DataFrame, part: str = PART) -> None:
+        """Replace the partitions that ``rows`` have a ``part`` for. The old ones stay until the new are complete."""
         writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PART).parquet(self._path(name))
+        writer.partitionBy(part).parquet(self._path(name))
 
     def set_aside(self, name: str) -> None:
         """Take a table out of use. Its rows may be the only copy, so they are kept under ``replaced``."""
