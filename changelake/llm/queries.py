@@ -1,5 +1,7 @@
 """Each corpus operator applied to its whole table in a data folder, with a compact report as the result."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,13 +87,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is toxic, with the probability of that and of each kind of toxicity."""
+def toxicity_scores(spark: SparkSession, data_dir: str, categories: Sequence[str] = ("toxic",)) -> DataFrame:
+    """Each document's probability of the ``categories``, columns of the labels in chain order, the broadest last."""
     docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
-    examples = toxicity.labelled_examples(docs, labels.select("doc_id", "toxic"))
-    chain = toxicity.fit_chain(toxicity.with_subcategories(examples))
-    scored = toxicity.score_toxicity(docs, chain)
-    return scored.select("doc_id", "toxic", *(f"p_{name}" for name in reversed(chain.categories)))
+    return toxicity.toxicity_report(docs, toxicity.labelled_examples(docs, labels.select("doc_id", *categories)))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ In training those probabilities come from models that have not seen the row, so
 only as far as they hold on new text.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,12 +31,6 @@ STEM_LETTERS = 5
 MIN_ODDS_RATIO = 3.0
 MIN_EXCESS = 2.5
 
-# Seed words that tell kinds of toxicity apart where annotators only said toxic or not.
-SEED_WORDS = {
-    "insult": ("dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "stupid"),
-    "degrading": ("disgusting", "filth", "garbage", "parasite", "scum", "subhuman", "trash", "vermin", "worthless"),
-}
-
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -63,23 +57,6 @@ def labelled_examples(
     return docs.select(key, F.col(text).alias("text")).join(F.broadcast(sample), key).drop(key)
 
 
-def with_subcategories(
-    examples: DataFrame, label: str = "toxic", seed_words: Mapping[str, Sequence[str]] = SEED_WORDS
-) -> DataFrame:
-    """Split a single label into categories by seed words, and ``veiled`` for positives that have none of them.
-
-    Returns the text and the categories in the order of a chain, which ends with the label itself.
-    """
-    positive = F.col(label).cast("boolean")
-
-    def has(words: Sequence[str]) -> Column:
-        return F.lower("text").rlike(r"\b(?:" + "|".join(rf"\Q{word}\E" for word in words) + r")\b")
-
-    seeded = [(positive & has(words)).alias(name) for name, words in seed_words.items()]
-    veiled = positive & ~has([word for words in seed_words.values() for word in words])
-    return examples.select("text", *seeded, veiled.alias("veiled"), positive.alias(label))
-
-
 def fit_chain(examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS) -> ClassifierChain:
     """Learn from a ``text`` column; every other column is a category, true or 1 where it applies, in chain order.
 
@@ -120,6 +97,13 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, text: str = "text")
     return scored.withColumns({name: F.col(f"p_{name}") > threshold for name, threshold in limits})
 
 
+def toxicity_report(docs: DataFrame, examples: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Fit a chain, and give each row its ``key``, the verdict on the last category and all probabilities."""
+    chain = fit_chain(examples)
+    probabilities = [f"p_{name}" for name in reversed(chain.categories)]
+    return score_toxicity(docs, chain).select(key, chain.categories[-1], *probabilities)
+
+
 def _term_counts(texts: Texts, terms: pa.Array) -> tuple[Sparse, np.ndarray]:
     """How often each text has each of the terms, and its number of words."""
     spellings, found, rows, lengths = _terms(texts)
