@@ -92,9 +92,9 @@ def _hot_anchors(texts: DataFrame, window: int, hot_fragments: int) -> np.ndarra
 def _fragments(texts: DataFrame, window: int, hot_anchors: np.ndarray) -> DataFrame:
     """Describe all fragments; ``lead`` is the number of bytes before the anchor.
 
-    Under a hot anchor every window is a fragment, anchored at its whole self. A fragment that equals an earlier one
-    of its batch is settled here. It gets no digest and an anchor of its own, so even a huge group of copies sends
-    only one row per batch to any anchor.
+    Under a hot anchor every window is a fragment, anchored at a second hash of its whole self. A fragment that equals
+    an earlier one of its batch is settled here. It gets no digest and an anchor of its own, so even a huge group of
+    copies sends only one row per batch to any anchor.
     """
     hot = texts.sparkSession.sparkContext.broadcast(hot_anchors)
 
@@ -107,7 +107,8 @@ def _fragments(texts: DataFrame, window: int, hot_anchors: np.ndarray) -> DataFr
             pieces = np.where(spread, counts, 1)
             starts, sizes = ranges(starts, pieces), np.repeat(np.where(spread, 1, counts), pieces) + window - 1
             digests = _digests(texts, starts, sizes)
-            anchors = np.where(np.repeat(spread, pieces), digests, np.repeat(anchors, pieces))
+            anchors, spread = np.repeat(anchors, pieces), np.repeat(spread, pieces)
+            anchors[spread] = _digests(texts, starts[spread], sizes[spread], seed=1)
 
             _, firsts, kinds = np.unique(digests, return_index=True, return_inverse=True)
             copies = (firsts[kinds] != np.arange(len(kinds))) & (anchors[firsts[kinds]] == anchors)
@@ -150,9 +151,9 @@ def _anchored_runs(texts: Texts, window: int) -> tuple[np.ndarray, ...]:
     return starts, counts, anchors.view(np.int64), places[starts] - starts
 
 
-def _digests(texts: Texts, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _digests(texts: Texts, starts: np.ndarray, sizes: np.ndarray, seed: int = 0) -> np.ndarray:
     data, spans = texts.data.tobytes(), zip(memoryview(starts), memoryview(starts + sizes), strict=True)
-    return np.fromiter((xxh3_64_intdigest(data[start:end]) for start, end in spans), np.uint64).view(np.int64)
+    return np.fromiter((xxh3_64_intdigest(data[start:end], seed) for start, end in spans), np.uint64).view(np.int64)
 
 
 def _suspects(fragments: DataFrame) -> DataFrame:
