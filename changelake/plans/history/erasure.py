@@ -18,6 +18,7 @@ from changelake.functions.per_table import union_all
 from changelake.operators.latest import latest_per_key
 from changelake.operators.lookup import lookup, matching
 from changelake.plans.ingest.load import finish_upkeep, loaded_files, stored_log_schema
+from changelake.plans.ingest.repair import REPAIRS, stored_repairs
 from changelake.plans.models.marts import USER_SUMMARY, user_summary
 from changelake.plans.models.staging import staging_view
 from changelake.session import materialize, side_by_side
@@ -64,6 +65,16 @@ def erase_from_log(warehouse: Warehouse, users: DataFrame) -> None:
     warehouse.overwrite_parts(USERS.log, blanked.drop("__erased").fillna(0, RUN_NO), RUN_NO)
 
 
+def erase_from_repairs(warehouse: Warehouse, users: DataFrame) -> None:
+    """Drop these users' personal fields from the flat JSON copies that repairs have kept of log rows."""
+    if warehouse.paths(REPAIRS):
+        theirs = users.selectExpr(f"'{USERS.name}' as table_name", "user_id as row_id", "true as erased")
+        without = F.regexp_replace("row_json", rf',"(?:{"|".join(PERSONAL_FIELDS)})":"(?:[^"\\]++|\\.)*+"', "")
+        blanked = {"row_json": F.when(F.col("erased"), without).otherwise(F.col("row_json")), RUN_NO: F.lit(0)}
+        marked = lookup(stored_repairs(warehouse), theirs, ["table_name", "row_id"], "left")
+        warehouse.overwrite_parts(REPAIRS, marked.withColumns(blanked).drop("erased"), RUN_NO)
+
+
 def erase_users(lake: Lake, warehouse: Warehouse, lake_dir: str) -> None:
     """Erase all deleted users. Files that change are written under ``lake_dir``, usually the lake's own folder.
 
@@ -82,6 +93,7 @@ def erase_users(lake: Lake, warehouse: Warehouse, lake_dir: str) -> None:
 
     def erase_from_tables() -> None:
         erase_from_log(warehouse, users)
+        erase_from_repairs(warehouse, users)
         staging = [staging_view(warehouse.read(table.log), table) for table in (USERS, ORDERS)]
         warehouse.replace(USER_SUMMARY, user_summary(*staging))
 

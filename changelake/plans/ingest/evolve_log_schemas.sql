@@ -21,7 +21,8 @@ with numbered as (
             else 'double'
         end as kind
     from named
-    where regexp_full_match(column_name, '[a-z][a-z0-9_]*') and not list_contains(names, column_name) and cell is not null
+    where regexp_full_match(column_name, '[a-z][a-z0-9_]*') and not list_contains(names, column_name)
+        and cell is not null
 ), typed as (
     select
         table_name,

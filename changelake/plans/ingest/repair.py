@@ -66,7 +66,7 @@ def repair_logs(lake: Lake, warehouse: Warehouse) -> None:
         mended = dict(zip(SOURCE_TABLES, in_parallel(spark, mend, SOURCE_TABLES), strict=True))
         if wrong := load_mismatches(events, mended).first():
             raise VerificationError(f"the repaired logs would still disagree with the lake: {wrong}")
-        draft.replace(REPAIRS, stored_repairs(warehouse).unionByName(stack_tables(touched)))
+        draft.write_partition(REPAIRS, BASE_PARTITION, stored_repairs(warehouse).unionByName(stack_tables(touched)))
         warehouse.note_progress(INGEST, compacted=scratch, last_seq=seq_before + sum(counts.values()))
         finish_upkeep(warehouse)
 

@@ -29,7 +29,9 @@ with baseline as (
 ), compared as (
     select
         coalesce(o.product_id, n.product_id) as product_id,
-        case when o.product_id is null then 'added' when n.product_id is null then 'removed' else 'changed' end as change,
+        case
+            when o.product_id is null then 'added' when n.product_id is null then 'removed' else 'changed'
+        end as change,
         o.revenue as old_revenue,
         n.revenue as new_revenue,
         concat_ws(

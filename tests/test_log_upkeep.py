@@ -8,11 +8,13 @@ import pytest
 
 from changelake.cli import main
 from changelake.plans.history.compaction import compact_logs
+from changelake.plans.history.erasure import erase_from_repairs
 from changelake.plans.ingest.evolution import ingest_widening
 from changelake.plans.ingest.load import ingest, last_seq, stored_log
-from changelake.plans.ingest.repair import repair_logs_from_lake, stored_repairs
+from changelake.plans.ingest.repair import REPAIRS, repair_logs_from_lake, stored_repairs
+from changelake.session import small_frame
 from changelake.sources.lake import FolderLake, object_name
-from changelake.sources.warehouse import Warehouse
+from changelake.sources.warehouse import BASE_PARTITION, Warehouse
 from changelake.tables import USERS
 from tests.support import NOON, NOON_MS, envelope, fail_after, log_rows, put_file, rows, write_folder
 
@@ -74,13 +76,22 @@ def test_new_fields_become_columns_that_later_loads_and_compactions_keep(spark,
     ]
 
 
+def test_erasure_reaches_the_rows_that_repairs_have_kept(spark, warehouse):
+    whole = r'{"__seq":1,"email":"a@example.org","full_name":"A \"B\" \\","__op":"c"}'
+    kept = [("removed", table, 1, key, "c", 0, whole) for table, key in [("orders", 1), ("users", 1), ("users", 2)]]
+    warehouse.write_partition(REPAIRS, BASE_PARTITION, small_frame(spark, kept, stored_repairs(warehouse).schema))
+    erase_from_repairs(warehouse, small_frame(spark, [(1,)], "user_id bigint"))
+    assert [row[-1] for row in rows(stored_repairs(warehouse))] == [whole, '{"__seq":1,"__op":"c"}', whole]
+
+
 def test_erasure_leaves_no_copy_and_changes_nothing_else(spark, tmp_path, warehouse, output):
     lake_dir = tmp_path / "lake"
     gone = {"user_id": 1, "note": {"email": "}"}, "email": "gone@example.org", "full_name": 'Gone "G" Ghost'}
     back = {"user_id": 2, "email": "back@example.org"}
 
     def lines(row: dict) -> list[str]:
-        return [f" \t{envelope(row)}\r", "", "{cut", envelope(None, row, "d"), envelope(back, row, "u", NOON_MS - 1), ""]
+        renumbered = envelope(back, row, "u", NOON_MS - 1)
+        return [f" \t{envelope(row)}\r", "", "{cut", envelope(None, row, "d"), renumbered, ""]
 
     changed = put_file(lake_dir, "users", 1, *lines(gone))
     sound = put_file(lake_dir, "users", 2, envelope(None, back, "d"))
