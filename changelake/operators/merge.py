@@ -7,7 +7,7 @@ A batch that was stopped is simply merged again. Keeping the latest version or r
 repeated as it is. Where a merge adds up, each row notes the batch that it last took in, and ignores a repeat.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
@@ -63,6 +63,17 @@ def day_ranges(column: str, days: int = 1) -> str:
     return f"unix_date(cast({column} as date)) div {days}"
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The ``keys`` of a batch and the numbers of their ``parts``, which stay unknown while nothing is stored.
+
+    It holds for every table with the same keys and partitions.
+    """
+
+    keys: DataFrame
+    parts: Collection[int] | None = None
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table partitioned by ``split_by``, a whole-number SQL expression on the keys that must never change.
@@ -81,19 +92,22 @@ class KeyedTable:
     def is_stored(self, warehouse: Warehouse) -> bool:
         return bool(warehouse.folder.glob(f"{self.name}.parquet/{PART}=*"))
 
-    def upsert(self, batch: Batch, rows: DataFrame, replacing: DataFrame | None = None) -> "Update":
-        """``rows`` take the place of the stored rows of their keys, or of the wider set of keys in ``replacing``.
-
-        At most ``MAX_PARTS`` partition numbers are collected.
-        """
-        warehouse, keys = batch.warehouse, (rows if replacing is None else replacing).select(*self.keys)
+    def reach(self, batch: Batch, rows: DataFrame | Reach) -> Reach:
+        """Find the partitions of the keys of ``rows``, unless they are known. At most ``MAX_PARTS`` are collected."""
+        known = rows if isinstance(rows, Reach) else Reach(rows.select(*self.keys))
+        if known.parts is not None or not self.is_stored(batch.warehouse):
+            return known
+        counts = dict(known.keys.groupBy(self.part).count().collect())
+        return Reach(broadcast_if_small(known.keys, sum(counts.values())), list(counts))
+
+    def upsert(self, batch: Batch, rows: DataFrame, replacing: DataFrame | Reach | None = None) -> "Update":
+        """``rows`` take the place of the stored rows of their keys, or of the wider set of keys in ``replacing``."""
+        warehouse, reach = batch.warehouse, self.reach(batch, rows if replacing is None else replacing)
         stored = set(warehouse.folder.glob(f"{self.name}.parquet/{PART}=*"))
-        counts = dict(keys.groupBy(self.part).count().collect()) if stored else {}
-        touched = sorted(stored & {f"{self.name}.parquet/{PART}={part}" for part in counts})
+        touched = sorted(stored & {f"{self.name}.parquet/{PART}={part}" for part in reach.parts or ()})
         paths, spark = [warehouse.folder / name for name in touched], warehouse.spark
         around = spark.read.schema(rows.schema).parquet(*paths) if paths else small_frame(spark, [], rows.schema)
-        keys = broadcast_if_small(keys, sum(counts.values())) if stored else keys
-        return Update(self, batch, keys, matching(around, keys), rows, around, touched, bool(stored) and not counts)
+        return Update(self, batch, reach.keys, reach.parts, matching(around, reach.keys), rows, around, touched)
 
     def fold(self, batch: Batch, changes: DataFrame, combine: Transform) -> "Update":
         """Keep what ``combine`` makes of ``changes`` and their keys' stored rows. A repeat must not alter that."""
@@ -110,10 +124,13 @@ class KeyedTable:
         new = matching(rows, update.before.select(*self.keys), "left_anti")
         return replace(update, after=update.before.unionByName(new))
 
-    def accumulate(self, batch: Batch, changes: DataFrame, combine: Transform) -> "Update":
-        """``fold`` for a ``combine`` that adds up, and keeps a row for every key. No key takes a batch in twice."""
+    def accumulate(self, batch: Batch, changes: DataFrame, combine: Transform, reach: Reach | None = None) -> "Update":
+        """``fold`` for a ``combine`` that adds up, and keeps a row for every key. No key takes a batch in twice.
+
+        Give the ``reach`` of the changes where it can be found before they are computed.
+        """
         number = F.lit(batch.number).cast("bigint")
-        update = self.upsert(batch, changes.withColumn(LAST_BATCH, number))
+        update = self.upsert(batch, changes.withColumn(LAST_BATCH, number), reach)
         new = matching(changes, update.before.where(F.col(LAST_BATCH) == number).select(*self.keys), "left_anti")
         combined = combine(update.before.drop(LAST_BATCH).unionByName(new))
         return replace(update, after=combined.withColumn(LAST_BATCH, number))
@@ -134,11 +151,19 @@ class Update:
     table: KeyedTable
     batch: Batch
     keys: DataFrame
+    parts: Collection[int] | None
     before: DataFrame
     after: DataFrame
     around: DataFrame
     touched: Sequence[str]
-    is_idle: bool
+
+    @property
+    def reach(self) -> Reach:
+        return Reach(self.keys, self.parts)
+
+    @property
+    def is_idle(self) -> bool:
+        return self.parts is not None and not self.parts
 
     def signed(self) -> DataFrame:
         """Old and new rows with a ``sign`` of -1 and 1, so that a signed sum tells by how much a total moves."""

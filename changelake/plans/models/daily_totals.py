@@ -11,7 +11,7 @@ from changelake.functions.times import epoch_millis
 from changelake.operators.latest import live
 from changelake.operators.merge import Batch, KeyedTable, Update, day_ranges, id_ranges, next_batch
 from changelake.plans.models.marts import DAILY_SALES, with_average_order
-from changelake.session import cached, materialize
+from changelake.session import cached, materialize, side_by_side
 from changelake.sources.dataset import open_output, read_table
 from changelake.tables import ORDERS, VERSION_ORDER
 
@@ -42,8 +42,10 @@ def apply_order_changes(batch: Batch, changes: DataFrame, order: Sequence[str] =
     )
     with cached(deltas):
         totals = DAILY_TOTALS.add(batch, deltas).pinned()
-    for update in (DAILY_MART.upsert(batch, as_daily_sales(totals.after), replacing=totals.keys), totals, shares):
-        update.store()
+    mart = DAILY_MART.upsert(batch, as_daily_sales(totals.after), replacing=totals.reach)
+    # Until the shares are stored a repeat reaches the same days, so it mends whichever of these two is missing.
+    side_by_side(batch.warehouse.spark, mart.store, totals.store)
+    shares.store()
     return totals
 
 

@@ -8,7 +8,7 @@ from changelake.functions.per_table import union_all
 from changelake.operators.latest import live
 from changelake.operators.merge import Batch, KeyedTable, id_ranges
 from changelake.plans.models.marts import PRODUCT_SALES
-from changelake.session import cached
+from changelake.session import cached, side_by_side
 from changelake.tables import INVENTORY, ORDER_ITEMS, PRODUCTS, VERSION_ORDER
 
 PRODUCT_SOURCES = (ORDER_ITEMS, PRODUCTS, INVENTORY)
@@ -29,23 +29,29 @@ def apply_product_changes(batch: Batch, items: DataFrame, products: DataFrame, i
 
     Only the differences are added up, so the older items of a best seller are never read again.
     """
-    facts = ("order_id", "product_id", "quantity", "unit_price")
+    spark, facts = batch.warehouse.spark, ("order_id", "product_id", "quantity", "unit_price")
     versions = live(items).select("order_item_id", *facts, *VERSION_ORDER)
     shares = ITEM_SHARES.keep_latest(batch, versions, VERSION_ORDER).pinned()
-    with cached(shares.moves(*facts)) as moves:
+    moves, products, inventory = shares.moves(*facts), live(products), live(inventory)
+    affected = union_all(rows.select("product_id") for rows in (moves, products, inventory)).dropna().distinct()
+    with cached(moves), cached(affected):
         linked = moves.dropna(subset=ORDER_LINES.keys).select(*ORDER_LINES.keys, F.col("sign").alias("items"))
-        lines = ORDER_LINES.add(batch, linked).pinned()
+        lines, reach = side_by_side(
+            spark, lambda: ORDER_LINES.add(batch, linked).pinned(), lambda: PRODUCT_TOTALS.reach(batch, affected)
+        )
         updates = [
             _sales_deltas(moves),
             lines.signed().where("items > 0").select("product_id", F.col("sign").cast("bigint").alias("order_count")),
-            live(products).select("product_id", F.struct(*VERSION_ORDER, "sku", "name", "category").alias("details")),
-            live(inventory).select("product_id", F.struct(*VERSION_ORDER, "quantity").alias("stock")),
+            products.select("product_id", F.struct(*VERSION_ORDER, "sku", "name", "category").alias("details")),
+            inventory.select("product_id", F.struct(*VERSION_ORDER, "quantity").alias("stock")),
         ]
         with cached(_per_product(union_all(updates).dropna(subset="product_id"))) as deltas:
-            totals = PRODUCT_TOTALS.accumulate(batch, deltas, _per_product).pinned()
-    mart = PRODUCT_MART.upsert(batch, as_product_sales(totals.after), replacing=totals.keys)
-    for update in (mart, totals, lines, shares):
-        update.store()
+            totals = PRODUCT_TOTALS.accumulate(batch, deltas, _per_product, reach).pinned()
+    mart = PRODUCT_MART.upsert(batch, as_product_sales(totals.after), replacing=totals.reach)
+    # Until the shares are stored a repeat reaches the same products, so it mends whichever of these two is missing.
+    side_by_side(spark, mart.store, totals.store)
+    lines.store()
+    shares.store()
 
 
 def as_product_sales(totals: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from changelake.plans.models import marts
 from changelake.plans.models.build import Build, build_marts
 from changelake.plans.models.daily_totals import apply_order_changes, refresh_daily_sales_incremental
 from changelake.plans.models.export import current_export, export_marts, export_marts_csv
+from changelake.plans.models.product_totals import apply_product_changes
 from changelake.plans.models.refresh import incremental_batch_run, refresh_sales_marts
 from changelake.plans.models.staging import staging_view, stg_orders
-from changelake.session import small_frame, work_folder
+from changelake.session import side_by_side, small_frame, work_folder
 from changelake.sources.csv_files import read_csv, write_csv
 from changelake.sources.dataset import LOGS, open_warehouse, read_lake
 from changelake.sources.files import Folder
@@ -175,6 +176,34 @@ def test_refresh_carries_on_after_a_stop_and_a_full_build(spark, odd_dir, output
     assert_matches_definition(warehouse.read(marts.PRODUCT_SALES), odd_dir, "incremental_batch_run")
 
 
+@pytest.mark.parametrize("stopped_batch", [0, 1])
+@pytest.mark.parametrize("missing", [(marts.DAILY_SALES, marts.PRODUCT_SALES), ("daily_totals", "product_totals")])
+def test_repeat_mends_whichever_of_mart_and_totals_is_missing(spark, warehouse, monkeypatch, missing, stopped_batch):
+    def apply(number):
+        change = {"__seq": number, "order_id": number, "created_at": datetime(2026, 3, 1)}
+        item = change | {"order_item_id": number, "product_id": 7, "quantity": 2, "unit_price": 1.5}
+        orders = log(spark, ORDERS, change | {"total_amount": 3.0})
+        sources = log(spark, ORDER_ITEMS, item), log(spark, PRODUCTS, {"product_id": 7}), log(spark, INVENTORY)
+        with next_batch(warehouse, "test") as batch:
+            side_by_side(
+                spark, lambda: apply_order_changes(batch, orders), lambda: apply_product_changes(batch, *sources)
+            )
+
+    def store_the_others(name, *args):
+        if name in missing:
+            raise OSError("stopped for the test")
+        Warehouse.overwrite_parts(warehouse, name, *args)
+
+    for number in range(2):
+        if number == stopped_batch:
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+                patch.setitem(vars(warehouse), "overwrite_parts", store_the_others)
+                apply(number)
+        apply(number)
+    assert rows(warehouse.read(marts.DAILY_SALES)) == [(date(2026, 3, 1), 2, 6.0, 3.0)]
+    assert rows(warehouse.read(marts.PRODUCT_SALES)) == [(7, None, None, None, 2, 4, 6.0, None)]
+
+
 def test_two_changes_touch_only_their_own_day(spark, warehouse):
     orders = [{"order_id": n, "total_amount": 1.0, "created_at": datetime(2026, 3, 1 + n % 5)} for n in range(50)]
     with next_batch(warehouse, "test") as batch:
