@@ -18,7 +18,8 @@ from changelake.llm.texts import BLANK, GOLDEN, LETTER, MARK, Texts, eight_bytes
 from changelake.llm.viterbi import best_spans
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 128
+# More than ISO 639-3 has codes. A column with yet more labels does not hold languages.
+MAX_LANGUAGES = 1 << 13
 SWITCH_PENALTY = 12.0
 
 # Unicode blocks of the major scripts. All other letters count as one further script.
@@ -49,8 +50,9 @@ SCRIPTS = len(SCRIPT_RANGES) + 1
 SCRIPT_SHARE = 0.02
 
 GRAM_LENGTHS = (2, 3, 4)
+# N-grams are hashed to so many bits, or to fewer where the languages would have more than so many weights in all.
 GRAM_BITS = 17
-GRAMS = 1 << GRAM_BITS
+MODEL_WEIGHTS = 1 << 23
 # Share of a language's n-gram distribution that is taken from the mean of all, for n-grams it has not seen.
 SMOOTHING = 0.02
 
@@ -72,7 +74,7 @@ class LanguageModel:
     def word_scores(self, words: Texts) -> np.ndarray:
         """By word, the score of each language, and last that of none, for scripts that no language uses."""
         allowed = self.written_in[_scripts(words)]
-        grams, starts = _grams(words)
+        grams, starts = _grams(words, self.weights.shape[1] - 1)
         likelihood = np.empty(allowed.shape, np.float32)
         for language, weights in enumerate(self.weights):
             likelihood[:, language] = np.add.reduceat(weights.take(grams).mean(axis=0), starts)
@@ -86,24 +88,31 @@ def fit_languages(
 ) -> LanguageModel:
     """Count n-grams and scripts per language over all rows that have a text and a label.
 
-    The model takes half a megabyte for each of the ``max_languages`` most frequent labels, whatever the corpus.
+    Every label is learned. The model takes half a megabyte for each and at most 32 MB of weights, whatever the
+    corpus. More than ``max_languages`` different labels raise ``ValueError``, rather than leave some out.
     """
     labelled = docs.select(text_of(text).alias("text"), text_of(lang).alias("lang"))
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1)
     languages = [row.lang for row in frequent.collect()]
+    if len(languages) > max_languages:
+        raise ValueError(f"column {lang} has more than {max_languages} different labels")
+    numbers = {name: number for number, name in enumerate(languages)}
+    buckets = min(1 << GRAM_BITS, MODEL_WEIGHTS >> (len(languages) - 1).bit_length())
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros((len(languages), GRAMS + 1 + SCRIPTS))
+        counts = np.zeros((len(languages), buckets + 1 + SCRIPTS))
         for batch in batches:
             for name in batch["lang"].unique().to_pylist():
-                counts[languages.index(name)] += _counts(Texts.of(batch["text"].filter(pc.equal(batch["lang"], name))))
-        yield *np.nonzero(counts), counts[counts > 0]
+                texts = Texts.of(batch["text"].filter(pc.equal(batch["lang"], name)))
+                counts[numbers[name]] += _counts(texts, buckets)
+        for number, own in enumerate(counts):
+            features = np.flatnonzero(own)
+            yield np.full(len(features), number), features, own[features]
 
-    known = labelled.where(F.col("lang").isin(languages))
-    partial = map_batches(known, partial_counts, "language int, feature int, n double")
+    partial = map_batches(labelled, partial_counts, "language int, feature int, n double")
     totals = partial.groupBy("language", "feature").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), GRAMS + 1 + SCRIPTS))
+    counts = np.zeros((len(languages), buckets + 1 + SCRIPTS))
     counts[totals["language"].to_numpy(), totals["feature"].to_numpy()] = totals["n"].to_numpy()
     has_words = counts.any(axis=1)
     return _model([name for name, seen in zip(languages, has_words, strict=True) if seen], counts[has_words])
@@ -166,18 +175,18 @@ def _label(model: LanguageModel, texts: Texts, penalty: int) -> tuple[pa.Array,
     )
 
 
-def _counts(texts: Texts) -> np.ndarray:
+def _counts(texts: Texts, buckets: int) -> np.ndarray:
     """Occurrences of each n-gram, then of the filler, then words per script."""
     words, index = texts.runs(texts.classes() >= MARK)[0].distinct()
     frequency = np.bincount(index)
-    grams, starts = _grams(words)
+    grams, starts = _grams(words, buckets)
     weights = np.tile(np.repeat(frequency, np.diff(starts, append=grams.shape[1])), len(grams))
-    by_gram = np.bincount(grams.ravel(), weights, GRAMS + 1)
+    by_gram = np.bincount(grams.ravel(), weights, buckets + 1)
     return np.concatenate([by_gram, np.bincount(_scripts(words), frequency, SCRIPTS)])
 
 
 def _model(languages: list[str], counts: np.ndarray) -> LanguageModel:
-    grams, scripts = counts[:, :GRAMS], counts[:, -SCRIPTS:]
+    grams, scripts = counts[:, : -SCRIPTS - 1], counts[:, -SCRIPTS:]
     shares = grams / grams.sum(axis=1, keepdims=True)
     background = shares.sum(axis=0) / max(len(languages), 1)
     ratios = np.divide(shares, background, out=np.ones_like(shares), where=background > 0)
@@ -185,10 +194,11 @@ def _model(languages: list[str], counts: np.ndarray) -> LanguageModel:
     return LanguageModel(tuple(languages), weights, (scripts >= SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True)).T)
 
 
-def _grams(words: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _grams(words: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams by length and position of the lower-cased words between blanks, and where each word's start.
 
-    One that would reach into the next word is the filler ``GRAMS``, which weighs nothing.
+    Hashes stay below ``buckets``, a power of two. That number itself is the filler, which weighs nothing and stands
+    for an n-gram that would reach into the next word.
     """
     lowered = words.lowered()
     blanks = lowered.offsets + np.arange(len(words) + 1)
@@ -196,8 +206,8 @@ def _grams(words: Texts) -> tuple[np.ndarray, np.ndarray]:
     room = np.repeat(blanks[1:], np.diff(blanks)) - np.arange(blanks[-1]) + 1
     grams = np.empty((len(GRAM_LENGTHS), len(following)), np.int64)
     for row, length in zip(grams, GRAM_LENGTHS, strict=True):
-        row[:] = (following & (1 << 8 * length) - 1) * GOLDEN >> 64 - GRAM_BITS
-        row[room < length] = GRAMS
+        row[:] = (following & (1 << 8 * length) - 1) * GOLDEN >> 65 - buckets.bit_length()
+        row[room < length] = buckets
     return grams, blanks[:-1]
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.llm import queries
-from changelake.llm.language import fit_languages, identify_languages
+from changelake.llm.language import MODEL_WEIGHTS, fit_languages, identify_languages
 from changelake.llm.texts import offsets_of
 from changelake.llm.viterbi import best_spans
 from changelake.session import small_frame
@@ -68,6 +68,21 @@ def test_odd_rows_have_defined_results(spark, model):
     assert [(row.lang_pred, round(row.score)) for row in found[-4:]] == [("aa", 0), ("bb", 1), ("bb", 1), ("cc", 1)]
 
 
+def test_hundreds_of_languages_are_all_learned_by_a_model_of_bounded_size(spark):
+    # Made-up languages, each with six Han characters of its own.
+    alphabets = ["".join(chr(0x4E00 + 6 * number + place) for place in range(6)) for number in range(300)]
+
+    def corpus(seed):
+        labelled = [(prose(seed, 40, letters), letters) for letters in alphabets]
+        return small_frame(spark, labelled, "text string, lang string")
+
+    model = fit_languages(corpus(1))
+    assert sorted(model.languages) == alphabets and model.weights[:, :-1].size <= MODEL_WEIGHTS
+    assert identify_languages(corpus(2), model).where("lang_pred = lang and score > 0.9").count() == len(alphabets)
+    with pytest.raises(ValueError, match="more than 299 different labels"):
+        fit_languages(corpus(1), max_languages=299)
+
+
 def test_without_labels_every_text_is_undetermined(spark, tmp_path):
     result = queries.document_languages(spark, write_corpus(tmp_path, documents=list(enumerate(ODD_TEXTS))))
     assert set(rows(result, "lang_pred", "score")) == {("und", 0)}
