@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.per_table import union_all
 from changelake.operators.lookup import lookup, null_safe_join
-from changelake.session import materialize
+from changelake.session import materialize, scratch_tables
 
 # A large basket is cut into blocks of about this many items, which go to different tasks.
 BLOCK_SIZE = 256
@@ -93,13 +93,14 @@ class Baskets:
         even_share = 1 / max(count, 1)
         lonely_score = even_share
         scores = self.items.select("item", "weight", F.lit(even_share).alias("score"))
-        for _ in range(iterations):
-            lonely_score = (1 - damping + damping * lonely * lonely_score) * even_share
-            stake = F.coalesce(F.try_divide("score", "weight"), F.lit(0.0))
-            stakes = lookup(self.members, scores.select("item", "weight", stake.alias("stake")), "item")
-            score = (lonely_score + damping * F.sum(F.col("pot") - F.col("stake"))).alias("score")
-            scores = materialize(self._with_pots(stakes, any_large).groupBy("item", "weight").agg(score))
-        return scores.drop("weight")
+        with scratch_tables(scores.sparkSession) as step:
+            for _ in range(iterations):
+                lonely_score = (1 - damping + damping * lonely * lonely_score) * even_share
+                stake = F.coalesce(F.try_divide("score", "weight"), F.lit(0.0))
+                stakes = lookup(self.members, scores.select("item", "weight", stake.alias("stake")), "item")
+                score = (lonely_score + damping * F.sum(F.col("pot") - F.col("stake"))).alias("score")
+                scores = step(self._with_pots(stakes, any_large).groupBy("item", "weight").agg(score))
+            return materialize(scores.drop("weight"))
 
     def _with_pots(self, stakes: DataFrame, any_large: bool) -> DataFrame:
         """Add the sum of each basket's stakes. Only baskets of one block are brought together for it."""

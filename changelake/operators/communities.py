@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.operators.lookup import lookup
-from changelake.session import materialize
+from changelake.session import materialize, scratch_tables
 
 # Added to every expected count, or a single link into a tiny community would outweigh several into a larger one.
 # This value recommended best in the last two weeks of the training period.
@@ -35,13 +35,14 @@ def bipartite_communities(
         expected = F.col("degree") * (F.col("volume") / link_count) + prior_links
         merit = F.struct(_surprise(F.col("count"), expected), F.xxhash64("community"))
         choices = lookup(votes, volumes, "community").groupBy(side, "degree")
-        return materialize(choices.agg(F.max_by("community", merit).alias("community")))
+        return choices.agg(F.max_by("community", merit).alias("community"))
 
     singletons = links.select(right, F.col(f"{right}_degree").alias("degree"), F.col(right).alias("community"))
-    members = turn(left, right, singletons.distinct())
-    for _ in range(passes - 1):
-        members = turn(left, right, turn(right, left, members))
-    return members
+    with scratch_tables(links.sparkSession) as step:
+        members = turn(left, right, singletons.distinct())
+        for _ in range(passes - 1):
+            members = turn(left, right, step(turn(right, left, step(members))))
+        return materialize(members)
 
 
 def _surprise(observed: Column, expected: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.session import materialize
+from changelake.session import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,23 +13,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     fixed share of the nodes on average, so even one long chain takes a logarithmic number of passes, each
     on a smaller graph. A node's neighbours are only ever aggregated, so hubs cost nothing extra.
     """
-    graph = _simplified(edges.toDF("node", "neighbour"))
-    merges: list[DataFrame] = []
-    while not graph.isEmpty():
-        merges.append(_merge_targets(graph, salt=len(merges)))
-        graph = _simplified(_relabelled(_relabelled(graph, "node", merges[-1]), "neighbour", merges[-1]))
+    with scratch_tables(edges.sparkSession) as step:
+        graph = step(_simplified(edges.toDF("node", "neighbour")))
+        merges: list[DataFrame] = []
+        while not graph.isEmpty():
+            merges.append(step(_merge_targets(graph, salt=len(merges))))
+            graph = step(_simplified(_relabelled(_relabelled(graph, "node", merges[-1]), "neighbour", merges[-1])))
 
-    components = merges.pop() if merges else graph.toDF("node", "component")
-    for earlier in reversed(merges):
-        components = _relabelled(earlier, "component", components)
-    return components
+        components = merges.pop() if merges else graph.toDF("node", "component")
+        for earlier in reversed(merges):
+            components = _relabelled(earlier, "component", components)
+        return materialize(components)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each link once, without loops."""
     ends = ("node", "neighbour")
     links = edges.where("node <> neighbour").select(F.least(*ends), F.greatest(*ends))
-    return materialize(links.toDF(*ends).distinct())
+    return links.toDF(*ends).distinct()
 
 
 def _merge_targets(graph: DataFrame, salt: int) -> DataFrame:
@@ -37,7 +38,7 @@ def _merge_targets(graph: DataFrame, salt: int) -> DataFrame:
     lower = F.when(F.xxhash64(F.lit(salt), node) < F.xxhash64(F.lit(salt), neighbour), node).otherwise(neighbour)
     offers = graph.select(F.explode(F.array(node, neighbour)).alias("node"), lower.alias("offer"))
     lowest = F.min_by("offer", F.xxhash64(F.lit(salt), "offer"))
-    return materialize(offers.groupBy("node").agg(lowest.alias("component")))
+    return offers.groupBy("node").agg(lowest.alias("component"))
 
 
 def _relabelled(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from changelake.operators.components import connected_components
 from changelake.operators.lookup import lookup
-from changelake.session import materialize
 from changelake.sources.dataset import read_table
 from changelake.tables import USERS
 
@@ -26,7 +25,7 @@ def account_groups(users_log: DataFrame) -> DataFrame:
         .where("first_holder < last_holder")
     )
     links = lookup(holders, shared, "email").select("user_id", "first_holder")
-    components = materialize(connected_components(links).withColumnRenamed("node", "user_id"))
+    components = connected_components(links).withColumnRenamed("node", "user_id")
     groups = components.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
     users = users_log.select("user_id").dropna().distinct()
     return users.join(lookup(components, groups, "component"), "user_id", "left").select(

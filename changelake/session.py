@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from changelake.sources.files import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
@@ -64,9 +66,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts their lineage, outlives any executor, and shows the optimizer their true size.
     """
-    path = work_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, work_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of an iteration, whose tables are removed once the block has succeeded."""
+    application, _, _ = work_folder(spark).rpartition("/")
+    folder = Folder(spark, application)
+    with folder.scratch("steps") as name:
+        yield lambda rows: _written(rows, folder / f"{name}/{uuid.uuid4().hex}")
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -109,3 +118,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

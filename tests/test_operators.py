@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -15,7 +16,7 @@ from changelake.operators.lookup import lookup, matching
 from changelake.operators.quantiles import distribution
 from changelake.operators.streaks import streaks
 from changelake.operators.timeline import along_timelines, last_known
-from changelake.session import small_frame
+from changelake.session import shared_folder, small_frame
 from tests.support import in_order, rows
 
 
@@ -124,6 +125,24 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert rows(members, "nodes") == sorted((sorted(group),) for group in groups)
 
 
+@pytest.mark.parametrize(
+    ("iterate", "tables_left", "result_rows"),
+    [
+        (connected_components, 1, 21),
+        (lambda links: bipartite_communities(links, "a", "b", passes=2), 2, 20),
+        (lambda links: Baskets(links, "a", "b").page_rank(iterations=3, damping=0.85), 3, 20),
+    ],
+    ids=["components", "communities", "page_rank"],
+)
+def test_iterations_leave_none_of_their_steps_in_the_shared_folder(spark, iterate, tables_left, result_rows):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("_SUCCESS"))
+    result = iterate(small_frame(spark, pairwise(range(21)), "a bigint, b bigint"))
+    after = set(shared.rglob("_SUCCESS"))
+    assert before <= after and len(after - before) == tables_left
+    assert len(rows(result)) == result_rows
+
+
 def test_planted_communities_are_found_despite_hubs_on_both_sides(spark):
     tastes = [(user, product) for user in range(40) for product in range(40) if user // 10 == product // 10]
     hubs = [(user, -1) for user in range(40)] + [(-1, product) for product in range(40)]
