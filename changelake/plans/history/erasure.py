@@ -8,6 +8,7 @@ import json
 import logging
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,10 @@ from changelake.operators.latest import latest_per_key
 from changelake.operators.lookup import lookup, matching
 from changelake.plans.ingest.load import finish_upkeep, loaded_files, stored_log_schema
 from changelake.plans.ingest.repair import REPAIRS, stored_repairs
+from changelake.plans.models.export_diff import diff_table
 from changelake.plans.models.marts import USER_SUMMARY, user_summary
 from changelake.plans.models.staging import staging_view
-from changelake.session import materialize, side_by_side
+from changelake.session import materialize, scratch_tables, side_by_side
 from changelake.sources.dataset import open_warehouse, read_lake
 from changelake.sources.lake import FolderLake, Lake, lake_events, overwrite_objects, parse_lines
 from changelake.sources.warehouse import RUN_NO, Warehouse
@@ -75,6 +77,18 @@ def erase_from_repairs(warehouse: Warehouse, users: DataFrame) -> None:
         warehouse.overwrite_parts(REPAIRS, marked.withColumns(blanked).drop("erased"), RUN_NO)
 
 
+def erase_from_differences(warehouse: Warehouse, users: DataFrame) -> None:
+    """Blank these users' personal fields in the old and new customer rows that the last export has compared."""
+    name = diff_table(USER_SUMMARY)
+    if name not in warehouse.tables:
+        return
+    marked = lookup(warehouse.read(name), users.withColumn("__erased", F.lit(True)), "user_id", "left")
+    for side, field in product(("old", "new"), PERSONAL_FIELDS):
+        marked = marked.withColumn(side, F.col(side).withField(field, F.when(F.isnull("__erased"), F.col(side)[field])))
+    with scratch_tables(warehouse.spark) as step:
+        warehouse.replace(name, step(marked.drop("__erased")))
+
+
 def erase_users(lake: Lake, warehouse: Warehouse, lake_dir: str) -> None:
     """Erase all deleted users. Files that change are written under ``lake_dir``, usually the lake's own folder.
 
@@ -94,6 +108,7 @@ def erase_users(lake: Lake, warehouse: Warehouse, lake_dir: str) -> None:
     def erase_from_tables() -> None:
         erase_from_log(warehouse, users)
         erase_from_repairs(warehouse, users)
+        erase_from_differences(warehouse, users)
         staging = [staging_view(warehouse.read(table.log), table) for table in (USERS, ORDERS)]
         warehouse.replace(USER_SUMMARY, user_summary(*staging))
 

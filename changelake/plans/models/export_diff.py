@@ -21,6 +21,10 @@ MART_KEYS = {DAILY_SALES: "order_date", PRODUCT_SALES: "product_id", USER_SUMMAR
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
 
 
+def diff_table(mart: str) -> str:
+    return f"diff_{mart}"
+
+
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The keys, null included, whose rows differ: the kind of ``change``, both rows, and the ``changed_columns``.
 
@@ -56,7 +60,7 @@ def refresh_export(warehouse: Warehouse, marts: Mapping[str, DataFrame], export_
     def compare(name: str) -> DataFrame:
         new = marts[name]
         old = read_csv(spark, f"{previous}/{name}", new.schema) if previous else new.limit(0)
-        return warehouse.replace(f"diff_{name}", differences(old, new, MART_KEYS[name]))
+        return warehouse.replace(diff_table(name), differences(old, new, MART_KEYS[name]))
 
     found = dict(zip(MART_KEYS, in_parallel(spark, compare, MART_KEYS), strict=True))
     export_marts(spark, marts, export_dir)

@@ -71,7 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``materialize`` for the steps of an iteration, whose tables are removed once the block has succeeded."""
+    """A ``materialize`` for intermediate steps, whose tables are removed once the block has succeeded."""
     application, _, _ = work_folder(spark).rpartition("/")
     folder = Folder(spark, application)
     with folder.scratch("steps") as name:

@@ -8,10 +8,11 @@ import pytest
 
 from changelake.cli import main
 from changelake.plans.history.compaction import compact_logs
-from changelake.plans.history.erasure import erase_from_repairs
+from changelake.plans.history.erasure import erase_deleted_users, erase_from_repairs
 from changelake.plans.ingest.evolution import ingest_widening
 from changelake.plans.ingest.load import ingest, last_seq, stored_log
 from changelake.plans.ingest.repair import REPAIRS, repair_logs_from_lake, stored_repairs
+from changelake.plans.models.export_diff import diff_mart_exports
 from changelake.session import small_frame
 from changelake.sources.lake import FolderLake, object_name
 from changelake.sources.warehouse import BASE_PARTITION, Warehouse
@@ -113,3 +114,19 @@ def test_erasure_leaves_no_copy_and_changes_nothing_else(spark, tmp_path, wareho
     assert rows(warehouse.read("erasure_unreadable_lines")) == [(changed, 3)]
     assert not [file for file in tmp_path.rglob("part-*") if "gone@" in str(pq.ParquetFile(file).read().to_pylist())]
     assert main(command) == 0 and stamps() == after
+
+
+def test_erasure_reaches_the_stored_differences_of_the_export(spark, tmp_path, warehouse, output):
+    # Made-up users. The first has changed since the earlier export, and the first two are then deleted.
+    users = [{"user_id": n, "email": f"{n}@example.org", "full_name": f"User {n}"} for n in (1, 2, 3)]
+    earlier, deletes = users[0] | {"__ts_ms": 0, "full_name": "Old"}, [user | {"__deleted": True} for user in users[:2]]
+    data_dir = write_folder(tmp_path / "data", users_raw=log_rows(earlier, *users, *deletes))
+    diff_mart_exports(spark, data_dir, output)
+    erase_deleted_users(spark, data_dir, output)
+    stored = warehouse.read("diff_mart_user_purchase_summary")
+    assert rows(stored, "user_id", "change", "old.email", "old.full_name", "new.email", "new.full_name") == [
+        (1, "changed", None, None, None, None),
+        (2, "added", None, None, None, None),
+        (3, "added", None, None, "3@example.org", "User 3"),
+    ]
+    assert rows(stored.where("old is null"), "user_id") == [(2,), (3,)]
