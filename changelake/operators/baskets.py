@@ -94,12 +94,13 @@ class Baskets:
         lonely_score = even_share
         scores = self.items.select("item", "weight", F.lit(even_share).alias("score"))
         with scratch_tables(scores.sparkSession) as step:
-            for _ in range(iterations):
+            for iteration in range(iterations):
+                scores = step(scores) if iteration else scores
                 lonely_score = (1 - damping + damping * lonely * lonely_score) * even_share
                 stake = F.coalesce(F.try_divide("score", "weight"), F.lit(0.0))
                 stakes = lookup(self.members, scores.select("item", "weight", stake.alias("stake")), "item")
                 score = (lonely_score + damping * F.sum(F.col("pot") - F.col("stake"))).alias("score")
-                scores = step(self._with_pots(stakes, any_large).groupBy("item", "weight").agg(score))
+                scores = self._with_pots(stakes, any_large).groupBy("item", "weight").agg(score)
             return materialize(scores.drop("weight"))
 
     def _with_pots(self, stakes: DataFrame, any_large: bool) -> DataFrame:
