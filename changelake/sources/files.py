@@ -1,15 +1,18 @@
 """Small file operations through the session's Hadoop file systems, so any path Spark can write works."""
 
 import json
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 FILE_STATUS = re.compile(r"\{path=(.*?); isDirectory=false; length=(\d+);.*?modification_time=(\d+);")
+CONCURRENT_RENAMES = 8
 
 
 class FileEntry(NamedTuple):
@@ -65,13 +68,20 @@ class Folder:
 
     def overwrite(self, name: str, draft_name: str) -> None:
         """Make a finished draft the new content of a file in one step."""
-        draft, target = self._new_path(self / draft_name), self._new_path(self / name)
-        options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
-        overwrite = self._jvm.java.lang.reflect.Array.newInstance(options.OVERWRITE.getClass(), 1)
-        overwrite[0] = options.OVERWRITE
-        self._fs.mkdirs(target.getParent())
-        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
-        contexts.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, target, overwrite)
+        self.overwrite_all({name: draft_name})
+
+    def overwrite_all(self, drafts: Mapping[str, str]) -> None:
+        """``overwrite`` each name with its draft. Several go at a time, since a rename mostly waits for the store."""
+        for parent in {posixpath.dirname(self / name) for name in drafts}:
+            self._fs.mkdirs(self._new_path(parent))
+        rename = self._replacing_rename()
+
+        def put_in_place(name: str) -> None:
+            if not rename(self._new_path(self / drafts[name]), self._new_path(self / name)):
+                raise OSError(f"cannot move {self / drafts[name]} to {self / name}")
+
+        with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+            list(pool.map(put_in_place, drafts))
 
     @contextmanager
     def holding(self, name: str, values: Mapping[str, Any]) -> Iterator[None]:
@@ -101,6 +111,29 @@ class Folder:
                 raise FileExistsError(self / new_name)
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
+    def _replacing_rename(self) -> Callable[[Any, Any], bool]:
+        """A function that renames one path over another, and tells whether it did.
+
+        Local files get the operating system's rename, which replaces in one step. For them ``FileContext`` would
+        start several processes per file to look for links.
+        """
+        uri, conf = self._fs.getUri(), self._fs.getConf()
+        if uri.getScheme() == "file":
+            # The session's own local file system may be Hive's, which refuses to replace.
+            local = getattr(self._jvm, "org.apache.hadoop.fs.LocalFileSystem")()
+            local.initialize(uri, conf)
+            return local.rename
+        options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._jvm.java.lang.reflect.Array.newInstance(options.OVERWRITE.getClass(), 1)
+        overwrite[0] = options.OVERWRITE
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(uri, conf)
+
+        def rename(draft: Any, target: Any) -> bool:
+            context.rename(draft, target, overwrite)
+            return True
+
+        return rename
+
     def _draft(self, content: bytes) -> str:
         name = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._new_path(self / name), False)

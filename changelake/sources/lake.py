@@ -5,12 +5,15 @@ Landing keeps files small. Each is read whole, which gives exact line numbers wi
 
 import operator
 import posixpath
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import cached_property, reduce
+from pathlib import Path
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,9 +127,10 @@ def overwrite_objects(objects: DataFrame, lake_dir: str) -> None:
     folder = Folder(objects.sparkSession, lake_dir)
     with folder.scratch("_rewriting") as scratch:
         texts = objects.select("object_name", F.regexp_replace("content", r"\n\z", "").alias("content"))
-        texts.write.partitionBy("object_name").text(folder / f"{scratch}/files")
-        for draft in folder.glob(f"{scratch}/files/object_name=*/part-*"):
-            folder.overwrite(unquote(draft.split("/")[-2].removeprefix("object_name=")), draft)
+        # Writing costs by the file, while Spark sizes tasks by bytes and would leave many small files to a few.
+        texts = texts.repartition(objects.sparkSession.sparkContext.defaultParallelism, "object_name")
+        write_drafts = _local_drafts if folder.path.startswith("file:") else _partitioned_drafts
+        folder.overwrite_all(write_drafts(texts, folder, scratch))
 
 
 def split_lines(objects: DataFrame) -> DataFrame:
@@ -151,6 +155,37 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejects.select("object_name", "line_no", "table_name", "reason", "line").hint("rebalance")
 
 
+def _partitioned_drafts(texts: DataFrame, folder: Folder, scratch: str) -> dict[str, str]:
+    """Write a file under ``scratch`` for each ``object_name``, on any file system, and return them by that name."""
+    texts.write.partitionBy("object_name").text(folder / f"{scratch}/files")
+    drafts = folder.glob(f"{scratch}/files/object_name=*/part-*")
+    return {unquote(draft.split("/")[-2].removeprefix("object_name=")): draft for draft in drafts}
+
+
+def _local_drafts(texts: DataFrame, folder: Folder, scratch: str) -> dict[str, str]:
+    """``_partitioned_drafts`` on a local or mounted disk, where Spark's writer starts ``chmod`` thrice per file.
+
+    Each attempt of a task picks its own names, so only the drafts of one that has finished are returned.
+    """
+    root = folder.path.removeprefix("file:")
+    # The scratch folder has the permissions that Hadoop is set to give.
+    mode = Path(root, scratch).stat().st_mode & 0o666
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drafts: dict[str, str] = {}
+        for batch in batches:
+            for name, content in zip(batch["object_name"].to_pylist(), batch["content"], strict=True):
+                draft = Path(root, drafts.setdefault(name, f"{scratch}/part-{uuid.uuid4().hex}"))
+                with draft.open("ab") as file:
+                    draft.chmod(mode)
+                    file.writelines([content.as_py() or b"", b"\n"])
+        if drafts:
+            yield pa.record_batch({"object_name": list(drafts), "draft": list(drafts.values())})
+
+    encoded = texts.withColumn("content", F.col("content").cast("binary"))
+    return dict(encoded.mapInArrow(write, "object_name string, draft string").collect())
+
+
 def _in_folders_of(tables: Iterable[SourceTable]) -> Column:
     return reduce(operator.or_, [F.col("object_name").startswith(f"raw/{table.name}/") for table in tables])
 
