evolve_log_schemas: read the pending files once

Symptom: Widening the logs listed, read and parsed every pending file once to find the new fields and again to load them.
Evidence: On 0.10 GB the extra pass took 15 of 38 JVM CPU seconds, and its plan held the variant parse seven times because a filter was pushed below it.
Fix: The load parses each line's unknown fields along with its envelope, and the columns are decided and filled from those same parsed lines.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 994 -> 733 s, shuffle 0.40 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 13.75 -> 11.36 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3534 -> 2234 s, shuffle 7.33 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 97.54 -> 79.29 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 353 -> 219 MB; with hot keys, at 1 GB of input CPU 948 -> 659 s, shuffle 0.40 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 13.76 -> 11.36 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.envelope import change_rows
+from changelake.functions.per_table import for_own_table
 from changelake.tables import SourceTable
 
 # The types that an added column can have, narrowest first, each with the types of the values that it takes.
@@ -19,6 +20,12 @@ def with_row_fields(events: DataFrame) -> DataFrame:
     return parsed.withColumn("fields", F.when(F.size(new) > 0, new).otherwise(old))
 
 
+def with_unknown_fields(events: DataFrame) -> DataFrame:
+    """``with_row_fields`` without those that the fixed schema of the event's ``table_name`` has."""
+    unknown = F.map_filter("fields", lambda name, _: ~for_own_table(lambda table: name.isin(table.columns)))
+    return with_row_fields(events).withColumn("fields", unknown)
+
+
 def value_type(value: Column) -> Column:
     """One of ``COLUMN_TYPES``, ``nested``, or null for a null. Only integer literals of 64 bits are ``bigint``."""
     kind = F.lower(F.schema_of_variant(value))
@@ -27,11 +34,11 @@ def value_type(value: Column) -> Column:
 
 
 def widened_rows(events: DataFrame, table: SourceTable, added: Mapping[str, str], *keep: Column | str) -> DataFrame:
-    """``change_rows`` with the ``added`` columns too. A value that its column's type does not take becomes null."""
+    """``change_rows`` with the ``added`` columns from the events' ``fields``. A value of another type becomes null."""
 
     def typed(name: str) -> Column:
         value = F.try_element_at("fields", F.lit(name))
         fits = value_type(value).isin(COLUMN_TYPES[added[name]])
         return F.when(fits, F.try_variant_get(value, "$", added[name])).alias(name)
 
-    return change_rows(with_row_fields(events) if added else events, table, *keep, *map(typed, added))
+    return change_rows(events, table, *keep, *map(typed, added))

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.errors import VerificationError
-from changelake.functions.added_fields import COLUMN_TYPES, value_type, with_row_fields
+from changelake.functions.added_fields import COLUMN_TYPES, value_type
 from changelake.functions.envelope import with_field_names
 from changelake.functions.per_table import for_own_table, stack_tables
-from changelake.plans.ingest.load import AddedColumns, added_columns, finish_upkeep, ingest, loaded_files, stored_log
+from changelake.plans.ingest.load import AddedColumns, added_columns, ingest, stored_log
 from changelake.session import small_frame
 from changelake.sources.dataset import LOGS, open_warehouse, read_lake
-from changelake.sources.lake import INGEST, Lake, split_lines
+from changelake.sources.lake import INGEST, Lake
 from changelake.sources.warehouse import RUN_NO, Warehouse
 from changelake.tables import INGEST_LOG, SourceTable
 
@@ -24,23 +24,23 @@ MAX_NEW_COLUMNS = 1000
 VALUE_COLUMNS = {"boolean": "flag_value", "bigint": "integer_value", "double": "number_value", "string": "text_value"}
 
 
-def judge_fields(objects: DataFrame, added: AddedColumns) -> DataFrame:
-    """The ``outcome`` for each field in these files that its log cannot hold, and its ``column_type`` if it is added.
+def judge_fields(lines: DataFrame, added: AddedColumns) -> DataFrame:
+    """The ``outcome`` for each of the unknown ``fields`` of a run's lines, and its ``column_type`` if it is added.
 
     A column that was ``added`` earlier is listed again only if some of the new values do not fit its type.
     """
     declared = for_own_table(lambda table: F.lit(table.columns))
-    drifted = with_field_names(split_lines(objects), "line").where(F.size(F.array_except("fields", declared)) > 0)
+    candidates = lines.where(F.size("fields") > 0).select("table_name", "line", F.col("fields").alias("unknown"))
+    # Values are also found in text that is no sound event, such as two objects glued together.
+    drifted = with_field_names(candidates, "line").where(F.size(F.array_except("fields", declared)) > 0)
     found = (
-        with_row_fields(drifted)
-        .select("table_name", F.explode("fields").alias("field_name", "value"))
-        .where(~F.array_contains(declared, F.col("field_name")))
+        drifted.select("table_name", F.explode("unknown").alias("field_name", "value"))
         .select("table_name", "field_name", value_type(F.col("value")).alias("kind"))
         .groupBy("table_name", "field_name")
         .agg(F.sort_array(F.collect_set("kind")).alias("value_types"), F.count("kind").alias("value_count"))
     )
     earlier = [(table, name, COLUMN_TYPES[kind]) for table, columns in added.items() for name, kind in columns.items()]
-    known = small_frame(objects.sparkSession, earlier, "table_name string, field_name string, takes array<string>")
+    known = small_frame(lines.sparkSession, earlier, "table_name string, field_name string, takes array<string>")
 
     def all_within(types: Column) -> Column:
         return F.size(F.array_except("value_types", types)) == 0
@@ -66,16 +66,19 @@ def ingest_widening(lake: Lake, warehouse: Warehouse) -> None:
 
     The columns count from the same moment as the rows, so a run that was stopped decides on them again.
     """
-    finish_upkeep(warehouse)
+    ingest(lake, warehouse, widen=lambda lines: _decide_columns(warehouse, lines))
+
+
+def _decide_columns(warehouse: Warehouse, lines: DataFrame) -> AddedColumns:
+    """Record what becomes of the unknown fields in a run's lines, and return all added columns, old and new."""
     columns, run_no = added_columns(warehouse), warehouse.progress(INGEST).get("runs", 0) + 1
-    judged = judge_fields(lake.pending(loaded_files(warehouse)), columns)
-    recorded = warehouse.write_partition(SCHEMA_CHANGES, f"{RUN_NO}={run_no}", judged)
+    recorded = warehouse.write_partition(SCHEMA_CHANGES, f"{RUN_NO}={run_no}", judge_fields(lines, columns))
     new = recorded.dropna(subset="column_type").orderBy("field_name").take(MAX_NEW_COLUMNS + 1)
     if len(new) > MAX_NEW_COLUMNS:
         raise VerificationError(f"the pending files would add over {MAX_NEW_COLUMNS} columns; see {SCHEMA_CHANGES}")
     for field in new:
         columns.setdefault(field.table_name, {})[field.field_name] = field.column_type
-    ingest(lake, warehouse, added=columns)
+    return columns
 
 
 def added_values(warehouse: Warehouse, table: SourceTable) -> DataFrame:

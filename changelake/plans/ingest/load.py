@@ -9,17 +9,18 @@ file is loaded exactly once.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changelake.errors import MalformedLineError
-from changelake.functions.added_fields import widened_rows
+from changelake.functions.added_fields import widened_rows, with_unknown_fields
 from changelake.functions.envelope import MALFORMED, is_event, is_rejected
 from changelake.functions.per_table import for_own_table, union_all
 from changelake.functions.times import EPOCH, micros, time_literal, utc_now
@@ -37,6 +38,8 @@ LOADED_TABLES = (*(table.log for table in SOURCE_TABLES), INGEST_LOG, QUARANTINE
 
 # Per table, the names and types of the columns that its log has beyond the fixed schema.
 type AddedColumns = dict[str, dict[str, str]]
+# Decides from a run's parsed lines which added columns the logs have from that run on.
+type Widen = Callable[[DataFrame], AddedColumns]
 
 
 class LinePlace(NamedTuple):
@@ -54,6 +57,7 @@ class Load:
     row_counts: dict[str, int] = field(default_factory=dict)
     written: dict[str, DataFrame] = field(default_factory=dict)
     stopped_at: LinePlace | None = None
+    added: AddedColumns = field(default_factory=dict)
 
 
 def added_columns(warehouse: Warehouse) -> AddedColumns:
@@ -108,19 +112,20 @@ def ingest(
     strict: bool = False,
     log_latency: bool = True,
     added: AddedColumns | None = None,
+    widen: Widen | None = None,
 ) -> Load:
     """Load every file that the ingest log does not list. Lines that yield no row are quarantined.
 
     A ``strict`` run instead stops at the first file with a malformed line: it keeps the whole files
     before that one and raises ``MalformedLineError``. The next run starts again at that file.
     Replays of old files should not ``log_latency``, or the gate takes them for a backlog.
-    The ``added`` columns are filled by this run and all later ones.
+    The ``added`` columns, or those that ``widen`` decides on, are filled by this run and all later ones.
     """
     finish_upkeep(warehouse)
-    added = added or added_columns(warehouse)
-    load = write_load(lake.pending(loaded_files(warehouse)), warehouse, run_ts, strict, log_latency, added=added)
+    pending, added = lake.pending(loaded_files(warehouse)), added or added_columns(warehouse)
+    load = write_load(pending, warehouse, run_ts, strict, log_latency, added=added, widen=widen)
     reached = {"last_seq": load.seq_before + sum(load.row_counts.values())} if load.file_count else {}
-    warehouse.note_progress(INGEST, runs=load.run_no, lake_dir=lake.location, added_columns=added, **reached)
+    warehouse.note_progress(INGEST, runs=load.run_no, lake_dir=lake.location, added_columns=load.added, **reached)
     logger.info("loaded %d files, rows per table: %s", load.file_count, load.row_counts)
     if load.stopped_at:
         raise MalformedLineError(*load.stopped_at)
@@ -144,18 +149,22 @@ def write_load(
     log_latency: bool = True,
     record_files: bool = True,
     added: AddedColumns | None = None,
+    widen: Widen | None = None,
 ) -> Load:
     """Write the next run's partitions from ``objects``, the register last, and let the caller end the run."""
-    load, added = Load(warehouse.progress(INGEST).get("runs", 0) + 1), added or {}
+    load = Load(warehouse.progress(INGEST).get("runs", 0) + 1, added=added or {})
     spark, run_ts, partition = warehouse.spark, run_ts or utc_now(), f"run_no={load.run_no}"
     for name in LOADED_TABLES:
         # A stopped attempt may have had rows for a table that gets none now.
         if warehouse.folder.exists(f"{name}.parquet/{partition}"):
             warehouse.write_partition(name, partition, small_frame(spark, [], SCHEMAS[name]))
 
-    with cached(_parsed_lines(objects, added)) as lines:
+    widened = [table.name for table in SOURCE_TABLES if widen or table.name in load.added]
+    with cached(_parsed_lines(objects, widened)) as lines:
         if strict:
             lines, load.stopped_at = _up_to_first_malformed(lines)
+        if widen:
+            load.added = widen(lines)
         tallies = _tally(lines)
         if not tallies:
             return load
@@ -168,7 +177,7 @@ def write_load(
             starts = broadcast_if_small(files, load.file_count + sum(tally.others for tally in tallies))
 
             def write_log(table: SourceTable) -> DataFrame:
-                return warehouse.write_partition(table.log, partition, _log_rows(events, starts, table, added))
+                return warehouse.write_partition(table.log, partition, _log_rows(events, starts, table, load.added))
 
             writes = {table.log: partial(write_log, table) for table in SOURCE_TABLES if table.name in load.row_counts}
             if any(tally.rejects for tally in tallies):
@@ -204,11 +213,15 @@ def _discard_logs(warehouse: Warehouse) -> None:
     warehouse.note_progress(INGEST, discarding=False, generation=generation, last_seq=0)
 
 
-def _parsed_lines(objects: DataFrame, added: AddedColumns) -> DataFrame:
-    """Only rejected lines and those of widened logs keep their text."""
-    keeps_text = is_rejected() | F.col("table_name").isin(list(added))
-    lines = parse_lines(objects).withColumn("line", F.when(keeps_text, F.col("line")))
-    return lines.select("table_name", "object_name", "line_no", "kind", "image", "op", "ts_ms", "line")
+def _parsed_lines(objects: DataFrame, widened: list[str]) -> DataFrame:
+    """Events of ``widened`` logs get their unknown ``fields``. Only those with any and rejects keep their text."""
+
+    def text_if(wanted: Column) -> Column:
+        return F.when(is_rejected() | wanted, F.col("line")).alias("line")
+
+    text = text_if(is_event() & F.col("table_name").isin(widened))
+    lines = parse_lines(objects).select("table_name", "object_name", "line_no", "kind", "image", "op", "ts_ms", text)
+    return with_unknown_fields(lines).withColumn("line", text_if(F.size("fields") > 0)) if widened else lines
 
 
 def _up_to_first_malformed(lines: DataFrame) -> tuple[DataFrame, LinePlace | None]:

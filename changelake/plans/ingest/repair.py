@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.errors import VerificationError
-from changelake.functions.added_fields import widened_rows
+from changelake.functions.added_fields import widened_rows, with_row_fields
 from changelake.functions.per_table import for_own_table, stack_tables
 from changelake.operators.lookup import broadcast_if_small, matching
 from changelake.operators.timeline import with_offsets
@@ -41,7 +41,7 @@ def repair_logs(lake: Lake, warehouse: Warehouse) -> None:
     replay = materialize(_numbered(replay, seq_before, sum(counts.values())))
 
     def appended(table: SourceTable) -> DataFrame:
-        own = replay.where(F.col("table_name") == table.name)
+        own = with_row_fields(replay.where(F.col("table_name") == table.name))
         return widened_rows(own, table, added.get(table.name, {}), "__seq", F.expr("object_name as __object"))
 
     def changes(table: SourceTable) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from changelake.cli import main
 from changelake.plans.history.compaction import compact_logs
@@ -14,10 +15,10 @@ from changelake.plans.ingest.load import ingest, last_seq, stored_log
 from changelake.plans.ingest.repair import REPAIRS, repair_logs_from_lake, stored_repairs
 from changelake.plans.models.export_diff import diff_mart_exports
 from changelake.session import small_frame
-from changelake.sources.lake import FolderLake, object_name
+from changelake.sources.lake import FolderLake, Lake, object_name
 from changelake.sources.warehouse import BASE_PARTITION, Warehouse
 from changelake.tables import USERS
-from tests.support import NOON, NOON_MS, envelope, fail_after, log_rows, put_file, rows, write_folder
+from tests.support import NOON, NOON_MS, envelope, fail_after, frame, log_rows, put_file, rows, write_folder
 
 
 def test_repair_survives_a_stop_and_keeps_the_order_within_a_millisecond(spark, tmp_path, output, monkeypatch):
@@ -77,6 +78,42 @@ def test_new_fields_become_columns_that_later_loads_and_compactions_keep(spark,
     ]
 
 
+def test_widening_reads_each_pending_file_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(content):
+        reads.add(1)
+        return content
+
+    file = {"object_name": object_name("users", NOON), "content": envelope({"user_id": 1, "vip": True})}
+    ingest_widening(Lake(frame(spark, "lake_objects", [file]).withColumn("content", counted("content"))), warehouse)
+    assert rows(stored_log(warehouse, USERS), "user_id", "vip") == [(1, True)]
+    assert reads.value == 1
+
+
+def test_widening_judges_only_sound_events_and_fills_columns_from_all(spark, warehouse):
+    repeated = envelope({"user_id": None, "level": 1})
+    lines = [
+        repeated,
+        f" \t{repeated}\r",
+        "",
+        envelope({"user_id": 2}),
+        envelope({"user_id": 3, "glued": 1}) * 2,
+        envelope({"user_id": 4, "cut": 1})[:-1],
+        envelope({"user_id": 5, "level": 5, "untimed": 1}, ts_ms="noon"),
+        envelope({"user_id": 6}, {"user_id": 6, "level": 6, "dropped": 1}),
+        envelope(None, {"user_id": 7, "level": 7}, "d"),
+    ]
+    contents = {"users": "\n".join(lines), "orders": "", "products": None}
+    files = [{"object_name": object_name(table, NOON), "content": content} for table, content in contents.items()]
+    ingest_widening(Lake(frame(spark, "lake_objects", files)), warehouse)
+    assert rows(warehouse.read("schema_changes"), "field_name", "outcome", "value_count") == [("level", "added", 3)]
+    loaded = rows(stored_log(warehouse, USERS), "__seq", "user_id", "level")
+    assert loaded == [(1, None, 1), (2, None, 1), (3, 2, None), (4, 5, 5), (5, 6, None), (6, 7, 7)]
+    assert rows(warehouse.read("quarantine"), "line_no", "line") == [(5, lines[4]), (6, lines[5])]
+
+
 def test_erasure_reaches_the_rows_that_repairs_have_kept(spark, warehouse):
     whole = r'{"__seq":1,"email":"a@example.org","full_name":"A \"B\" \\","__op":"c"}'
     kept = [("removed", table, 1, key, "c", 0, whole) for table, key in [("orders", 1), ("users", 1), ("users", 2)]]
