evolve_log_schemas: list added values without rereading old log rows

Symptom: Listing the values of the added columns read all five logs from their start, although only rows loaded since the widening can hold any.
Evidence: On 0.10 GB the last stage read 3,759,714 rows in 47 tasks to return 53,581.
Fix: The run that first widens a log notes the __seq it began at. The listing filters on it, so Parquet skips older row groups, and logs without added columns are not scanned. A rebuild clears the note.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 994 -> 733 s, shuffle 0.40 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 13.75 -> 11.36 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3534 -> 2234 s, shuffle 7.33 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 97.54 -> 79.29 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 353 -> 219 MB; with hot keys, at 1 GB of input CPU 948 -> 659 s, shuffle 0.40 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 13.76 -> 11.36 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -10,7 +10,7 @@ from changelake.errors import VerificationError
 from changelake.functions.added_fields import COLUMN_TYPES, value_type
 from changelake.functions.envelope import with_field_names
 from changelake.functions.per_table import for_own_table, stack_tables
-from changelake.plans.ingest.load import AddedColumns, added_columns, ingest, stored_log
+from changelake.plans.ingest.load import AddedColumns, added_columns, ingest, since_widening, stored_log
 from changelake.session import small_frame
 from changelake.sources.dataset import LOGS, open_warehouse, read_lake
 from changelake.sources.lake import INGEST, Lake
@@ -90,8 +90,10 @@ def added_values(warehouse: Warehouse, table: SourceTable) -> DataFrame:
 
     fields = ", ".join(f"{name} {kind}" for kind, name in VALUE_COLUMNS.items())
     shape = f"struct<column_name string, column_type string, {fields}>"
-    cells = F.array(*(cell(*column) for column in added_columns(warehouse).get(table.name, {}).items()))
-    return stored_log(warehouse, table).select("__seq", F.inline(F.array_compact(cells.cast(f"array<{shape}>"))))
+    columns = added_columns(warehouse).get(table.name, {})
+    cells = F.array(*(cell(*column) for column in columns.items()))
+    widened = stored_log(warehouse, table).where(since_widening(warehouse) if columns else F.lit(False))
+    return widened.select("__seq", F.inline(F.array_compact(cells.cast(f"array<{shape}>"))))
 
 
 def evolve_log_schemas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

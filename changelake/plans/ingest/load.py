@@ -70,6 +70,12 @@ def added_columns(warehouse: Warehouse) -> AddedColumns:
     }
 
 
+def since_widening(warehouse: Warehouse) -> Column:
+    """Whether a log row can have values in added columns. Parquet passes over the older rows by their ``__seq``."""
+    after = warehouse.progress(INGEST).get("widened_after")
+    return F.lit(True) if after is None else F.col("__seq") > after
+
+
 def stored_log_schema(warehouse: Warehouse, table: SourceTable) -> str:
     added = [f"`{name}` {kind}" for name, kind in added_columns(warehouse).get(table.name, {}).items()]
     return ", ".join([table.log_schema, "__object string", *added])
@@ -122,9 +128,11 @@ def ingest(
     The ``added`` columns, or those that ``widen`` decides on, are filled by this run and all later ones.
     """
     finish_upkeep(warehouse)
-    pending, added = lake.pending(loaded_files(warehouse)), added or added_columns(warehouse)
-    load = write_load(pending, warehouse, run_ts, strict, log_latency, added=added, widen=widen)
+    pending, added_before = lake.pending(loaded_files(warehouse)), added_columns(warehouse)
+    load = write_load(pending, warehouse, run_ts, strict, log_latency, added=added or added_before, widen=widen)
     reached = {"last_seq": load.seq_before + sum(load.row_counts.values())} if load.file_count else {}
+    if load.file_count and load.added and not added_before:
+        reached["widened_after"] = load.seq_before
     warehouse.note_progress(INGEST, runs=load.run_no, lake_dir=lake.location, added_columns=load.added, **reached)
     logger.info("loaded %d files, rows per table: %s", load.file_count, load.row_counts)
     if load.stopped_at:
@@ -210,7 +218,7 @@ def _discard_logs(warehouse: Warehouse) -> None:
         if warehouse.paths(name):
             warehouse.write_partition(name, BASE_PARTITION, small_frame(warehouse.spark, [], SCHEMAS[name]))
     generation = warehouse.progress(INGEST).get("generation", 0) + 1
-    warehouse.note_progress(INGEST, discarding=False, generation=generation, last_seq=0)
+    warehouse.note_progress(INGEST, discarding=False, generation=generation, last_seq=0, widened_after=None)
 
 
 def _parsed_lines(objects: DataFrame, widened: list[str]) -> DataFrame:

@@ -170,6 +170,12 @@ def recorded_writes() -> Iterator[list[tuple[DataFrame, str]]]:
         yield writes
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows the file scans of a collected frame have read. Adaptive execution would hide them."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
 def shuffled_columns(result: DataFrame) -> set[str]:
     """The names of all columns that the planned shuffles carry."""
     explained = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -10,15 +10,27 @@ from pyspark.sql import functions as F
 from changelake.cli import main
 from changelake.plans.history.compaction import compact_logs
 from changelake.plans.history.erasure import erase_deleted_users, erase_from_repairs
-from changelake.plans.ingest.evolution import ingest_widening
-from changelake.plans.ingest.load import ingest, last_seq, stored_log
+from changelake.plans.ingest.evolution import added_values, evolve_log_schemas, ingest_widening
+from changelake.plans.ingest.load import ingest, last_seq, rebuild, stored_log
 from changelake.plans.ingest.repair import REPAIRS, repair_logs_from_lake, stored_repairs
 from changelake.plans.models.export_diff import diff_mart_exports
 from changelake.session import small_frame
+from changelake.sources.dataset import read_lake
 from changelake.sources.lake import FolderLake, Lake, object_name
 from changelake.sources.warehouse import BASE_PARTITION, Warehouse
 from changelake.tables import USERS
-from tests.support import NOON, NOON_MS, envelope, fail_after, frame, log_rows, put_file, rows, write_folder
+from tests.support import (
+    NOON,
+    NOON_MS,
+    envelope,
+    fail_after,
+    frame,
+    log_rows,
+    put_file,
+    rows,
+    scanned_rows,
+    write_folder,
+)
 
 
 def test_repair_survives_a_stop_and_keeps_the_order_within_a_millisecond(spark, tmp_path, output, monkeypatch):
@@ -114,6 +126,27 @@ def test_widening_judges_only_sound_events_and_fills_columns_from_all(spark, war
     assert rows(warehouse.read("quarantine"), "line_no", "line") == [(5, lines[4]), (6, lines[5])]
 
 
+def test_added_values_are_listed_without_reading_older_rows(spark, tmp_path, warehouse, output):
+    def file(table: str, row: dict, second: int = 0) -> dict:
+        return {"object_name": object_name(table, NOON.replace(second=second)), "content": envelope(row)}
+
+    data_dir = write_folder(
+        tmp_path / "data",
+        lake_objects=[file("users", {"user_id": None, "vip": True}), file("orders", {"order_id": 1})],
+        users_raw=log_rows({"user_id": 1}, {"user_id": 1}, {"user_id": None}),
+    )
+    for _ in range(2):
+        result = evolve_log_schemas(spark, data_dir, output)
+        assert result.collect() == [("users", 4, "vip", "boolean", True, None, None, None)]
+        assert scanned_rows(result) == 1
+
+    later = Lake(frame(spark, "lake_objects", [file("users", {"user_id": 1, "level": 2}, second=1)]))
+    ingest_widening(later, warehouse)
+    assert rows(added_values(warehouse, USERS), "__seq", "column_name") == [(4, "vip"), (6, "level")]
+    rebuild(read_lake(spark, data_dir) + later, warehouse)
+    assert rows(added_values(warehouse, USERS), "__seq", "column_name") == [(1, "vip"), (2, "level")]
+
+
 def test_erasure_reaches_the_rows_that_repairs_have_kept(spark, warehouse):
     whole = r'{"__seq":1,"email":"a@example.org","full_name":"A \"B\" \\","__op":"c"}'
     kept = [("removed", table, 1, key, "c", 0, whole) for table, key in [("orders", 1), ("users", 1), ("users", 2)]]
