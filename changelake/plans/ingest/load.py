@@ -100,7 +100,8 @@ def last_seq(warehouse: Warehouse) -> int:
     """The greatest number that finished runs have given to a row. The logs are only searched until it is noted."""
     if "last_seq" not in (progress := warehouse.progress(INGEST)):
         logs = [warehouse.read(table.log).select("__seq") for table in SOURCE_TABLES if warehouse.paths(table.log)]
-        progress["last_seq"] = (union_all(logs).agg(F.max("__seq")).first()[0] or 0) if logs else 0
+        # The logs share one rising sequence, so the end of the first rules out all but the newest rows of the others.
+        progress["last_seq"] = _greatest_seq(logs[1:], known=_greatest_seq(logs[:1])) or 0
         warehouse.note_progress(INGEST, **progress)
     return progress["last_seq"]
 
@@ -221,6 +222,15 @@ def _discard_logs(warehouse: Warehouse) -> None:
     warehouse.note_progress(INGEST, discarding=False, generation=generation, last_seq=0, widened_after=None)
 
 
+def _greatest_seq(logs: list[DataFrame], known: int | None = None) -> int | None:
+    """The greatest of ``known`` and the numbers in ``logs``. Parquet passes over row groups with none above it."""
+    if not logs:
+        return known
+    above = F.isnotnull("__seq") if known is None else F.col("__seq") > known
+    top = union_all(logs).where(above).orderBy(F.desc("__seq")).first()
+    return top["__seq"] if top else known
+
+
 def _parsed_lines(objects: DataFrame, widened: list[str]) -> DataFrame:
     """Events of ``widened`` logs get their unknown ``fields``. Only those with any and rejects keep their text."""
 

@@ -7,13 +7,14 @@ import pytest
 
 from changelake.errors import MalformedLineError
 from changelake.plans.ingest import runs
-from changelake.plans.ingest.load import ingest, rebuild, stored_register, write_load
+from changelake.plans.ingest.load import ingest, last_seq, rebuild, stored_register, write_load
 from changelake.sources.dataset import LOGS, open_warehouse
 from changelake.sources.lake import FolderLake
 from changelake.sources.warehouse import Warehouse
 from tests.support import (
     NOON,
     NOON_MS,
+    add_file,
     assert_matches_definition,
     defined_rows,
     envelope,
@@ -22,6 +23,9 @@ from tests.support import (
     put_object,
     query,
     rows,
+    scanned_rows,
+    settings,
+    write_folder,
 )
 
 
@@ -56,6 +60,26 @@ def test_rows_are_numbered_by_table_then_name_then_line(lake_dir, load):
     assert rows(warehouse.read("orders_raw"), "__seq", "order_id") == [(2, 1), (3, 2), (4, 3)]
 
 
+def test_search_for_the_last_number_passes_over_older_files(spark, tmp_path, output, monkeypatch):
+    data_dir = write_folder(tmp_path / "data", users_raw=[{"__seq": 101}], orders_raw=[{"__seq": n} for n in range(99)])
+    add_file(data_dir, "orders_raw", [{"__seq": 102}])
+    frame_type, collected = type(spark.range(0)), []
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda frame: collected.append(frame) or collect(frame))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert last_seq(open_warehouse(spark, data_dir, output, *LOGS)) == 102
+    assert sum(map(scanned_rows, collected)) == 2
+
+
+@pytest.mark.parametrize(
+    ("users", "orders", "last"),
+    [([], [], 0), ([9, 1], [9, 2], 9), ([None], [3, 8, None, 8, 1], 8), ([-5], [-7, -2], -2), ([0], [-1], 0)],
+)
+def test_last_number_is_the_greatest_in_any_log(spark, tmp_path, output, users, orders, last):
+    logs = {"users_raw": [{"__seq": seq} for seq in users], "orders_raw": [{"__seq": seq} for seq in orders]}
+    assert last_seq(open_warehouse(spark, write_folder(tmp_path / "data", **logs), output, *LOGS)) == last
+
+
 def test_file_that_appears_late_under_an_old_name_and_time_is_loaded_once(lake_dir, load):
     put_file(lake_dir, "orders", 5, order(1))
     load()
