@@ -7,26 +7,48 @@ from pyspark.sql import functions as F
 
 from changelake.functions.times import floor_div
 from changelake.operators.lookup import null_safe_join
+from changelake.session import small_frame
 
+HOLDS_POSITION = "__below <= __position and __position < __below + __n"
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str, percent: int, bin_width: int) -> DataFrame:
+
+def distribution(
+    rows: DataFrame, keys: Sequence[str], value: str, percent: int, bin_width: int, few_groups: bool = False
+) -> DataFrame:
     """Per group, ``count``, ``mean``, ``max`` and ``percentile`` of a bigint column. Rows with nulls are left out.
 
     ``percentile`` is the value at zero-based position ``min(n - 1, floor(n * percent / 100))`` in rising
     order, never an interpolation. A coarse histogram finds the bin that holds this position, and a
     histogram of that bin alone finds the value. A task thus sees a group's bins, or the distinct
     values of one bin, but never its rows.
+
+    Set ``few_groups`` if their number does not grow with the rows. One row per group is then fetched right
+    away to tell its bin, and the values of all other bins are dropped before the shuffle.
     """
     group = f"partition by {', '.join(keys)}"
-    holds_position = "__below <= __position and __position < __below + __n"
-    counts = (
-        rows.dropna(subset=[*keys, value])
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("__n"))
-        .withColumn("__bin", floor_div(F.col(value), bin_width))
+    values, bin_no = rows.dropna(subset=[*keys, value]), floor_div(F.col(value), bin_width)
+    counts = values.groupBy(*keys, value).agg(F.count("*").alias("__n")).withColumn("__bin", bin_no)
+    if few_groups:
+        bins = _chosen_bins(values.withColumns({"__n": F.lit(1), "__bin": bin_no}), keys, value, percent)
+        chosen = bins.collect()
+        counts = counts.where(F.col("__bin").isin([row["__bin"] for row in chosen]))
+        chosen_bins = F.broadcast(small_frame(rows.sparkSession, chosen, bins.schema))
+    else:
+        chosen_bins = _chosen_bins(counts, keys, value, percent)
+    # A plain join would push null checks into one branch only, and Spark would compute ``counts`` for each.
+    return (
+        null_safe_join(counts, chosen_bins, [*keys, "__bin"])
+        .selectExpr("*", f"sum(__n) over ({group} order by {value}) - __n as __below")
+        .where(HOLDS_POSITION)
+        .selectExpr(*keys, "count", "mean", "max", f"{value} as percentile")
     )
+
+
+def _chosen_bins(counts: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
+    """Per group its totals, the ``__bin`` that holds its percentile, and the ``__position`` within that bin."""
+    group = f"partition by {', '.join(keys)}"
     per_bin = ("sum(__n) as __n", f"sum(cast({value} as decimal(19, 0)) * __n) as __sum", f"max({value}) as __max")
-    chosen_bins = (
+    return (
         counts.groupBy(*keys, "__bin")
         .agg(*map(F.expr, per_bin))
         .selectExpr(
@@ -37,13 +59,6 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, percent: int,
             f"sum(__n) over ({group} order by __bin) - __n as __below",
         )
         .selectExpr("*", f"least(count - 1, count * {percent:d} div 100) as __position")
-        .where(holds_position)
+        .where(HOLDS_POSITION)
         .selectExpr(*keys, "__bin", "count", "mean", "max", "__position - __below as __position")
     )
-    # A plain join would push null checks into one branch only, and Spark would compute ``counts`` for each.
-    return (
-        null_safe_join(counts, chosen_bins, [*keys, "__bin"])
-        .selectExpr("*", f"sum(__n) over ({group} order by {value}) - __n as __below")
-        .where(holds_position)
-        .selectExpr(*keys, "count", "mean", "max", f"{value} as percentile")
-    )

@@ -24,11 +24,16 @@ def breaches(limit_seconds: float = LATENCY_LIMIT_SECONDS) -> Column:
     return F.col("max_latency_seconds") > limit_seconds
 
 
-def latency_rows(events: DataFrame) -> DataFrame:
-    """Rows of the latency log from events with ``run_ts``, ``table_name`` and ``ts_ms``. Untimed events are skipped."""
+def latency_rows(events: DataFrame, one_run: bool = False) -> DataFrame:
+    """Rows of the latency log from events with ``run_ts``, ``table_name`` and ``ts_ms``. Untimed events are skipped.
+
+    The events of ``one_run`` take less shuffling. They are read twice, first right away, so they should be cached.
+    """
     waits = events.select("run_ts", "table_name", _micros_until("run_ts").alias("micros"))
     # A run's waits lie whole milliseconds apart, so a bin of ten minutes holds 600,000 values at most.
-    stats = distribution(waits, ["run_ts", "table_name"], "micros", percent=95, bin_width=600_000_000)
+    stats = distribution(
+        waits, ["run_ts", "table_name"], "micros", percent=95, bin_width=600_000_000, few_groups=one_run
+    )
     return stats.select(
         "run_ts",
         "table_name",

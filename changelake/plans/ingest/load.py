@@ -108,7 +108,7 @@ def last_seq(warehouse: Warehouse) -> int:
 
 def log_latency_of(warehouse: Warehouse, events: DataFrame, run_ts: datetime) -> DataFrame:
     """Store how long ``events`` had waited at ``run_ts``, in place of what was logged for that time."""
-    rows = latency_rows(events.withColumn("run_ts", time_literal(run_ts)))
+    rows = latency_rows(events.withColumn("run_ts", time_literal(run_ts)), one_run=True)
     return warehouse.write_partition(LATENCY_LOG, f"run_micros={micros(run_ts - EPOCH)}", rows)
 
 

@@ -115,6 +115,18 @@ def test_percentile_is_the_value_at_its_position(spark):
     ]
 
 
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_percentile_of_repeated_null_and_missing_values(spark, few_groups):
+    groups = {"wide": [*range(-90, 10), None], "tied": [-1] * 99 + [70], "low": [-40], "unset": [None], None: [5]}
+    table = small_frame(spark, [(key, value) for key in groups for value in groups[key]], "key string, value bigint")
+
+    def found(part):
+        return rows(distribution(part, ["key"], "value", percent=95, bin_width=16, few_groups=few_groups))
+
+    assert found(table) == [("low", 1, -40.0, -40, -40), ("tied", 100, -0.29, 70, -1), ("wide", 100, -40.5, 9, 5)]
+    assert found(table.where("value is null")) == found(table.limit(0)) == []
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = Random(5).sample(range(1000), 200)
     groups = [chain, [2000, *range(2001, 2300)], [-1, -2, -3]]

@@ -10,16 +10,16 @@ from changelake.operators.lookup import lookup
 from changelake.operators.merge import KeyedTable, next_batch
 from changelake.operators.quantiles import distribution
 from changelake.plans.history.snapshots import orders_as_of
-from changelake.plans.ingest.load import ingest
+from changelake.plans.ingest.load import ingest, log_latency_of
 from changelake.plans.insights.recommendations import recommend
 from changelake.plans.models.marts import daily_sales
 from changelake.plans.models.staging import current_rows
-from changelake.session import spread
+from changelake.session import cached, spread
 from changelake.sources.dataset import open_warehouse, read_table
 from changelake.sources.lake import Lake
 from changelake.streaming.topic_flow import thin_out_copies
 from changelake.tables import ORDERS, SOURCE_TABLES
-from tests.support import physical_plan, recorded_writes, rows, settings, shuffled_columns
+from tests.support import NOON, NOON_MS, physical_plan, recorded_writes, rows, settings, shuffled_columns
 
 # Nothing is small enough to broadcast, and a partition is skewed at kilobytes instead of hundreds of megabytes.
 AS_IF_HUGE = {
@@ -100,6 +100,17 @@ def test_exact_percentile_counts_its_input_once(spark, shop_dir):
     assert "ReusedExchange" in physical_plan(result)
 
 
+def test_latency_of_a_run_shuffles_only_the_waits_near_its_percentile(spark, warehouse):
+    columns = ("if(id < 9000, 'orders', 'users') as table_name", f"{NOON_MS} - id * 1000 as ts_ms")
+    events = spark.range(10_000).selectExpr(*columns)
+    with cached(events), recorded_writes() as writes:
+        logged = log_latency_of(warehouse, events, NOON)
+    assert rows(logged, "table_name", "p95_latency_seconds") == [("orders", 8550.0), ("users", 9950.0)]
+    ((_, plan),) = writes
+    _, *below_shuffles = re.split(r"Exchange hashpartitioning\(.*micros", plan)
+    assert len(below_shuffles) == 1 and re.search(r"Filter .* IN \(1[46],1[46]\)", below_shuffles[0])
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in physical_plan(spread(spark.range(0, 100, 1, cores), "id"))
